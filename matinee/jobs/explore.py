@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.jobs.ingest import ingest_catalog, ingest_ratings
+from matinee.jobs.ingest import ingest_both
 from matinee.operators import exploration
 from matinee.operators.frames import report_columns, report_rows, union_all
 from matinee.sources.tables import write_table
@@ -13,8 +13,7 @@ def run_exploration(
     spark: SparkSession, rating_files: str, catalog_files: str, output: str
 ) -> DataFrame:
     """Load both kinds of raw files, then write and return ``exploration_report``."""
-    ratings = ingest_ratings(spark, rating_files, output)
-    catalog = ingest_catalog(spark, catalog_files, output)
+    ratings, catalog = ingest_both(spark, rating_files, catalog_files, output)
     return write_table(chart_figures(ratings, catalog), output, "exploration_report")
 
 

@@ -2,21 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.runtime import concurrently
 from matinee.sources.catalog_files import accepted_movies, read_catalog_files
 from matinee.sources.lines import rejected_lines
 from matinee.sources.rating_files import accepted_ratings, read_rating_files
-from matinee.sources.tables import write_table
+from matinee.sources.tables import write_tables
 
 
 def ingest_ratings(spark: SparkSession, rating_files: str, output: str) -> DataFrame:
     """Write the tables ``ratings`` and ``rejected_rating_lines``; return the ratings."""
     parsed = read_rating_files(spark, rating_files)
-    write_table(rejected_lines(parsed), output, "rejected_rating_lines")
-    return write_table(accepted_ratings(parsed), output, "ratings")
+    ratings, _ = write_tables(
+        output, ratings=accepted_ratings(parsed), rejected_rating_lines=rejected_lines(parsed)
+    )
+    return ratings
 
 
 def ingest_catalog(spark: SparkSession, catalog_files: str, output: str) -> DataFrame:
     """Write the tables ``catalog`` and ``rejected_catalog_lines``; return the catalog."""
     parsed = read_catalog_files(spark, catalog_files)
-    write_table(rejected_lines(parsed), output, "rejected_catalog_lines")
-    return write_table(accepted_movies(parsed), output, "catalog")
+    catalog, _ = write_tables(
+        output, catalog=accepted_movies(parsed), rejected_catalog_lines=rejected_lines(parsed)
+    )
+    return catalog
+
+
+def ingest_both(
+    spark: SparkSession, rating_files: str, catalog_files: str, output: str
+) -> list[DataFrame]:
+    """Ingest both kinds of files; return the ratings and the catalog."""
+    return concurrently(
+        spark,
+        lambda: ingest_ratings(spark, rating_files, output),
+        lambda: ingest_catalog(spark, catalog_files, output),
+    )

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.jobs.ingest import ingest_catalog, ingest_ratings
+from matinee.jobs.ingest import ingest_both
 from matinee.operators.exploration import rating_summary
 from matinee.operators.frames import side_by_side
 from matinee.operators.preparation import Split, center_ratings, is_train, split_by_time
-from matinee.sources.tables import write_table
+from matinee.sources.tables import write_tables
 
 
 @dataclass(frozen=True)
@@ -31,18 +31,17 @@ def prepare(
     spark: SparkSession, rating_files: str, catalog_files: str, output: str
 ) -> PreparedData:
     """Like :func:`run_preparation`, but hands all the tables to a job that goes on from them."""
-    ratings = ingest_ratings(spark, rating_files, output)
-    catalog = ingest_catalog(spark, catalog_files, output)
-    split = write_split(split_by_time(center_ratings(ratings)).stored(), output)
-    summary = write_table(dataset_summary(split, catalog), output, "summary")
-    return PreparedData(ratings, catalog, split, summary)
+    ratings, catalog = ingest_both(spark, rating_files, catalog_files, output)
+    split = split_by_time(center_ratings(ratings)).stored()
+    train, test, summary = write_tables(
+        output, train=split.train, test=split.test, summary=dataset_summary(split, catalog)
+    )
+    return PreparedData(ratings, catalog, Split.of(train, test), summary)
 
 
 def write_split(split: Split, output: str) -> Split:
     """Write the tables ``train`` and ``test``, and return the split as stored there."""
-    return Split.of(
-        write_table(split.train, output, "train"), write_table(split.test, output, "test")
-    )
+    return Split.of(*write_tables(output, train=split.train, test=split.test))
 
 
 def dataset_summary(split: Split, catalog: DataFrame) -> DataFrame:

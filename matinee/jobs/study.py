@@ -8,12 +8,20 @@ from matinee.jobs.prepare import prepare
 from matinee.jobs.train import train_hybrid
 from matinee.operators.als import AlsSettings
 from matinee.operators.frames import report_columns, union_all
-from matinee.operators.metrics import prediction_error
 from matinee.recommenders.base import LIST_LENGTH
 from matinee.recommenders.hybrid import ALS_WEIGHT
 from matinee.recommenders.tuning import compare_recommenders, sweep_ranks, sweep_weights
 from matinee.runtime import materialize
-from matinee.sources.tables import write_table
+from matinee.sources.tables import write_table, write_tables
+
+# The experiments with the column that tells their rows apart, and the lists with their score.
+_EXPERIMENTS = {
+    "rating_errors": "predictor",
+    "comparison": "recommender",
+    "rank_sweep": "factor_rank",
+    "weight_sweep": "als_weight",
+}
+_LISTS = {"recommendations": "hybrid_score", "similar_movies": "content_score"}
 
 
 def run_study(
@@ -33,27 +41,30 @@ def run_study(
     data = prepare(spark, rating_files, catalog_files, output)
     train, test = data.split.train, data.split.test
     model = train_hybrid(data, output, settings, als_weight)
-    pool = materialize(model.with_history(train).candidate_pool(n))
-
-    def step(name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
-        return report_columns(name, write_table(rows, output, name), by)
-
-    def list_step(name: str, lists: DataFrame, score: str) -> DataFrame:
-        figures = write_table(lists, output, name).agg(
-            F.count_if(F.col("rec_rank") == 1).alias("n_lists"),
-            F.count_distinct("movie_id").alias("n_listed_movies"),
-            F.avg(score).alias(f"mean_{score}"),
-        )
-        return report_columns(name, figures)
-
+    on_train = model.with_history(train)
+    pool = materialize(on_train.candidate_pool(n))
+    results = {
+        "exploration_report": chart_figures(data.ratings, data.catalog),
+        "rating_errors": on_train.rating_errors(test),
+        "comparison": compare_recommenders(pool, als_weight, test, train, n),
+        "rank_sweep": sweep_ranks(data.split),
+        "weight_sweep": sweep_weights(pool, test, train, k=n),
+        "recommendations": model.recommend(n),
+        "similar_movies": model.similar_movies(n),
+    }
+    stored = dict(zip(results, write_tables(output, **results)))
     sections = [
-        write_table(chart_figures(data.ratings, data.catalog), output, "exploration_report"),
+        stored["exploration_report"],
         report_columns("summary", data.summary),
-        step("rating_error", prediction_error(model.collaborative.predict(test))),
-        step("comparison", compare_recommenders(pool, als_weight, test, train, n), "recommender"),
-        step("rank_sweep", sweep_ranks(data.split), "factor_rank"),
-        step("weight_sweep", sweep_weights(pool, test, train, k=n), "als_weight"),
-        list_step("recommendations", model.recommend(n), "hybrid_score"),
-        list_step("similar_movies", model.similar_movies(n), "content_score"),
+        *(report_columns(name, stored[name], by) for name, by in _EXPERIMENTS.items()),
+        *(report_columns(name, _reach(stored[name], score)) for name, score in _LISTS.items()),
     ]
     return write_table(union_all(sections), output, "study_report")
+
+
+def _reach(lists: DataFrame, score: str) -> DataFrame:
+    return lists.agg(
+        F.count_if(F.col("rec_rank") == 1).alias("n_lists"),
+        F.count_distinct("movie_id").alias("n_listed_movies"),
+        F.avg(score).alias(f"mean_{score}"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.jobs.ingest import ingest_catalog, ingest_ratings
+from matinee.jobs.ingest import ingest_both, ingest_ratings
 from matinee.jobs.prepare import PreparedData, prepare
 from matinee.operators.als import AlsSettings
 from matinee.operators.frames import union_all
@@ -11,7 +11,7 @@ from matinee.operators.preparation import split_by_time
 from matinee.recommenders import CollaborativeRecommender, ContentRecommender, HybridRecommender
 from matinee.recommenders.base import LIST_LENGTH
 from matinee.recommenders.hybrid import ALS_WEIGHT
-from matinee.sources.tables import write_table
+from matinee.sources.tables import write_table, write_tables
 
 
 def run_collaborative(
@@ -36,11 +36,12 @@ def run_content(
 
     Returns both tables of lists as one, told apart by ``kind``.
     """
-    ratings = ingest_ratings(spark, rating_files, output)
-    model = ContentRecommender().fit(ingest_catalog(spark, catalog_files, output))
+    ratings, catalog = ingest_both(spark, rating_files, catalog_files, output)
+    model = ContentRecommender().fit(catalog)
     model.save(f"{output}/model")
-    similar = write_table(model.similar_movies(n), output, "similar_movies")
-    for_user = write_table(model.recommend(ratings, n), output, "recommendations")
+    similar, for_user = write_tables(
+        output, similar_movies=model.similar_movies(n), recommendations=model.recommend(ratings, n)
+    )
     by_kind = {
         "similar": similar.withColumnRenamed("seed_movie_id", "subject_id"),
         "for_user": for_user.withColumnRenamed("user_id", "subject_id"),
@@ -60,8 +61,9 @@ def run_hybrid(
     """Prepare, train both models; write ``model``, ``metrics`` and ``recommendations``."""
     data = prepare(spark, rating_files, catalog_files, output)
     model = train_hybrid(data, output, settings, als_weight)
-    write_table(model.collaborative.evaluate(data.split.test, n), output, "metrics")
-    return write_table(model.recommend(n), output, "recommendations")
+    metrics = model.collaborative.evaluate(data.split.test, n)
+    recommendations, _ = write_tables(output, recommendations=model.recommend(n), metrics=metrics)
+    return recommendations
 
 
 def train_hybrid(

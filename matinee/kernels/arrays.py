@@ -38,6 +38,21 @@ def map_entries(maps: ArrowColumn) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return rows, maps.keys[used], maps.items[used].to_numpy()
 
 
+def vector_lengths(vectors: ArrowColumn) -> np.ndarray:
+    """The Euclidean length of every list or map in a non-empty column."""
+    if pa.types.is_map(vectors.type):
+        rows, _, weights = map_entries(vectors)
+        return np.sqrt(np.bincount(rows, weights**2, len(vectors)))
+    return np.linalg.norm(to_matrix(vectors), axis=1)
+
+
+def locate(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``values`` occur in the non-empty array ``ascending``, and where those do."""
+    places = np.searchsorted(ascending, values).clip(max=len(ascending) - 1)
+    is_there = ascending[places] == values
+    return is_there, places[is_there]
+
+
 def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
     """The values of each key, in their original order."""
     order = np.argsort(keys, kind="stable")
@@ -46,13 +61,14 @@ def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def padded_batches(
-    lengths: np.ndarray, most_cells: int
+    lengths: np.ndarray, most_cells: int, only: np.ndarray | slice = slice(None)
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Arrange consecutive runs of the given lengths in rectangles, similar lengths together.
 
-    Yields the runs in a rectangle, each cell's index in the flat data, and which cells are real.
+    Yields the numbers (among ``only``) of the runs in a rectangle, each cell's index in the flat
+    data, and which cells are real. Empty runs are left out.
     """
-    starts = np.cumsum(lengths) - lengths
+    starts, lengths = (np.cumsum(lengths) - lengths)[only], lengths[only]
     filled = np.flatnonzero(lengths)
     size_class = np.ceil(3 * np.log2(lengths[filled])).astype(int)
     for runs in grouped(size_class, filled).values():

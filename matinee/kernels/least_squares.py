@@ -7,25 +7,15 @@ once; their vectors then lie end to end.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from matinee.kernels.arrays import grouped, padded_batches, to_lists, to_matrix
 
-_BLOCK_ARRAYS = {
-    "ids": np.int64,
-    "degrees": np.int64,
-    "is_split": np.bool_,
-    "partner_ids": np.int64,
-    "partners": np.int32,
-    "counts": np.float64,
-    "totals": np.float64,
-    "route_blocks": np.int32,
-    "route_entities": np.int32,
-}
-BLOCK_SCHEMA = "block int, " + ", ".join(f"{name} binary" for name in _BLOCK_ARRAYS)
-PARCEL_SCHEMA = "block int, ids binary, vectors binary"
+# Blocks and parcels are both rows of a block number and some raw numpy arrays.
+PACKED_SCHEMA = "block int, arrays array<binary>"
 SOLUTION_SCHEMA = (
     "id bigint, n_ratings bigint, features array<double>, explained array<double>, "
     "unfinished array<double>"
@@ -34,47 +24,67 @@ SOLUTION_SCHEMA = (
 _GATHER_CELLS = 1 << 13
 
 
+class _Block(NamedTuple):
+    ids: np.ndarray
+    degrees: np.ndarray
+    is_split: np.ndarray
+    partner_ids: np.ndarray
+    pair_partners: np.ndarray
+    pair_counts: np.ndarray
+    pair_totals: np.ndarray
+    route_blocks: np.ndarray
+    route_entities: np.ndarray
+
+
+_BLOCK_TYPES = _Block("i8", "i8", "bool", "i8", "i4", "f8", "f8", "i4", "i4")
+_PARCEL_TYPES = ("i8", "f8")
+
+
 def pack_block(pairs: pa.Table) -> pa.Table:
     """Sort a block's rated pairs by entity, and note which blocks need each entity's vector."""
     pairs = pairs.sort_by([("id", "ascending"), ("partner_id", "ascending")])
     column = {name: pairs[name].to_numpy() for name in pairs.column_names}
-    ids, first, entities, degrees = np.unique_all(column["id"])
-    partner_ids, partners = np.unique_inverse(column["partner_id"])
+    ids, first, degrees = np.unique(column["id"], return_index=True, return_counts=True)
+    partner_ids, partners = np.unique(column["partner_id"], return_inverse=True)
+    entities = np.repeat(np.arange(len(ids)), degrees)
     routes = np.unique(column["partner_block"].astype(np.int64) * len(ids) + entities)
-    arrays = {
-        "ids": ids,
-        "degrees": degrees,
-        "is_split": column["is_split"][first],
-        "partner_ids": partner_ids,
-        "partners": partners,
-        "counts": column["n_ratings"],
-        "totals": column["total"],
-        "route_blocks": routes // len(ids),
-        "route_entities": routes % len(ids),
-    }
-    packed = {name: _binary([arrays[name].astype(kind)]) for name, kind in _BLOCK_ARRAYS.items()}
-    return pa.table({"block": pairs["block"][:1], **packed})
-
-
-def send_vectors(block: pa.Table, factors: pa.Table) -> pa.Table:
+    block = _Block(
+        ids=ids,
+        degrees=degrees,
+        is_split=column["is_split"][first],
+        partner_ids=partner_ids,
+        pair_partners=partners,
+        pair_counts=column["n_ratings"],
+        pair_totals=column["total"],
+        route_blocks=routes // len(ids),
+        route_entities=routes % len(ids),
+    )
+    return _packed({column["block"][0]: block}, _BLOCK_TYPES)
+
+
+def send_vectors(packed: pa.Table, factors: pa.Table) -> pa.Table:
     """Parcel the given vectors of the block's entities."""
-    if not len(block):
-        return _parcels({}, np.empty(0), np.empty(0))
-    rows = _positions(_array(block, "ids"), factors["id"].to_numpy())
-    return _outbox(block, to_matrix(factors["features"])[rows])
+    if not len(packed):
+        return _packed({}, _PARCEL_TYPES)
+    block = _block(packed)
+    rows = _positions(block.ids, factors["id"].to_numpy())
+    return _parcels(block, to_matrix(factors["features"])[rows])
 
 
-def solve_block(block: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
+def solve_block(packed: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
     """One row per entity. A split one also carries this block's part of its normal equations."""
+    block = _block(packed)
     n_ratings, vectors, explained, partial_sums = _solve(block, inbox, ranks, reg)
-    is_split = _array(block, "is_split")
-    unfinished = to_lists(partial_sums).take(pa.array(np.cumsum(is_split) - 1, mask=~is_split))
-    return _solutions(_array(block, "ids"), n_ratings, vectors, explained, unfinished)
+    split_number = pa.array(np.cumsum(block.is_split) - 1, mask=~block.is_split)
+    unfinished = to_lists(partial_sums).take(split_number)
+    return _solutions(block.ids, n_ratings, vectors, explained, unfinished)
 
 
-def solve_and_send(block: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
+def solve_and_send(packed: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
     """Both steps at once, for a block without split entities."""
-    return _outbox(block, _solve(block, inbox, ranks, reg)[1])
+    block = _block(packed)
+    _, vectors, _, _ = _solve(block, inbox, ranks, reg)
+    return _parcels(block, vectors)
 
 
 def finish_split(solutions: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
@@ -99,36 +109,35 @@ def finish_split(solutions: pa.Table, ranks: Sequence[int], reg: float) -> pa.Ta
 
 
 def _solve(
-    block: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float
+    block: _Block, inbox: pa.Table, ranks: Sequence[int], reg: float
 ) -> tuple[np.ndarray, ...]:
-    partner_ids = np.concatenate(_arrays(inbox["ids"], np.int64))
-    received = np.concatenate(_arrays(inbox["vectors"], np.float64)).reshape(len(partner_ids), -1)
-    partners = _positions(_array(block, "partner_ids"), partner_ids)[_array(block, "partners")]
-    degrees, counts = _array(block, "degrees"), _array(block, "counts")
-    n_ratings = np.add.reduceat(counts, np.cumsum(degrees) - degrees)
+    sender_ids, received = map(np.concatenate, zip(*_unpacked(inbox, _PARCEL_TYPES)))
+    by_model = np.split(received.reshape(len(sender_ids), -1), np.cumsum(ranks)[:-1], axis=1)
+    partners = _positions(block.partner_ids, sender_ids)[block.pair_partners]
+    n_ratings = np.add.reduceat(block.pair_counts, np.cumsum(block.degrees) - block.degrees)
     vectors, explained, partial_sums = zip(
         *(
             _solve_model(block, np.ascontiguousarray(model), partners, n_ratings * reg)
-            for model in np.split(received, np.cumsum(ranks)[:-1], axis=1)
+            for model in by_model
         )
     )
     return n_ratings, np.hstack(vectors), np.column_stack(explained), np.hstack(partial_sums)
 
 
 def _solve_model(
-    block: pa.Table, received: np.ndarray, partners: np.ndarray, penalties: np.ndarray
+    block: _Block, received: np.ndarray, partners: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    counts, totals, is_split = (_array(block, name) for name in ("counts", "totals", "is_split"))
-    rank, split_number = received.shape[1], np.cumsum(is_split) - 1
-    vectors, explained = np.empty((len(is_split), rank)), np.empty(len(is_split))
-    partial_sums = np.empty((is_split.sum(), rank, rank + 1))
-    for entities, cells, real in padded_batches(_array(block, "degrees"), _GATHER_CELLS):
+    rank, split_number = received.shape[1], np.cumsum(block.is_split) - 1
+    vectors, explained = np.empty((len(block.ids), rank)), np.empty(len(block.ids))
+    partial_sums = np.empty((block.is_split.sum(), rank, rank + 1))
+    for entities, cells, real in padded_batches(block.degrees, _GATHER_CELLS):
         rated = received.take(partners[cells], axis=0)
         weighted = np.empty((*cells.shape, rank + 1))
-        np.multiply(rated, (counts[cells] * real)[..., None], out=weighted[..., :rank])
-        weighted[..., rank] = totals[cells] * real
+        np.multiply(rated, (block.pair_counts[cells] * real)[..., None], out=weighted[..., :rank])
+        weighted[..., rank] = block.pair_totals[cells] * real
         sums = rated.transpose(0, 2, 1) @ weighted
-        partial_sums[split_number[entities[is_split[entities]]]] = sums[is_split[entities]]
+        is_split = block.is_split[entities]
+        partial_sums[split_number[entities[is_split]]] = sums[is_split]
         vectors[entities], explained[entities] = _ridge(sums, penalties[entities])
     return vectors, explained, partial_sums.reshape(-1, rank * (rank + 1))
 
@@ -162,19 +171,10 @@ def _solutions(
     )
 
 
-def _outbox(block: pa.Table, vectors: np.ndarray) -> pa.Table:
-    routes = grouped(_array(block, "route_blocks"), _array(block, "route_entities"))
-    return _parcels(routes, _array(block, "ids"), vectors)
-
-
-def _parcels(routes: dict[int, np.ndarray], ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
-    return pa.table(
-        {
-            "block": pa.array(list(routes), pa.int32()),
-            "ids": _binary([ids[entities] for entities in routes.values()]),
-            "vectors": _binary([vectors[entities] for entities in routes.values()]),
-        }
-    )
+def _parcels(block: _Block, vectors: np.ndarray) -> pa.Table:
+    routes = grouped(block.route_blocks, block.route_entities)
+    parcels = {to: (block.ids[entities], vectors[entities]) for to, entities in routes.items()}
+    return _packed(parcels, _PARCEL_TYPES)
 
 
 def _positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -182,13 +182,22 @@ def _positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(ids[order], wanted)]
 
 
-def _binary(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([array.tobytes() for array in arrays], pa.binary())
+def _block(packed: pa.Table) -> _Block:
+    return _Block(*_unpacked(packed, _BLOCK_TYPES)[0])
 
 
-def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(value, kind) for value in column.to_pylist()]
+def _packed(rows: dict[int, Sequence[np.ndarray]], types: Sequence[str]) -> pa.Table:
+    raw = [
+        [array.astype(kind, copy=False).tobytes() for array, kind in zip(row, types)]
+        for row in rows.values()
+    ]
+    return pa.table(
+        {"block": pa.array(list(rows), pa.int32()), "arrays": pa.array(raw, pa.list_(pa.binary()))}
+    )
 
 
-def _array(block: pa.Table, name: str) -> np.ndarray:
-    return _arrays(block[name], _BLOCK_ARRAYS[name])[0]
+def _unpacked(table: pa.Table, types: Sequence[str]) -> list[list[np.ndarray]]:
+    return [
+        [np.frombuffer(raw.as_buffer(), kind) for raw, kind in zip(row, types)]
+        for row in table["arrays"]
+    ]

@@ -1,138 +1,123 @@
-"""The best dot products between a batch of query vectors and a bounded block of item vectors.
+"""Each query's best items among bounded blocks of item vectors.
 
 Scores are ranked after rounding to whole millionths ("units"), ties by smaller item id. Only a
-query's few best items leave a kernel; the full score matrix exists one cache-sized tile at a time.
+query's few best items leave a kernel; the full score matrix exists one small tile at a time.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.functions.scores import SCORE_UNITS
-from matinee.kernels.arrays import (
-    ArrowColumn,
-    grouped,
-    list_entries,
-    map_entries,
-    padded_batches,
-    to_matrix,
-)
+from matinee.kernels.arrays import grouped, list_entries, locate, vector_lengths
+from matinee.kernels.scorers import DenseScorer, SparseScorer
 
 MATCH_SCHEMA = "query_id bigint, k int, rank int, item_id bigint, score double"
 
+_DENSE_BLOCK_ROWS = 1 << 12
 _TILE_CELLS = 1 << 19
-_GATHER_CELLS = 1 << 10
+_LEAST_TILE_WIDTH = 128
 
-TileFiller = Callable[[int, int, np.ndarray], None]
+# Query rows, item ids and units.
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class DenseScorer:
-    def __init__(self, vectors: ArrowColumn):
-        self._items = to_matrix(vectors)
-
-    def against(self, vectors: ArrowColumn) -> TileFiller:
-        queries = to_matrix(vectors)
-
-        def fill(start: int, stop: int, tile: np.ndarray) -> None:
-            np.matmul(self._items, queries[start:stop].T, out=tile)
-
-        return fill
-
-
-class SparseScorer:
-    """Costs one multiplication per query and item term, whatever the size of the vocabulary."""
-
-    def __init__(self, vectors: ArrowColumn):
-        rows, terms, weights = map_entries(vectors)
-        encoded = terms.dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        self._vocabulary = encoded.dictionary
-        self._batches = [
-            (items, codes[cells], weights[cells] * real)
-            for items, cells, real in padded_batches(np.bincount(rows), _GATHER_CELLS)
-        ]
-
-    def against(self, vectors: ArrowColumn) -> TileFiller:
-        rows, terms, weights = map_entries(vectors)
-        unused_code = len(self._vocabulary)
-        codes = pc.index_in(terms, self._vocabulary).fill_null(unused_code).to_numpy()
-
-        def fill(start: int, stop: int, tile: np.ndarray) -> None:
-            entries = slice(*np.searchsorted(rows, [start, stop]))
-            by_term = np.zeros((unused_code + 1, stop - start))
-            by_term[codes[entries], rows[entries] - start] = weights[entries]
-            for items, item_codes, item_weights in self._batches:
-                tile[items] = np.einsum("it,itq->iq", item_weights, by_term.take(item_codes, 0))
-
-        return fill
-
-
 class ItemBlock:
-    """Items in ascending id order, ready to be scored."""
+    """Some items, put in id order and ready to be scored."""
 
     def __init__(self, items: pa.Table):
+        items = items.sort_by("item_id")
+        self.longest = vector_lengths(items["vector"]).max()
         self._ids = items["item_id"].to_numpy()
-        is_sparse = pa.types.is_map(items["vector"].type)
-        self._scorer = (SparseScorer if is_sparse else DenseScorer)(items["vector"])
+        self._scorer = (SparseScorer if _is_sparse(items) else DenseScorer)(items["vector"])
 
     def candidates(self, queries: pa.Table, floor: np.ndarray) -> Candidates:
-        """Query row, item id and units of a few unseen items that include each query's best ``k``.
+        """A few unseen items per query that include its best ``k`` from its ``floor`` up.
 
-        Items below a query's ``floor`` are left out, and ``floor`` is raised where the block has
-        ``k`` better ones.
+        ``floor`` is raised wherever the block has ``k`` better items.
         """
-        count, k = len(self._ids), pc.max(queries["k"]).as_py()
-        group = max(1, int(np.sqrt(count / k)))
-        width = max(32, _TILE_CELLS // count)
-        fill = self._scorer.against(queries["vector"])
-        seen_rows, seen_items = self._seen_here(queries)
-        found, tile = [], np.empty((0, 0))
-        for start in range(0, len(queries), width):
-            stop = min(start + width, len(queries))
-            if tile.shape[1] != stop - start:
-                tile = np.empty((-(-count // group) * group, stop - start))
-            tile[:count], tile[count:] = 0, -np.inf
-            fill(start, stop, tile[:count])
-            seen = slice(*np.searchsorted(seen_rows, [start, stop]))
-            tile[seen_items[seen], seen_rows[seen] - start] = -np.inf
-            rows, items, units = _tile_leaders(tile, group, k, floor[start:stop])
-            found.append((rows + start, self._ids[items], units))
+        k = pc.max(queries["k"]).as_py()
+        width = max(_LEAST_TILE_WIDTH, _TILE_CELLS // max(len(self._ids), 1024))
+        seen_rows, seen_ids = list_entries(queries["seen"])
+        is_here, seen_items = locate(seen_ids, self._ids)
+        seen_rows, found = seen_rows[is_here], []
+        for index, vectors in enumerate(self._scorer.prepare(queries["vector"], width)):
+            start = index * width
+            in_tile = slice(*np.searchsorted(seen_rows, [start, start + width]))
+            seen = seen_items[in_tile], seen_rows[in_tile] - start
+            tile_floor = floor[start : start + width]
+            items, tile = self._scorer.score(vectors, seen, k, (tile_floor - 1) / SCORE_UNITS)
+            if len(items):
+                is_scored, seen_in_tile = locate(seen[0], items)
+                tile[seen_in_tile, seen[1][is_scored]] = -np.inf
+                rows, leaders, units = _tile_leaders(tile, k, tile_floor)
+                found.append((rows + start, self._ids[items[leaders]], units))
         return _concatenated(found)
 
-    def _seen_here(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        rows, ids = list_entries(queries["seen"])
-        items = np.searchsorted(self._ids, ids).clip(max=len(self._ids) - 1)
-        is_here = self._ids[items] == ids
-        return rows[is_here], items[is_here]
+
+class _GrowingLists:
+    """The candidates that a batch of queries has gathered from the blocks visited so far."""
+
+    def __init__(self, queries: pa.Table, floor: np.ndarray):
+        self.floor = floor
+        self._queries = queries
+        self._asking = queries.select(["vector", "k", "seen"]).combine_chunks()
+        self._found: list[Candidates] = []
+
+    def visit(self, block: ItemBlock, rows: np.ndarray) -> None:
+        floor = self.floor[rows]
+        local, ids, units = block.candidates(self._asking.take(rows), floor)
+        self.floor[rows] = floor
+        self._found.append((rows[local], ids, units))
+
+    def ranked(self) -> pa.Table:
+        """Each query's first ``k`` candidates in order; an item found twice counts once."""
+        rows, ids, units = _concatenated(self._found)
+        rows, ids, units = (column[units >= self.floor[rows]] for column in (rows, ids, units))
+        distinct_ids, id_order = np.unique(ids, return_inverse=True)
+        once = np.unique(rows * len(distinct_ids) + id_order, return_index=True)[1]
+        order = once[np.lexsort((-units[once], rows[once]))]
+        rows, ids, units = rows[order], ids[order], units[order]
+        rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+        matches = {
+            "query_id": self._queries["query_id"].to_numpy()[rows].astype(np.int64),
+            "k": self._queries["k"].to_numpy()[rows].astype(np.int32),
+            "rank": rank.astype(np.int32),
+            "item_id": ids,
+            # Adding zero turns a negative zero into the ordinary one.
+            "score": units / SCORE_UNITS + 0.0,
+        }
+        return pa.table(matches).filter(rank <= matches["k"])
+
+
+def longest_first(items: pa.Table) -> list[ItemBlock]:
+    """Dense vectors in blocks of falling length. Sparse ones, all of one length, stay together."""
+    if _is_sparse(items):
+        return [ItemBlock(items)]
+    order = np.argsort(-vector_lengths(items["vector"]), kind="stable")
+    cuts = range(_DENSE_BLOCK_ROWS, len(order), _DENSE_BLOCK_ROWS)
+    return [ItemBlock(items.take(rows)) for rows in np.split(order, cuts)]
 
 
-def search_block(block: ItemBlock, queries: pa.Table) -> pa.Table:
-    """Each query's best ``k`` unseen items of one block."""
-    return _ranked(queries, block.candidates(queries, np.full(len(queries), -np.inf)))
+def search_all(queries: pa.Table, blocks: list[ItemBlock]) -> pa.Table:
+    """Each query's best ``k`` unseen items. It skips the blocks that are too short to matter."""
+    lists = _GrowingLists(queries, np.full(len(queries), -np.inf))
+    reach = vector_lengths(queries["vector"]) * (1 + 1e-9)
+    for block in blocks:
+        rows = np.flatnonzero(to_units(reach * block.longest) >= lists.floor)
+        if len(rows):
+            lists.visit(block, rows)
+    return lists.ranked()
 
 
 def search_shard(queries: pa.Table, items: pa.Table) -> pa.Table:
-    """Each query's best ``k`` unseen items among the ``blocks`` that it names."""
-    items = items.sort_by("item_id")
+    """Each query's best ``k`` unseen items from its ``floor`` up, in the ``blocks`` it names."""
+    lists = _GrowingLists(queries, to_units(queries["floor"].fill_null(-np.inf).to_numpy()))
     members = grouped(*reversed(list_entries(items["blocks"])))
-    visitors = grouped(*reversed(list_entries(queries["blocks"])))
-    floor = to_units(queries["floor"].fill_null(-np.inf).to_numpy())
     items = items.select(["item_id", "vector"]).combine_chunks()
-    asking = queries.select(["vector", "k", "seen"]).combine_chunks()
-    found = []
-    for block, rows in visitors.items():
-        raised = floor[rows]
-        local, ids, units = ItemBlock(items.take(members[block])).candidates(
-            asking.take(rows), raised
-        )
-        floor[rows] = raised
-        found.append((rows[local], ids, units))
-    rows, ids, units = _concatenated(found)
-    in_reach = units >= floor[rows]
-    return _ranked(queries, (rows[in_reach], ids[in_reach], units[in_reach]))
+    for block, rows in grouped(*reversed(list_entries(queries["blocks"]))).items():
+        lists.visit(ItemBlock(items.take(members[block])), rows)
+    return lists.ranked()
 
 
 def to_units(scores: np.ndarray) -> np.ndarray:
@@ -140,21 +125,30 @@ def to_units(scores: np.ndarray) -> np.ndarray:
     return np.trunc(scores * SCORE_UNITS + np.copysign(0.5, scores))
 
 
-def _tile_leaders(tile: np.ndarray, group: int, k: int, floor: np.ndarray) -> Candidates:
+def _tile_leaders(tile: np.ndarray, k: int, floor: np.ndarray) -> Candidates:
     """Open only the ``k`` groups of adjacent items with the best maxima; they hold the best ``k``.
 
     A fraction of a unit favours the earlier of two tied groups, as its ids are the smaller ones.
     """
-    groups = tile.reshape(-1, group, tile.shape[1])
+    group = max(1, int(np.sqrt(len(tile) / k)))
+    whole = len(tile) // group * group
+    groups = tile[:whole].reshape(-1, group, tile.shape[1])
     maxima = to_units(groups.max(axis=1)) + np.linspace(0.25, 0, len(groups))[:, None]
     cut = floor
     if len(groups) >= k:
         cut = np.maximum(floor, np.partition(maxima, -k, axis=0)[-k])
         floor[:] = np.floor(cut)
-    opened, rows = np.nonzero(maxima >= cut)
-    units = to_units(groups[opened, :, rows])
-    entry, offset = np.nonzero((units >= floor[rows, None]) & (units > -np.inf))
-    return rows[entry], opened[entry] * group + offset, units[entry, offset]
+    opened, columns = np.nonzero(maxima >= cut)
+    in_groups, left_over = to_units(groups[opened, :, columns]), to_units(tile[whole:])
+    least = np.maximum(floor, np.finfo(float).min)
+    entry, offset = np.nonzero(in_groups >= least[columns, None])
+    extra, column = np.nonzero(left_over >= least)
+    return _concatenated(
+        [
+            (columns[entry], opened[entry] * group + offset, in_groups[entry, offset]),
+            (column, whole + extra, left_over[extra, column]),
+        ]
+    )
 
 
 def _concatenated(found: list[Candidates]) -> Candidates:
@@ -162,23 +156,5 @@ def _concatenated(found: list[Candidates]) -> Candidates:
     return tuple(np.concatenate(column) for column in zip(nothing, *found))
 
 
-def _ranked(queries: pa.Table, candidates: Candidates) -> pa.Table:
-    """Order each query's candidates, count an item found twice once, and keep the first ``k``."""
-    rows, ids, units = candidates
-    distinct_ids, id_order = np.unique(ids, return_inverse=True)
-    once = np.unique(rows * len(distinct_ids) + id_order, return_index=True)[1]
-    order = once[np.lexsort((-units[once], rows[once]))]
-    rows, ids, units = rows[order], ids[order], units[order]
-    rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    k = queries["k"].to_numpy()[rows]
-    keep = rank <= k
-    return pa.table(
-        {
-            "query_id": queries["query_id"].to_numpy()[rows[keep]],
-            "k": k[keep].astype(np.int32),
-            "rank": rank[keep].astype(np.int32),
-            "item_id": ids[keep],
-            # Adding zero turns a negative zero into the ordinary one.
-            "score": units[keep] / SCORE_UNITS + 0.0,
-        }
-    )
+def _is_sparse(items: pa.Table) -> bool:
+    return pa.types.is_map(items["vector"].type)

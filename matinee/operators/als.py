@@ -11,18 +11,18 @@ then on only vectors are shuffled, each once to every block that needs it.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.functions.ratings import PAIR
 from matinee.kernels import least_squares
 from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
-from matinee.runtime import Limit, materialize, parallelism, session_settings
+from matinee.runtime import Limit, checkpoint, materialize, parallelism, session_settings
 
 PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 1_000_000)
 
@@ -80,27 +80,30 @@ class Trainer:
 
     def solve_users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for fixed vectors of all rated movies."""
-        return _stored(self._users.solve(self._movies.send(movies)))
+        with _fixed_plans(movies.sparkSession):
+            return materialize(self._users.solve(self._movies.send(movies)))
 
     def iterate(
         self,
         movies: DataFrame,
         iterations: int,
-        save: Callable[[DataFrame, int], DataFrame] | None = None,
+        save_progress: Callable[[DataFrame, int], DataFrame] | None = None,
+        store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> Solution:
         """Continue from vectors of all rated movies. An iteration solves users, then movies.
 
-        Every few iterations the movie vectors are stored. If given, ``save`` does that: it takes
-        them and the number of iterations run so far, and returns them as stored.
+        Every few iterations the movie vectors are checkpointed, or handed to ``save_progress``
+        with the number of iterations run so far; that must return them as stored.
         """
-        done = 0
-        while iterations - done > ITERATIONS_PER_SAVE:
-            done += ITERATIONS_PER_SAVE
-            to_users = self._relay(movies, ITERATIONS_PER_SAVE - 1)
-            movies = _stored(self._movies.solve(self._users.solve_and_send(to_users)))
-            movies = save(movies, done) if save else movies
-        users = _stored(self._users.solve(self._relay(movies, iterations - done - 1)))
-        return Solution(users, _stored(self._movies.solve(self._users.send(users))))
+        with _fixed_plans(movies.sparkSession):
+            done = 0
+            while iterations - done > ITERATIONS_PER_SAVE:
+                done += ITERATIONS_PER_SAVE
+                to_users = self._relay(movies, ITERATIONS_PER_SAVE - 1)
+                movies = self._movies.solve(self._users.solve_and_send(to_users))
+                movies = save_progress(movies, done) if save_progress else checkpoint(movies)
+            users = store(self._users.solve(self._relay(movies, iterations - done - 1)))
+            return Solution(users, store(self._movies.solve(self._users.send(users))))
 
     def close(self) -> None:
         self._users.close()
@@ -162,7 +165,7 @@ class _Side:
     def __init__(self, pairs: DataFrame, own: _Placement, partner: _Placement, problem: dict):
         self._placement = own
         self._problem = problem
-        self._parcel_schema = StructType.fromDDL(least_squares.PARCEL_SCHEMA)
+        self._packed_schema = StructType.fromDDL(least_squares.PACKED_SCHEMA)
         rows = pairs.selectExpr(
             f"{own.key}_block AS block",
             f"{own.key} AS id",
@@ -172,10 +175,10 @@ class _Side:
             "n_ratings",
             "total",
         )
-        packed = self._in_blocks(rows).groupBy("block")
-        self._blocks = self._in_blocks(
-            packed.applyInArrow(least_squares.pack_block, least_squares.BLOCK_SCHEMA)
-        ).persist()
+        by_block = self._in_blocks(rows).groupBy("block")
+        packed = by_block.applyInArrow(least_squares.pack_block, self._packed_schema)
+        with _fixed_plans(pairs.sparkSession):
+            self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
 
     def send(self, factors: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ class _Side:
             .withColumn("offset", F.expr("explode(sequence(0, ways - 1))"))
             .select(self._placement.block("id", F.col("offset")).alias("block"), "id", "features")
         )
-        return self._apply(least_squares.send_vectors, addressed, self._parcel_schema)
+        return self._apply(least_squares.send_vectors, addressed, self._packed_schema)
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """From the other side's parcels to this side's best vectors."""
@@ -204,7 +207,7 @@ class _Side:
         if self._placement.hot is not None:
             return self.send(self.solve(parcels))
         step = partial(least_squares.solve_and_send, **self._problem)
-        return self._apply(step, parcels, self._parcel_schema)
+        return self._apply(step, parcels, self._packed_schema)
 
     def close(self) -> None:
         self._blocks.unpersist()
@@ -217,7 +220,6 @@ class _Side:
         return together.applyInArrow(lambda block, received: step(block, received), schema)
 
 
-def _stored(factors: DataFrame) -> DataFrame:
-    """Run a chain of steps. Its partitioning is fixed, so re-planning each stage gains nothing."""
-    with session_settings(factors.sparkSession, {"spark.sql.adaptive.enabled": False}):
-        return materialize(factors)
+def _fixed_plans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Blocks stay in their partitions, so adaptive re-planning after each step would only cost."""
+    return session_settings(spark, {"spark.sql.adaptive.enabled": False})

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.ranking import number_rows
+
 RECOMMENDATION_DOCUMENT = (
     "user_id bigint, n int, recommendations array<struct<rank int, movie_id bigint, title string, "
     "hybrid_score double, als_score double, content_score double>>"
@@ -13,6 +15,10 @@ SIMILARITY_DOCUMENT = (
     "movie_id bigint, movie_title string, n int, "
     "similar array<struct<rank int, movie_id bigint, title string, content_score double>>"
 )
+CATALOG_PAGE_DOCUMENT = (
+    "total bigint, page bigint, limit int, "
+    "movies array<struct<movie_id bigint, title string, genre_string string>>"
+)
 
 
 def nest_lists(lists: DataFrame, per: Sequence[str], name: str) -> DataFrame:
@@ -35,3 +41,15 @@ def similarity_documents(lists: DataFrame, catalog: DataFrame, n: int) -> DataFr
         F.lit(n).alias("n"),
         F.coalesce("similar", F.array()).alias("similar"),
     )
+
+
+def catalog_page_documents(catalog: DataFrame, page_size: int) -> DataFrame:
+    """The whole catalog in id order, as one document per page."""
+    movies = catalog.select(F.struct("movie_id", "title", "genre_string").alias("movie"))
+    total = catalog.agg(F.count("*")).scalar()
+    return (
+        number_rows(movies, ["movie.movie_id"])
+        .groupBy(F.expr(f"(position - 1) div {page_size} + 1 AS page"))
+        .agg(F.sort_array(F.collect_list("movie")).alias("movies"))
+        .select(total.alias("total"), "page", F.lit(page_size).alias("limit"), "movies")
+    )

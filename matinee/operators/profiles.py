@@ -1,46 +1,32 @@
 """Taste profiles: what a user's liked movies are about, in the space of the content vectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import LIKED_FROM, is_liked
 from matinee.functions.vectors import collect_map, sparse_dot, unit_map
 from matinee.operators.preparation import user_means
-from matinee.operators.skew import lookup
+from matinee.operators.skew import aggregate_per_key, hot_keys, lookup
 
 
-def taste_terms(
-    ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED_FROM
-) -> DataFrame:
-    """One row per liked rating of an indexed movie and ``bucket``: rating times weight."""
-    terms = _rated_terms(ratings.where(is_liked(liked_from)), vectors)
-    return terms.selectExpr("user_id", "bucket", "rating * weight AS weight")
-
+def taste_sums(ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED_FROM) -> DataFrame:
+    """Per user who likes an indexed movie, the ``sums`` of rating times vector over those likes."""
+    return _vector_sums(ratings.where(is_liked(liked_from)), vectors, sums=F.col("rating"))
 
-def sum_terms(terms: DataFrame) -> DataFrame:
-    """Each user's ``sums`` per bucket. Sums can be added to, which unit vectors cannot.
 
-    The first aggregation combines within tasks, so the second collects one row per bucket.
-    """
-    return (
-        terms.groupBy("user_id", "bucket")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("user_id")
-        .agg(collect_map("bucket", "weight").alias("sums"))
-    )
+def add_sums(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``added`` sums plus those stored for their users. Unit vectors could not be added to."""
+    before = stored.select("user_id", F.col("sums").alias("before"))
+    total = F.map_zip_with("sums", "before", lambda _, new, old: F.coalesce(new + old, new, old))
+    joined = added.join(before, "user_id", "left")
+    return joined.select("user_id", F.coalesce(total, "sums").alias("sums"))
 
 
 def unit_profiles(sums: DataFrame) -> DataFrame:
+    """Each user's profile as a unit-length ``vector``, or as a zero one."""
     return sums.select("user_id", unit_map("sums").alias("vector"))
 
 
-def taste_profiles(
-    ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED_FROM
-) -> DataFrame:
-    """The unit-length ``vector`` of every user who likes an indexed movie. It may be zero."""
-    return unit_profiles(sum_terms(taste_terms(ratings, vectors, liked_from)))
-
-
 def predict_by_content(
     rows: DataFrame, history: DataFrame, vectors: DataFrame, damping: float = 1.0
 ) -> DataFrame:
@@ -49,16 +35,7 @@ def predict_by_content(
     The user's mean enters with weight ``damping`` and so decides where nothing is similar. Both
     weighted sums are dot products with a per-user vector, so no pairs of movies are formed.
     """
-    tastes = (
-        _rated_terms(history, vectors)
-        .groupBy("user_id", "bucket")
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(rating * weight) AS stars"))
-        .groupBy("user_id")
-        .agg(
-            collect_map("bucket", "weight").alias("weights"),
-            collect_map("bucket", "stars").alias("stars"),
-        )
-    )
+    tastes = _vector_sums(history, vectors, stars=F.col("rating"), weights=F.lit(1))
     tables = {
         "movie_id": vectors.select("movie_id", "vector"),
         "user_id": user_means(history).join(tastes, "user_id", "left"),
@@ -71,7 +48,18 @@ def predict_by_content(
     return with_tastes.select(*rows.columns, prediction.alias("content_prediction"))
 
 
-def _rated_terms(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
-    """A movie without terms gives one row with a null bucket, so that its user is not lost."""
-    rated = lookup(ratings, {"movie_id": vectors.select("movie_id", "vector")})
-    return rated.select("user_id", "rating", F.explode_outer("vector").alias("bucket", "weight"))
+def _vector_sums(ratings: DataFrame, vectors: DataFrame, **factors: Column) -> DataFrame:
+    """Per user, a map for each of ``factors``: the sum of that factor times the movie's vector."""
+
+    def summed(rated: DataFrame) -> DataFrame:
+        # The outer explode keeps a user whose movies have no terms at all.
+        terms = rated.select("*", F.explode_outer("vector").alias("bucket", "weight"))
+        return (
+            terms.groupBy("user_id", "bucket")
+            .agg(*(F.sum(factor * F.col("weight")).alias(name) for name, factor in factors.items()))
+            .groupBy("user_id")
+            .agg(*(collect_map("bucket", name).alias(name) for name in factors))
+        )
+
+    with_vectors = lookup(ratings, {"movie_id": vectors.select("movie_id", "vector")})
+    return aggregate_per_key(with_vectors, "user_id", hot_keys(ratings, ["user_id"]), summed)

@@ -17,6 +17,7 @@ from matinee.operators.skew import lookup
 
 OK, NOT_FOUND, INVALID = 200, 404, 422
 RECOMMEND, SIMILAR, MOVIES, HEALTH = "/recommend", "/similar", "/movies", "/health"
+PAGE_SIZE = 20
 
 ListMaker = Callable[[DataFrame], DataFrame]
 
@@ -35,7 +36,7 @@ PARAMETERS = {
     "movie_id": Parameter((SIMILAR,)),
     "top_n": Parameter((RECOMMEND, SIMILAR), default=10, largest=50),
     "page_no": Parameter((MOVIES,), default=1),
-    "page_size": Parameter((MOVIES,), default=20, largest=100),
+    "page_size": Parameter((MOVIES,), default=PAGE_SIZE, largest=100),
 }
 
 

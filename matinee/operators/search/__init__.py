@@ -18,8 +18,8 @@ from matinee.operators.search.exact import BoundedSearch, BroadcastSearch, Searc
 from matinee.operators.search.layouts import ItemStats
 from matinee.runtime import Limit
 
-BROADCAST_ITEMS = Limit("spark.matinee.broadcastItems", 100_000)
-_BROADCAST_BYTES_PER_ITEM = 1024
+BROADCAST_ITEMS = Limit("spark.matinee.broadcastItems", 250_000)
+_BROADCAST_BYTES_PER_ITEM = 512
 
 SearchFactory = Callable[[DataFrame], Search]
 

@@ -44,8 +44,9 @@ class ApproximateSearch:
         )
         if seen is not None:
             seen = seen.join(F.broadcast(sample.select("query_id")), "query_id", "left_semi")
+        queries = sample.select("query_id", "vector", "k")
         first_found = (
-            self._exact.search(sample.select("query_id", "vector", "k"), seen, visitors.exclude_self)
+            self._exact.search(queries, seen, visitors.exclude_self)
             .join(self._index.places(), "item_id")
             .join(self._index.blocks_at(self._stops_in_turn(sample)), ["query_id", "block"])
             .groupBy("query_id", "item_id")

@@ -17,14 +17,14 @@ from matinee.operators.search.layouts import ItemStats, Layout
 from matinee.operators.skew import lookup
 from matinee.runtime import Limit, materialize, parallelism
 
-SHARD_ROWS = Limit("spark.matinee.shardRows", 1 << 18)
-LANE_ROWS = Limit("spark.matinee.laneRows", 1 << 15)
+SHARD_ROWS = Limit("spark.matinee.shardRows", 1 << 17)
+LANE_ROWS = Limit("spark.matinee.laneRows", 1 << 16)
 
 # The list of all items in id order, which supplies the matches that score 0.
 _BY_ID = -1
 # Copies of one vector beyond this many are shelved apart, for the few queries that need them.
 _FRONT_COPIES = 256
-_RUNS_PER_SHARD = 8
+_RUNS_PER_SHARD = 4
 _TIERS_PER_DOUBLING = 4
 
 
@@ -119,7 +119,8 @@ class BlockIndex:
         """Each query's ranked best matches at its stops, separately for every shard."""
         spark = stops.sparkSession
         orders = materialize(_by_shard(self.blocks_at(stops), "query_id", "floor"))
-        lane_rows = min(LANE_ROWS.of(spark), 1 + orders.count() // parallelism(spark))
+        n_orders = orders.count()
+        lane_rows = min(LANE_ROWS.of(spark), 1 + n_orders // parallelism(spark))
         lanes = materialize(
             orders.groupBy("shard").agg(F.ceil(F.count("*") / lane_rows).alias("n_lanes"))
         )
@@ -134,10 +135,14 @@ class BlockIndex:
         items = lookup(self._shards, {"shard": lanes}).withColumn(
             "lane", F.expr("explode(sequence(0L, n_lanes - 1))")
         )
+        # A shard's lanes go to consecutive tasks, where hashing them would let some collide.
+        n_tasks = max(parallelism(spark), math.ceil(n_orders / lane_rows))
+        task = F.expr(f"int((pmod(shard, {n_tasks}) * n_lanes + lane) % {n_tasks})")
         left, right = (
-            side.drop("n_lanes")
-            .repartition(4 * parallelism(spark), "shard", "lane")
-            .groupBy("shard", "lane")
+            side.withColumn("task", task)
+            .drop("n_lanes")
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "shard", "lane")
             for side in (queries, items)
         )
         return left.cogroup(right).applyInArrow(search_shard, MATCH_SCHEMA)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.scoring import MATCH_SCHEMA, ItemBlock, search_block
+from matinee.kernels.scoring import MATCH_SCHEMA, longest_first, search_all
 from matinee.operators.search.blocks import BlockIndex, merge_matches, with_seen_column
 from matinee.operators.search.layouts import Cones, ItemStats, RarestSharedTerm, is_sparse
 from matinee.runtime import materialize, parallelism
@@ -30,7 +30,7 @@ class BroadcastSearch:
     """Gives every task the items and streams the queries past them."""
 
     def __init__(self, items: DataFrame):
-        table = items.select("item_id", "vector").toArrow().sort_by("item_id")
+        table = items.select("item_id", "vector").toArrow()
         self._ids = F.broadcast(items.select("item_id"))
         self._items = items.sparkSession.sparkContext.broadcast(table)
 
@@ -40,10 +40,9 @@ class BroadcastSearch:
         items, n_tasks = self._items, parallelism(queries.sparkSession)
 
         def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = ItemBlock(items.value) if len(items.value) else None
-            for batch in batches:
-                if block and len(batch):
-                    yield from search_block(block, pa.table(batch)).to_batches()
+            blocks = longest_first(items.value) if len(items.value) else []
+            for batch in filter(len, batches):
+                yield from search_all(pa.table(batch), blocks).to_batches()
 
         queries = queries.select("query_id", "vector", "k").repartition(n_tasks, "query_id")
         if seen is not None:

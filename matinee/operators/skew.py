@@ -1,6 +1,6 @@
 """Finding keys with too many rows for one task, and joining without piling them up."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
 
     The result has at most ``MOST_HOT_KEYS`` rows and is marked for broadcast. A key that misses
     that cut holds under a ten-thousandth of the rows, and is processed like any ordinary key.
+    Rows that are small enough to be given whole to every task are not even counted.
     """
+    if _fits_broadcast(rows):
+        return None
     spark = rows.sparkSession
     largest = (
         rows.groupBy(*key)
@@ -31,6 +34,20 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(largest)) if len(largest) else None
 
 
+def aggregate_per_key(
+    rows: DataFrame, key: str, hot: DataFrame | None, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run an ``aggregate`` that takes several grouping steps, all within ``key``.
+
+    Ordinary keys are brought together first, so that no step has to shuffle. The ``hot`` keys stay
+    spread out, and every step combines their rows before it shuffles them.
+    """
+    if hot is None:
+        return aggregate(rows.repartition(key))
+    ordinary = aggregate(rows.join(hot, key, "left_anti").repartition(key))
+    return ordinary.unionByName(aggregate(rows.join(hot, key, "left_semi")))
+
+
 def lookup(
     rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner", costly: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs import explore, prepare, study, train
-from matinee.runtime import new_folder
+from matinee.runtime import concurrently, new_folder
 from matinee.sources.warehouse import Warehouse
 
 
@@ -39,5 +39,5 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    data = Warehouse(spark, data_dir)
-    return data.rating_files(), data.catalog_files(), new_folder(spark, "job")
+    data, output = Warehouse(spark, data_dir), new_folder(spark, "job")
+    return *concurrently(spark, data.rating_files, data.catalog_files), output

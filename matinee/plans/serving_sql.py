@@ -106,6 +106,17 @@ EXPORT_SIMILARITY_DOCUMENTS = statement(
     """,
 )
 
+EXPORT_CATALOG_PAGES = statement(
+    CATALOG,
+    """
+    SELECT total, page, 20 AS "limit",
+           list(struct_pack(movie_id, title, genre_string) ORDER BY movie_id) AS movies
+    FROM (SELECT *, count(*) OVER () AS total,
+                 (row_number() OVER (ORDER BY movie_id) + 19) // 20 AS page FROM catalog)
+    GROUP BY total, page
+    """,
+)
+
 REFRESH_RECOMMENDATIONS = statement(
     VALID,
     EVENTS,

@@ -7,11 +7,13 @@ from matinee.functions.genres import FLAG_COLUMNS, GENRES
 
 _LABELS = ["'" + label.replace("'", "''") + "'" for label in GENRES]
 _LABEL_LIST = f"[{', '.join(_LABELS)}]"
+_FLAG_LIST = f"[{', '.join(FLAG_COLUMNS)}]"
 _WORD = 1 << 32
 
+# NaN needs its own test: Parquet statistics ignore it, and DuckDB skips a range test they satisfy.
 IS_VALID = (
     "user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL "
-    "AND rating BETWEEN 1 AND 5"
+    "AND rating BETWEEN 1 AND 5 AND NOT isnan(rating)"
 )
 
 
@@ -172,7 +174,7 @@ CATALOG = f"""
 catalog AS (
     SELECT *, coalesce(array_to_string(genres, '|'), '') AS genre_string
     FROM (SELECT movie_id, title, release_date,
-                 {_labels_where(f"[{', '.join(FLAG_COLUMNS)}][flag] = 1")} AS genres FROM movies))"""
+                 {_labels_where(f"{_FLAG_LIST}[flag] = 1")} AS genres FROM movies))"""
 
 GENRE_TABLES = f"""
 named_genres AS (
@@ -225,13 +227,13 @@ profiles AS (
     FROM (SELECT user_id, bucket, sum(rating::DOUBLE * weight) AS total
           FROM liked JOIN catalog_vectors USING (movie_id) GROUP BY ALL))"""
 
-_IS_USABLE = "len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10"
+IS_USABLE = "len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10"
 
 SAVED_VECTORS = f"""
 user_vectors AS MATERIALIZED (
-    SELECT user_id, features::DOUBLE[] AS taste FROM saved_user_factors WHERE {_IS_USABLE}),
+    SELECT user_id, features::DOUBLE[] AS taste FROM saved_user_factors WHERE {IS_USABLE}),
 movie_vectors AS MATERIALIZED (
-    SELECT movie_id, features::DOUBLE[] AS appeal FROM saved_movie_factors WHERE {_IS_USABLE})"""
+    SELECT movie_id, features::DOUBLE[] AS appeal FROM saved_movie_factors WHERE {IS_USABLE})"""
 
 EVERYONE = """
 wishes AS (SELECT user_id, 10 AS n FROM als_lists UNION SELECT user_id, 10 FROM content_lists)"""

@@ -66,7 +66,7 @@ def as_queries(
 ) -> DataFrame:
     lengths = list_lengths(vectors.sparkSession, subjects, key, n)
     wanted = vectors.withColumn("n", F.lit(n)) if lengths is None else vectors.join(lengths, key)
-    return wanted.selectExpr(f"{key} AS query_id", f"{vector} AS vector", "n AS k")
+    return wanted.selectExpr(f"bigint({key}) AS query_id", f"{vector} AS vector", "n AS k")
 
 
 def as_seen(pairs: DataFrame | None) -> DataFrame | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import LIKED_FROM
 from matinee.operators.blend import with_titles
-from matinee.operators.profiles import taste_profiles
+from matinee.operators.profiles import taste_sums, unit_profiles
 from matinee.operators.search import Search, SearchFactory, exact_search
 from matinee.operators.skew import lookup
 from matinee.operators.tfidf import N_BUCKETS, BucketWeights, keyword_vectors
@@ -85,7 +85,7 @@ class ContentRecommender(Recommender):
 
     def profiles(self, ratings: DataFrame) -> DataFrame:
         """The unit-length, rating-weighted sum of the vectors of each user's liked movies."""
-        return taste_profiles(ratings, self.vectors, self.liked_from)
+        return unit_profiles(taste_sums(ratings, self.vectors, self.liked_from))
 
     def recommend(
         self,

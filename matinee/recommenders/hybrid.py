@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.blend import blend, pool_candidates, with_titles
+from matinee.operators.metrics import compare_predictors
 from matinee.operators.profiles import predict_by_content
 from matinee.recommenders.base import LIST_LENGTH, Recommender, Subjects, list_lengths
 from matinee.recommenders.collaborative import CollaborativeRecommender
 from matinee.recommenders.content import ContentRecommender
-from matinee.runtime import materialize
+from matinee.recommenders.tuning import compare_recommenders
+from matinee.runtime import concurrently, materialize
 from matinee.sources.saved_models import ModelParts
 
 ALS_WEIGHT = 0.6
@@ -109,6 +111,16 @@ class HybridRecommender(Recommender):
             *rows.columns, als.alias("als"), content.alias("content"), hybrid.alias("hybrid")
         )
 
+    def rating_errors(self, test: DataFrame) -> DataFrame:
+        """The RMSE of each of the three star predictions, over the same test rows."""
+        return compare_predictors(self.predict(test), ["als", "content", "hybrid"])
+
+    def evaluate(self, test: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """RMSE, and precision, recall and F1 at ``k``, of each model alone and of their blend."""
+        errors = self.rating_errors(test).withColumnRenamed("predictor", "recommender")
+        quality = compare_recommenders(self.candidate_pool(k), self.als_weight, test, k=k)
+        return errors.join(quality, "recommender")
+
     def to_parts(self) -> ModelParts:
         own = ModelParts({"history": self.history}, {"als_weight": self.als_weight})
         return self.collaborative.to_parts() | self.content.to_parts() | own
@@ -122,15 +134,14 @@ class HybridRecommender(Recommender):
             parts.settings["als_weight"],
         )
 
-    def _candidates(
-        self, depth: int, users: Subjects, unseen_only: bool
-    ) -> tuple[DataFrame, DataFrame]:
+    def _candidates(self, depth: int, users: Subjects, unseen_only: bool) -> list[DataFrame]:
         collaborative, seen = self.collaborative, None
         if unseen_only:
             collaborative, seen = collaborative.limited_to(self.content.vectors), self.history
-        return (
-            collaborative.recommend(depth, users, seen),
-            self.content.recommend(
+        return concurrently(
+            self.history.sparkSession,
+            lambda: collaborative.recommend(depth, users, seen),
+            lambda: self.content.recommend(
                 self.history, depth, users, profiles=self._profiles, titles=False
             ),
         )

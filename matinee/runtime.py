@@ -4,17 +4,30 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.filesystem import open_path
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
+# None of these is needed for right results; they cut overhead or disk use.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -29,6 +42,10 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -47,15 +64,10 @@ def parallelism(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_KEY, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not is_local(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_KEY} to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="matinee-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_KEY, None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _own_temporary_folder(spark))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -76,6 +88,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, with less overhead, where the size of the result is of no use."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that the jobs of one fill the cores another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        # Each thread gets a copy of its own of the caller's job properties and scratch scope.
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep what the block materialises in a new folder, and remove that folder at its end."""
@@ -103,3 +130,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _own_temporary_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_KEY} to a folder that all executors can reach")
+    own_folder = tempfile.mkdtemp(prefix="matinee-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder

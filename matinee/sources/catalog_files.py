@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.genres import FLAG_COLUMNS, genre_labels, genre_string
-from matinee.sources.lines import LINE_SCHEMA, is_accepted, strict_long
+from matinee.sources.lines import LINE_SCHEMA, evaluated_once, is_accepted, strict_long
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = r"\|"
@@ -45,7 +45,7 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("movie_id"), "bad_movie_id")
     )
     return (
-        lines.withColumn("fields", F.split("raw_line", SEPARATOR))
+        lines.withColumn("fields", evaluated_once(F.split("raw_line", SEPARATOR)))
         .withColumns(movie)
         .withColumn("reason", reason)
         .drop("fields")

@@ -19,6 +19,11 @@ def strict_long(text: Column) -> Column:
     return F.when(matches(text, "[+-]?[0-9]+"), text.try_cast("long"))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a column that filters further on cannot inline, and so cannot compute again."""
+    return F.explode(F.array(value))
+
+
 def is_accepted() -> Column:
     return F.col("reason").isNull()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import RATING_COLUMNS
-from matinee.sources.lines import LINE_SCHEMA, is_accepted, matches, strict_long
+from matinee.sources.lines import LINE_SCHEMA, evaluated_once, is_accepted, matches, strict_long
 
 SEPARATOR = "\t"
 FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "float", "rated_at": "bigint"}
@@ -35,22 +35,26 @@ def stream_rating_files(
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed fields of ``raw_line``, and a ``reason`` if the line is rejected."""
-    fields = F.split("raw_line", SEPARATOR)
-    text = {name: F.get(fields, index) for index, name in enumerate(FIELD_TYPES)}
+    text = {name: F.get("fields", index) for index, name in enumerate(FIELD_TYPES)}
     typed = {
         name: strict_long(text[name]) if kind == "bigint" else text[name].try_cast(kind)
         for name, kind in FIELD_TYPES.items()
     }
     reason = (
         F.when(F.col("raw_line") == "", "blank_line")
-        .when(F.size(fields) != len(FIELD_TYPES), "wrong_field_count")
+        .when(F.size("fields") != len(FIELD_TYPES), "wrong_field_count")
         .when(F.isnull("user_id"), "bad_user_id")
         .when(F.isnull("movie_id"), "bad_movie_id")
         .when(~matches(text["rating"], _DECIMAL), "bad_rating")
         .when(~matches(text["rating"], _FROM_ONE_TO_FIVE), "rating_off_scale")
         .when(F.isnull("rated_at"), "bad_rated_at")
     )
-    return lines.withColumns(typed).withColumn("reason", reason)
+    return (
+        lines.withColumn("fields", evaluated_once(F.split("raw_line", SEPARATOR)))
+        .withColumns(typed)
+        .withColumn("reason", evaluated_once(reason))
+        .drop("fields")
+    )
 
 
 def accepted_ratings(parsed: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matinee.filesystem import create_text, read_text
+from matinee.runtime import concurrently
 from matinee.sources.versions import MARKER, SNAPSHOT, VersionedFolder
 
 _MANIFEST = "manifest.json"
@@ -23,9 +25,10 @@ class ModelParts:
     def save(self, folder: str) -> None:
         spark = next(iter(self.tables.values())).sparkSession
         path = VersionedFolder(spark, folder).next_write(SNAPSHOT).path
-        for name, rows in self.tables.items():
-            rows.write.parquet(f"{path}/{name}")
-        schemas = {name: rows.schema.jsonValue() for name, rows in self.tables.items()}
+        tables = self.tables.items()
+        writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables)
+        concurrently(spark, *writes)
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables}
         manifest = {"settings": self.settings, "schemas": schemas}
         create_text(spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
         create_text(spark, f"{path}/{MARKER}", "")

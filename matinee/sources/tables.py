@@ -1,11 +1,13 @@
 """Output tables of plain Parquet or JSON that can be replaced, appended to and upserted safely."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.runtime import concurrently
 from matinee.sources.versions import SNAPSHOT, VersionedFolder, Write
 
 
@@ -14,6 +16,12 @@ def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return Table(rows.sparkSession, f"{output}/{name}").replace(rows)
 
 
+def write_tables(output: str, **tables: DataFrame) -> list[DataFrame]:
+    """:func:`write_table` for several tables at once."""
+    writes = (partial(write_table, rows, output, name) for name, rows in tables.items())
+    return concurrently(next(iter(tables.values())).sparkSession, *writes)
+
+
 class Table:
     """A table that is replaced as a whole or appended to."""
 

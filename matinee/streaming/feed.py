@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import PAIR, RATING_COLUMNS, epoch_day, is_liked, is_valid
 from matinee.operators.exploration import CHART_LENGTH
 from matinee.operators.merge import current_ratings
-from matinee.operators.profiles import sum_terms, taste_terms, unit_profiles
+from matinee.operators.profiles import add_sums, taste_sums, unit_profiles
 from matinee.operators.ranking import top_within
 from matinee.operators.skew import lookup
 from matinee.recommenders import CollaborativeRecommender, ContentRecommender
@@ -104,20 +104,17 @@ def follow_profiles(
     """Keep ``profiles``, starting from ``history``; return those that the feed has changed."""
     table = KeyedTable(feed.sparkSession, f"{output}/profiles", ["user_id"])
 
-    def terms_of(ratings: DataFrame) -> DataFrame:
-        return taste_terms(ratings, model.vectors, model.liked_from)
+    def sums_of(ratings: DataFrame) -> DataFrame:
+        return taste_sums(ratings, model.vectors, model.liked_from)
 
     if not table.exists():
-        table.replace(sum_terms(terms_of(history)).withColumn("changed", F.lit(False)))
+        table.replace(sums_of(history).withColumn("changed", F.lit(False)))
 
     def process(events: DataFrame, label: str) -> None:
         if table.has_write(label):
             return
-        added = terms_of(events)
-        stored = table.read().join(added.select("user_id").distinct(), "user_id")
-        stored_terms = stored.select("user_id", F.explode("sums").alias("bucket", "weight"))
-        sums = sum_terms(stored_terms.unionByName(added))
-        table.upsert(sums.withColumn("changed", F.lit(True)), label)
+        stored = table.read().join(events.select("user_id").distinct(), "user_id")
+        table.upsert(add_sums(sums_of(events), stored).withColumn("changed", F.lit(True)), label)
 
     likes = _first_deliveries(feed.where(is_liked(model.liked_from)))
     run_stream(likes, output, process, interval)

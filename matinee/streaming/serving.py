@@ -13,10 +13,10 @@ _RESPONSE = "request_id long, endpoint string, status int, n_results int, movie_
 
 
 def serve_requests(
-    requests: DataFrame, model: HybridRecommender, output: str, interval: str | None = None
+    request_stream: DataFrame, model: HybridRecommender, output: str, interval: str | None = None
 ) -> DataFrame:
     """Append to ``responses`` exactly one row per '/recommend' or '/similar' request."""
-    table = Table(requests.sparkSession, f"{output}/responses", _RESPONSE)
+    table = Table(request_stream.sparkSession, f"{output}/responses", _RESPONSE)
     model.warm_up()
 
     def process(checked: DataFrame, label: str) -> None:
@@ -26,7 +26,7 @@ def serve_requests(
         )
         table.append(union_all(map(_in_brief, responses)), label)
 
-    run_stream(validate_requests(requests), output, process, interval)
+    run_stream(validate_requests(request_stream), output, process, interval)
     return table.read_or_empty(_RESPONSE)
 
 
