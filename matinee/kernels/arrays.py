@@ -46,13 +46,6 @@ def vector_lengths(vectors: ArrowColumn) -> np.ndarray:
     return np.linalg.norm(to_matrix(vectors), axis=1)
 
 
-def locate(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``values`` occur in the non-empty array ``ascending``, and where those do."""
-    places = np.searchsorted(ascending, values).clip(max=len(ascending) - 1)
-    is_there = ascending[places] == values
-    return is_there, places[is_there]
-
-
 def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
     """The values of each key, in their original order."""
     order = np.argsort(keys, kind="stable")

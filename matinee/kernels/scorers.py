@@ -1,12 +1,13 @@
-"""Dot products between a block of item vectors and a few dozen query vectors at a time.
+"""Scoring a block of item vectors against a hundred or so query vectors at a time.
 
-A scorer returns the items that it scored and their scores, with one column per query. It may leave
-out items that are in no query's best ``k``, given the ``seen`` cells and each ``least`` score.
+``leaders`` returns a few unseen items per query that include its best ``k`` from its floor up, and
+the floors, raised where that is safe. Items and queries are named by their row numbers.
 """
 
 import numpy as np
 import pyarrow.compute as pc
 
+from matinee.functions.scores import SCORE_UNITS
 from matinee.kernels.arrays import (
     ArrowColumn,
     map_entries,
@@ -14,18 +15,21 @@ from matinee.kernels.arrays import (
     to_matrix,
     vector_lengths,
 )
+from matinee.kernels.leaders import Candidates, tile_leaders, to_units
 
-Cells = tuple[np.ndarray, np.ndarray]
-Scored = tuple[np.ndarray, np.ndarray]
+# The item rows and the query rows of the pairs that must not be listed.
+Seen = tuple[np.ndarray, np.ndarray]
+Leaders = tuple[Candidates, np.ndarray]
 
-_GATHER_CELLS = 1 << 10
+_GATHER_CELLS = 1 << 17
 
-# The screen rounds vectors of this length up to whole numbers. Their dot product over at most
-# _NARROW_TERMS terms stays below (224 + sqrt(900))^2, which fits 16 bits.
+# The screen scales vectors to this length and takes each weight up to a whole number. A product
+# over at most _NARROW_TERMS terms then stays below (224 + sqrt(900))^2, which fits 16 bits.
 _COARSE_LENGTH = 224
 _NARROW_TERMS = 900
-_SCREEN_GROUP = 64
-_SCREEN_FROM_ITEMS = 512
+_SCREEN_GROUPS = 128
+# Scoring a pair on its own costs about this many times as much as scoring it in a tile.
+_PAIR_COST = 12
 
 
 class DenseScorer:
@@ -35,12 +39,14 @@ class DenseScorer:
     def prepare(self, vectors: ArrowColumn, width: int) -> list[np.ndarray]:
         return np.split(to_matrix(vectors), range(width, len(vectors), width))
 
-    def score(self, queries: np.ndarray, seen: Cells, k: int, least: np.ndarray) -> Scored:
-        return np.arange(len(self._items)), self._items @ queries.T
+    def leaders(self, queries: np.ndarray, seen: Seen, k: int, floor: np.ndarray) -> Leaders:
+        tile = self._items @ queries.T
+        tile[seen] = -np.inf
+        return tile_leaders(tile, k, floor)
 
 
 class SparseScorer:
-    """Screens all items in 16-bit integers, several times faster, and scores the few that pass."""
+    """Screens all pairs in 16-bit integers, several times faster, and scores the few that pass."""
 
     def __init__(self, vectors: ArrowColumn):
         rows, terms, self._weights = map_entries(vectors)
@@ -51,11 +57,12 @@ class SparseScorer:
         coarse = np.ceil(self._weights * self._scale)
         self._coarse_batches = [
             (items, self._codes[cells], (coarse[cells] * real).astype(_integer_type(cells)))
-            for items, cells, real in padded_batches(self._sizes, _GATHER_CELLS)
+            for items, cells, real in padded_batches(self._sizes, _GATHER_CELLS // 128)
         ]
-        # By at most this much can rounding up both vectors inflate an item's product.
+        # Taking both vectors' weights up inflates an item's product by at most this much.
         excess = np.bincount(rows, coarse, len(vectors)) + _COARSE_LENGTH * np.sqrt(self._sizes)
-        self._group_excess = np.maximum.reduceat(excess, range(0, len(excess), _SCREEN_GROUP))
+        self._group = min(64, 1 + len(vectors) // _SCREEN_GROUPS)
+        self._group_excess = np.maximum.reduceat(excess, range(0, len(excess), self._group))
 
     def prepare(self, vectors: ArrowColumn, width: int) -> list[tuple[np.ndarray, ...]]:
         rows, terms, weights = map_entries(vectors)
@@ -64,42 +71,68 @@ class SparseScorer:
         cuts = np.searchsorted(rows, range(width, len(vectors), width))
         return list(zip(*(np.split(column, cuts) for column in (rows % width, codes, weights))))
 
-    def score(self, queries: tuple, seen: Cells, k: int, least: np.ndarray) -> Scored:
+    def leaders(self, queries: tuple, seen: Seen, k: int, floor: np.ndarray) -> Leaders:
         columns, codes, weights = queries
         is_asked = np.bincount(codes, minlength=len(self._vocabulary)) > 0
-        row_of_term = np.cumsum(is_asked) * is_asked
-        by_term = np.zeros((is_asked.sum() + 1, len(least)))
-        by_term[row_of_term[codes], columns] = weights
-        items = np.arange(len(self._sizes))
-        if len(items) >= _SCREEN_FROM_ITEMS:
-            items = self._screen(by_term, row_of_term, seen, k, least)
-        scores = np.zeros((len(items), len(least)))
-        for rows, cells, real in padded_batches(self._sizes, _GATHER_CELLS, items):
-            asked = by_term.take(row_of_term[self._codes[cells]], axis=0)
-            scores[rows] = np.einsum("it,itq->iq", self._weights[cells] * real, asked)
-        return items, scores
+        term_rows = np.cumsum(is_asked) * is_asked
+        lengths = np.sqrt(np.bincount(columns, weights**2, len(floor)))
+        scale = _COARSE_LENGTH / lengths.clip(min=1e-100)
+        exact, coarse = (np.zeros((is_asked.sum() + 1, len(floor)), kind) for kind in ("f8", "u2"))
+        exact[term_rows[codes], columns] = weights
+        coarse[term_rows[codes], columns] = np.ceil(weights * scale[columns])
+        unit = scale * self._scale / SCORE_UNITS
+        passing, floor = self._screen(coarse, term_rows, seen, k, floor, unit)
+        items = np.flatnonzero(passing.any(axis=1))
+        if np.count_nonzero(passing) * _PAIR_COST <= len(items) * len(floor):
+            return self._score_pairs(exact, term_rows, passing).reaching(floor), floor
+        tile = np.where(passing[items], self._score_tile(exact, term_rows, items), -np.inf)
+        found, floor = tile_leaders(tile, k, floor)
+        return found._replace(items=items[found.items]), floor
 
     def _screen(
-        self, by_term: np.ndarray, row_of_term: np.ndarray, seen: Cells, k: int, least: np.ndarray
-    ) -> np.ndarray:
-        """The items whose upper bound reaches, for some query, a score that ``k`` others assure."""
-        scale = _COARSE_LENGTH / np.linalg.norm(by_term, axis=0).clip(min=1e-100)
-        coarse = np.ceil(by_term * scale).astype(np.uint16)
-        groups = np.zeros((len(self._group_excess), _SCREEN_GROUP, len(least)), np.uint16)
-        bounds = groups.reshape(-1, len(least))
+        self,
+        coarse: np.ndarray,
+        term_rows: np.ndarray,
+        seen: Seen,
+        k: int,
+        floor: np.ndarray,
+        unit: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Raise each floor to what ``k`` items assure; mark the unseen pairs that may reach it.
+
+        ``unit`` is what a millionth of a score comes to in each query's coarse products.
+        """
+        groups = np.zeros((len(self._group_excess), self._group, len(floor)), np.uint16)
+        bounds = groups.reshape(-1, len(floor))[: len(self._sizes)]
         for items, codes, weights in self._coarse_batches:
-            products = np.einsum("it,itq->iq", weights, coarse.take(row_of_term[codes], axis=0))
+            products = np.einsum("it,itq->iq", weights, coarse.take(term_rows[codes], axis=0))
             bounds[items] = products if weights.dtype == np.uint16 else products.clip(max=65535)
         bounds[seen] = 0
-        maxima = groups.max(axis=1)
-        needed = least * scale * self._scale
-        if len(maxima) >= k:
-            assured = np.partition(maxima - self._group_excess[:, None], -k, axis=0)[-k]
-            needed = np.maximum(needed, assured - 1e-6 * scale * self._scale)
-        opened, columns = np.nonzero(maxima >= needed - 1)
-        entry, offset = np.nonzero(groups[opened, :, columns] >= needed[columns, None] - 1)
-        passing = np.bincount(opened[entry] * _SCREEN_GROUP + offset)
-        return np.flatnonzero(passing[: len(self._sizes)])
+        if len(groups) >= k:
+            assured = np.partition(groups.max(axis=1) - self._group_excess[:, None], -k, axis=0)[-k]
+            floor = np.where(assured > 0, np.maximum(floor, np.floor(assured / unit)), floor)
+        passing = bounds >= ((floor - 1) * unit).clip(0, 65535).astype(np.uint16)
+        passing[seen] = False
+        return passing, floor
+
+    def _score_pairs(
+        self, exact: np.ndarray, term_rows: np.ndarray, passing: np.ndarray
+    ) -> Candidates:
+        items, columns = np.divmod(np.flatnonzero(passing), passing.shape[1])
+        scores = np.zeros(len(items))
+        for pairs, cells, real in padded_batches(self._sizes, _GATHER_CELLS, items):
+            asked = exact[term_rows[self._codes[cells]], columns[pairs, None]]
+            scores[pairs] = np.einsum("pt,pt->p", self._weights[cells] * real, asked)
+        return Candidates(columns, items, to_units(scores))
+
+    def _score_tile(
+        self, exact: np.ndarray, term_rows: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        tile = np.zeros((len(items), exact.shape[1]))
+        for rows, cells, real in padded_batches(self._sizes, _GATHER_CELLS // tile.shape[1], items):
+            asked = exact.take(term_rows[self._codes[cells]], axis=0)
+            tile[rows] = np.einsum("it,itq->iq", self._weights[cells] * real, asked)
+        return tile
 
 
 def _integer_type(cells: np.ndarray) -> type:

@@ -1,7 +1,6 @@
-"""Each query's best items among bounded blocks of item vectors.
+"""Each query's ranked best items among bounded blocks of item vectors.
 
-Scores are ranked after rounding to whole millionths ("units"), ties by smaller item id. Only a
-query's few best items leave a kernel; the full score matrix exists one small tile at a time.
+Only a query's few best items leave a task; the full score matrix exists one small tile at a time.
 """
 
 import numpy as np
@@ -9,17 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matinee.functions.scores import SCORE_UNITS
-from matinee.kernels.arrays import grouped, list_entries, locate, vector_lengths
+from matinee.kernels.arrays import grouped, list_entries, vector_lengths
+from matinee.kernels.leaders import Candidates, to_units
 from matinee.kernels.scorers import DenseScorer, SparseScorer
 
 MATCH_SCHEMA = "query_id bigint, k int, rank int, item_id bigint, score double"
 
 _DENSE_BLOCK_ROWS = 1 << 12
-_TILE_CELLS = 1 << 19
-_LEAST_TILE_WIDTH = 128
-
-# Query rows, item ids and units.
-Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+_MOST_TILE_CELLS = 1 << 25
+_TILE_WIDTH = 256
 
 
 class ItemBlock:
@@ -28,35 +25,15 @@ class ItemBlock:
     def __init__(self, items: pa.Table):
         items = items.sort_by("item_id")
         self.longest = vector_lengths(items["vector"]).max()
-        self._ids = items["item_id"].to_numpy()
-        self._scorer = (SparseScorer if _is_sparse(items) else DenseScorer)(items["vector"])
-
-    def candidates(self, queries: pa.Table, floor: np.ndarray) -> Candidates:
-        """A few unseen items per query that include its best ``k`` from its ``floor`` up.
-
-        ``floor`` is raised wherever the block has ``k`` better items.
-        """
-        k = pc.max(queries["k"]).as_py()
-        width = max(_LEAST_TILE_WIDTH, _TILE_CELLS // max(len(self._ids), 1024))
-        seen_rows, seen_ids = list_entries(queries["seen"])
-        is_here, seen_items = locate(seen_ids, self._ids)
-        seen_rows, found = seen_rows[is_here], []
-        for index, vectors in enumerate(self._scorer.prepare(queries["vector"], width)):
-            start = index * width
-            in_tile = slice(*np.searchsorted(seen_rows, [start, start + width]))
-            seen = seen_items[in_tile], seen_rows[in_tile] - start
-            tile_floor = floor[start : start + width]
-            items, tile = self._scorer.score(vectors, seen, k, (tile_floor - 1) / SCORE_UNITS)
-            if len(items):
-                is_scored, seen_in_tile = locate(seen[0], items)
-                tile[seen_in_tile, seen[1][is_scored]] = -np.inf
-                rows, leaders, units = _tile_leaders(tile, k, tile_floor)
-                found.append((rows + start, self._ids[items[leaders]], units))
-        return _concatenated(found)
+        self.ids = items["item_id"].to_numpy()
+        self.scorer = (SparseScorer if _is_sparse(items) else DenseScorer)(items["vector"])
 
 
 class _GrowingLists:
-    """The candidates that a batch of queries has gathered from the blocks visited so far."""
+    """The candidates that a batch of queries has gathered from the blocks visited so far.
+
+    A query's ``floor`` is a score, in units, that its list is known to reach.
+    """
 
     def __init__(self, queries: pa.Table, floor: np.ndarray):
         self.floor = floor
@@ -65,19 +42,29 @@ class _GrowingLists:
         self._found: list[Candidates] = []
 
     def visit(self, block: ItemBlock, rows: np.ndarray) -> None:
-        floor = self.floor[rows]
-        local, ids, units = block.candidates(self._asking.take(rows), floor)
-        self.floor[rows] = floor
-        self._found.append((rows[local], ids, units))
+        visitors = self._asking.take(rows)
+        k = pc.max(visitors["k"]).as_py()
+        width = max(1, min(_TILE_WIDTH, _MOST_TILE_CELLS // len(block.ids)))
+        seen_by, seen_ids = list_entries(visitors["seen"])
+        seen_items = np.searchsorted(block.ids, seen_ids).clip(max=len(block.ids) - 1)
+        is_here = block.ids[seen_items] == seen_ids
+        seen_by, seen_items = seen_by[is_here], seen_items[is_here]
+        for index, vectors in enumerate(block.scorer.prepare(visitors["vector"], width)):
+            start = index * width
+            asking = rows[start : start + width]
+            in_tile = slice(*np.searchsorted(seen_by, [start, start + width]))
+            seen = seen_items[in_tile], seen_by[in_tile] - start
+            found, self.floor[asking] = block.scorer.leaders(vectors, seen, k, self.floor[asking])
+            columns, items, units = found
+            self._found.append(Candidates(asking[columns], block.ids[items], units))
 
     def ranked(self) -> pa.Table:
         """Each query's first ``k`` candidates in order; an item found twice counts once."""
-        rows, ids, units = _concatenated(self._found)
-        rows, ids, units = (column[units >= self.floor[rows]] for column in (rows, ids, units))
-        distinct_ids, id_order = np.unique(ids, return_inverse=True)
-        once = np.unique(rows * len(distinct_ids) + id_order, return_index=True)[1]
-        order = once[np.lexsort((-units[once], rows[once]))]
-        rows, ids, units = rows[order], ids[order], units[order]
+        found = Candidates.joined(self._found).reaching(self.floor)
+        distinct_ids, id_order = np.unique(found.items, return_inverse=True)
+        pairs = found.queries * len(distinct_ids) + id_order
+        found = found.take(np.unique(pairs, return_index=True)[1])
+        rows, ids, units = found.take(np.lexsort((-found.units, found.queries)))
         rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
         matches = {
             "query_id": self._queries["query_id"].to_numpy()[rows].astype(np.int64),
@@ -112,7 +99,7 @@ def search_all(queries: pa.Table, blocks: list[ItemBlock]) -> pa.Table:
 
 def search_shard(queries: pa.Table, items: pa.Table) -> pa.Table:
     """Each query's best ``k`` unseen items from its ``floor`` up, in the ``blocks`` it names."""
-    lists = _GrowingLists(queries, to_units(queries["floor"].fill_null(-np.inf).to_numpy()))
+    lists = _GrowingLists(queries, to_units(queries["floor"].to_numpy()))
     members = grouped(*reversed(list_entries(items["blocks"])))
     items = items.select(["item_id", "vector"]).combine_chunks()
     for block, rows in grouped(*reversed(list_entries(queries["blocks"]))).items():
@@ -120,41 +107,5 @@ def search_shard(queries: pa.Table, items: pa.Table) -> pa.Table:
     return lists.ranked()
 
 
-def to_units(scores: np.ndarray) -> np.ndarray:
-    """Round to whole millionths, halves away from zero."""
-    return np.trunc(scores * SCORE_UNITS + np.copysign(0.5, scores))
-
-
-def _tile_leaders(tile: np.ndarray, k: int, floor: np.ndarray) -> Candidates:
-    """Open only the ``k`` groups of adjacent items with the best maxima; they hold the best ``k``.
-
-    A fraction of a unit favours the earlier of two tied groups, as its ids are the smaller ones.
-    """
-    group = max(1, int(np.sqrt(len(tile) / k)))
-    whole = len(tile) // group * group
-    groups = tile[:whole].reshape(-1, group, tile.shape[1])
-    maxima = to_units(groups.max(axis=1)) + np.linspace(0.25, 0, len(groups))[:, None]
-    cut = floor
-    if len(groups) >= k:
-        cut = np.maximum(floor, np.partition(maxima, -k, axis=0)[-k])
-        floor[:] = np.floor(cut)
-    opened, columns = np.nonzero(maxima >= cut)
-    in_groups, left_over = to_units(groups[opened, :, columns]), to_units(tile[whole:])
-    least = np.maximum(floor, np.finfo(float).min)
-    entry, offset = np.nonzero(in_groups >= least[columns, None])
-    extra, column = np.nonzero(left_over >= least)
-    return _concatenated(
-        [
-            (columns[entry], opened[entry] * group + offset, in_groups[entry, offset]),
-            (column, whole + extra, left_over[extra, column]),
-        ]
-    )
-
-
-def _concatenated(found: list[Candidates]) -> Candidates:
-    nothing = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    return tuple(np.concatenate(column) for column in zip(nothing, *found))
-
-
 def _is_sparse(items: pa.Table) -> bool:
     return pa.types.is_map(items["vector"].type)

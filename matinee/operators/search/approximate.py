@@ -1,8 +1,11 @@
-"""Approximate search: every query makes only its few most promising stops."""
+"""Approximate search: in a single pass, every query visits only its most promising blocks."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import squared_length
 from matinee.operators.search.blocks import BlockIndex, Visitors, merge_matches
 from matinee.operators.search.exact import Search
 from matinee.operators.search.layouts import Cones, ItemStats, Terms, is_sparse
@@ -14,12 +17,16 @@ _CALIBRATION_QUERIES = 512
 class ApproximateSearch:
     """Lists have their full length and true scores, but may miss some of the best items.
 
-    How many stops reach the wanted ``recall`` depends on the data, so it is measured on a sample
+    A block's promise is its bound relative to the query's largest reach. How much promise is worth
+    a visit depends on the data, so the cut that gives the wanted ``recall`` is measured on a sample
     of the queries against an ``exact`` search.
     """
 
     def __init__(self, items: DataFrame, stats: ItemStats, exact: Search, recall: float):
-        layout = Terms if is_sparse(items) else Cones
+        if is_sparse(items):
+            layout, self._largest_reach = Terms, F.array_max(F.map_values("vector"))
+        else:
+            layout, self._largest_reach = Cones, F.sqrt(squared_length("vector"))
         self._index = BlockIndex(items, stats, layout(items, stats))
         self._exact = exact
         self._recall = recall
@@ -27,29 +34,31 @@ class ApproximateSearch:
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
-        visitors = self._index.admit(queries, seen, exclude_self)
-        n_stops = self._stops_needed(visitors, seen)
-        stops = self._stops_in_turn(visitors.queries).where(F.col("turn") <= n_stops)
-        return merge_matches(self._index.visit(visitors, stops))
-
-    def _stops_in_turn(self, queries: DataFrame) -> DataFrame:
-        """Number each query's stops by promise. Turn 0 is the filler that ensures a full list."""
-        by_promise = Window.partitionBy("query_id").orderBy(F.desc("bound"), "shelf", "first_depth")
-        stops = self._index.stops(queries).withColumn("turn", F.row_number().over(by_promise))
-        return stops.unionByName(self._index.filler_stops(queries).withColumn("turn", F.lit(0)))
-
-    def _stops_needed(self, visitors: Visitors, seen: DataFrame | None) -> int:
+        index = self._index
+        visitors = index.admit(queries, seen, exclude_self)
+        least_bound = self._largest_reach * self._least_promise(visitors, seen)
+        stops = index.stops(visitors.queries, least_bound)
+        with_filler = stops.unionByName(index.filler_stops(visitors.queries))
+        return merge_matches(index.visit(visitors, with_filler))
+
+    def _least_promise(self, visitors: Visitors, seen: DataFrame | None) -> float:
+        index = self._index
         sample = materialize(
             visitors.queries.orderBy(F.xxhash64("query_id")).limit(_CALIBRATION_QUERIES)
         )
+        reaches = F.broadcast(sample.select("query_id", self._largest_reach.alias("largest_reach")))
         if seen is not None:
-            seen = seen.join(F.broadcast(sample.select("query_id")), "query_id", "left_semi")
+            seen = seen.join(reaches, "query_id", "left_semi")
+        always_made = index.filler_stops(sample).withColumn("bound", F.lit(math.inf))
+        offers = index.blocks_at(index.stops(sample).unionByName(always_made))
+        promise = F.coalesce(F.try_divide("bound", "largest_reach"), F.lit(math.inf))
         queries = sample.select("query_id", "vector", "k")
-        first_found = (
+        best_items = (
             self._exact.search(queries, seen, visitors.exclude_self)
-            .join(self._index.places(), "item_id")
-            .join(self._index.blocks_at(self._stops_in_turn(sample)), ["query_id", "block"])
+            .join(index.places(), "item_id")
+            .join(offers, ["query_id", "block"])
+            .join(reaches, "query_id")
             .groupBy("query_id", "item_id")
-            .agg(F.min("turn").alias("turn"))
+            .agg(F.max(promise).alias("promise"))
         )
-        return first_found.agg(F.percentile_approx("turn", self._recall)).first()[0] or 0
+        return best_items.agg(F.percentile_approx("promise", 1 - self._recall)).first()[0] or 0.0

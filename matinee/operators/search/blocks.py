@@ -8,17 +8,18 @@ visitors of a shard are divided into lanes of bounded size, and each lane gets a
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.scoring import MATCH_SCHEMA, search_shard
 from matinee.operators.ranking import number_within, top_within
 from matinee.operators.search.layouts import ItemStats, Layout
 from matinee.operators.skew import lookup
-from matinee.runtime import Limit, materialize, parallelism
+from matinee.runtime import Limit, concurrently, materialize, parallelism
 
 SHARD_ROWS = Limit("spark.matinee.shardRows", 1 << 17)
 LANE_ROWS = Limit("spark.matinee.laneRows", 1 << 16)
+SEEN_ROWS = Limit("spark.matinee.seenRows", 1 << 13)
 
 # The list of all items in id order, which supplies the matches that score 0.
 _BY_ID = -1
@@ -30,14 +31,15 @@ _TIERS_PER_DOUBLING = 4
 
 @dataclass(frozen=True)
 class Visitors:
-    """Stored queries, and per query and shard the items that it must not get.
+    """Stored queries with the items that they have ``seen`` and must not get.
 
-    A query's ``need`` is its list length plus its number of excluded items: among that many items
-    there are always enough for its list.
+    A long seen list is not kept with its query, but divided by shard in ``long_lists``. A query's
+    ``need`` is its list length plus its number of excluded items: among that many items there are
+    always enough for its list.
     """
 
     queries: DataFrame
-    seen: DataFrame | None
+    long_lists: DataFrame | None
     exclude_self: bool
 
 
@@ -54,44 +56,50 @@ class BlockIndex:
             .withColumn("depth", F.expr(f"(position - 1) div {stats.block_rows}"))
             .drop("position", "group_size")
         )
-        self._tiers = materialize(_tiers(filed))
         by_item = self._addressed(filed).repartition("item_id")
-        self._shards = materialize(_by_shard(by_item, "item_id").join(items, "item_id"))
+        self._tiers, self._shards = concurrently(
+            items.sparkSession,
+            lambda: materialize(_tiers(filed)),
+            lambda: materialize(_by_shard(by_item, "item_id").join(items, "item_id")),
+        )
 
     def admit(self, queries: DataFrame, seen: DataFrame | None, exclude_self: bool) -> Visitors:
-        """Store the queries, and sort their distinct excluded items by shard."""
-        queries = queries.withColumns(
-            {
-                "need": (F.col("k") + int(exclude_self)).cast("long"),
-                "floor": F.lit(None).cast("double"),
-            }
-        )
+        long_lists = None
         if seen is None:
-            return Visitors(materialize(queries), None, exclude_self)
-        homes = self._shards.groupBy("item_id").agg(F.collect_list("shard").alias("shards"))
-        located = materialize(
-            lookup(seen.distinct(), {"item_id": homes}, costly=True)
-            .select("query_id", "item_id", F.posexplode("shards").alias("copy", "shard"))
-            .groupBy("query_id", "shard")
-            .agg(F.collect_list("item_id").alias("seen"), F.expr("count_if(copy = 0) AS n_seen"))
+            queries = queries.withColumn("n_seen", F.lit(0))
+        else:
+            pairs = materialize(seen.distinct())
+            counts = materialize(pairs.groupBy("query_id").agg(F.count("*").alias("n_seen")))
+            pairs = lookup(pairs, {"query_id": counts})
+            is_long = F.col("n_seen") > SEEN_ROWS.of(queries.sparkSession)
+            short_lists = _seen_lists(pairs.where(~is_long).repartition("query_id"), "query_id")
+            queries = queries.join(counts, "query_id", "left").join(short_lists, "query_id", "left")
+            if not counts.where(is_long).isEmpty():
+                homes = self._shards.groupBy("item_id").agg(F.collect_list("shard").alias("homes"))
+                located = lookup(pairs.where(is_long), {"item_id": homes}, costly=True)
+                by_shard = located.withColumn("shard", F.explode("homes"))
+                long_lists = materialize(_seen_lists(by_shard, "query_id", "shard"))
+        need = F.expr(f"bigint(k) + coalesce(n_seen, 0) + {int(exclude_self)}")
+        queries = queries.withColumns({"need": need, "floor": F.lit(-math.inf)}).drop("n_seen")
+        stored = materialize(with_seen_column(queries, exclude_self))
+        return Visitors(stored, long_lists, exclude_self)
+
+    def stops(
+        self,
+        queries: DataFrame,
+        least_bound: Column | float = -math.inf,
+        most_lists: int | None = None,
+    ) -> DataFrame:
+        """Per query, the stretches of blocks whose ``bound`` is at least ``least_bound``."""
+        asking = queries.select(
+            "query_id", "vector", "k", "need", "floor", F.lit(least_bound).alias("least_bound")
         )
-        n_seen = located.groupBy("query_id").agg(F.sum("n_seen").alias("n_seen"))
-        queries = queries.join(n_seen, "query_id", "left")
-        queries = queries.withColumn("need", F.expr("need + coalesce(n_seen, 0)")).drop("n_seen")
-        return Visitors(materialize(queries), located.drop("n_seen"), exclude_self)
-
-    def stops(self, queries: DataFrame, most_lists: int | None = None) -> DataFrame:
-        """Per query, the stretches of blocks whose ``bound`` could reach its ``floor``.
-
-        A score half a millionth below the floor still rounds up to it, hence ``least_score``.
-        """
-        queries = queries.withColumn("least_score", F.expr("floor - 1e-6 - 1e-9 * abs(floor)"))
-        probes = self._layout.probes(queries, most_lists)
+        probes = self._layout.probes(asking, most_lists)
         return (
             lookup(probes, {"list_id": self._tiers}, costly=True)
             .select(*probes.columns, F.inline("tiers"))
             .withColumn("bound", F.expr("reach * top_reach"))
-            .where("first_copy <= need AND (floor IS NULL OR bound >= least_score)")
+            .where("first_copy <= need AND bound >= least_bound")
             .select("query_id", "floor", "shelf", "first_depth", "last_depth", "bound")
         )
 
@@ -124,14 +132,16 @@ class BlockIndex:
         lanes = materialize(
             orders.groupBy("shard").agg(F.ceil(F.count("*") / lane_rows).alias("n_lanes"))
         )
-        queries = (
-            lookup(orders, {"shard": lanes})
-            .withColumn("lane", F.pmod(F.xxhash64("query_id"), "n_lanes"))
-            .join(visitors.queries.select("query_id", "vector", "k"), "query_id")
+        queries = lookup(orders, {"shard": lanes}).withColumn(
+            "lane", F.pmod(F.xxhash64("query_id"), "n_lanes")
         )
-        if visitors.seen is not None:
-            queries = queries.join(visitors.seen, ["query_id", "shard"], "left")
-        queries = with_seen_column(queries, visitors.exclude_self)
+        seen = F.col("seen")
+        if visitors.long_lists is not None:
+            seen_here = visitors.long_lists.withColumnRenamed("seen", "seen_here")
+            queries = queries.join(seen_here, ["query_id", "shard"], "left")
+            seen = F.concat(seen, F.coalesce("seen_here", F.array()))
+        details = visitors.queries.select("query_id", "vector", "k", "seen")
+        queries = queries.join(details, "query_id").withColumn("seen", seen).drop("seen_here")
         items = lookup(self._shards, {"shard": lanes}).withColumn(
             "lane", F.expr("explode(sequence(0L, n_lanes - 1))")
         )
@@ -174,6 +184,10 @@ def merge_matches(matches: DataFrame) -> DataFrame:
     return best.select(*matches.columns)
 
 
+def _seen_lists(pairs: DataFrame, *per: str) -> DataFrame:
+    return pairs.groupBy(*per).agg(F.collect_list("item_id").alias("seen"))
+
+
 def _by_shard(rows: DataFrame, *owner: str) -> DataFrame:
     return rows.groupBy(*owner, "shard").agg(F.collect_set("block").alias("blocks"))
 

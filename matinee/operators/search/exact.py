@@ -1,5 +1,6 @@
 """Exact searches: one for item tables of a checked, small size, and one for all others."""
 
+import math
 from collections.abc import Iterator
 from typing import Protocol
 
@@ -69,14 +70,16 @@ class BoundedSearch:
     ) -> DataFrame:
         index = self._index
         visitors = index.admit(queries, seen, exclude_self)
-        first_stops = index.stops(visitors.queries, _LISTS_FOR_FLOOR).where("first_depth = 0")
+        promising = index.stops(visitors.queries, most_lists=_LISTS_FOR_FLOOR)
         floors = (
-            index.visit(visitors, first_stops)
+            index.visit(visitors, promising.where("first_depth = 0"))
             .where("rank = k")
             .groupBy("query_id")
             .agg(F.max("score").alias("floor"))
         )
         queries = visitors.queries.drop("floor").join(materialize(floors), "query_id", "left")
-        may_need_filler = queries.where("floor IS NULL OR floor <= 0")
-        stops = index.stops(queries).unionByName(index.filler_stops(may_need_filler))
-        return merge_matches(index.visit(visitors, stops))
+        queries = queries.fillna({"floor": -math.inf})
+        # A score half a millionth below the floor is still rounded to it.
+        stops = index.stops(queries, F.expr("floor - 1e-6 - 1e-9 * abs(floor)"))
+        with_filler = stops.unionByName(index.filler_stops(queries.where("floor <= 0")))
+        return merge_matches(index.visit(visitors, with_filler))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from matinee.functions.vectors import squared_length
 from matinee.kernels.cones import cones_in_reach, distinct_directions
 from matinee.operators.skew import lookup
 from matinee.runtime import materialize, parallelism
@@ -39,8 +40,8 @@ class ItemStats:
 
     @property
     def block_rows(self) -> int:
-        """A power of two near twice the square root of the item count, from 64 to 4096."""
-        return 1 << min(12, max(6, self.n_items.bit_length() // 2 + 1))
+        """A power of two that grows with the item count, from 64 to 4096."""
+        return 1 << min(12, max(6, 3 * self.n_items.bit_length() // 5))
 
 
 class Layout(Protocol):
@@ -50,7 +51,8 @@ class Layout(Protocol):
     def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
         """The queries without their vectors, once per useful ``list_id``, with their ``reach``.
 
-        With ``most``, only that many of each query's most promising lists.
+        Lists that cannot reach a query's ``least_bound`` may be left out. With ``most``, only that
+        many of its most promising lists are given.
         """
 
 
@@ -58,7 +60,7 @@ class Cones:
     """Dense vectors, each filed once under the nearest of some sampled directions. Exact."""
 
     def __init__(self, items: DataFrame, stats: ItemStats):
-        length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))")
+        length = F.sqrt(squared_length("vector"))
         longest, typical = items.agg(F.max(length), F.percentile_approx(length, 0.9, 100)).first()
         depth = _BLOCKS_PER_DEEP_CONE if typical < 0.99 * longest else 1
         n_cones = min(_MOST_CONES, 1 + stats.n_items // (depth * stats.block_rows))
@@ -71,7 +73,7 @@ class Cones:
         return self._cones(self._items.withColumn("least_reach", F.lit(0.0)), most=1)
 
     def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
-        least_reach = F.coalesce(F.try_divide("least_score", F.lit(self._longest)), F.lit(0.0))
+        least_reach = F.coalesce(F.try_divide("least_bound", F.lit(self._longest)), F.lit(0.0))
         non_zero = queries.where(F.exists("vector", lambda x: x != 0))
         return self._cones(non_zero.withColumn("least_reach", least_reach), most)
 

@@ -54,6 +54,7 @@ def as_if_large(spark):
         "spark.matinee.broadcastItems": 5,
         "spark.matinee.shardRows": 256,
         "spark.matinee.laneRows": 100,
+        "spark.matinee.seenRows": 15,
     }
     with session_settings(spark, limits):
         yield

@@ -41,7 +41,7 @@ def test_a_shard_lists_an_item_of_two_blocks_once_and_respects_floors(kind):
     floors = {row["query_id"]: row["score"] for row in best if row["query_id"] % 2}
     items = case.items.append_column("blocks", [[[i % 3, 3 + i % 2] for i in range(1500)]])
     queries = case.queries.append_column("blocks", [[list(range(5))] * 40]).append_column(
-        "floor", pa.array(map(floors.get, case.queries["query_id"].to_pylist()), pa.float64())
+        "floor", [[floors.get(query, -np.inf) for query in range(40)]]
     )
     assert search_shard(queries, items).to_pylist() == best
 

@@ -47,7 +47,7 @@ def test_bounds_spare_a_query_most_of_the_items(spark, kind, layout):
     floor = F.lit(tenth_best)[F.col("query_id").cast("int")]
     stats = ItemStats.of(items)
     index = BlockIndex(items, stats, layout(items, stats))
-    stops = index.stops(queries.withColumns({"floor": floor, "need": F.lit(10)}))
+    stops = index.stops(index.admit(queries, seen=None, exclude_self=False).queries, floor)
     scored_pairs = index.blocks_at(stops).join(index.places(), "block").count()
     assert 0 < scored_pairs < 0.1 * case.scores.size
 
