@@ -24,6 +24,11 @@ SOLUTION_SCHEMA = (
 _GATHER_CELLS = 1 << 13
 
 
+class Problem(NamedTuple):
+    ranks: tuple[int, ...]
+    regularisation: float
+
+
 class _Block(NamedTuple):
     ids: np.ndarray
     degrees: np.ndarray
@@ -71,34 +76,35 @@ def send_vectors(packed: pa.Table, factors: pa.Table) -> pa.Table:
     return _parcels(block, to_matrix(factors["features"])[rows])
 
 
-def solve_block(packed: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
+def solve_block(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table:
     """One row per entity. A split one also carries this block's part of its normal equations."""
     block = _block(packed)
-    n_ratings, vectors, explained, partial_sums = _solve(block, inbox, ranks, reg)
+    n_ratings, vectors, explained, partial_sums = _solve(block, inbox, problem)
     split_number = pa.array(np.cumsum(block.is_split) - 1, mask=~block.is_split)
     unfinished = to_lists(partial_sums).take(split_number)
     return _solutions(block.ids, n_ratings, vectors, explained, unfinished)
 
 
-def solve_and_send(packed: pa.Table, inbox: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
+def solve_and_send(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table:
     """Both steps at once, for a block without split entities."""
     block = _block(packed)
-    _, vectors, _, _ = _solve(block, inbox, ranks, reg)
+    _, vectors, _, _ = _solve(block, inbox, problem)
     return _parcels(block, vectors)
 
 
-def finish_split(solutions: pa.Table, ranks: Sequence[int], reg: float) -> pa.Table:
+def finish_split(solutions: pa.Table, problem: Problem) -> pa.Table:
     """Add up the parts of each split entity and solve it; the other rows pass through."""
     parts = solutions.filter(solutions["unfinished"].is_valid()).sort_by("id")
     if not len(parts):
         return solutions
+    ranks, regularisation = problem
     ids, starts = np.unique(parts["id"].to_numpy(), return_index=True)
     n_ratings = np.add.reduceat(parts["n_ratings"].to_numpy(), starts)
     sums = np.add.reduceat(to_matrix(parts["unfinished"]), starts)
     by_model = np.split(sums, np.cumsum([rank * (rank + 1) for rank in ranks])[:-1], axis=1)
     vectors, explained = zip(
         *(
-            _ridge(model.reshape(-1, rank, rank + 1), n_ratings * reg)
+            _ridge(model.reshape(-1, rank, rank + 1), n_ratings * regularisation)
             for rank, model in zip(ranks, by_model)
         )
     )
@@ -108,16 +114,15 @@ def finish_split(solutions: pa.Table, ranks: Sequence[int], reg: float) -> pa.Ta
     return pa.concat_tables([whole, done.cast(whole.schema)])
 
 
-def _solve(
-    block: _Block, inbox: pa.Table, ranks: Sequence[int], reg: float
-) -> tuple[np.ndarray, ...]:
+def _solve(block: _Block, inbox: pa.Table, problem: Problem) -> tuple[np.ndarray, ...]:
+    ranks, regularisation = problem
     sender_ids, received = map(np.concatenate, zip(*_unpacked(inbox, _PARCEL_TYPES)))
     by_model = np.split(received.reshape(len(sender_ids), -1), np.cumsum(ranks)[:-1], axis=1)
     partners = _positions(block.partner_ids, sender_ids)[block.pair_partners]
     n_ratings = np.add.reduceat(block.pair_counts, np.cumsum(block.degrees) - block.degrees)
     vectors, explained, partial_sums = zip(
         *(
-            _solve_model(block, np.ascontiguousarray(model), partners, n_ratings * reg)
+            _solve_model(block, np.ascontiguousarray(model), partners, n_ratings * regularisation)
             for model in by_model
         )
     )

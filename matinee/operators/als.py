@@ -11,20 +11,20 @@ then on only vectors are shuffled, each once to every block that needs it.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matinee.functions.ratings import PAIR
 from matinee.kernels import least_squares
+from matinee.kernels.least_squares import PACKED_SCHEMA, SOLUTION_SCHEMA
 from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
-from matinee.runtime import Limit, checkpoint, materialize, parallelism, session_settings
+from matinee.runtime import Limit, checkpoint, materialize, parallelism, session_copy
 
-PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 1_000_000)
+PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 2_000_000)
 
 # The most iterations that a lost executor can force Spark to repeat.
 ITERATIONS_PER_SAVE = 5
@@ -54,61 +54,79 @@ class Solution:
     movies: DataFrame
 
 
+def random_vectors(ids: DataFrame, ranks: Sequence[int], seed: int) -> DataFrame:
+    """For each ``id``, a vector of about unit length per rank. Only the id and the seed matter."""
+    uniform = f"xxhash64({int(seed)}L, id, dim) / pow(2, 63)"
+    per_model = (
+        F.expr(f"transform(sequence(1, {rank}), dim -> {uniform} * sqrt(3 / {rank}))")
+        for rank in ranks
+    )
+    return ids.select("id", F.concat(*per_model).alias("features"))
+
+
 class Trainer:
     """Runs iterations over cached rating blocks, for one model per entry of ``ranks``."""
 
     def __init__(self, pairs: DataFrame, ranks: Sequence[int], regularisation: float):
-        spark = pairs.sparkSession
-        n_blocks = max(parallelism(spark), math.ceil(pairs.count() / PAIRS_PER_BLOCK.of(spark)))
-        by_user, by_movie = (_Placement(key, n_blocks, hot_keys(pairs, [key])) for key in PAIR)
+        spark = self._spark = pairs.sparkSession
+        # Blocks stay in their partitions, so re-planning after every step would only cost time.
+        pairs = materialize(pairs, into=session_copy(spark, {"spark.sql.adaptive.enabled": False}))
+        n_pairs = pairs.count()
+        n_blocks = max(parallelism(spark), math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
+        by_user, by_movie = (
+            _Placement(key, n_blocks, hot_keys(pairs, [key], tolerated=n_pairs // n_blocks))
+            for key in PAIR
+        )
         placed = by_movie.place(by_user.place(pairs, "movie_id"), "user_id")
-        problem = {"ranks": tuple(ranks), "reg": regularisation}
+        problem = least_squares.Problem(tuple(ranks), regularisation)
         self._pairs = pairs
         self._ranks = ranks
         self._users = _Side(placed, by_user, by_movie, problem)
         self._movies = _Side(placed, by_movie, by_user, problem)
 
     def random_start(self, seed: int) -> DataFrame:
-        """Movie vectors of about unit length that depend only on the seed and the movie's id."""
-        uniform = f"xxhash64({int(seed)}L, movie_id, dim) / pow(2, 63)"
-        per_model = (
-            F.expr(f"transform(sequence(1, {rank}), dim -> {uniform} * sqrt(3 / {rank}))")
-            for rank in self._ranks
-        )
-        movies = self._pairs.select("movie_id").distinct()
-        return movies.select(F.col("movie_id").alias("id"), F.concat(*per_model).alias("features"))
+        movies = self._pairs.selectExpr("movie_id AS id").distinct()
+        return random_vectors(movies, self._ranks, seed)
 
     def solve_users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for fixed vectors of all rated movies."""
-        with _fixed_plans(movies.sparkSession):
-            return materialize(self._users.solve(self._movies.send(movies)))
+        return materialize(self._users.solve(self._movies.send(movies)), into=self._spark)
 
     def iterate(
         self,
         movies: DataFrame,
         iterations: int,
         save_progress: Callable[[DataFrame, int], DataFrame] | None = None,
-        store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> Solution:
         """Continue from vectors of all rated movies. An iteration solves users, then movies.
 
         Every few iterations the movie vectors are checkpointed, or handed to ``save_progress``
         with the number of iterations run so far; that must return them as stored.
         """
-        with _fixed_plans(movies.sparkSession):
-            done = 0
-            while iterations - done > ITERATIONS_PER_SAVE:
-                done += ITERATIONS_PER_SAVE
-                to_users = self._relay(movies, ITERATIONS_PER_SAVE - 1)
-                movies = self._movies.solve(self._users.solve_and_send(to_users))
-                movies = save_progress(movies, done) if save_progress else checkpoint(movies)
-            users = store(self._users.solve(self._relay(movies, iterations - done - 1)))
-            return Solution(users, store(self._movies.solve(self._users.send(users))))
+        done = 0
+        while iterations - done > ITERATIONS_PER_SAVE:
+            done += ITERATIONS_PER_SAVE
+            to_users = self._relay(movies, ITERATIONS_PER_SAVE - 1)
+            movies = self._movies.solve(self._users.solve_and_send(to_users))
+            movies = save_progress(movies, done) if save_progress else checkpoint(movies)
+        to_users = self._relay(movies, iterations - done - 1)
+        return self._stored_iteration(to_users, partial(materialize, into=self._spark))
+
+    def each_iteration(self, movies: DataFrame, iterations: int) -> Iterator[Solution]:
+        """Like :meth:`iterate`, but checkpoints and yields both sides after every iteration."""
+        for _ in range(iterations):
+            solution = self._stored_iteration(self._movies.send(movies), checkpoint)
+            yield solution
+            movies = solution.movies
 
     def close(self) -> None:
         self._users.close()
         self._movies.close()
 
+    def _stored_iteration(self, to_users: DataFrame, store: Callable) -> Solution:
+        users = store(self._users.solve(to_users))
+        return Solution(users, store(self._movies.solve(self._users.send(users))))
+
     def _relay(self, movies: DataFrame, iterations: int) -> DataFrame:
         parcels = self._movies.send(movies)
         for _ in range(iterations):
@@ -124,7 +142,7 @@ def training(
     pairs = ratings.groupBy(*(F.col(key).cast("long").alias(key) for key in PAIR)).agg(
         F.count("*").alias("n_ratings"), F.sum(rating).alias("total")
     )
-    trainer = Trainer(materialize(pairs), ranks, regularisation)
+    trainer = Trainer(pairs, ranks, regularisation)
     try:
         yield trainer
     finally:
@@ -139,9 +157,9 @@ class _Placement:
     n_blocks: int
     hot: DataFrame | None
 
-    def block(self, entity: str, offset: Column | int = 0) -> Column:
-        home = F.pmod(F.xxhash64(entity), F.lit(self.n_blocks))
-        return ((home + offset) % self.n_blocks).cast("int")
+    def block(self, entity: str, offset: str = "0") -> Column:
+        home = f"pmod(xxhash64({entity}), {self.n_blocks})"
+        return F.expr(f"int(({home} + {offset}) % {self.n_blocks})")
 
     def with_ways(self, rows: DataFrame) -> DataFrame:
         """Add the number of blocks over which the row's entity is spread."""
@@ -153,7 +171,7 @@ class _Placement:
 
     def place(self, pairs: DataFrame, partner: str) -> DataFrame:
         columns = {
-            f"{self.key}_block": self.block(self.key, F.pmod(F.hash(partner), "ways")),
+            f"{self.key}_block": self.block(self.key, f"pmod(hash({partner}), ways)"),
             f"{self.key}_is_split": F.col("ways") > 1,
         }
         return self.with_ways(pairs).withColumns(columns).drop("ways")
@@ -162,10 +180,11 @@ class _Placement:
 class _Side:
     """The users' or the movies' blocks, one per partition, and the steps that run on them."""
 
-    def __init__(self, pairs: DataFrame, own: _Placement, partner: _Placement, problem: dict):
+    def __init__(
+        self, pairs: DataFrame, own: _Placement, partner: _Placement, problem: least_squares.Problem
+    ):
         self._placement = own
         self._problem = problem
-        self._packed_schema = StructType.fromDDL(least_squares.PACKED_SCHEMA)
         rows = pairs.selectExpr(
             f"{own.key}_block AS block",
             f"{own.key} AS id",
@@ -176,38 +195,41 @@ class _Side:
             "total",
         )
         by_block = self._in_blocks(rows).groupBy("block")
-        packed = by_block.applyInArrow(least_squares.pack_block, self._packed_schema)
-        with _fixed_plans(pairs.sparkSession):
-            self._blocks = self._in_blocks(packed).persist()
+        packed = by_block.applyInArrow(least_squares.pack_block, PACKED_SCHEMA)
+        self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
 
     def send(self, factors: DataFrame) -> DataFrame:
         """From this side's vectors to parcels for the other side's blocks."""
-        key = self._placement.key
+        placement = self._placement
         addressed = (
-            self._placement.with_ways(factors.withColumn(key, F.col("id")))
+            placement.with_ways(factors.withColumn(placement.key, F.col("id")))
             .withColumn("offset", F.expr("explode(sequence(0, ways - 1))"))
-            .select(self._placement.block("id", F.col("offset")).alias("block"), "id", "features")
+            .select(placement.block("id", "offset").alias("block"), "id", "features")
         )
-        return self._apply(least_squares.send_vectors, addressed, self._packed_schema)
+        return self._beside(addressed).applyInArrow(least_squares.send_vectors, PACKED_SCHEMA)
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """From the other side's parcels to this side's best vectors."""
-        step = partial(least_squares.solve_block, **self._problem)
-        solutions = self._apply(step, parcels, least_squares.SOLUTION_SCHEMA)
+        problem = self._problem
+        solutions = self._beside(parcels).applyInArrow(
+            lambda block, inbox: least_squares.solve_block(block, inbox, problem), SOLUTION_SCHEMA
+        )
         if self._placement.hot is not None:
-            finish = partial(least_squares.finish_split, **self._problem)
             at_home = self._in_blocks(solutions.withColumn("block", self._placement.block("id")))
             solutions = at_home.groupBy("block").applyInArrow(
-                lambda rows: finish(rows.drop_columns("block")), least_squares.SOLUTION_SCHEMA
+                lambda rows: least_squares.finish_split(rows.drop_columns("block"), problem),
+                SOLUTION_SCHEMA,
             )
         return solutions.drop("unfinished")
 
     def solve_and_send(self, parcels: DataFrame) -> DataFrame:
         if self._placement.hot is not None:
             return self.send(self.solve(parcels))
-        step = partial(least_squares.solve_and_send, **self._problem)
-        return self._apply(step, parcels, self._packed_schema)
+        problem = self._problem
+        return self._beside(parcels).applyInArrow(
+            lambda block, inbox: least_squares.solve_and_send(block, inbox, problem), PACKED_SCHEMA
+        )
 
     def close(self) -> None:
         self._blocks.unpersist()
@@ -215,11 +237,6 @@ class _Side:
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._placement.n_blocks, "block")
 
-    def _apply(self, step: Callable, rows: DataFrame, schema: StructType | str) -> DataFrame:
-        together = self._grouped_blocks.cogroup(self._in_blocks(rows).groupBy("block"))
-        return together.applyInArrow(lambda block, received: step(block, received), schema)
-
-
-def _fixed_plans(spark: SparkSession) -> AbstractContextManager[None]:
-    """Blocks stay in their partitions, so adaptive re-planning after each step would only cost."""
-    return session_settings(spark, {"spark.sql.adaptive.enabled": False})
+    def _beside(self, rows: DataFrame) -> PandasCogroupedOps:
+        """Each cached block, which does not move, with the rows that are addressed to it."""
+        return self._grouped_blocks.cogroup(self._in_blocks(rows).groupBy("block"))

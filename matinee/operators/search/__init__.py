@@ -18,7 +18,7 @@ from matinee.operators.search.exact import BoundedSearch, BroadcastSearch, Searc
 from matinee.operators.search.layouts import ItemStats
 from matinee.runtime import Limit
 
-BROADCAST_ITEMS = Limit("spark.matinee.broadcastItems", 250_000)
+BROADCAST_ITEMS = Limit("spark.matinee.broadcastItems", 500_000)
 _BROADCAST_BYTES_PER_ITEM = 512
 
 SearchFactory = Callable[[DataFrame], Search]

@@ -71,12 +71,8 @@ class BoundedSearch:
         index = self._index
         visitors = index.admit(queries, seen, exclude_self)
         promising = index.stops(visitors.queries, most_lists=_LISTS_FOR_FLOOR)
-        floors = (
-            index.visit(visitors, promising.where("first_depth = 0"))
-            .where("rank = k")
-            .groupBy("query_id")
-            .agg(F.max("score").alias("floor"))
-        )
+        first_lists = merge_matches(index.visit(visitors, promising.where("first_depth = 0")))
+        floors = first_lists.where("rank = k").selectExpr("query_id", "score AS floor")
         queries = visitors.queries.drop("floor").join(materialize(floors), "query_id", "left")
         queries = queries.fillna({"floor": -math.inf})
         # A score half a millionth below the floor is still rounded to it.

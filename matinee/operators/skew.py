@@ -13,12 +13,13 @@ MOST_HOT_KEYS = 10_000
 Key = str | tuple[str, ...]
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFrame | None:
     """The keys that need splitting, with their ``group_size``, or None if there are none.
 
-    The result has at most ``MOST_HOT_KEYS`` rows and is marked for broadcast. A key that misses
-    that cut holds under a ten-thousandth of the rows, and is processed like any ordinary key.
-    Rows that are small enough to be given whole to every task are not even counted.
+    A key is hot if it has more rows than ``HOT_KEY_ROWS`` and than ``tolerated``. The result has at
+    most ``MOST_HOT_KEYS`` rows and is marked for broadcast; a key that misses that cut holds under
+    a ten-thousandth of the rows, and is processed like any ordinary key. Rows that are small enough
+    to be given whole to every task are not even counted.
     """
     if _fits_broadcast(rows):
         return None
@@ -26,7 +27,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     largest = (
         rows.groupBy(*key)
         .agg(F.count("*").alias("group_size"))
-        .where(F.col("group_size") > HOT_KEY_ROWS.of(spark))
+        .where(F.col("group_size") > max(tolerated, HOT_KEY_ROWS.of(spark)))
         .orderBy(F.desc("group_size"), *key)
         .limit(MOST_HOT_KEYS)
         .toArrow()

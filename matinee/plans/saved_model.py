@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.jobs import update
 from matinee.operators import metrics
 from matinee.operators.blend import with_titles
 from matinee.operators.preparation import split_by_time
@@ -13,8 +14,6 @@ from matinee.runtime import materialize, new_folder
 from matinee.sources.tables import write_table
 from matinee.sources.warehouse import Warehouse
 
-_RESUMED_ITERATIONS = 10
-
 
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the saved model's prediction, or with the reason why there is none."""
@@ -61,17 +60,14 @@ def saved_model_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new model after ten resumable iterations that start from the saved movie vectors."""
     data, output = Warehouse(spark, data_dir), new_folder(spark, "resumed")
-    model = saved_model(data).resume(data.ratings(), _RESUMED_ITERATIONS, f"{output}/progress")
-    model.save(f"{output}/model")
-    return _by_dimension(model.factors.stacked()).select("side", "entity_id", "dim", "factor")
+    factors = update.resume_training(saved_model(data), data.ratings(), output)
+    return _by_dimension(factors).select("side", "entity_id", "dim", "factor")
 
 
 def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the feed's new users, added to the saved ones without training again."""
-    data = Warehouse(spark, data_dir)
-    model = saved_model(data)
-    new_users = model.fold_in(data.feed_ratings())
-    write_table(model.factors.users, new_folder(spark, "fold-in"), "user_factors")
+    data, output = Warehouse(spark, data_dir), new_folder(spark, "fold-in")
+    new_users = update.fold_in_users(saved_model(data), data.feed_ratings(), output)
     return _by_dimension(new_users).select("user_id", "dim", "n_ratings", "factor")
 
 

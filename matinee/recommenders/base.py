@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.frames import constant_table
+from matinee.operators.search import SearchFactory, exact_search
 from matinee.sources.saved_models import ModelParts
 
 LIST_LENGTH = 10
@@ -29,15 +30,16 @@ class Recommender(ABC):
         self.to_parts().save(folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls.from_parts(ModelParts.load(spark, folder))
+    def load(cls, spark: SparkSession, folder: str, search: SearchFactory = exact_search) -> Self:
+        """Load without fitting again. Either part of a saved hybrid can be loaded on its own."""
+        return cls.from_parts(ModelParts.load(spark, folder), search)
 
     @abstractmethod
     def to_parts(self) -> ModelParts: ...
 
     @classmethod
     @abstractmethod
-    def from_parts(cls, parts: ModelParts) -> Self: ...
+    def from_parts(cls, parts: ModelParts, search: SearchFactory) -> Self: ...
 
     def _fitted(self, state: State | None) -> State:
         if state is None:

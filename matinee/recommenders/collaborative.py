@@ -186,9 +186,9 @@ class CollaborativeRecommender(Recommender):
         return ModelParts(tables, {"als": asdict(self.settings)})
 
     @classmethod
-    def from_parts(cls, parts: ModelParts) -> Self:
+    def from_parts(cls, parts: ModelParts, search: SearchFactory) -> Self:
         factors = Factors(parts.tables["user_factors"], parts.tables["movie_factors"])
-        return cls(AlsSettings(**parts.settings["als"]))._using(factors)
+        return cls(AlsSettings(**parts.settings["als"]), search)._using(factors)
 
     def _using(self, factors: Factors) -> Self:
         self._factors, self._search = factors, None

@@ -122,9 +122,9 @@ class ContentRecommender(Recommender):
         return ModelParts(tables, {"liked_from": self.liked_from})
 
     @classmethod
-    def from_parts(cls, parts: ModelParts) -> Self:
+    def from_parts(cls, parts: ModelParts, search: SearchFactory) -> Self:
         weights = BucketWeights.from_table(parts.tables["bucket_weights"])
-        loaded = cls(len(weights.doc_freq), parts.settings["liked_from"])
+        loaded = cls(len(weights.doc_freq), parts.settings["liked_from"], search)
         return loaded._using(weights, parts.tables["movie_vectors"])
 
     def _using(self, weights: BucketWeights, vectors: DataFrame) -> Self:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.metrics import compare_predictors
 from matinee.operators.profiles import predict_by_content
+from matinee.operators.search import SearchFactory
 from matinee.recommenders.base import LIST_LENGTH, Recommender, Subjects, list_lengths
 from matinee.recommenders.collaborative import CollaborativeRecommender
 from matinee.recommenders.content import ContentRecommender
@@ -44,8 +45,11 @@ class HybridRecommender(Recommender):
 
     def fit(self, train: DataFrame, history: DataFrame, catalog: DataFrame) -> Self:
         """Fit both models. To evaluate on held-out rows, pass ``train`` as the history too."""
-        self.collaborative.fit(train)
-        self.content.fit(catalog)
+        concurrently(
+            train.sparkSession,
+            lambda: self.collaborative.fit(train),
+            lambda: self.content.fit(catalog),
+        )
         self._history, self._profiles = history, None
         return self
 
@@ -79,7 +83,10 @@ class HybridRecommender(Recommender):
         unseen_only: bool = False,
         titles: bool = True,
     ) -> DataFrame:
-        """The ``n`` best blended movies of each user whom at least one model knows."""
+        """The ``n`` best blended movies of each user whom at least one model knows.
+
+        For lists of different lengths, use :meth:`recommend_each`.
+        """
         lists = blend(self.candidate_pool(n, users, unseen_only), self.als_weight, n)
         return with_titles(lists, self.content.vectors) if titles else lists
 
@@ -126,10 +133,10 @@ class HybridRecommender(Recommender):
         return self.collaborative.to_parts() | self.content.to_parts() | own
 
     @classmethod
-    def from_parts(cls, parts: ModelParts) -> Self:
+    def from_parts(cls, parts: ModelParts, search: SearchFactory) -> Self:
         return cls(
-            CollaborativeRecommender.from_parts(parts),
-            ContentRecommender.from_parts(parts),
+            CollaborativeRecommender.from_parts(parts, search),
+            ContentRecommender.from_parts(parts, search),
             parts.tables["history"],
             parts.settings["als_weight"],
         )

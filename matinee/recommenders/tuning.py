@@ -16,7 +16,6 @@ from matinee.operators.preparation import Split
 from matinee.operators.ranking import top_within
 from matinee.operators.skew import lookup
 from matinee.recommenders.base import LIST_LENGTH
-from matinee.runtime import checkpoint
 
 RANKS = (5, 10, 15, 20, 30)
 ALS_WEIGHTS = (0.1, 0.2, 0.4, 0.6, 0.8, 0.9)
@@ -49,12 +48,9 @@ def sweep_ranks(
 
 def training_curve(split: Split, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The penalised training loss and the test RMSE after every iteration of one run."""
-    steps = []
     with training(split.train, [settings.rank], settings.regularisation) as trainer:
-        movies = trainer.random_start(settings.seed)
-        for _ in range(settings.iterations):
-            steps.append(trainer.iterate(movies, 1, store=checkpoint))
-            movies = steps[-1].movies
+        start = trainer.random_start(settings.seed)
+        steps = list(trainer.each_iteration(start, settings.iterations))
     users = union_all(step.users.withColumn("model", F.lit(i)) for i, step in enumerate(steps))
     movies = union_all(step.movies.withColumn("model", F.lit(i)) for i, step in enumerate(steps))
     penalty = settings.regularisation * F.col("n_ratings") * squared_length("features")

@@ -24,8 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+ONE_MACHINE_SETTINGS = {
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -42,8 +45,21 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-def session_builder(app_name: str) -> SparkSession.Builder:
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+def session_builder(app_name: str, local_cores: int | None = None) -> SparkSession.Builder:
+    """A builder with the recommended settings, for the deployment's master or for this machine."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    if local_cores is None:
+        return builder
+    settings = ONE_MACHINE_SETTINGS | {"spark.sql.shuffle.partitions": local_cores}
+    return builder.master(f"local[{local_cores}]").config(map=settings)
+
+
+def session_copy(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session that shares everything with the caller's, except for these settings."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -76,13 +92,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimiser the
-    true size of the result.
+    true size of the result. With ``into``, the table is read in that session.
     """
-    spark = rows.sparkSession
+    spark = into or rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

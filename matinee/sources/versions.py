@@ -48,9 +48,13 @@ class VersionedFolder:
         return writes[max(snapshots, default=0) :]
 
     def obsolete_paths(self) -> list[str]:
-        """The subfolders that new readers no longer need, for a retention job to remove."""
-        oldest_live = self.live_writes()[0].number
-        return [write.path for write in self._writes("*", "") if write.number < oldest_live]
+        """The subfolders that new readers no longer need, for a retention job to remove.
+
+        The last labelled write is never among them, since a replayed batch looks for its label.
+        """
+        labelled = [write for write in self.finished_writes() if write.label != SNAPSHOT]
+        oldest_needed = min(write.number for write in (self.live_writes()[0], *labelled[-1:]))
+        return [write.path for write in self._writes("*", "") if write.number < oldest_needed]
 
     def _writes(self, label: str, suffix: str) -> list[Write]:
         matches = matching_paths(self.spark, f"{self.path}/{_NUMBER_PATTERN}-{label}{suffix}")

@@ -39,7 +39,7 @@ def follow_ratings(
         table.upsert(current_ratings(events, tie_breaker="event_id"), label)
 
     valid = feed.where(is_valid()).select(*RATING_COLUMNS, "event_id")
-    run_stream(valid, output, process, interval)
+    run_stream(valid, table, process, interval)
     return table.read()
 
 
@@ -88,7 +88,7 @@ def follow_daily_chart(
         places = top_within(holding_on.unionByName(titled), ["day_no"], order, n, "place")
         chart.upsert(places, label)
 
-    run_stream(counts, output, process, interval)
+    run_stream(counts, chart, process, interval)
     return chart.read_or_empty(_CHART).select(
         "day_no", "place", "movie_id", "title", "n_ratings", "avg_rating"
     )
@@ -117,7 +117,7 @@ def follow_profiles(
         table.upsert(add_sums(sums_of(events), stored).withColumn("changed", F.lit(True)), label)
 
     likes = _first_deliveries(feed.where(is_liked(model.liked_from)))
-    run_stream(likes, output, process, interval)
+    run_stream(likes, table, process, interval)
     return unit_profiles(table.read().where("changed"))
 
 
@@ -147,7 +147,7 @@ def follow_model_error(
         )
         report.upsert(totals, label)
 
-    run_stream(_first_deliveries(feed), output, process, interval)
+    run_stream(_first_deliveries(feed), report, process, interval)
     return report.read_or_empty(_ERROR_REPORT).drop("squared_error")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.runtime import concurrently
 from matinee.sources.lines import is_accepted, rejected_lines
 from matinee.sources.rating_files import accepted_ratings, stream_rating_files
 from matinee.sources.tables import Table
@@ -24,11 +25,14 @@ def ingest_arriving_files(
     )
 
     def process(lines: DataFrame, label: str) -> None:
-        ratings.append(accepted_ratings(lines), label)
-        quarantine.append(rejected_lines(lines), label)
-        counts.append(_line_counts(lines), label)
+        concurrently(
+            spark,
+            lambda: ratings.append(accepted_ratings(lines), label),
+            lambda: quarantine.append(rejected_lines(lines), label),
+            lambda: counts.append(_line_counts(lines), label),
+        )
 
-    run_stream(parsed, output, process, interval)
+    run_stream(parsed, ratings, process, interval)
     # The parts of one file may have come in different batches.
     return (
         counts.read_or_empty(_line_counts(parsed).schema)

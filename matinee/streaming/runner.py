@@ -1,26 +1,31 @@
 """Running a stream so that a stop at any point neither loses nor doubles a row."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from matinee.runtime import parallelism, scratch_scope, session_settings
-from matinee.sources.tables import KeyedTable
+from matinee.sources.tables import KeyedTable, Table
 
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream borrows the session's settings, so threads take turns.
+_starting = threading.Lock()
+
 
 def run_stream(
     rows: DataFrame,
-    output: str,
+    table: Table,
     process: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> None:
     """Hand every micro-batch to ``process``, together with a label for its writes.
 
     After a stop Spark replays the last batch under the same label. ``process`` must then either
-    write the same result again or skip the tables that have that label already.
+    write the same result again or skip the tables that have that label already. The
+    stream's checkpoint is kept inside its main ``table``, so that the two cannot be separated.
     """
     spark = rows.sparkSession
 
@@ -37,7 +42,7 @@ def run_stream(
     writer = (
         rows.writeStream.foreachBatch(handle)
         .outputMode("update")
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", f"{table.folder.path}/_checkpoint")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     # State grows with the events seen, so it belongs on disk rather than on the heap.
@@ -45,7 +50,7 @@ def run_stream(
         _PROVIDER_KEY: spark.conf.get(_PROVIDER_KEY, _ROCKSDB),
         "spark.sql.shuffle.partitions": parallelism(spark),
     }
-    with session_settings(spark, settings):
+    with _starting, session_settings(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -58,5 +63,5 @@ def keep_up_to_date(
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into table ``name``, and return it."""
     table = KeyedTable(aggregate.sparkSession, f"{output}/{name}", [key])
-    run_stream(aggregate, output, table.upsert, interval)
+    run_stream(aggregate, table, table.upsert, interval)
     return table.read_or_empty(aggregate.schema)

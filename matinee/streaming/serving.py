@@ -26,7 +26,7 @@ def serve_requests(
         )
         table.append(union_all(map(_in_brief, responses)), label)
 
-    run_stream(validate_requests(request_stream), output, process, interval)
+    run_stream(validate_requests(request_stream), table, process, interval)
     return table.read_or_empty(_RESPONSE)
 
 

@@ -11,12 +11,10 @@ def spark(tmp_path_factory):
     settings = {
         SHARED_FOLDER_KEY: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = session_builder("tests").master("local[3]").config(map=settings).getOrCreate()
+    session = session_builder("tests", local_cores=3).config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -122,14 +122,15 @@ def _ratings(chance: random.Random, count: int) -> list[tuple]:
         )
         for _ in range(count)
     ]
-    one_rating, likes_only_a_blank, likes_nothing = (30, 902, 4.0, 1), 31, 32
+    rates_once, likes_only_a_blank, likes_nothing, rates_nearly_all = 30, 31, 32, 33
     return [
         *rows,
         *[rows[0]] * 30,
-        one_rating,
+        (rates_once, 902, 4.0, 1),
+        (rates_nearly_all, 903, 2.0, 0),
         *[(likes_only_a_blank, 42, 5.0, 1)] * 3,
         *[(likes_nothing, movie, 1.1, 2) for movie in (1, 2, 3)],
-        *[(33, movie, 4.0, 3) for movie in MOVIES[2:]],
+        *[(rates_nearly_all, movie, 4.0, 3) for movie in MOVIES[2:]],
     ]
 
 
@@ -204,7 +205,7 @@ def _requests(chance: random.Random) -> pa.Table:
             request_id,
             _MIDNIGHT,
             chance.choice(endpoints),
-            chance.choice([*USERS, *[GUEST] * 8, 31, 32, 33, 800, 999, None]),
+            chance.choice([*USERS, *[GUEST] * 8, 30, 31, 33, 800, 999, None]),
             chance.choice([*MOVIES[30:], 0, 900, None]),
             chance.choice([None, None, 1, 3, 10, 50, 51, 0, -(2**31)]),
             chance.choice([None, 1, 2, 3, 9, 0, 2**31 - 1]),

@@ -48,7 +48,7 @@ def lists_of(rows: Iterable[dict], subject: str) -> dict[object, list[dict]]:
     return dict(lists)
 
 
-def solve_side(ratings: list[dict], own: str, partners: Vectors, value: str = "rating") -> Vectors:
+def solve_side(ratings: list[dict], own: str, partners: Vectors) -> Vectors:
     """The textbook half step of alternating least squares, one entity at a time."""
     partner = "movie_id" if own == "user_id" else "user_id"
     by_entity = defaultdict(list)
@@ -58,29 +58,18 @@ def solve_side(ratings: list[dict], own: str, partners: Vectors, value: str = "r
     for entity, rows in by_entity.items():
         rated = np.array([partners[row[partner]] for row in rows])
         gram = rated.T @ rated + 0.1 * len(rows) * np.eye(rated.shape[1])
-        solved[entity] = np.linalg.solve(gram, rated.T @ [row[value] for row in rows])
+        solved[entity] = np.linalg.solve(gram, rated.T @ [row["rating"] for row in rows])
     return solved
 
 
-def alternate(
-    ratings: list[dict], movies: Vectors, iterations: int, value: str = "rating"
-) -> tuple[Vectors, Vectors]:
-    users = {}
-    for _ in range(iterations):
-        users = solve_side(ratings, "user_id", movies, value)
-        movies = solve_side(ratings, "movie_id", users, value)
-    return users, movies
-
-
 class PlainFit:
-    """An independent fit from a random start of its own."""
+    """Textbook alternating least squares from the given movie vectors."""
 
-    def __init__(
-        self, train: list[dict], rank: int = 20, iterations: int = 15, value: str = "rating"
-    ):
-        chance = np.random.default_rng(0)
-        start = {row["movie_id"]: chance.normal(size=rank) / math.sqrt(rank) for row in train}
-        self.users, self.movies = alternate(train, start, iterations, value)
+    def __init__(self, ratings: list[dict], movies: Vectors, iterations: int = 15):
+        self.users, self.movies = {}, movies
+        for _ in range(iterations):
+            self.users = solve_side(ratings, "user_id", self.movies)
+            self.movies = solve_side(ratings, "movie_id", self.users)
 
     def scorable(self, rows: list[dict]) -> list[dict]:
         return [r for r in rows if r["user_id"] in self.users and r["movie_id"] in self.movies]
@@ -89,19 +78,12 @@ class PlainFit:
         return float(self.users[row["user_id"]] @ self.movies[row["movie_id"]])
 
     def rmse(self, rows: list[dict]) -> float:
-        return root_mean_square(row["rating"] - self.predict(row) for row in self.scorable(rows))
-
-    def best_scores(self, user: int) -> list[float]:
-        return sorted(self.users[user] @ movie for movie in self.movies.values())[-10:]
-
-
-def penalised_loss(train: list[dict], users: Vectors, movies: Vectors) -> float:
-    pairs = ((row["rating"], users[row["user_id"]], movies[row["movie_id"]]) for row in train)
-    return sum((stars - u @ m) ** 2 + 0.1 * (u @ u + m @ m) for stars, u, m in pairs)
-
+        errors = [row["rating"] - self.predict(row) for row in self.scorable(rows)]
+        return math.sqrt(np.mean(np.square(errors)))
 
-def root_mean_square(errors: Iterable[float]) -> float:
-    return math.sqrt(np.mean(np.square(list(errors))))
+    def loss(self, rows: list[dict]) -> float:
+        pairs = ((r["rating"], self.users[r["user_id"]], self.movies[r["movie_id"]]) for r in rows)
+        return float(sum((stars - u @ m) ** 2 + 0.1 * (u @ u + m @ m) for stars, u, m in pairs))
 
 
 def _sort_key(row: dict) -> tuple:

@@ -10,7 +10,7 @@ from matinee.operators.metrics import prediction_error
 from matinee.plans import saved_model as saved_model_queries
 from matinee.plans.models import saved_model
 from matinee.plans.shared_sql import EVENTS, SAVED_VECTORS, VALID, statement
-from tests.support import alternate, assert_same_rows, rows_of, run_sql, solve_side
+from tests.support import PlainFit, assert_same_rows, rows_of, run_sql, solve_side
 
 
 def saved_movies(data_dir):
@@ -21,10 +21,10 @@ def saved_movies(data_dir):
 def resumed_by_hand(data_dir, iterations):
     usable = "SELECT * FROM valid SEMI JOIN movie_vectors USING (movie_id)"
     ratings = run_sql(data_dir, statement(VALID, SAVED_VECTORS, usable))
-    sides = alternate(ratings, saved_movies(data_dir), iterations)
+    fit = PlainFit(ratings, saved_movies(data_dir), iterations)
     return [
         {"side": side, "entity_id": entity, "features": vector.tolist()}
-        for side, vectors in zip(("user", "movie"), sides)
+        for side, vectors in (("user", fit.users), ("movie", fit.movies))
         for entity, vector in vectors.items()
     ]
 
@@ -99,6 +99,19 @@ def test_the_seed_alone_decides_the_model(spark, odd_dir):
     assert fitted(ratings, -2)[0]["features"] != first[0]["features"]
 
 
+def test_a_fit_from_another_start_has_the_same_error_and_favourites(spark, sample_dir):
+    split = split_by_time(Warehouse(spark, sample_dir).ratings()).stored()
+    train, chance = rows_of(split.train.orderBy("movie_id")), np.random.default_rng(0)
+    other = PlainFit(train, {row["movie_id"]: chance.normal(0, 0.2, 20) for row in train})
+    model = CollaborativeRecommender().fit(split.train)
+
+    rmse = prediction_error(model.predict(split.test)).first()["rmse"]
+    assert rmse == pytest.approx(other.rmse(rows_of(split.test)), rel=0.02)
+    all_scores = np.array([*other.users.values()]) @ np.array([*other.movies.values()]).T
+    listed = [other.predict(row) for row in rows_of(model.recommend())]
+    assert np.mean(listed) >= 0.98 * np.sort(all_scores)[:, -10:].mean()
+
+
 def test_held_out_error_is_that_of_mllib(spark, sample_dir):
     small_ids = Warehouse(spark, sample_dir).ratings().where("greatest(user_id, movie_id) < 1e9")
     split = split_by_time(small_ids).stored()

@@ -1,19 +1,21 @@
-"""Queries that train from a random start, against an independent fit on the same rows.
+"""Queries that train a model return exactly what the textbook algorithm gives from the same start.
 
-Blended lists are checked by giving that fit to the SQL statements for the saved model.
+Lists and metrics are checked by handing the textbook fit to the SQL statements for the saved model.
+That the start itself does not matter on realistic data is shown in ``test_als``.
 """
 
 from collections import Counter
-from pathlib import Path
-from types import SimpleNamespace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
+from matinee.operators.als import random_vectors
+from matinee.operators.frames import constant_table
 from matinee.plans import (
     batch_jobs,
+    batch_jobs_sql,
     hybrid,
     hybrid_sql,
     saved_model_sql,
@@ -22,261 +24,227 @@ from matinee.plans import (
     shared_sql,
     training,
 )
-from matinee.plans.batch_jobs_sql import EXPLORATION_REPORT, PREPROCESS_RATING_FILES
-from matinee.plans.shared_sql import FROM_FILES, SPLIT, VALID, statement
-from matinee.sources.warehouse import SCHEMAS
-from tests.made_up import write_warehouse
-from tests.support import (
-    PlainFit,
-    assert_same_rows,
-    lists_of,
-    penalised_loss,
-    root_mean_square,
-    rows_of,
-    run_sql,
+from matinee.plans.shared_sql import CATALOG, FROM_FILES, SPLIT, VALID, statement
+from matinee.runtime import concurrently
+from tests import made_up
+from tests.support import PlainFit, assert_same_rows, rows_of, run_sql
+
+CONTENT_PREDICTIONS = statement(
+    VALID,
+    SPLIT,
+    CATALOG,
+    shared_sql.CONTENT_INDEX,
+    """
+    SELECT *, (SELECT (coalesce(sum(t.rating * a.weight * b.weight), 0) + mean)
+                   / (coalesce(sum(a.weight * b.weight), 0) + 1)
+               FROM train t JOIN catalog_vectors a USING (movie_id)
+               JOIN catalog_vectors b USING (bucket)
+               WHERE t.user_id = test.user_id AND b.movie_id = test.movie_id) AS content
+    FROM test JOIN (SELECT user_id, avg(rating) AS mean FROM train GROUP BY ALL) USING (user_id)
+    """,
 )
 
 
-def independent_study(data_dir, ratings_sql, folder):
-    """The split, a fit on it, and a copy of the warehouse with that fit as its saved model."""
-    train, test = (
-        run_sql(data_dir, statement(ratings_sql, SPLIT, f"SELECT * EXCLUDE split_name FROM {part}"))
-        for part in ("train", "test")
-    )
-    fit = PlainFit(sorted(train, key=lambda row: row["movie_id"]))
-    tables = {name: pq.read_table(Path(data_dir, f"{name}.parquet")) for name in SCHEMAS}
-    for side, vectors in (("user", fit.users), ("movie", fit.movies)):
-        columns = {f"{side}_id": list(vectors), "features": list(vectors.values())}
-        tables[f"saved_{side}_factors"] = pa.table(columns)
-    fitted_dir = write_warehouse(folder, tables)
+class ByHand:
+    """The split of the made-up tables or of the made-up files, and textbook fits on it."""
 
-    def with_fit(sql):
-        return run_sql(fitted_dir, sql.replace(shared_sql.IS_USABLE, "true"))
+    def __init__(self, spark, odd_dir, folders, from_files):
+        self._spark, self._folders, self._from_files = spark, folders, from_files
+        self.train, self.test = (
+            self._run(odd_dir, statement(VALID, SPLIT, f"SELECT * EXCLUDE split_name FROM {part}"))
+            for part in ("train", "test")
+        )
+        self.fit = PlainFit(self.train, self.start())
 
-    return SimpleNamespace(train=train, test=test, fit=fit, with_fit=with_fit)
+    def start(self, rank=20):
+        movies = constant_table(self._spark, id=list({row["movie_id"] for row in self.train}))
+        vectors = rows_of(random_vectors(movies, [rank], seed=42))
+        return {row["id"]: np.array(row["features"]) for row in vectors}
 
+    def sql(self, sql, fit=None):
+        """Run a statement with a fit in place of the saved model."""
+        fit, tables = fit or self.fit, made_up.odd_tables()
+        for side, vectors in (("user", fit.users), ("movie", fit.movies)):
+            columns = {f"{side}_id": list(vectors), "features": list(vectors.values())}
+            tables[f"saved_{side}_factors"] = pa.table(columns)
+        folder = made_up.write_warehouse(self._folders.mktemp("fitted"), tables)
+        return self._run(folder, sql.replace(shared_sql.IS_USABLE, "true"))
 
-@pytest.fixture(scope="module")
-def study(sample_dir, tmp_path_factory):
-    return independent_study(sample_dir, VALID, tmp_path_factory.mktemp("fitted"))
+    def _run(self, folder, sql):
+        if self._from_files:
+            sql = sql.replace(f"{CATALOG.strip()},", "").replace(VALID, FROM_FILES)
+        return run_sql(folder, sql)
 
 
 @pytest.fixture(scope="module")
-def file_study(sample_dir, tmp_path_factory):
-    return independent_study(sample_dir, FROM_FILES, tmp_path_factory.mktemp("fitted"))
-
-
-def near(value):
-    return pytest.approx(value, rel=0.05)
-
-
-def only(rows, *names):
-    return [{name: row[name] for name in names} for row in rows]
+def by_hand(spark, odd_dir, tmp_path_factory):
+    return ByHand(spark, odd_dir, tmp_path_factory, from_files=False)
 
 
-def assert_similar_quality(found, expected):
-    assert (found["n_users"], found["n_relevant"]) == (expected["n_users"], expected["n_relevant"])
-    assert found["hits"] == pytest.approx(expected["hits"], rel=0.1, abs=5)
-    assert found["precision_at_10"] == found["hits"] / (10 * found["n_users"])
-    assert found["recall_at_10"] == found["hits"] / found["n_relevant"]
+@pytest.fixture(scope="module")
+def from_files(spark, odd_dir, tmp_path_factory):
+    return ByHand(spark, odd_dir, tmp_path_factory, from_files=True)
 
 
-def assert_good_als_lists(rows, fit, users):
-    lists = lists_of(rows, "user_id")
-    assert set(lists) == users and len(rows) == 10 * len(users)
-    for entries in lists.values():
-        assert entries == sorted(entries, key=lambda row: (-row["als_score"], row["movie_id"]))
-    best = np.mean([fit.best_scores(user) for user in users])
-    assert np.mean([fit.predict(row) for row in rows]) >= 0.98 * best
+@pytest.fixture
+def result_of(spark, odd_dir, empty_dir):
+    """Runs a query on the made-up tables, and checks on the way that it copes with empty ones."""
 
+    def run(query):
+        runs = (partial(query, spark, folder) for folder in (odd_dir, empty_dir))
+        rows, of_nothing = map(rows_of, concurrently(spark, *runs))
+        assert not any(list(row.values())[-1] for row in of_nothing)
+        return rows
 
-def assert_blended_like(rows, expected, subject):
-    """The same list lengths, well-formed scores, and nearly the same movies."""
-    assert_same_rows(only(rows, subject, "rec_rank"), only(expected, subject, "rec_rank"))
-    listed = [row for row in rows if row["rec_rank"]]
-    for entries in lists_of(listed, subject).values():
-        assert entries == sorted(entries, key=lambda row: (-row["hybrid_score"], row["movie_id"]))
-        assert 0 <= entries[-1]["hybrid_score"] <= entries[0]["hybrid_score"] <= 1
-    wanted = {(row[subject], row["movie_id"], row["title"]) for row in expected}
-    shared = sum((row[subject], row["movie_id"], row["title"]) in wanted for row in listed)
-    assert shared >= 0.85 * len(listed)
+    return run
 
 
-def test_factors_reach_the_loss_of_an_independent_fit(spark, sample_dir, study):
-    rows = rows_of(training.als_factors(spark, sample_dir))
-    vectors = {}
-    for side in ("user", "movie"):
-        own = [row for row in rows if row["side"] == side]
-        counts = Counter(rating[f"{side}_id"] for rating in study.train)
-        assert sorted((row["entity_id"], row["n_ratings"]) for row in own) == sorted(counts.items())
-        vectors[side] = {row["entity_id"]: np.array(row["features"]).reshape(20) for row in own}
-    expected = penalised_loss(study.train, study.fit.users, study.fit.movies)
-    assert penalised_loss(study.train, vectors["user"], vectors["movie"]) == near(expected)
+def test_factors(result_of, by_hand):
+    expected = [
+        {
+            "side": side,
+            "entity_id": entity,
+            "n_ratings": n_ratings,
+            "features": vectors[entity].astype(np.float32).tolist(),
+        }
+        for side, vectors in (("user", by_hand.fit.users), ("movie", by_hand.fit.movies))
+        for entity, n_ratings in Counter(row[f"{side}_id"] for row in by_hand.train).items()
+    ]
+    assert_same_rows(result_of(training.als_factors), expected)
 
 
-def test_every_scorable_test_row_is_predicted(spark, sample_dir, study):
-    rows = rows_of(training.als_test_predictions(spark, sample_dir))
-    errors = [row["rating"] - row.pop("prediction") for row in rows]
-    assert_same_rows(rows, study.fit.scorable(study.test))
-    assert root_mean_square(errors) == near(study.fit.rmse(study.test))
+def test_every_scorable_test_row_is_predicted(result_of, by_hand):
+    fit = by_hand.fit
+    expected = [row | {"prediction": fit.predict(row)} for row in fit.scorable(by_hand.test)]
+    assert_same_rows(result_of(training.als_test_predictions), expected)
 
 
-def test_centred_predictions_fall_back_on_the_user_mean(spark, sample_dir, study):
+def test_centred_predictions_fall_back_on_the_user_mean(result_of, by_hand):
     means = {
-        user: float(np.mean([row["rating"] for row in study.train if row["user_id"] == user]))
-        for user in study.fit.users
+        user: float(np.mean([row["rating"] for row in by_hand.train if row["user_id"] == user]))
+        for user in by_hand.fit.users
     }
-    centred = [row | {"centred": row["rating"] - means[row["user_id"]]} for row in study.train]
-    fit = PlainFit(centred, value="centred")
-    expected = [
-        row | {"user_mean": means[row["user_id"]], "cold_movie": row["movie_id"] not in fit.movies}
-        for row in only(study.test, "user_id", "movie_id", "rating")
-        if row["user_id"] in means
-    ]
-    rows = rows_of(training.als_centered_predictions(spark, sample_dir))
-
-    assert all(row["prediction"] == row["user_mean"] for row in rows if row["cold_movie"])
-    errors = [row["rating"] - row.pop("prediction") for row in rows]
-    assert_same_rows(rows, expected)
-    assert root_mean_square(errors) == near(
-        root_mean_square(
-            row["rating"] - row["user_mean"] - (0 if row["cold_movie"] else fit.predict(row))
-            for row in expected
-        )
-    )
+    centred = [row | {"rating": row["rating"] - means[row["user_id"]]} for row in by_hand.train]
+    fit, expected = PlainFit(centred, by_hand.start()), []
+    for row in by_hand.test:
+        if row["user_id"] in means:
+            mean, is_cold = means[row["user_id"]], row["movie_id"] not in fit.movies
+            prediction = mean if is_cold else mean + fit.predict(row)
+            added = {"user_mean": mean, "cold_movie": is_cold, "prediction": prediction}
+            expected.append({name: row[name] for name in ("user_id", "movie_id", "rating")} | added)
+    assert any(row["cold_movie"] for row in expected)
+    assert_same_rows(result_of(training.als_centered_predictions), expected)
 
 
-def test_all_train_users_get_lists_that_another_fit_rates_highly(spark, sample_dir, study):
-    rows = rows_of(training.als_recommend_all_users(spark, sample_dir))
-    assert_good_als_lists(rows, study.fit, set(study.fit.users))
+def test_all_train_users_get_their_best_movies(result_of, by_hand):
+    expected = by_hand.sql(saved_model_sql.SAVED_MODEL_TOP_MOVIES)
+    assert_same_rows(result_of(training.als_recommend_all_users), expected)
 
 
-def test_only_known_users_who_asked_get_lists(spark, sample_dir, study):
-    asking = run_sql(sample_dir, "SELECT user_id FROM api_requests WHERE endpoint = '/recommend'")
-    rows = rows_of(training.als_recommend_requested_users(spark, sample_dir))
-    users = {row["user_id"] for row in asking} & set(study.fit.users)
-    assert_good_als_lists(rows, study.fit, users)
+def test_only_users_who_asked_get_lists(result_of, by_hand):
+    asking = "SELECT user_id FROM api_requests WHERE endpoint = '/recommend'"
+    expected = by_hand.sql(f"{saved_model_sql.SAVED_MODEL_TOP_MOVIES} WHERE user_id IN ({asking})")
+    assert len(expected) < 10 * len(by_hand.fit.users)
+    assert_same_rows(result_of(training.als_recommend_requested_users), expected)
 
 
-def test_a_reloaded_model_predicts_exactly_the_same(spark, odd_dir, tmp_path):
-    study = independent_study(odd_dir, VALID, tmp_path)
-    rows = rows_of(training.als_save_and_reload(spark, odd_dir))
-    pairs = {(row["user_id"], row["movie_id"]) for row in study.fit.scorable(study.test)}
-    assert sorted((row["user_id"], row["movie_id"]) for row in rows) == sorted(pairs)
+def test_a_reloaded_model_predicts_exactly_the_same(result_of, by_hand):
+    rows = result_of(training.als_save_and_reload)
     assert all(row["prediction_before"] == row["prediction_after"] for row in rows)
+    pairs = {(row["user_id"], row["movie_id"]) for row in by_hand.fit.scorable(by_hand.test)}
+    assert sorted((row["user_id"], row["movie_id"]) for row in rows) == sorted(pairs)
+    assert all(row["prediction_after"] == pytest.approx(by_hand.fit.predict(row)) for row in rows)
 
 
-def test_each_rank_of_the_sweep_has_the_errors_of_a_fit_on_its_own(spark, sample_dir, study):
-    rows = rows_of(training.als_rank_sweep(spark, sample_dir))
-    assert sorted(row["factor_rank"] for row in rows) == [5, 10, 15, 20, 30]
-    for row in rows:
-        fit = PlainFit(study.train, row["factor_rank"], iterations=10)
-        assert row["n_scored"] == len(fit.scorable(study.test))
-        assert row["train_rmse"] == near(fit.rmse(study.train))
-        assert row["test_rmse"] == near(fit.rmse(study.test))
+def test_each_rank_of_the_sweep_has_the_errors_of_a_fit_on_its_own(result_of, by_hand):
+    fits = {rank: PlainFit(by_hand.train, by_hand.start(rank), 10) for rank in (5, 10, 15, 20, 30)}
+    expected = [
+        {
+            "factor_rank": rank,
+            "n_scored": len(fit.scorable(by_hand.test)),
+            "train_rmse": fit.rmse(by_hand.train),
+            "test_rmse": fit.rmse(by_hand.test),
+        }
+        for rank, fit in fits.items()
+    ]
+    assert_same_rows(result_of(training.als_rank_sweep), expected)
 
 
-def test_the_training_curve_falls_to_the_loss_of_an_independent_fit(spark, sample_dir, study):
-    rows = rows_of(training.als_training_curve(spark, sample_dir).orderBy("iteration"))
-    losses = [row["loss"] for row in rows]
-    assert [row["iteration"] for row in rows] == list(range(1, 16))
-    assert losses == sorted(losses, reverse=True)
-    assert losses[-1] == near(penalised_loss(study.train, study.fit.users, study.fit.movies))
-    assert {row["n_scored"] for row in rows} == {len(study.fit.scorable(study.test))}
-    assert rows[-1]["test_rmse"] == near(study.fit.rmse(study.test))
+def test_the_training_curve_has_the_loss_and_error_of_every_iteration(result_of, by_hand):
+    movies, expected = by_hand.start(), []
+    for iteration in range(1, 16):
+        fit = PlainFit(by_hand.train, movies, iterations=1)
+        errors = {"n_scored": len(fit.scorable(by_hand.test)), "test_rmse": fit.rmse(by_hand.test)}
+        expected.append({"iteration": iteration, "loss": fit.loss(by_hand.train)} | errors)
+        movies = fit.movies
+    assert_same_rows(result_of(training.als_training_curve), expected)
 
 
-def test_the_weight_sweep_matches_that_of_an_independent_fit(spark, sample_dir, study):
-    sweep = study.with_fit(hybrid_sql.SAVED_MODEL_WEIGHT_SWEEP)
-    expected = {row["als_weight"]: row for row in sweep}
-    rows = rows_of(hybrid.hybrid_weight_sweep(spark, sample_dir))
-    assert sorted(row["als_weight"] for row in rows) == sorted(expected)
-    for row in rows:
-        assert_similar_quality(row, expected[row["als_weight"]])
+def test_the_weight_sweep_measures_a_fit_of_ten_iterations(result_of, by_hand):
+    fit = PlainFit(by_hand.train, by_hand.start(), iterations=10)
+    expected = by_hand.sql(hybrid_sql.SAVED_MODEL_WEIGHT_SWEEP, fit)
+    assert_same_rows(result_of(hybrid.hybrid_weight_sweep), expected)
 
 
-def test_the_comparison_measures_each_recommender_s_own_top_ten(spark, sample_dir, study):
-    rows = rows_of(hybrid.recommender_comparison(spark, sample_dir))
-    found = {row.pop("recommender"): row for row in rows}
-    tables = (VALID, SPLIT, "history AS (FROM train)", shared_sql.HYBRID_LISTS)
-    for name, lists in (("als", "als_lists"), ("hybrid", "blended"), ("content", "content_lists")):
-        quality = shared_sql.ranking_quality(f"{lists} WHERE rec_rank <= 10", "train")
-        (expected,) = study.with_fit(statement(*tables, quality))
-        assert_similar_quality(found[name], expected)
-    assert_same_rows([found["content"]], [expected])
-
-
-def test_blended_star_predictions_are_no_worse_than_their_parts(spark, sample_dir, study):
-    by_pairs_of_movies = statement(
-        VALID,
-        SPLIT,
-        shared_sql.CATALOG,
-        shared_sql.CONTENT_INDEX,
-        """
-        SELECT sqrt(avg(pow(rating - (
-            SELECT (coalesce(sum(t.rating * a.weight * b.weight), 0) + mean)
-                / (coalesce(sum(a.weight * b.weight), 0) + 1)
-            FROM train t JOIN catalog_vectors a USING (movie_id)
-            JOIN catalog_vectors b USING (bucket)
-            WHERE t.user_id = test.user_id AND b.movie_id = test.movie_id), 2))) AS rmse
-        FROM test JOIN (SELECT user_id, avg(rating) AS mean FROM train GROUP BY ALL) USING (user_id)
-        WHERE movie_id IN (SELECT movie_id FROM train)
-        """,
+def test_the_comparison_measures_each_recommender_s_own_top_ten(result_of, by_hand):
+    lists = {"als": "als_lists", "content": "content_lists", "hybrid": "blended"}
+    selects = (
+        f"SELECT '{name}' AS recommender, * "
+        f"FROM ({shared_sql.ranking_quality(f'{table} WHERE rec_rank <= 10', 'train')})"
+        for name, table in lists.items()
     )
-    rows = rows_of(hybrid.hybrid_rating_rmse(spark, sample_dir))
-    rmse = {row["predictor"]: row["rmse"] for row in rows}
-    assert {row["n_scored"] for row in rows} == {len(study.fit.scorable(study.test))}
-    assert rmse["als"] == near(study.fit.rmse(study.test))
-    assert rmse["content"] == pytest.approx(run_sql(sample_dir, by_pairs_of_movies)[0]["rmse"])
-    assert rmse["hybrid"] <= 0.6 * rmse["als"] + 0.4 * rmse["content"]
+    tables = (VALID, SPLIT, "history AS (FROM train)", shared_sql.HYBRID_LISTS)
+    expected = by_hand.sql(statement(*tables, " UNION ALL ".join(selects)))
+    assert_same_rows(result_of(hybrid.recommender_comparison), expected)
 
 
-def test_a_restarted_hybrid_gives_every_user_the_same_list(spark, sample_dir, study):
-    rows = rows_of(hybrid.hybrid_restart_from_saved(spark, sample_dir))
-    assert all(row["movie_id"] == row["movie_id_before"] for row in rows)
-    assert all(row["hybrid_score"] == row["hybrid_score_before"] for row in rows)
-    assert_blended_like(rows, study.with_fit(hybrid_sql.HYBRID_RECOMMENDATIONS), "user_id")
+def test_star_predictions_blend_factors_with_a_similarity_weighted_mean(result_of, by_hand):
+    rows = by_hand.fit.scorable(by_hand.sql(CONTENT_PREDICTIONS))
+    stars, content = (np.array([row[name] for row in rows]) for name in ("rating", "content"))
+    als = np.array([by_hand.fit.predict(row) for row in rows])
+    predictions = {"als": als, "content": content, "hybrid": 0.6 * als + 0.4 * content}
+    expected = [
+        {"predictor": name, "n_scored": len(rows), "rmse": np.mean((stars - p) ** 2).item() ** 0.5}
+        for name, p in predictions.items()
+    ]
+    assert_same_rows(result_of(hybrid.hybrid_rating_rmse), expected)
+
+
+def test_a_restarted_hybrid_gives_every_user_the_same_list(result_of, by_hand):
+    expected = by_hand.sql(
+        "SELECT * EXCLUDE (als_score, content_score), movie_id AS movie_id_before, "
+        f"hybrid_score AS hybrid_score_before FROM ({hybrid_sql.HYBRID_RECOMMENDATIONS})"
+    )
+    assert_same_rows(result_of(hybrid.hybrid_restart_from_saved), expected)
 
 
-def test_a_freshly_trained_service_answers_like_one_with_a_saved_model(spark, sample_dir, study):
-    rows = rows_of(serving.service_startup_answers(spark, sample_dir))
-    expected = study.with_fit(serving_sql.ANSWER_RECOMMEND_REQUESTS)
-    assert_same_rows(only(rows, "request_id", "status"), only(expected, "request_id", "status"))
-    assert_blended_like(rows, expected, "request_id")
+def test_a_freshly_trained_service_answers_like_one_with_a_saved_model(result_of, by_hand):
+    expected = by_hand.sql(serving_sql.ANSWER_RECOMMEND_REQUESTS)
+    assert_same_rows(result_of(serving.service_startup_answers), expected)
 
 
-def test_the_collaborative_job_reports_the_metrics_of_another_fit(spark, sample_dir, file_study):
-    (found,) = rows_of(batch_jobs.als_batch_job(spark, sample_dir))
-    evaluation = saved_model_sql.SAVED_MODEL_EVALUATION.replace(VALID, FROM_FILES)
-    (expected,) = file_study.with_fit(evaluation)
-    assert (found["n_scored"], found["rmse"]) == (expected["n_scored"], near(expected["rmse"]))
-    assert_similar_quality(found, expected)
+def test_the_collaborative_job_reports_its_test_metrics(result_of, from_files):
+    metrics = f"SELECT * EXCLUDE f1 FROM ({saved_model_sql.SAVED_MODEL_EVALUATION})"
+    assert_same_rows(result_of(batch_jobs.als_batch_job), from_files.sql(metrics))
 
 
-def test_the_hybrid_job_lists_what_another_fit_would(spark, sample_dir, file_study):
-    lists = hybrid_sql.HYBRID_RECOMMENDATIONS.replace(f"{shared_sql.CATALOG.strip()},", "")
-    expected = file_study.with_fit(lists.replace(VALID, FROM_FILES))
-    rows = rows_of(batch_jobs.hybrid_batch_job(spark, sample_dir))
-    assert_blended_like(rows, expected, "user_id")
+def test_the_hybrid_job_blends_lists_from_the_raw_files(result_of, from_files):
+    expected = from_files.sql(hybrid_sql.HYBRID_RECOMMENDATIONS)
+    assert_same_rows(result_of(batch_jobs.hybrid_batch_job), expected)
 
 
-def test_the_study_reports_the_figures_of_all_its_steps(spark, sample_dir, file_study):
-    rows = rows_of(batch_jobs.full_analysis_run(spark, sample_dir))
+def test_the_study_reports_the_figures_of_all_its_steps(result_of, from_files, odd_dir):
+    rows = result_of(batch_jobs.full_analysis_run)
     figures = {(row["section"], row["label"]): row["amount"] for row in rows}
     assert len(figures) == len(rows)
-    for row in run_sql(sample_dir, EXPLORATION_REPORT):
+    for row in run_sql(odd_dir, batch_jobs_sql.EXPLORATION_REPORT):
         assert figures[row["section"], row["label"]] == pytest.approx(row["amount"])
-    for label, amount in run_sql(sample_dir, PREPROCESS_RATING_FILES)[0].items():
+    for label, amount in run_sql(odd_dir, batch_jobs_sql.PREPROCESS_RATING_FILES)[0].items():
         assert figures["summary", label] == pytest.approx(amount)
-    rmse = near(file_study.fit.rmse(file_study.test))
-    assert figures["rating_errors", "als/rmse"] == rmse
-    assert figures["rank_sweep", "20/test_rmse"] == rmse
+    test, rank_five = from_files.test, PlainFit(from_files.train, from_files.start(5), 10)
+    assert figures["rating_errors", "als/rmse"] == pytest.approx(from_files.fit.rmse(test))
+    assert figures["rank_sweep", "5/test_rmse"] == pytest.approx(rank_five.rmse(test))
     assert figures["weight_sweep", "0.6/hits"] == figures["comparison", "hybrid/hits"] > 0
     assert figures["similar_movies", "n_lists"] == figures["size", "movies"]
-    assert figures["recommendations", "n_lists"] >= len(file_study.fit.users)
-
-
-def test_the_study_of_no_data_reports_zeros_and_nulls(spark, empty_dir):
-    rows = rows_of(batch_jobs.full_analysis_run(spark, empty_dir))
-    assert {row["amount"] for row in rows} == {0, None}
-    assert Counter(row["section"] for row in rows)["rank_sweep"] == 5 * 3
+    scores = [row["hybrid_score"] for row in from_files.sql(hybrid_sql.HYBRID_RECOMMENDATIONS)]
+    assert figures["recommendations", "mean_hybrid_score"] == pytest.approx(np.mean(scores))
