@@ -9,6 +9,7 @@ from matinee.recommenders import (
     HybridRecommender,
     NotFittedError,
 )
+from matinee.runtime import scratch_scope
 from matinee.sources.tables import KeyedTable, Table
 from matinee.sources.warehouse import Warehouse
 
@@ -25,5 +26,6 @@ __all__ = [
     "approximate_search",
     "center_ratings",
     "exact_search",
+    "scratch_scope",
     "split_by_time",
 ]

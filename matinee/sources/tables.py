@@ -100,8 +100,14 @@ class KeyedTable(Table):
         self._precedence = precedence
         self._most_changes = most_changes
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the key and precedence that it was written with."""
+        latest = VersionedFolder(spark, path).live_writes()[-1]
+        return cls(spark, path, **spark.read.parquet(latest.path).schema["_present"].metadata)
+
     def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(rows.withColumn("_present", F.lit(True))).drop("_present")
+        return super().replace(self._as_present(rows)).drop("_present")
 
     def upsert(
         self, rows: DataFrame, label: str = "changes", keys: DataFrame | None = None
@@ -110,7 +116,7 @@ class KeyedTable(Table):
 
         If the distinct ``keys`` are given, exactly those are replaced, even by no rows at all.
         """
-        changes = rows.withColumn("_present", F.lit(True))
+        changes = self._as_present(rows)
         if keys is not None:
             changes = keys.select(*self.key).join(changes, self.key, "left")
         self._write(changes.select(*rows.columns, "_present"), label)
@@ -133,6 +139,11 @@ class KeyedTable(Table):
             rows = self._winners(contenders).unionByName(untouched)
         return rows.drop("_present", "_origin")
 
+    def _as_present(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as real, unlike a removed key's. The mark also records how to read them."""
+        rules = {"key": self.key, "precedence": list(self._precedence)}
+        return rows.select("*", F.lit(True).alias("_present", metadata=rules))
+
     def _with_origin(self, writes: Sequence[Write]) -> DataFrame:
         numbered_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
         return self._load(writes).withColumn("_origin", numbered_folder)

@@ -59,7 +59,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, frame, output, most_chan
     table().replace(frame((1, 10), (1, 11), (2, 20), (3, 30)))
     table().upsert(frame((1, 12), (4, 40), (4, 41)))
     table().upsert(frame((4, 42)), keys=frame((2, 0), (4, 0)))
-    assert contents(table()) == [(1, 12), (3, 30), (4, 42)]
+    assert contents(KeyedTable.open(spark, output)) == [(1, 12), (3, 30), (4, 42)]
     assert len(table().folder.live_writes()) == (1 if most_changes == 1 else 3)
 
 
@@ -68,4 +68,4 @@ def test_with_precedence_a_late_write_does_not_beat_a_newer_row(spark, frame, ou
     table.replace(frame((1, 10), (2, 20)))
     table.upsert(frame((1, 5), (2, 25)))
     table.upsert(frame((2, 25), (3, 30)))
-    assert contents(table) == [(1, 10), (2, 25), (3, 30)]
+    assert contents(KeyedTable.open(spark, output)) == [(1, 10), (2, 25), (3, 30)]
