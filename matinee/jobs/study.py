@@ -1,5 +1,7 @@
 """The whole study in one run: explore, prepare, train, compare, tune and recommend."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,13 @@ from matinee.operators.als import AlsSettings
 from matinee.operators.frames import report_columns, union_all
 from matinee.recommenders.base import LIST_LENGTH
 from matinee.recommenders.hybrid import ALS_WEIGHT
-from matinee.recommenders.tuning import compare_recommenders, sweep_ranks, sweep_weights
-from matinee.runtime import materialize
+from matinee.recommenders.tuning import (
+    SWEEP_ITERATIONS,
+    compare_recommenders,
+    sweep_ranks,
+    sweep_weights,
+)
+from matinee.runtime import concurrently, materialize
 from matinee.sources.tables import write_table, write_tables
 
 # The experiments with the column that tells their rows apart, and the lists with their score.
@@ -40,14 +47,18 @@ def run_study(
     """
     data = prepare(spark, rating_files, catalog_files, output)
     train, test = data.split.train, data.split.test
-    model = train_hybrid(data, output, settings, als_weight)
+    model, rank_sweep = concurrently(
+        spark,
+        lambda: train_hybrid(data, output, settings, als_weight),
+        lambda: sweep_ranks(data.split, settings=replace(settings, iterations=SWEEP_ITERATIONS)),
+    )
     on_train = model.with_history(train)
     pool = materialize(on_train.candidate_pool(n))
     results = {
         "exploration_report": chart_figures(data.ratings, data.catalog),
         "rating_errors": on_train.rating_errors(test),
         "comparison": compare_recommenders(pool, als_weight, test, train, n),
-        "rank_sweep": sweep_ranks(data.split),
+        "rank_sweep": rank_sweep,
         "weight_sweep": sweep_weights(pool, test, train, k=n),
         "recommendations": model.recommend(n),
         "similar_movies": model.similar_movies(n),

@@ -25,6 +25,7 @@ from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
 from matinee.runtime import Limit, checkpoint, materialize, parallelism, session_copy
 
 PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 2_000_000)
+_LEAST_PAIRS_PER_BLOCK = 20_000
 
 # The most iterations that a lost executor can force Spark to repeat.
 ITERATIONS_PER_SAVE = 5
@@ -72,7 +73,8 @@ class Trainer:
         # Blocks stay in their partitions, so re-planning after every step would only cost time.
         pairs = materialize(pairs, into=session_copy(spark, {"spark.sql.adaptive.enabled": False}))
         n_pairs = pairs.count()
-        n_blocks = max(parallelism(spark), math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
+        worth_a_task = min(parallelism(spark), 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK)
+        n_blocks = max(worth_a_task, math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
         by_user, by_movie = (
             _Placement(key, n_blocks, hot_keys(pairs, [key], tolerated=n_pairs // n_blocks))
             for key in PAIR

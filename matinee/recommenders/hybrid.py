@@ -74,7 +74,7 @@ class HybridRecommender(Recommender):
         """
         users = list_lengths(self.history.sparkSession, users, "user_id", n)
         users = None if users is None else materialize(users.select("user_id"))
-        return pool_candidates(*self._candidates(n * CANDIDATES_PER_PLACE, users, unseen_only))
+        return pool_candidates(*self._candidates(users, n * CANDIDATES_PER_PLACE, unseen_only))
 
     def recommend(
         self,
@@ -100,7 +100,7 @@ class HybridRecommender(Recommender):
         depth = F.col("n") * CANDIDATES_PER_PLACE
         als, content = (
             candidates.join(wishes, "user_id").where(F.col("rec_rank") <= depth)
-            for candidates in self._candidates(1, wishes.withColumn("n", depth), unseen_only=False)
+            for candidates in self._candidates(wishes.withColumn("n", depth))
         )
         lists = blend(pool_candidates(als, content, per), self.als_weight, F.col("n"), per)
         return with_titles(lists, self.content.vectors)
@@ -141,7 +141,10 @@ class HybridRecommender(Recommender):
             parts.settings["als_weight"],
         )
 
-    def _candidates(self, depth: int, users: Subjects, unseen_only: bool) -> list[DataFrame]:
+    def _candidates(
+        self, users: Subjects, depth: int = LIST_LENGTH, unseen_only: bool = False
+    ) -> list[DataFrame]:
+        """Both models' lists, each as long as its user's ``n`` or else as ``depth``."""
         collaborative, seen = self.collaborative, None
         if unseen_only:
             collaborative, seen = collaborative.limited_to(self.content.vectors), self.history

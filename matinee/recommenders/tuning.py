@@ -16,10 +16,12 @@ from matinee.operators.preparation import Split
 from matinee.operators.ranking import top_within
 from matinee.operators.skew import lookup
 from matinee.recommenders.base import LIST_LENGTH
+from matinee.runtime import concurrently, materialize, parallelism
 
 RANKS = (5, 10, 15, 20, 30)
 ALS_WEIGHTS = (0.1, 0.2, 0.4, 0.6, 0.8, 0.9)
-SWEEP_SETTINGS = AlsSettings(iterations=10)
+SWEEP_ITERATIONS = 10
+SWEEP_SETTINGS = AlsSettings(iterations=SWEEP_ITERATIONS)
 
 
 def sweep_ranks(
@@ -51,13 +53,17 @@ def training_curve(split: Split, settings: AlsSettings = AlsSettings()) -> DataF
     with training(split.train, [settings.rank], settings.regularisation) as trainer:
         start = trainer.random_start(settings.seed)
         steps = list(trainer.each_iteration(start, settings.iterations))
-    users = union_all(step.users.withColumn("model", F.lit(i)) for i, step in enumerate(steps))
-    movies = union_all(step.movies.withColumn("model", F.lit(i)) for i, step in enumerate(steps))
+    users, movies = concurrently(
+        split.rows.sparkSession,
+        lambda: _per_entity([step.users for step in steps]),
+        lambda: _per_entity([step.movies for step in steps]),
+    )
+    states = union_all([movies, users.drop("explained")]).select(
+        "n_ratings", "explained", F.posexplode("models").alias("model", "features")
+    )
     penalty = settings.regularisation * F.col("n_ratings") * squared_length("features")
-    loss = _squared_ratings(split.train) - F.sum(F.col("explained")[0]) + F.sum(penalty)
-    losses = union_all([movies, users.drop("explained")]).groupBy("model").agg(loss.alias("loss"))
-    in_order = F.sort_array(F.collect_list(F.struct("model", "features")))["features"]
-    users, movies = (side.groupBy("id").agg(in_order.alias("models")) for side in (users, movies))
+    loss = _squared_ratings(split.train) - F.sum(F.get("explained", "model")) + F.sum(penalty)
+    losses = states.groupBy("model").agg(loss.alias("loss"))
     return (
         _test_errors(split.test, users, movies, iteration=range(1, len(steps) + 1))
         .join(losses, "model", "left")
@@ -102,6 +108,18 @@ def compare_recommenders(
     return compare_lists(lists, "recommender", list(scores), relevant_pairs(test), k, audience)
 
 
+def _per_entity(states: list[DataFrame]) -> DataFrame:
+    """One stored row per entity, with its ``models`` and ``explained`` in the order of states."""
+    numbered = union_all(state.withColumn("model", F.lit(i)) for i, state in enumerate(states))
+    in_order = F.sort_array(F.collect_list(F.struct("model", "features", "explained")))
+    history = (
+        numbered.coalesce(parallelism(numbered.sparkSession))
+        .groupBy("id", "n_ratings")
+        .agg(in_order.features.alias("models"), F.flatten(in_order.explained).alias("explained"))
+    )
+    return materialize(history)
+
+
 def _squared_ratings(train: DataFrame) -> Column:
     return train.selectExpr("sum(double(rating) * rating)").scalar()
 

@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 ONE_MACHINE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.showConsoleProgress": "false",

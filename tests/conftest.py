@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         SHARED_FOLDER_KEY: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Makes an accidental cartesian product an error.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -50,6 +50,7 @@ GOOD_RATING_LINES = [
     f"0000000000000000000000002\t{LARGEST_ID}\t3.125\t0",
     "3\t3\t4.99999999999\t1",
 ]
+# Lines that are deliberately broken for the tests, with the reason for rejecting each.
 BAD_RATING_LINES = {
     "": "blank_line",
     " ": "wrong_field_count",
