@@ -1,17 +1,24 @@
 """Taste profiles: what a user's liked movies are about, in the space of the content vectors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import LIKED_FROM, is_liked
-from matinee.functions.vectors import collect_map, sparse_dot, unit_map
+from matinee.functions.ratings import LIKED_FROM, PAIR, is_liked
+from matinee.functions.vectors import collect_map, unit_map
 from matinee.operators.preparation import user_means
 from matinee.operators.skew import aggregate_per_key, hot_keys, lookup
 
 
 def taste_sums(ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED_FROM) -> DataFrame:
     """Per user who likes an indexed movie, the ``sums`` of rating times vector over those likes."""
-    return _vector_sums(ratings.where(is_liked(liked_from)), vectors, sums=F.col("rating"))
+
+    def summed(rated: DataFrame) -> DataFrame:
+        per_user = _bucket_sums(rated).groupBy("user_id")
+        return per_user.agg(collect_map("bucket", "stars").alias("sums"))
+
+    likes = ratings.where(is_liked(liked_from))
+    hot_users = hot_keys(likes, ["user_id"])
+    return aggregate_per_key(_with_vectors(likes, vectors), "user_id", hot_users, summed)
 
 
 def add_sums(added: DataFrame, stored: DataFrame) -> DataFrame:
@@ -30,36 +37,36 @@ def unit_profiles(sums: DataFrame) -> DataFrame:
 def predict_by_content(
     rows: DataFrame, history: DataFrame, vectors: DataFrame, damping: float = 1.0
 ) -> DataFrame:
-    """Add ``content_prediction``: the user's ratings, weighted by their similarity to the movie.
+    """Per distinct pair, the ``content_prediction``: the user's ratings, weighted by similarity.
 
     The user's mean enters with weight ``damping`` and so decides where nothing is similar. Both
-    weighted sums are dot products with a per-user vector, so no pairs of movies are formed.
+    weighted sums are dot products with per-user bucket sums, so no pairs of movies are formed.
     """
-    tastes = _vector_sums(history, vectors, stars=F.col("rating"), weights=F.lit(1))
-    tables = {
-        "movie_id": vectors.select("movie_id", "vector"),
-        "user_id": user_means(history).join(tastes, "user_id", "left"),
-    }
-    stars, similarity = (
-        F.coalesce(sparse_dot("vector", sums), F.lit(0.0)) for sums in ("stars", "weights")
+    wanted = _terms(_with_vectors(rows.select(*PAIR).distinct(), vectors, "left"))
+    tastes = _bucket_sums(_with_vectors(history, vectors))
+    overlaps = (
+        lookup(wanted, {("user_id", "bucket"): tastes}, "left", costly=True)
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(weight * stars) AS stars"), F.expr("sum(weight * presence) AS similarity"))
+        .fillna({"stars": 0.0, "similarity": 0.0})
     )
-    prediction = (stars + damping * F.col("user_mean")) / (similarity + damping)
-    with_tastes = lookup(rows, tables, "left", costly=True)
-    return with_tastes.select(*rows.columns, prediction.alias("content_prediction"))
+    prediction = (F.col("stars") + damping * F.col("user_mean")) / (F.col("similarity") + damping)
+    with_means = lookup(overlaps, {"user_id": user_means(history)}, costly=True)
+    return with_means.select(*PAIR, prediction.alias("content_prediction"))
 
 
-def _vector_sums(ratings: DataFrame, vectors: DataFrame, **factors: Column) -> DataFrame:
-    """Per user, a map for each of ``factors``: the sum of that factor times the movie's vector."""
+def _with_vectors(rows: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup(rows, {"movie_id": vectors.select("movie_id", "vector")}, how)
 
-    def summed(rated: DataFrame) -> DataFrame:
-        # The outer explode keeps a user whose movies have no terms at all.
-        terms = rated.select("*", F.explode_outer("vector").alias("bucket", "weight"))
-        return (
-            terms.groupBy("user_id", "bucket")
-            .agg(*(F.sum(factor * F.col("weight")).alias(name) for name, factor in factors.items()))
-            .groupBy("user_id")
-            .agg(*(collect_map("bucket", name).alias(name) for name in factors))
-        )
-
-    with_vectors = lookup(ratings, {"movie_id": vectors.select("movie_id", "vector")})
-    return aggregate_per_key(with_vectors, "user_id", hot_keys(ratings, ["user_id"]), summed)
+
+def _terms(rows: DataFrame) -> DataFrame:
+    """One row per ``bucket`` of the vector. A vector without any keeps one, with a null bucket."""
+    return rows.select("*", F.explode_outer("vector").alias("bucket", "weight")).drop("vector")
+
+
+def _bucket_sums(rated: DataFrame) -> DataFrame:
+    return (
+        _terms(rated)
+        .groupBy("user_id", "bucket")
+        .agg(F.sum("weight").alias("presence"), F.expr("sum(rating * weight) AS stars"))
+    )

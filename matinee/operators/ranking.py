@@ -20,9 +20,12 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     partition then says how many rows came before. The input partition is the last sort key, so
     that even a mass of identical rows is divided among ranges.
     """
+    # A fixed number of ranges, as identical rows are so few bytes that Spark would merge theirs.
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_ranges = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .orderBy(*order, "_source")
+        .repartitionByRange(n_ranges, *order, "_source")
+        .sortWithinPartitions(*order)
         .select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),

@@ -35,6 +35,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFra
     return F.broadcast(spark.createDataFrame(largest)) if len(largest) else None
 
 
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Give costly per-row work all cores, if ``rows`` is so small that it comes in few splits."""
+    return rows.repartition(parallelism(rows.sparkSession), *key) if _fits_broadcast(rows) else rows
+
+
 def aggregate_per_key(
     rows: DataFrame, key: str, hot: DataFrame | None, aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -77,7 +82,8 @@ def _salted_join(
 ) -> DataFrame:
     """Spread each hot key, null included, over several tasks and give each its row of ``table``.
 
-    The salt is the input partition: it separates even identical rows and is the same on a retry.
+    The salt comes from a row's whole numbers and its input partition. So it is the same on a retry,
+    and it separates even identical rows.
     """
     spark = rows.sparkSession
     ways = F.least(
@@ -88,7 +94,9 @@ def _salted_join(
     def with_ways(side: DataFrame) -> DataFrame:
         return side.join(spread, F.struct(*key) == F.col("_hot_key"), "left").fillna({"_ways": 1})
 
-    salted = with_ways(rows).withColumn("_salt", F.expr("spark_partition_id() % _ways"))
+    whole_numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    salt = F.pmod(F.hash(F.lit(0), *whole_numbers).cast("long") + F.spark_partition_id(), "_ways")
+    salted = with_ways(rows).withColumn("_salt", salt)
     copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))"))
     return salted.join(copies, [*key, "_salt"], how).drop("_hot_key", "_ways", "_salt")
 

@@ -9,7 +9,7 @@ from matinee.functions.ratings import LIKED_FROM
 from matinee.operators.blend import with_titles
 from matinee.operators.profiles import taste_sums, unit_profiles
 from matinee.operators.search import Search, SearchFactory, exact_search
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, spread_out
 from matinee.operators.tfidf import N_BUCKETS, BucketWeights, keyword_vectors
 from matinee.recommenders.base import (
     LIST_LENGTH,
@@ -52,6 +52,7 @@ class ContentRecommender(Recommender):
 
     def fit(self, catalog: DataFrame) -> Self:
         """Index a catalog of unique ``movie_id`` with ``title`` and ``genre_string``."""
+        catalog = spread_out(catalog.select("movie_id", "title", "genre_string"), "movie_id")
         weights = BucketWeights.fit(catalog, self.n_buckets)
         return self._using(weights, materialize(weights.vectorise(catalog)))
 

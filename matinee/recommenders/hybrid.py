@@ -5,10 +5,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.ratings import PAIR
 from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.metrics import compare_predictors
 from matinee.operators.profiles import predict_by_content
 from matinee.operators.search import SearchFactory
+from matinee.operators.skew import lookup
 from matinee.recommenders.base import LIST_LENGTH, Recommender, Subjects, list_lengths
 from matinee.recommenders.collaborative import CollaborativeRecommender
 from matinee.recommenders.content import ContentRecommender
@@ -110,8 +112,8 @@ class HybridRecommender(Recommender):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add star predictions ``als``, ``content`` and ``hybrid`` to the rows ALS can score."""
-        by_als = self.collaborative.predict(rows)
-        both = predict_by_content(by_als, self.history, self.content.vectors)
+        by_content = {tuple(PAIR): predict_by_content(rows, self.history, self.content.vectors)}
+        both = lookup(self.collaborative.predict(rows), by_content, "left", costly=True)
         als, content = F.col("prediction"), F.col("content_prediction")
         hybrid = self.als_weight * als + (1 - self.als_weight) * F.coalesce(content, als)
         return both.select(

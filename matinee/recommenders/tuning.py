@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import rmse
+from matinee.functions.ratings import PAIR
 from matinee.functions.vectors import dot_each, squared_length
 from matinee.operators.als import AlsSettings, training
 from matinee.operators.blend import blend, hybrid_score
@@ -14,7 +14,7 @@ from matinee.operators.frames import constant_table, union_all
 from matinee.operators.metrics import compare_lists, relevant_pairs
 from matinee.operators.preparation import Split
 from matinee.operators.ranking import top_within
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, spread_out
 from matinee.recommenders.base import LIST_LENGTH
 from matinee.runtime import concurrently, materialize, parallelism
 
@@ -132,11 +132,14 @@ def _test_errors(
         "user_id": users.selectExpr("id AS user_id", "models AS tastes"),
         "movie_id": movies.selectExpr("id AS movie_id", "models AS appeals"),
     }
+    predictions = F.posexplode(dot_each("tastes", "appeals")).alias("model", "prediction")
+    rmse = F.expr("sqrt(sum(copies * pow(rating - prediction, 2)) / sum(copies))")
+    distinct = test.groupBy(*PAIR, "rating").agg(F.count("*").alias("copies"))
     errors = (
-        lookup(test, vectors)
-        .select("rating", F.posexplode(dot_each("tastes", "appeals")).alias("model", "prediction"))
+        lookup(spread_out(distinct, *PAIR), vectors, costly=True)
+        .select("rating", "copies", predictions)
         .groupBy("model")
-        .agg(F.count("*").alias("n_scored"), rmse().alias("test_rmse"))
+        .agg(F.sum("copies").alias("n_scored"), rmse.alias("test_rmse"))
     )
     (values,) = labels.values()
     models = constant_table(test.sparkSession, model=range(len(values)), **labels)
