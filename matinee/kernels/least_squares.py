@@ -184,7 +184,10 @@ def _parcels(block: _Block, vectors: np.ndarray) -> pa.Table:
 
 def _positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     order = np.argsort(ids)
-    return order[np.searchsorted(ids[order], wanted)]
+    positions = order.take(np.searchsorted(ids[order], wanted), mode="clip")
+    if not np.array_equal(ids[positions], wanted):
+        raise ValueError("a rated user or movie has no vector")
+    return positions
 
 
 def _block(packed: pa.Table) -> _Block:

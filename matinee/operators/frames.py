@@ -1,4 +1,4 @@
-"""Small helpers for assembling reports from DataFrames."""
+"""Small helpers for combining DataFrames and assembling reports from them."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,6 +24,13 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def fingerprint(*frames: DataFrame) -> str:
+    """A short name for the frames' contents that does not depend on the order of their rows."""
+    hashes = union_all(rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in frames)
+    total = hashes.agg(F.sum(F.col("hash").cast("decimal(38, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def report_rows(section: str, rows: DataFrame, label: str, amount: str) -> DataFrame:
     """Each row as one figure of a report with ``section``, ``label`` and ``amount``."""
     return rows.select(

@@ -1,8 +1,15 @@
 """Items filed in blocks across the cluster, and the scoring of the blocks that queries visit.
 
-Each list of a layout is sorted by falling reach and cut into blocks. Blocks are bundled into shards
-of bounded size, so that a query's vector travels once per shard rather than once per block. The
-visitors of a shard are divided into lanes of bounded size, and each lane gets a copy of the shard.
+shelf
+    One list of a layout, sorted by falling reach. Surplus copies of a vector get their own.
+block
+    A fixed number of consecutive items on a shelf. Its ``depth`` counts from 0.
+stop
+    A stretch of blocks that a query visits, with the ``bound`` on its scores there.
+shard
+    A bounded bundle of blocks. A query's vector travels once per shard, not once per block.
+lane
+    A bounded share of a shard's visitors. One task scores it against a copy of the shard.
 """
 
 import math
@@ -44,6 +51,8 @@ class Visitors:
 
 
 class BlockIndex:
+    """Built once in the shared folder, and then good for any number of searches."""
+
     def __init__(self, items: DataFrame, stats: ItemStats, layout: Layout):
         shard_rows = SHARD_ROWS.of(items.sparkSession)
         self._layout = layout
@@ -64,6 +73,7 @@ class BlockIndex:
         )
 
     def admit(self, queries: DataFrame, seen: DataFrame | None, exclude_self: bool) -> Visitors:
+        """Store the queries, still without a ``floor``, together with what they have seen."""
         long_lists = None
         if seen is None:
             queries = queries.withColumn("n_seen", F.lit(0))

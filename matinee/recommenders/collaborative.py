@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import LIKED_FROM
 from matinee.functions.vectors import dot, is_usable, unit_array
 from matinee.operators.als import AlsSettings, Solution, training
-from matinee.operators.frames import side_by_side
+from matinee.operators.frames import fingerprint, side_by_side
 from matinee.operators.metrics import prediction_error, ranking_quality, relevant_pairs
 from matinee.operators.preparation import Split, center_ratings, user_means
 from matinee.operators.search import Search, SearchFactory, exact_search
@@ -79,21 +79,21 @@ class CollaborativeRecommender(Recommender):
     def resume(self, ratings: DataFrame, iterations: int, progress_folder: str) -> Self:
         """Train on from the present movie vectors, using the ratings of those movies.
 
-        Progress is kept in ``progress_folder``. After a stop, the same call goes on from there.
+        Progress is kept in ``progress_folder`` under the fingerprint of the inputs. After a stop
+        the same call goes on from there, while a call with other inputs starts afresh.
         """
         self.settings = settings = replace(self.settings, iterations=iterations)
-        progress = Table(ratings.sparkSession, progress_folder)
+        usable = self._of_known_movies(ratings).select("user_id", "movie_id", "rating")
         movies, done = self.factors.movies.selectExpr("movie_id AS id", "features"), 0
+        run_name = f"{fingerprint(usable, movies)}-{settings.regularisation}-{iterations}"
+        progress = Table(ratings.sparkSession, f"{progress_folder}/{run_name}")
         if progress.exists():
             movies = progress.read()
             done = movies.agg(F.max("iteration")).first()[0] or 0
-        if done >= iterations:
-            raise ValueError(f"{progress_folder} is from a longer run, at iteration {done}")
 
         def save(vectors: DataFrame, further: int) -> DataFrame:
             return progress.replace(vectors.withColumn("iteration", F.lit(done + further)))
 
-        usable = self._of_known_movies(ratings)
         with training(usable, [settings.rank], settings.regularisation) as trainer:
             solution = trainer.iterate(movies, iterations - done, save)
         return self._using(Factors.of(solution))

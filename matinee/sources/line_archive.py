@@ -16,10 +16,10 @@ def restore_rating_lines(lines: DataFrame, folder: str) -> None:
 
 def restore_rating_files(lines: DataFrame, folder: str) -> None:
     """Write each archived file as a folder of parts, so that a huge one has many writers."""
-    return_address = F.concat(F.lit("x"), F.hex("file_name")).alias(PARTS_FOLDER)
+    parts_folder = F.concat(F.lit("x"), F.hex("file_name")).alias(PARTS_FOLDER)
     (
         lines.repartition("file_name", F.expr(f"line_id div {_LINES_PER_PART}"))
-        .select(_as_written("raw_line"), return_address)
+        .select(_as_written("raw_line"), parts_folder)
         .write.partitionBy(PARTS_FOLDER)
         .text(folder)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import RATING_COLUMNS
+from matinee.sources.arrivals import arriving_files
 from matinee.sources.lines import LINE_SCHEMA, evaluated_once, is_accepted, matches, strict_long
 
 SEPARATOR = "\t"
@@ -23,14 +24,10 @@ def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_rating_lines(_with_file_name(lines))
 
 
-def stream_rating_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_rating_files(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_rating_files`, for files that keep arriving in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return parse_rating_lines(_with_file_name(reader.text(folder, recursiveFileLookup=True)))
+    lines = arriving_files(spark, LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+    return parse_rating_lines(_with_file_name(lines))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.functions.genres import FLAG_COLUMNS, genre_labels, genre_string
 from matinee.functions.ratings import RATING_COLUMNS, is_valid
 from matinee.runtime import new_folder
+from matinee.sources.arrivals import arriving_files
 from matinee.sources.line_archive import restore_catalog_file, restore_rating_lines
 
 _RATING_FIELDS = "user_id bigint, movie_id bigint, rating float, rated_at bigint"
@@ -40,11 +41,9 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream, which picks up files that are added to its folder."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = arriving_files(self.spark, SCHEMAS[name])
         # A stream takes a single file only if its path is written as a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -11,14 +11,10 @@ from matinee.streaming.runner import run_stream
 
 
 def ingest_arriving_files(
-    spark: SparkSession,
-    rating_files: str,
-    output: str,
-    interval: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, rating_files: str, output: str, interval: str | None = None
 ) -> DataFrame:
     """Append to ``ratings`` and ``rejected_rating_lines``; return a report with a row per file."""
-    parsed = stream_rating_files(spark, rating_files, files_per_batch)
+    parsed = stream_rating_files(spark, rating_files)
     ratings, quarantine, counts = (
         Table(spark, f"{output}/{name}")
         for name in ("ratings", "rejected_rating_lines", "line_counts")

@@ -66,8 +66,11 @@ def test_a_stopped_run_goes_on_from_its_saved_progress(spark, odd_dir, output, m
 
     assert asked_for == [7, 2]
     assert_same_rows(factors.stacked().drop("n_ratings"), resumed_by_hand(odd_dir, 7))
-    with pytest.raises(ValueError, match="longer run"):
-        saved_model(data).resume(data.ratings(), 3, output)
+
+    with pytest.raises(InterruptedError):
+        saved_model(data).resume(data.ratings().where("user_id != 1"), 7, output)
+    saved_model(data).resume(data.ratings(), 1, output)
+    assert asked_for == [7, 2, 7, 1], "other ratings or settings must not use that progress"
 
 
 @pytest.mark.parametrize("warehouse", ["sample_dir", "odd_dir", "empty_dir"])

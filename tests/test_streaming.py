@@ -4,6 +4,7 @@ Each test delivers its input in three shuffled parts and restarts the job for ev
 works on the second, the job is made to fail after its writes but before Spark records the batch.
 """
 
+import os
 import shutil
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from matinee import Table, Warehouse
 from matinee.operators.tfidf import bucket_rows
 from matinee.plans import streams_sql
 from matinee.plans.models import content_model, saved_hybrid, saved_model
+from matinee.runtime import session_settings
+from matinee.sources.arrivals import BATCH_BYTES
 from matinee.streaming import feed, files, serving
 from tests.made_up import BAD_RATING_LINES, GOOD_RATING_LINES
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -92,17 +95,24 @@ def test_arriving_files_are_ingested_exactly_once(spark, tmp_path, output):
     landing.mkdir()
 
     def ingest():
-        return files.ingest_arriving_files(spark, str(landing), output, files_per_batch=1)
+        with session_settings(spark, {BATCH_BYTES.key: 1}):
+            return files.ingest_arriving_files(spark, str(landing), output)
 
-    assert ingest().count() == 0
-    for name in ("january.tsv", "february.tsv"):
+    def deliver(name, modified_at):
         (landing / name).write_bytes("\n".join([*GOOD_RATING_LINES, *BAD_RATING_LINES]).encode())
+        os.utime(landing / name, (modified_at, modified_at))
+
+    assert ingest().count() == 0
+    deliver("first.tsv", modified_at=1_700_000_000)
+    deliver("second.tsv", modified_at=1_700_000_001)
     fail_after_first_batch_write(ingest)
+    deliver("years-late.tsv", modified_at=1_600_000_000)
     report = rows_of(ingest().orderBy("file_name"))
 
     good, bad = len(GOOD_RATING_LINES), len(BAD_RATING_LINES)
     assert [tuple(row.values()) for row in report] == [
-        (name, good + bad, good, bad, -86401, 1) for name in ("february.tsv", "january.tsv")
+        (name, good + bad, good, bad, -86401, 1)
+        for name in ("first.tsv", "second.tsv", "years-late.tsv")
     ]
-    assert Table(spark, f"{output}/ratings").read().count() == 2 * good
-    assert Table(spark, f"{output}/rejected_rating_lines").read().count() == 2 * bad
+    assert Table(spark, f"{output}/ratings").read().count() == 3 * good
+    assert Table(spark, f"{output}/rejected_rating_lines").read().count() == 3 * bad
