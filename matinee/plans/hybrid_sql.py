@@ -67,3 +67,35 @@ SAVED_MODEL_WEIGHT_SWEEP = statement(
         for weight in _WEIGHTS
     ),
 )
+
+_STAR_PREDICTIONS = """
+predictions AS (
+    SELECT rating, list_dot_product(taste, appeal) AS als,
+           (coalesce(stars, 0) + user_mean) / (coalesce(similarity, 0) + 1) AS content,
+           0.6 * als + 0.4 * content AS hybrid
+    FROM test JOIN user_vectors USING (user_id) JOIN movie_vectors USING (movie_id)
+    JOIN (SELECT user_id, avg(rating) AS user_mean FROM train GROUP BY ALL) USING (user_id)
+    LEFT JOIN (SELECT user_id, b.movie_id, sum(rating * a.weight * b.weight) AS stars,
+                      sum(a.weight * b.weight) AS similarity
+               FROM (FROM train JOIN catalog_vectors USING (movie_id)) a
+               JOIN (FROM (SELECT DISTINCT user_id, movie_id FROM test)
+                     JOIN catalog_vectors USING (movie_id)) b USING (user_id, bucket)
+               GROUP BY ALL) USING (user_id, movie_id))"""
+_LISTS_OF = {"als": "als_lists", "content": "content_lists", "hybrid": "blended"}
+
+SAVED_HYBRID_EVALUATION = statement(
+    VALID,
+    SPLIT,
+    "history AS (FROM train)",
+    HYBRID_LISTS,
+    _STAR_PREDICTIONS,
+    " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS recommender, *
+        FROM (SELECT count(*) AS n_scored, sqrt(avg(pow(rating - {name}, 2))) AS rmse
+              FROM predictions),
+             ({ranking_quality(f"{lists} WHERE rec_rank <= 10", "blended")})
+        """
+        for name, lists in _LISTS_OF.items()
+    ),
+)

@@ -111,11 +111,11 @@ class HybridRecommender(Recommender):
         return self.content.similar_movies(n, seeds)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add star predictions ``als``, ``content`` and ``hybrid`` to the rows ALS can score."""
+        """Add star predictions ``als``, ``content`` and ``hybrid`` to the rows both can score."""
         by_content = {tuple(PAIR): predict_by_content(rows, self.history, self.content.vectors)}
-        both = lookup(self.collaborative.predict(rows), by_content, "left", costly=True)
+        both = lookup(self.collaborative.predict(rows), by_content, costly=True)
         als, content = F.col("prediction"), F.col("content_prediction")
-        hybrid = self.als_weight * als + (1 - self.als_weight) * F.coalesce(content, als)
+        hybrid = self.als_weight * als + (1 - self.als_weight) * content
         return both.select(
             *rows.columns, als.alias("als"), content.alias("content"), hybrid.alias("hybrid")
         )

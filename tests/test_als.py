@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from matinee import AlsSettings, CollaborativeRecommender, Warehouse, split_by_time
+from matinee import AlsSettings, CollaborativeRecommender, Table, Warehouse, split_by_time
 from matinee.operators import als
 from matinee.operators.metrics import prediction_error
 from matinee.plans import saved_model as saved_model_queries
@@ -73,6 +73,25 @@ def test_a_stopped_run_goes_on_from_its_saved_progress(spark, odd_dir, output, m
     assert asked_for == [7, 2, 7, 1], "other ratings or settings must not use that progress"
 
 
+def test_training_outlives_the_loss_of_cached_blocks_and_shuffle_files(
+    spark, odd_dir, output, monkeypatch
+):
+    data, replace, losses = Warehouse(spark, odd_dir), Table.replace, []
+
+    def save_and_lose_everything_else(table, rows):
+        stored, environment = replace(table, rows), spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+            losses.append(cached)
+        return stored
+
+    monkeypatch.setattr(Table, "replace", save_and_lose_everything_else)
+    factors = saved_model(data).resume(data.ratings(), 6, output).factors
+    assert len(losses) >= 2
+    assert_same_rows(factors.stacked().drop("n_ratings"), resumed_by_hand(odd_dir, 6))
+
+
 @pytest.mark.parametrize("warehouse", ["sample_dir", "odd_dir", "empty_dir"])
 def test_folded_in_users_get_their_ridge_solution(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)

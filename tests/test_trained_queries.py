@@ -29,21 +29,6 @@ from matinee.runtime import concurrently
 from tests import made_up
 from tests.support import PlainFit, assert_same_rows, rows_of, run_sql
 
-CONTENT_PREDICTIONS = statement(
-    VALID,
-    SPLIT,
-    CATALOG,
-    shared_sql.CONTENT_INDEX,
-    """
-    SELECT *, (SELECT (coalesce(sum(t.rating * a.weight * b.weight), 0) + mean)
-                   / (coalesce(sum(a.weight * b.weight), 0) + 1)
-               FROM train t JOIN catalog_vectors a USING (movie_id)
-               JOIN catalog_vectors b USING (bucket)
-               WHERE t.user_id = test.user_id AND b.movie_id = test.movie_id) AS content
-    FROM test JOIN (SELECT user_id, avg(rating) AS mean FROM train GROUP BY ALL) USING (user_id)
-    """,
-)
-
 
 class ByHand:
     """The split of the made-up tables or of the made-up files, and textbook fits on it."""
@@ -187,26 +172,13 @@ def test_the_weight_sweep_measures_a_fit_of_ten_iterations(result_of, by_hand):
 
 
 def test_the_comparison_measures_each_recommender_s_own_top_ten(result_of, by_hand):
-    lists = {"als": "als_lists", "content": "content_lists", "hybrid": "blended"}
-    selects = (
-        f"SELECT '{name}' AS recommender, * "
-        f"FROM ({shared_sql.ranking_quality(f'{table} WHERE rec_rank <= 10', 'train')})"
-        for name, table in lists.items()
-    )
-    tables = (VALID, SPLIT, "history AS (FROM train)", shared_sql.HYBRID_LISTS)
-    expected = by_hand.sql(statement(*tables, " UNION ALL ".join(selects)))
-    assert_same_rows(result_of(hybrid.recommender_comparison), expected)
+    quality = f"SELECT * EXCLUDE (n_scored, rmse) FROM ({hybrid_sql.SAVED_HYBRID_EVALUATION})"
+    assert_same_rows(result_of(hybrid.recommender_comparison), by_hand.sql(quality))
 
 
 def test_star_predictions_blend_factors_with_a_similarity_weighted_mean(result_of, by_hand):
-    rows = by_hand.fit.scorable(by_hand.sql(CONTENT_PREDICTIONS))
-    stars, content = (np.array([row[name] for row in rows]) for name in ("rating", "content"))
-    als = np.array([by_hand.fit.predict(row) for row in rows])
-    predictions = {"als": als, "content": content, "hybrid": 0.6 * als + 0.4 * content}
-    expected = [
-        {"predictor": name, "n_scored": len(rows), "rmse": np.mean((stars - p) ** 2).item() ** 0.5}
-        for name, p in predictions.items()
-    ]
+    columns = "recommender AS predictor, n_scored, rmse"
+    expected = by_hand.sql(f"SELECT {columns} FROM ({hybrid_sql.SAVED_HYBRID_EVALUATION})")
     assert_same_rows(result_of(hybrid.hybrid_rating_rmse), expected)
 
 
