@@ -21,10 +21,10 @@ def run_collaborative(
     settings: AlsSettings = AlsSettings(),
     n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Train the factor model; write ``model``, ``recommendations`` and the returned ``metrics``."""
+    """Train; write ``factor_model``, ``recommendations`` and the returned ``metrics``."""
     split = split_by_time(ingest_ratings(spark, rating_files, output)).stored()
     model = CollaborativeRecommender(settings).fit(split.train)
-    model.save(f"{output}/model")
+    model.save(f"{output}/factor_model")
     lists = write_table(model.recommend(n), output, "recommendations")
     return write_table(model.evaluate(split.test, n, lists=lists), output, "metrics")
 
@@ -32,13 +32,13 @@ def run_collaborative(
 def run_content(
     spark: SparkSession, rating_files: str, catalog_files: str, output: str, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Index the catalog; write ``model``, ``similar_movies`` and ``recommendations``.
+    """Index the catalog; write ``content_model``, ``similar_movies`` and ``recommendations``.
 
     Returns both tables of lists as one, told apart by ``kind``.
     """
     ratings, catalog = ingest_both(spark, rating_files, catalog_files, output)
     model = ContentRecommender().fit(catalog)
-    model.save(f"{output}/model")
+    model.save(f"{output}/content_model")
     similar, for_user = write_tables(
         output, similar_movies=model.similar_movies(n), recommendations=model.recommend(ratings, n)
     )

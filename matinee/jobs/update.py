@@ -13,18 +13,18 @@ def resume_training(
     output: str,
     iterations: int = FURTHER_ITERATIONS,
 ) -> DataFrame:
-    """Train on from a model's movie vectors, and save the result as ``model``; return its vectors.
+    """Train on from a model's movie vectors and save ``factor_model``; return its vectors.
 
     Run again with the same ``output``, a stopped job goes on from its saved ``progress``.
     """
-    model.resume(history, iterations, f"{output}/progress").save(f"{output}/model")
+    model.resume(history, iterations, f"{output}/progress").save(f"{output}/factor_model")
     return model.factors.stacked()
 
 
 def fold_in_users(
     model: CollaborativeRecommender, new_ratings: DataFrame, output: str
 ) -> DataFrame:
-    """Save as ``model`` a copy that has vectors for new users too; return the new vectors."""
+    """Save as ``factor_model`` a copy with vectors for new users too; return the new vectors."""
     new_users = model.fold_in(new_ratings)
-    model.save(f"{output}/model")
+    model.save(f"{output}/factor_model")
     return new_users

@@ -19,8 +19,16 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
-from matinee.kernels import least_squares
-from matinee.kernels.least_squares import PACKED_SCHEMA, SOLUTION_SCHEMA
+from matinee.kernels.least_squares import (
+    PACKED_SCHEMA,
+    SOLUTION_SCHEMA,
+    Problem,
+    finish_split,
+    pack_block,
+    send_vectors,
+    solve_and_send,
+    solve_block,
+)
 from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
 from matinee.runtime import Limit, checkpoint, materialize, parallelism, session_copy
 
@@ -30,6 +38,14 @@ _LEAST_PAIRS_PER_BLOCK = 20_000
 # The most iterations that a lost executor can force Spark to repeat.
 ITERATIONS_PER_SAVE = 5
 
+# Steps pass a few packed rows between fixed partitions, in long chains. Re-planning them, compiling
+# them or describing them in full takes time and gains nothing.
+_SETTINGS_FOR_STEPS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.codegen.wholeStage": False,
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -70,8 +86,7 @@ class Trainer:
 
     def __init__(self, pairs: DataFrame, ranks: Sequence[int], regularisation: float):
         spark = self._spark = pairs.sparkSession
-        # Blocks stay in their partitions, so re-planning after every step would only cost time.
-        pairs = materialize(pairs, into=session_copy(spark, {"spark.sql.adaptive.enabled": False}))
+        pairs = materialize(pairs, into=session_copy(spark, _SETTINGS_FOR_STEPS))
         n_pairs = pairs.count()
         worth_a_task = min(parallelism(spark), 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK)
         n_blocks = max(worth_a_task, math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
@@ -80,7 +95,7 @@ class Trainer:
             for key in PAIR
         )
         placed = by_movie.place(by_user.place(pairs, "movie_id"), "user_id")
-        problem = least_squares.Problem(tuple(ranks), regularisation)
+        problem = Problem(tuple(ranks), regularisation)
         self._pairs = pairs
         self._ranks = ranks
         self._users = _Side(placed, by_user, by_movie, problem)
@@ -140,9 +155,11 @@ class Trainer:
 def training(
     ratings: DataFrame, ranks: Sequence[int], regularisation: float, rating: str = "rating"
 ) -> Iterator[Trainer]:
-    """A trainer for column ``rating``. What it returns stays readable after the block."""
-    pairs = ratings.groupBy(*(F.col(key).cast("long").alias(key) for key in PAIR)).agg(
-        F.count("*").alias("n_ratings"), F.sum(rating).alias("total")
+    """A trainer for the rows with both ids and a ``rating``. Its results outlast the block."""
+    pairs = (
+        ratings.dropna(subset=[*PAIR, rating])
+        .groupBy(*(F.col(key).cast("long").alias(key) for key in PAIR))
+        .agg(F.count("*").alias("n_ratings"), F.sum(rating).alias("total"))
     )
     trainer = Trainer(pairs, ranks, regularisation)
     try:
@@ -182,9 +199,7 @@ class _Placement:
 class _Side:
     """The users' or the movies' blocks, one per partition, and the steps that run on them."""
 
-    def __init__(
-        self, pairs: DataFrame, own: _Placement, partner: _Placement, problem: least_squares.Problem
-    ):
+    def __init__(self, pairs: DataFrame, own: _Placement, partner: _Placement, problem: Problem):
         self._placement = own
         self._problem = problem
         rows = pairs.selectExpr(
@@ -196,8 +211,7 @@ class _Side:
             "n_ratings",
             "total",
         )
-        by_block = self._in_blocks(rows).groupBy("block")
-        packed = by_block.applyInArrow(least_squares.pack_block, PACKED_SCHEMA)
+        packed = self._in_blocks(rows).groupBy("block").applyInArrow(pack_block, PACKED_SCHEMA)
         self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
 
@@ -209,19 +223,18 @@ class _Side:
             .withColumn("offset", F.expr("explode(sequence(0, ways - 1))"))
             .select(placement.block("id", "offset").alias("block"), "id", "features")
         )
-        return self._beside(addressed).applyInArrow(least_squares.send_vectors, PACKED_SCHEMA)
+        return self._beside(addressed).applyInArrow(send_vectors, PACKED_SCHEMA)
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """From the other side's parcels to this side's best vectors."""
         problem = self._problem
         solutions = self._beside(parcels).applyInArrow(
-            lambda block, inbox: least_squares.solve_block(block, inbox, problem), SOLUTION_SCHEMA
+            lambda block, inbox: solve_block(block, inbox, problem), SOLUTION_SCHEMA
         )
         if self._placement.hot is not None:
             at_home = self._in_blocks(solutions.withColumn("block", self._placement.block("id")))
             solutions = at_home.groupBy("block").applyInArrow(
-                lambda rows: least_squares.finish_split(rows.drop_columns("block"), problem),
-                SOLUTION_SCHEMA,
+                lambda rows: finish_split(rows.drop_columns("block"), problem), SOLUTION_SCHEMA
             )
         return solutions.drop("unfinished")
 
@@ -230,7 +243,7 @@ class _Side:
             return self.send(self.solve(parcels))
         problem = self._problem
         return self._beside(parcels).applyInArrow(
-            lambda block, inbox: least_squares.solve_and_send(block, inbox, problem), PACKED_SCHEMA
+            lambda block, inbox: solve_and_send(block, inbox, problem), PACKED_SCHEMA
         )
 
     def close(self) -> None:

@@ -32,7 +32,11 @@ class Recommender(ABC):
     @classmethod
     def load(cls, spark: SparkSession, folder: str, search: SearchFactory = exact_search) -> Self:
         """Load without fitting again. Either part of a saved hybrid can be loaded on its own."""
-        return cls.from_parts(ModelParts.load(spark, folder), search)
+        parts = ModelParts.load(spark, folder)
+        try:
+            return cls.from_parts(parts, search)
+        except KeyError as missing:
+            raise ValueError(f"{folder} holds no {cls.__name__}: it lacks {missing}") from None
 
     @abstractmethod
     def to_parts(self) -> ModelParts: ...

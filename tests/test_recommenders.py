@@ -166,6 +166,12 @@ def test_a_second_save_replaces_the_first_even_from_the_loaded_model(spark, hybr
     assert ContentRecommender.load(spark, output).weights == hybrid.content.weights
 
 
+def test_a_factor_model_cannot_be_loaded_as_a_hybrid(spark, hybrid, output):
+    hybrid.collaborative.save(output)
+    with pytest.raises(ValueError, match="holds no HybridRecommender"):
+        HybridRecommender.load(spark, output)
+
+
 @pytest.mark.parametrize(
     "use",
     [
