@@ -7,8 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import hot_keys
-from matinee.runtime import materialize
+from matinee.operators.skew import fits_broadcast, hot_keys
+from matinee.runtime import materialize, parallelism
 
 Order = Sequence[Column | str]
 
@@ -22,6 +22,8 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """
     # A fixed number of ranges, as identical rows are so few bytes that Spark would merge theirs.
     n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(rows):
+        n_ranges = parallelism(rows.sparkSession)
     in_ranges = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(n_ranges, *order, "_source")

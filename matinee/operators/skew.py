@@ -13,6 +13,13 @@ MOST_HOT_KEYS = 10_000
 Key = str | tuple[str, ...]
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimiser's size estimate lets Spark broadcast ``table`` by itself."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFrame | None:
     """The keys that need splitting, with their ``group_size``, or None if there are none.
 
@@ -21,7 +28,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFra
     a ten-thousandth of the rows, and is processed like any ordinary key. Rows that are small enough
     to be given whole to every task are not even counted.
     """
-    if _fits_broadcast(rows):
+    if fits_broadcast(rows):
         return None
     spark = rows.sparkSession
     largest = (
@@ -37,7 +44,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFra
 
 def spread_out(rows: DataFrame, *key: str) -> DataFrame:
     """Give costly per-row work all cores, if ``rows`` is so small that it comes in few splits."""
-    return rows.repartition(parallelism(rows.sparkSession), *key) if _fits_broadcast(rows) else rows
+    return rows.repartition(parallelism(rows.sparkSession), *key) if fits_broadcast(rows) else rows
 
 
 def aggregate_per_key(
@@ -63,7 +70,7 @@ def lookup(
     left for Spark to broadcast. For a larger one, the hot keys of ``rows`` are counted first and
     then salted. Set ``costly`` if ``rows`` should be stored rather than computed twice for that.
     """
-    shuffled = [key for key, table in tables.items() if not _fits_broadcast(table)]
+    shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
     if shuffled and costly:
         rows = materialize(rows)
     joined = rows
@@ -99,10 +106,3 @@ def _salted_join(
     salted = with_ways(rows).withColumn("_salt", salt)
     copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))"))
     return salted.join(copies, [*key, "_salt"], how).drop("_hot_key", "_ways", "_salt")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimiser's size estimate lets Spark broadcast ``table`` by itself."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR, RATING_COLUMNS, epoch_day, is_liked, is_valid
+from matinee.kernels.redeliveries import one_copy_per_batch
 from matinee.operators.exploration import CHART_LENGTH
 from matinee.operators.merge import current_ratings
 from matinee.operators.profiles import add_sums, taste_sums, unit_profiles
@@ -46,7 +47,7 @@ def follow_ratings(
 def follow_movie_stats(feed: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep ``movie_stats`` at each movie's number of ratings and likes, mean and latest time."""
     stats = (
-        _first_deliveries(feed)
+        first_deliveries(feed)
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("n_ratings"),
@@ -71,7 +72,7 @@ def follow_daily_chart(
     """
     chart = KeyedTable(feed.sparkSession, f"{output}/daily_chart", ["day_no"])
     counts = (
-        _first_deliveries(feed)
+        first_deliveries(feed)
         .groupBy(epoch_day("rated_at").alias("day_no"), "movie_id")
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
     )
@@ -116,7 +117,7 @@ def follow_profiles(
         stored = table.read().join(events.select("user_id").distinct(), "user_id")
         table.upsert(add_sums(sums_of(events), stored).withColumn("changed", F.lit(True)), label)
 
-    likes = _first_deliveries(feed.where(is_liked(model.liked_from)))
+    likes = first_deliveries(feed.where(is_liked(model.liked_from)))
     run_stream(likes, table, process, interval)
     return unit_profiles(table.read().where("changed"))
 
@@ -147,10 +148,15 @@ def follow_model_error(
         )
         report.upsert(totals, label)
 
-    run_stream(_first_deliveries(feed), report, process, interval)
+    run_stream(first_deliveries(feed), report, process, interval)
     return report.read_or_empty(_ERROR_REPORT).drop("squared_error")
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """The valid events, each once. The state holds just the ids, spread evenly by their hash."""
-    return feed.where(is_valid()).dropDuplicates(["event_id"])
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The valid events, each once. The state holds just the ids, spread evenly by their hash.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle. So each task thins out its
+    copies first, or an event that is redelivered en masse would swamp one partition.
+    """
+    thinned = feed.where(is_valid()).mapInArrow(one_copy_per_batch, feed.schema)
+    return thinned.dropDuplicates(["event_id"])

@@ -24,8 +24,8 @@ def run_stream(
     """Hand every micro-batch to ``process``, together with a label for its writes.
 
     After a stop Spark replays the last batch under the same label. ``process`` must then either
-    write the same result again or skip the tables that have that label already. The
-    stream's checkpoint is kept inside its main ``table``, so that the two cannot be separated.
+    write the same result again or skip the tables that have that label already. The stream's
+    checkpoint is kept inside its main ``table``, so that the two cannot be separated.
     """
     spark = rows.sparkSession
 

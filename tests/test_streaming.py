@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee import Table, Warehouse
+from matinee.functions.ratings import is_valid
 from matinee.operators.tfidf import bucket_rows
 from matinee.plans import streams_sql
 from matinee.plans.models import content_model, saved_hybrid, saved_model
@@ -90,6 +91,17 @@ def test_batches_restarts_and_a_crash_do_not_show(spark, odd_dir, tmp_path, job,
     assert_same_rows(result, run_sql(odd_dir, sql))
 
 
+def test_a_mass_of_redeliveries_is_thinned_out_before_it_is_shuffled(spark, odd_dir, tmp_path):
+    event = Warehouse(spark, odd_dir).table("rating_feed").where(is_valid()).limit(1).toArrow()
+    pq.write_table(event.take([0] * 50_000), tmp_path / "rating_feed.parquet")
+    events = feed.first_deliveries(Warehouse(spark, str(tmp_path)).stream("rating_feed"))
+    writer = events.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_arriving_files_are_ingested_exactly_once(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
