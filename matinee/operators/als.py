@@ -39,11 +39,12 @@ _LEAST_PAIRS_PER_BLOCK = 20_000
 ITERATIONS_PER_SAVE = 5
 
 # Steps pass a few packed rows between fixed partitions, in long chains. Re-planning them, compiling
-# them or describing them in full takes time and gains nothing.
+# them or describing them in full gains nothing, and a stored chain's shuffle files are dead weight.
 _SETTINGS_FOR_STEPS = {
     "spark.sql.adaptive.enabled": False,
     "spark.sql.codegen.wholeStage": False,
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
 }
 
 

@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 ONE_MACHINE_SETTINGS = {
