@@ -7,23 +7,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import fits_broadcast, hot_keys
-from matinee.runtime import materialize, parallelism
+from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
+from matinee.runtime import materialize, parallelism, shuffle_width
 
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, from 1, over the whole frame.
+def number_rows(rows: DataFrame, order: Order, n_rows: int | None = None) -> DataFrame:
+    """Add ``position``, from 1, over the whole frame. Pass ``n_rows`` if it is already known.
 
     The rows are range-sorted and numbered inside each partition; a table with one row per
     partition then says how many rows came before. The input partition is the last sort key, so
     that even a mass of identical rows is divided among ranges.
     """
     # A fixed number of ranges, as identical rows are so few bytes that Spark would merge theirs.
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fits_broadcast(rows):
-        n_ranges = parallelism(rows.sparkSession)
+    spark = rows.sparkSession
+    needed = (rows.count() if n_rows is None else n_rows) // HOT_KEY_ROWS.of(spark)
+    n_ranges = max(parallelism(spark), min(needed, shuffle_width(spark)))
     in_ranges = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(n_ranges, *order, "_source")
@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
         F.count("*").alias("group_size"), F.min("_serial").alias("_first_serial")
     )
     position = F.expr("_rows_before + _serial - _first_serial + 1")
-    return in_ranges.join(_with_rows_before(ranges, "_range").drop("group_size"), "_range").select(
+    return in_ranges.join(with_rows_before(ranges, "_range").drop("group_size"), "_range").select(
         *rows.columns, position.alias("position")
     )
 
@@ -51,9 +51,10 @@ def number_within(rows: DataFrame, key: str, order: Order) -> DataFrame:
     hot = hot_keys(rows, [key])
     if hot is None:
         return _number_by_window(rows, key, order)
+    n_hot_rows = sum(row.group_size for row in hot.collect())
     hot_rows = (
-        number_rows(rows.join(hot, key, "left_semi"), [key, *order])
-        .join(_with_rows_before(hot, key), key)
+        number_rows(rows.join(hot, key, "left_semi"), [key, *order], n_hot_rows)
+        .join(with_rows_before(hot, key), key)
         .withColumn("position", F.expr("position - _rows_before"))
         .drop("_rows_before")
     )
@@ -83,6 +84,14 @@ def top_overall(rows: DataFrame, sort_key: Column, count: int, place: str) -> Da
     )
 
 
+def with_rows_before(groups: DataFrame, key: str) -> DataFrame:
+    """Add ``_rows_before``, the running ``group_size``, to a table of partitions or hot keys."""
+    table = groups.toArrow().sort_by(key)
+    before = pc.subtract(pc.cumulative_sum(table["group_size"]), table["group_size"])
+    table = table.append_column(pa.field("_rows_before", pa.int64()), before)
+    return F.broadcast(groups.sparkSession.createDataFrame(table))
+
+
 def _number_by_window(rows: DataFrame, key: str, order: Order) -> DataFrame:
     ordered = Window.partitionBy(key).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -91,11 +100,3 @@ def _number_by_window(rows: DataFrame, key: str, order: Order) -> DataFrame:
         F.row_number().over(ordered).cast("long").alias("position"),
         F.count("*").over(whole).alias("group_size"),
     )
-
-
-def _with_rows_before(groups: DataFrame, key: str) -> DataFrame:
-    """Add the running total of ``group_size`` to a table of partitions or of hot keys."""
-    table = groups.toArrow().sort_by(key)
-    before = pc.subtract(pc.cumulative_sum(table["group_size"]), table["group_size"])
-    table = table.append_column(pa.field("_rows_before", pa.int64()), before)
-    return F.broadcast(groups.sparkSession.createDataFrame(table))

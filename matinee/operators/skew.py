@@ -5,10 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.runtime import Limit, materialize, parallelism
+from matinee.runtime import Limit, materialize, parallelism, shuffle_width
 
 HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 100_000)
-MOST_HOT_KEYS = 10_000
+SHARES_PER_TASK = 16
 
 Key = str | tuple[str, ...]
 
@@ -23,23 +23,26 @@ def fits_broadcast(table: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFrame | None:
     """The keys that need splitting, with their ``group_size``, or None if there are none.
 
-    A key is hot if it has more rows than ``HOT_KEY_ROWS`` and than ``tolerated``. The result has at
-    most ``MOST_HOT_KEYS`` rows and is marked for broadcast; a key that misses that cut holds under
-    a ten-thousandth of the rows, and is processed like any ordinary key. Rows that are small enough
-    to be given whole to every task are not even counted.
+    Rows are always counted: repeated rows compress so well that a file's size says nothing.
     """
-    if fits_broadcast(rows):
-        return None
-    spark = rows.sparkSession
-    largest = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("group_size"))
-        .where(F.col("group_size") > max(tolerated, HOT_KEY_ROWS.of(spark)))
-        .orderBy(F.desc("group_size"), *key)
-        .limit(MOST_HOT_KEYS)
-        .toArrow()
-    )
-    return F.broadcast(spark.createDataFrame(largest)) if len(largest) else None
+    return hot_among(rows.groupBy(*key).agg(F.count("*").alias("group_size")), tolerated)
+
+
+def hot_among(sizes: DataFrame, tolerated: int = 0) -> DataFrame | None:
+    """The hot rows of a table of keys and their ``group_size``, marked for broadcast, or None.
+
+    A key is hot if it has more rows than ``HOT_KEY_ROWS`` and than ``tolerated``. Where that is
+    true of very many keys, the threshold rises to one ``SHARES_PER_TASK``-th of the rows that a
+    shuffle task gets anyway. Few keys can exceed that, and no key below it can unbalance a task.
+    """
+    spark = sizes.sparkSession
+    shares = SHARES_PER_TASK * shuffle_width(spark)
+    large = sizes.where(F.col("group_size") > max(tolerated, HOT_KEY_ROWS.of(spark)))
+    hot = large.orderBy(F.desc("group_size")).limit(shares + 1).toArrow()
+    if len(hot) > shares:
+        share = sizes.agg(F.sum("group_size")).first()[0] // shares
+        hot = sizes.where(F.col("group_size") > share).toArrow()
+    return F.broadcast(spark.createDataFrame(hot)) if len(hot) else None
 
 
 def spread_out(rows: DataFrame, *key: str) -> DataFrame:
@@ -77,21 +80,20 @@ def lookup(
     for key, table in tables.items():
         columns = [key] if isinstance(key, str) else list(key)
         hot = hot_keys(rows, columns) if key in shuffled else None
-        if hot is None:
-            joined = joined.join(table, columns, how)
-        else:
-            joined = _salted_join(joined, table, columns, how, hot)
+        joined = salted_join(joined, table, columns, how, hot)
     return joined
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: DataFrame
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
     """Spread each hot key, null included, over several tasks and give each its row of ``table``.
 
     The salt comes from a row's whole numbers and its input partition. So it is the same on a retry,
     and it separates even identical rows.
     """
+    if hot is None:
+        return rows.join(table, key, how)
     spark = rows.sparkSession
     ways = F.least(
         F.ceil(F.col("group_size") / HOT_KEY_ROWS.of(spark)), F.lit(4 * parallelism(spark))

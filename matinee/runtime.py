@@ -73,10 +73,13 @@ def parallelism(spark: SparkSession) -> int:
 
     A cluster may still be scaling up, so there its shuffle width counts as well as its cores.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_width(spark)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks among which a large shuffle is divided."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matinee.operators import skew
 from matinee.operators.ranking import number_rows, number_within
-from matinee.operators.skew import hot_keys, lookup
-from matinee.runtime import session_settings
+from matinee.operators.skew import SHARES_PER_TASK, fits_broadcast, hot_keys, lookup
+from matinee.runtime import materialize, session_settings, shuffle_width
 from tests.support import assert_same_rows, rows_of
 
 N_ROWS = 3000
@@ -47,9 +46,27 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, rows, hot_key):
     assert largest_task(lookup(rows, {"key": table}, "left")) < N_ROWS / 6
 
 
-@pytest.mark.parametrize("most_hot_keys", [1, 10])
-def test_numbering_within_groups_equals_a_window(rows, monkeypatch, most_hot_keys):
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", most_hot_keys)
+def test_among_very_many_large_keys_the_threshold_follows_the_data(spark, as_if_large):
+    n_keys = 2 * SHARES_PER_TASK * shuffle_width(spark)
+    even = spark.range(30 * n_keys).selectExpr(f"id % {n_keys} AS key")
+    assert hot_keys(even, ["key"]) is None
+    skewed = even.union(spark.range(400).selectExpr("id % 2 AS key"))
+    assert sorted(row["key"] for row in rows_of(hot_keys(skewed, ["key"]))) == [0, 1]
+
+
+def test_millions_of_rows_of_one_user_in_a_tiny_file_are_spread_out(spark):
+    n_rows = 2_000_000
+    stored = materialize(spark.range(0, n_rows, 1, 1).selectExpr("7 AS key", "id % 50 AS value"))
+    assert fits_broadcast(stored)
+    numbered = number_within(stored, "key", ["value"])
+    assert len(set(numbered.inputFiles()) - set(stored.inputFiles())) >= 3
+    summary = numbered.selectExpr(
+        "sum(position)", f"bool_and((position - 1) div {n_rows // 50} = value)", "min(group_size)"
+    )
+    assert tuple(summary.first()) == (n_rows * (n_rows + 1) // 2, True, n_rows)
+
+
+def test_numbering_within_groups_equals_a_window(rows):
     group = Window.partitionBy("key")
     expected = rows.select(
         "*",
