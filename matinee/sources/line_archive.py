@@ -1,9 +1,9 @@
 """Restoring raw files from their archive, which keeps one table row per line."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from matinee.sources.rating_files import PARTS_FOLDER
+from matinee.sources.rating_files import NAMES_TABLE, PARTS_FOLDER
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LINES_PER_PART = 1_000_000
@@ -11,31 +11,35 @@ _LINES_PER_PART = 1_000_000
 
 def restore_rating_lines(lines: DataFrame, folder: str) -> None:
     """Write the lines as text files, for jobs to which a line's file and place do not matter."""
-    lines.select(_as_written("raw_line")).write.text(folder)
+    _writer(lines, _opens_task()).text(folder)
 
 
 def restore_rating_files(lines: DataFrame, folder: str) -> None:
     """Write each archived file as a folder of parts, so that a huge one has many writers."""
-    parts_folder = F.concat(F.lit("x"), F.hex("file_name")).alias(PARTS_FOLDER)
-    (
-        lines.repartition("file_name", F.expr(f"line_id div {_LINES_PER_PART}"))
-        .select(_as_written("raw_line"), parts_folder)
-        .write.partitionBy(PARTS_FOLDER)
-        .text(folder)
-    )
+    layout = {
+        PARTS_FOLDER: F.sha2("file_name", 256),
+        "part": F.expr(f"line_id div {_LINES_PER_PART}"),
+    }
+    placed = lines.withColumns(layout)
+    names = lines.select("file_name").distinct().withColumn(PARTS_FOLDER, layout[PARTS_FOLDER])
+    names.write.parquet(f"{folder}/{NAMES_TABLE}", mode="append")
+    opens_part = F.row_number().over(Window.partitionBy(*layout).orderBy("line_id")) == 1
+    _writer(placed, opens_part, *layout).mode("append").text(folder)
 
 
 def restore_catalog_file(lines: DataFrame, folder: str) -> None:
     """Write the lines' bytes as numbered parts that keep the order of ``line_id``."""
-    lines.orderBy("line_id").select(_as_written("raw_line")).write.text(folder)
+    _writer(lines.orderBy("line_id"), _opens_task()).text(folder)
 
 
-def _as_written(column: str) -> Column:
-    """The line as text, with a leading byte order mark doubled.
+def _opens_task() -> Column:
+    return F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
 
-    Readers drop one such mark at the start of a file. With two, the line is rejected wherever it
-    lands, not accepted just when it happens to open a part.
-    """
-    line = F.col(column).cast("string")
-    marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    return F.when(line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line).alias(column)
+
+def _writer(lines: DataFrame, opens_file: Column, *folders: str) -> DataFrameWriter:
+    """Readers drop one byte order mark at the start of a file, so a line's own is doubled there."""
+    line = F.col("raw_line").cast("string")
+    shield = F.when(F.col("opens_file") & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    text = F.concat(shield.otherwise(""), line)
+    written = lines.withColumn("opens_file", opens_file).select(text, *folders)
+    return written.write.option("maxRecordsPerFile", 0).partitionBy(*folders)

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.filesystem import matching_paths
 from matinee.functions.ratings import RATING_COLUMNS
+from matinee.operators.skew import lookup
 from matinee.sources.arrivals import arriving_files
 from matinee.sources.lines import LINE_SCHEMA, evaluated_once, is_accepted, matches, strict_long
 
 SEPARATOR = "\t"
 FIELD_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "float", "rated_at": "bigint"}
 
-# A file too large for one writer arrives as a folder of parts, named parts_of=x<its name in hex>.
+# A file too large for one writer arrives as a folder of parts, parts_of=<SHA-256 of its name>. A
+# Parquet table beside those folders, written before them, gives the name for each digest.
 PARTS_FOLDER = "parts_of"
+NAMES_TABLE = "_delivery/file_names"
 
 _DECIMAL = r"[0-9]+(\.[0-9]+)?"
 # Checked on the text, since 5.00000001 would pass as a float.
@@ -21,13 +25,16 @@ _FROM_ONE_TO_FIVE = r"0*([1-4](\.[0-9]+)?|5(\.0+)?)"
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path``, parsed as by :func:`parse_rating_lines`."""
     lines = spark.read.schema(LINE_SCHEMA).text(path, recursiveFileLookup=True)
-    return parse_rating_lines(_with_file_name(lines))
+    return parse_rating_lines(with_whole_file_names(_with_origin(lines), path))
 
 
 def stream_rating_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_rating_files`, for files that keep arriving in ``folder``."""
+    """Like :func:`read_rating_files`, for files that keep arriving in ``folder``.
+
+    Names arrive with the files, so apply :func:`with_whole_file_names` to each batch.
+    """
     lines = arriving_files(spark, LINE_SCHEMA).text(folder, recursiveFileLookup=True)
-    return parse_rating_lines(_with_file_name(lines))
+    return parse_rating_lines(_with_origin(lines))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -58,8 +65,18 @@ def accepted_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_accepted()).select(*RATING_COLUMNS)
 
 
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    folder = F.regexp_extract("_metadata.file_path", f"/{PARTS_FOLDER}=(x[0-9A-F]*)/[^/]+$", 1)
-    name_of_parts = F.unhex(F.substr(folder, F.lit(2))).cast("string")
+def with_whole_file_names(lines: DataFrame, folder: str) -> DataFrame:
+    """Give the lines that came in parts the ``file_name`` of their whole file."""
+    spark = lines.sparkSession
+    if tables := matching_paths(spark, f"{folder}/{NAMES_TABLE}"):
+        listed = spark.read.schema(f"file_name string, {PARTS_FOLDER} string").parquet(*tables)
+        names = listed.distinct().withColumnRenamed("file_name", "whole_file")
+        named = lookup(lines, {PARTS_FOLDER: names}, "left")
+        lines = named.withColumn("file_name", F.coalesce("whole_file", "file_name"))
+    return lines.drop(PARTS_FOLDER, "whole_file")
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    digest = F.regexp_extract("_metadata.file_path", f"/{PARTS_FOLDER}=([0-9a-f]{{64}})/", 1)
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.withColumn("file_name", F.when(folder != "", name_of_parts).otherwise(own_name))
+    return lines.withColumns({"file_name": own_name, PARTS_FOLDER: digest})

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from matinee.runtime import concurrently
 from matinee.sources.lines import is_accepted, rejected_lines
-from matinee.sources.rating_files import accepted_ratings, stream_rating_files
+from matinee.sources.rating_files import (
+    accepted_ratings,
+    stream_rating_files,
+    with_whole_file_names,
+)
 from matinee.sources.tables import Table
 from matinee.streaming.runner import run_stream
 
@@ -20,7 +24,8 @@ def ingest_arriving_files(
         for name in ("ratings", "rejected_rating_lines", "line_counts")
     )
 
-    def process(lines: DataFrame, label: str) -> None:
+    def process(batch: DataFrame, label: str) -> None:
+        lines = with_whole_file_names(batch, rating_files)
         concurrently(
             spark,
             lambda: ratings.append(accepted_ratings(lines), label),

@@ -75,7 +75,7 @@ BAD_RATING_LINES = {
     "1\t2\t3\t4\N{LINE SEPARATOR}": "bad_rated_at",
     "1\t2\t3\t4\0": "bad_rated_at",
 }
-FILE_NAMES = ["a.tsv", "A.tsv", "", "_hidden", "sub/dir=%41 ü*.tsv"]
+FILE_NAMES = ["a.tsv", "A.tsv", "", "_hidden", "sub/dir=%41 ü*.tsv", "n" * 255, "映画" * 200]
 
 _WORDS = ["red", "river", "night", "the", "of", "storm", "garden", "iron", "last", "echo"]
 _STARS = [1.0, 2.0, 2.5, 3.0, 3.3, 3.5, 4.0, 4.0, 4.5, 5.0]
@@ -204,7 +204,7 @@ def _requests(chance: random.Random) -> pa.Table:
     rows = [
         (
             request_id,
-            _MIDNIGHT,
+            _MIDNIGHT + timedelta(hours=[-1, 0, 0, 13, 20][request_id % 5]),
             chance.choice(endpoints),
             chance.choice([*USERS, *[GUEST] * 8, 30, 31, 33, 800, 999, None]),
             chance.choice([*MOVIES[30:], 0, 900, None]),
