@@ -1,14 +1,22 @@
 """Output tables of plain Parquet or JSON that can be replaced, appended to and upserted safely."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.filesystem import create_text, matching_paths, open_path, read_text
 from matinee.runtime import concurrently
-from matinee.sources.versions import SNAPSHOT, VersionedFolder, Write
+from matinee.sources.buckets import Buckets, only_buckets
+from matinee.sources.versions import MARKER, SNAPSHOT, VersionedFolder, Write
+
+APPENDS_PER_MERGE = 16
+_SCHEMA_FILE = "_schema.json"
 
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
@@ -22,6 +30,28 @@ def write_tables(output: str, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(next(iter(tables.values())).sparkSession, *writes)
 
 
+def write_divided(
+    rows: DataFrame, output: str, table: Column, **columns: Sequence[str]
+) -> list[DataFrame]:
+    """Replace several tables in one pass. Each row goes to the one that ``table`` names.
+
+    ``columns`` lists each table's columns. In its files, those of the other tables are all null.
+    """
+    spark, own_folder = rows.sparkSession, f"{output}/_dividing-{uuid.uuid4().hex}"
+    owners = {one: [name for name in columns if one in columns[name]] for one in rows.columns}
+    values = [F.when(table.isin(of), F.col(one)).alias(one) for one, of in owners.items() if of]
+    try:
+        rows.select(*values, table.alias("_table")).write.parquet(own_folder, partitionBy="_table")
+        tables = {name: Table(spark, f"{output}/{name}") for name in columns}
+        return [
+            tables[name]._adopt(f"{own_folder}/_table={name}", rows.select(*own))
+            for name, own in columns.items()
+        ]
+    finally:
+        filesystem, path = open_path(spark, own_folder)
+        filesystem.delete(path, True)
+
+
 class Table:
     """A table that is replaced as a whole or appended to."""
 
@@ -56,9 +86,32 @@ class Table:
         return self._load([self._write(rows, SNAPSHOT)])
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless a write with this label has added them already."""
+        """Add ``rows``, unless a write with this label has added them already.
+
+        Every ``APPENDS_PER_MERGE`` writes of one level are merged into one of the next. So readers
+        open a logarithmic number of folders, and a row is rewritten as seldom.
+        """
         if not self.has_write(label):
             self._write(rows, label)
+        while len(peers := self._latest_peers()) >= APPENDS_PER_MERGE:
+            self._write(self._load(peers), f"merged-{peers[0].level + 1}-{peers[0].replaces_from}")
+
+    def _latest_peers(self) -> list[Write]:
+        added = [write for write in self.folder.live_writes() if write.label != SNAPSHOT]
+        return sorted(takewhile(lambda write: write.level == added[-1].level, reversed(added)))
+
+    def _adopt(self, written: str, like: DataFrame) -> DataFrame:
+        """Make a folder of :func:`write_divided` the new snapshot. No folder means no rows."""
+        filesystem, source = open_path(self.spark, written)
+        if not filesystem.exists(source):
+            return self.replace(like.limit(0))
+        write = self.folder.next_write(SNAPSHOT)
+        _, target = open_path(self.spark, write.path)
+        if not (filesystem.mkdirs(target.getParent()) and filesystem.rename(source, target)):
+            raise OSError(f"could not move {written} to {write.path}")
+        create_text(self.spark, f"{write.path}/{_SCHEMA_FILE}", like.schema.json())
+        create_text(self.spark, f"{write.path}/{MARKER}", "")
+        return self._load([write])
 
     def _write(self, rows: DataFrame, label: str) -> Write:
         write = self.folder.next_write(label)
@@ -75,9 +128,13 @@ class Table:
         return self.spark.read.load(
             [write.path for write in writes],
             format=self._file_format,
-            schema=self._declared_schema or self._written_schema,
+            schema=self._declared_schema or self._written_schema or self._noted_schema(writes[0]),
         )
 
+    def _noted_schema(self, write: Write) -> StructType | None:
+        notes = matching_paths(self.spark, f"{write.path}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(read_text(self.spark, notes[0]))) if notes else None
+
 
 class KeyedTable(Table):
     """A table whose rows are replaced by key. A key may have a few rows, such as a user's list.
@@ -85,6 +142,9 @@ class KeyedTable(Table):
     An upsert writes only the changed keys, and reading applies the changes to the snapshot. The
     latest write of a key wins, unless ``precedence`` names columns: then the largest values win,
     whenever they were written. After ``most_changes`` upserts a new snapshot is written.
+
+    With ``n_buckets``, every write is divided by a hash of the key, and :meth:`read_keys` opens
+    only the files that can hold the wanted keys.
     """
 
     def __init__(
@@ -94,15 +154,17 @@ class KeyedTable(Table):
         key: Sequence[str],
         precedence: Sequence[str] = (),
         most_changes: int = 32,
+        n_buckets: int = 0,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self._precedence = precedence
         self._most_changes = most_changes
+        self._buckets = Buckets(self.key, n_buckets)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
-        """An existing table, with the key and precedence that it was written with."""
+        """An existing table, with the key, precedence and buckets that it was written with."""
         latest = VersionedFolder(spark, path).live_writes()[-1]
         return cls(spark, path, **spark.read.parquet(latest.path).schema["_present"].metadata)
 
@@ -124,13 +186,24 @@ class KeyedTable(Table):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
+        return self._current(buckets=None)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        buckets = self._buckets.holding(keys) if self._buckets.count else None
+        return self._current(buckets).join(keys.select(*self.key).distinct(), self.key)
+
+    def _write(self, rows: DataFrame, label: str) -> Write:
+        return super()._write(self._buckets.arrange(rows) if self._buckets.count else rows, label)
+
+    def _current(self, buckets: set[int] | None) -> DataFrame:
         first, *later = self.folder.live_writes()
         if first.label != SNAPSHOT:
-            rows = self._winners(self._with_origin([first, *later]))
+            rows = self._winners(self._with_origin([first, *later], buckets))
         elif not later:
-            rows = self._load([first])
+            rows = self._with_origin([first], buckets)
         else:
-            snapshot, contenders = self._with_origin([first]), self._with_origin(later)
+            snapshot, contenders = (self._with_origin(part, buckets) for part in ([first], later))
             changed_keys = contenders.select(*self.key)
             if self._precedence:
                 challenged = snapshot.join(changed_keys, self.key, "left_semi")
@@ -142,11 +215,12 @@ class KeyedTable(Table):
     def _as_present(self, rows: DataFrame) -> DataFrame:
         """Mark rows as real, unlike a removed key's. The mark also records how to read them."""
         rules = {"key": self.key, "precedence": list(self._precedence)}
+        rules["n_buckets"] = self._buckets.count
         return rows.select("*", F.lit(True).alias("_present", metadata=rules))
 
-    def _with_origin(self, writes: Sequence[Write]) -> DataFrame:
-        numbered_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        return self._load(writes).withColumn("_origin", numbered_folder)
+    def _with_origin(self, writes: Sequence[Write], buckets: set[int] | None) -> DataFrame:
+        rows = self._load(writes) if buckets is None else only_buckets(self._load(writes), buckets)
+        return rows.withColumn("_origin", F.element_at(F.split("_metadata.file_path", "/"), -2))
 
     def _winners(self, contenders: DataFrame) -> DataFrame:
         order = [F.desc(name) for name in (*self._precedence, "_origin")]

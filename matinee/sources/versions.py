@@ -2,8 +2,9 @@
 
 Each write goes to a new numbered subfolder, such as ``00000001-snapshot`` or ``00000002-batch-17``,
 and counts once it holds a ``_SUCCESS`` marker. Readers take the last finished snapshot and the
-writes after it, so a failed job leaves the previous contents in place. Nothing is ever deleted
-here. Only one job may write to a folder at a time.
+writes after it, so a failed job leaves the previous contents in place. A write labelled
+``merged-<level>-<first>`` stands for the writes from number ``first`` up to itself. Nothing is ever
+deleted here. Only one job may write to a folder at a time.
 """
 
 import re
@@ -19,6 +20,7 @@ MARKER = "_SUCCESS"
 
 _NUMBER_PATTERN = "[0-9]" * 8
 _WRITE_NAME = re.compile(r"/(\d{8})-([^/]+)$")
+_MERGED = re.compile(r"merged-(?P<level>\d+)-(?P<first>\d+)")
 
 
 class Write(NamedTuple):
@@ -26,6 +28,17 @@ class Write(NamedTuple):
     label: str
     path: str
 
+    @property
+    def level(self) -> int:
+        """How often its rows have been merged."""
+        merged = _MERGED.fullmatch(self.label)
+        return int(merged["level"]) if merged else 0
+
+    @property
+    def replaces_from(self) -> int:
+        merged = _MERGED.fullmatch(self.label)
+        return int(merged["first"]) if merged else 0 if self.label == SNAPSHOT else self.number
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -44,17 +57,20 @@ class VersionedFolder:
         writes = self.finished_writes()
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        snapshots = [index for index, write in enumerate(writes) if write.label == SNAPSHOT]
-        return writes[max(snapshots, default=0) :]
+        live = []
+        for write in writes:
+            live = [*(earlier for earlier in live if earlier.number < write.replaces_from), write]
+        return live
 
     def obsolete_paths(self) -> list[str]:
         """The subfolders that new readers no longer need, for a retention job to remove.
 
         The last labelled write is never among them, since a replayed batch looks for its label.
         """
-        labelled = [write for write in self.finished_writes() if write.label != SNAPSHOT]
-        oldest_needed = min(write.number for write in (self.live_writes()[0], *labelled[-1:]))
-        return [write.path for write in self._writes("*", "") if write.number < oldest_needed]
+        live = self.live_writes()
+        labelled = [one for one in self.finished_writes() if one.replaces_from == one.number]
+        older = (write for write in self._writes("*", "") if write.number < live[-1].number)
+        return [write.path for write in older if write not in (*live, *labelled[-1:])]
 
     def _writes(self, label: str, suffix: str) -> list[Write]:
         matches = matching_paths(self.spark, f"{self.path}/{_NUMBER_PATTERN}-{label}{suffix}")

@@ -11,7 +11,8 @@ from matinee.operators.profiles import add_sums, taste_sums, unit_profiles
 from matinee.operators.ranking import top_within
 from matinee.operators.skew import lookup
 from matinee.recommenders import CollaborativeRecommender, ContentRecommender
-from matinee.sources.tables import KeyedTable
+from matinee.sources.buckets import Buckets
+from matinee.sources.tables import KeyedTable, Table
 from matinee.streaming.runner import keep_up_to_date, run_stream
 
 _CHART = "day_no long, place int, movie_id long, title string, n_ratings long, avg_rating double"
@@ -102,20 +103,26 @@ def follow_profiles(
     output: str,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``profiles``, starting from ``history``; return those that the feed has changed."""
-    table = KeyedTable(feed.sparkSession, f"{output}/profiles", ["user_id"])
+    """Keep ``profiles``, starting from ``history``; return those that the feed has changed.
+
+    The table is bucketed by user, and a batch reads only the buckets of its own users.
+    """
+    spark, path, key = feed.sparkSession, f"{output}/profiles", ["user_id"]
 
     def sums_of(ratings: DataFrame) -> DataFrame:
         return taste_sums(ratings, model.vectors, model.liked_from)
 
-    if not table.exists():
+    if Table(spark, path).exists():
+        table = KeyedTable.open(spark, path)
+    else:
+        table = KeyedTable(spark, path, key, n_buckets=Buckets.sized_for(history, key).count)
         table.replace(sums_of(history).withColumn("changed", F.lit(False)))
 
     def process(events: DataFrame, label: str) -> None:
         if table.has_write(label):
             return
-        stored = table.read().join(events.select("user_id").distinct(), "user_id")
-        table.upsert(add_sums(sums_of(events), stored).withColumn("changed", F.lit(True)), label)
+        updated = add_sums(sums_of(events), table.read_keys(events))
+        table.upsert(updated.withColumn("changed", F.lit(True)), label)
 
     likes = first_deliveries(feed.where(is_liked(model.liked_from)))
     run_stream(likes, table, process, interval)

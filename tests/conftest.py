@@ -23,8 +23,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    """The folder of the sample warehouses. Tests that need one are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +68,7 @@ def as_if_large(spark):
         "spark.matinee.shardRows": 256,
         "spark.matinee.laneRows": 100,
         "spark.matinee.seenRows": 15,
+        "spark.matinee.bucketRows": 100,
     }
     with session_settings(spark, limits):
         yield

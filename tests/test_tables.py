@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee import KeyedTable, Table
+from matinee.sources import tables
 from tests.support import rows_of
 
 
@@ -45,6 +46,26 @@ def test_an_append_happens_once_per_label(spark, frame, output):
     assert contents(Table(spark, output)) == [(1, 10), (2, 20)]
 
 
+def test_appends_are_merged_level_by_level(spark, frame, output, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 2)
+    table = Table(spark, output)
+    for batch in (0, 1, 2, 3, 3, 4, 5):
+        table.append(frame((batch, 0)), f"batch-{batch}")
+    assert contents(Table(spark, output)) == [(batch, 0) for batch in range(6)]
+    assert [write.level for write in table.folder.live_writes()] == [2, 1]
+    obsolete = table.folder.obsolete_paths()
+    needed = [write.label for write in table.folder.finished_writes() if write.path not in obsolete]
+    assert needed == ["merged-2-1", "batch-5", "merged-1-8"]
+
+
+def test_rows_are_divided_among_tables_in_one_pass(spark, frame, tmp_path):
+    table = F.when(F.col("key") == 1, "ones").otherwise("others")
+    columns = {"ones": ["value"], "others": ["value", "key"], "none": ["key"]}
+    tables.write_divided(frame((1, 10), (2, 20)), str(tmp_path), table, **columns)
+    found = {path.name: contents(Table(spark, str(path))) for path in tmp_path.iterdir()}
+    assert found == {"ones": [(10,)], "others": [(20, 2)], "none": []}
+
+
 def test_reading_a_table_that_was_never_written(spark, output):
     with pytest.raises(FileNotFoundError):
         Table(spark, output).read()
