@@ -1,26 +1,32 @@
 """Loading raw files into typed tables, with a quarantine for the lines that break the format."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matinee.runtime import concurrently
+from matinee.functions.ratings import RATING_COLUMNS
+from matinee.runtime import concurrently, materialize
 from matinee.sources.catalog_files import accepted_movies, read_catalog_files
-from matinee.sources.lines import rejected_lines
-from matinee.sources.rating_files import accepted_ratings, read_rating_files
-from matinee.sources.tables import write_tables
+from matinee.sources.lines import QUARANTINE_COLUMNS, is_accepted, rejected_lines
+from matinee.sources.rating_files import read_rating_files
+from matinee.sources.tables import write_divided, write_tables
 
 
 def ingest_ratings(spark: SparkSession, rating_files: str, output: str) -> DataFrame:
     """Write the tables ``ratings`` and ``rejected_rating_lines``; return the ratings."""
-    parsed = read_rating_files(spark, rating_files)
-    ratings, _ = write_tables(
-        output, ratings=accepted_ratings(parsed), rejected_rating_lines=rejected_lines(parsed)
+    ratings, _ = write_divided(
+        read_rating_files(spark, rating_files),
+        output,
+        F.when(is_accepted(), "ratings").otherwise("rejected_rating_lines"),
+        ratings=RATING_COLUMNS,
+        rejected_rating_lines=QUARANTINE_COLUMNS,
     )
     return ratings
 
 
 def ingest_catalog(spark: SparkSession, catalog_files: str, output: str) -> DataFrame:
     """Write the tables ``catalog`` and ``rejected_catalog_lines``; return the catalog."""
-    parsed = read_catalog_files(spark, catalog_files)
+    lines = read_catalog_files(spark, catalog_files)
+    parsed = materialize(lines.withColumn("raw_line", F.when(~is_accepted(), F.col("raw_line"))))
     catalog, _ = write_tables(
         output, catalog=accepted_movies(parsed), rejected_catalog_lines=rejected_lines(parsed)
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from matinee.jobs.ingest import ingest_both
 from matinee.operators.exploration import rating_summary
 from matinee.operators.frames import side_by_side
-from matinee.operators.preparation import Split, center_ratings, is_train, split_by_time
-from matinee.sources.tables import write_tables
+from matinee.operators.preparation import Split, center_ratings, split_by_time, train_rows
+from matinee.runtime import concurrently
+from matinee.sources.tables import write_divided, write_table
 
 
 @dataclass(frozen=True)
@@ -32,23 +33,31 @@ def prepare(
 ) -> PreparedData:
     """Like :func:`run_preparation`, but hands all the tables to a job that goes on from them."""
     ratings, catalog = ingest_both(spark, rating_files, catalog_files, output)
-    split = split_by_time(center_ratings(ratings)).stored()
-    train, test, summary = write_tables(
-        output, train=split.train, test=split.test, summary=dataset_summary(split, catalog)
+    split, summary = concurrently(
+        spark,
+        lambda: write_split(split_by_time(center_ratings(ratings)), output),
+        lambda: write_table(dataset_summary(ratings, catalog), output, "summary"),
     )
-    return PreparedData(ratings, catalog, Split.of(train, test), summary)
+    return PreparedData(ratings, catalog, split, summary)
 
 
 def write_split(split: Split, output: str) -> Split:
-    """Write the tables ``train`` and ``test``, and return the split as stored there."""
-    return Split.of(*write_tables(output, train=split.train, test=split.test))
+    """Write the tables ``train`` and ``test`` in one pass, and return the split as stored there."""
+    columns = split.train.columns
+    tables = write_divided(split.rows, output, F.col("split_name"), train=columns, test=columns)
+    return Split.of(*tables)
 
 
-def dataset_summary(split: Split, catalog: DataFrame) -> DataFrame:
-    """One row with the sizes of the catalog and the split, and a summary of the ratings."""
-    ratings = rating_summary(split.rows)
-    sizes = split.rows.agg(
-        F.count_if(is_train()).alias("n_train"), F.count_if(~is_train()).alias("n_test")
+def dataset_summary(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row with the sizes of the catalog and the split, and a summary of the ratings.
+
+    The sizes of the split follow from each user's number of ratings, so nothing is sorted.
+    """
+    n_train = train_rows("count")
+    per_user = ratings.groupBy("user_id").count()
+    sizes = per_user.agg(
+        F.sum(n_train).alias("n_train"), F.sum(F.col("count") - n_train).alias("n_test")
     )
-    summary = side_by_side(catalog.agg(F.count("*").alias("n_catalog_movies")), sizes, ratings)
+    n_movies = catalog.agg(F.count("*").alias("n_catalog_movies"))
+    summary = side_by_side(n_movies, sizes.fillna(0), rating_summary(ratings))
     return summary.select("n_ratings", *summary.drop("n_ratings").columns)

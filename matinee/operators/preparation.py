@@ -58,12 +58,19 @@ def split_by_time(
         raise ValueError(f"holdout must be 'oldest' or 'newest', not {holdout!r}")
     direction = F.desc if holdout == "oldest" else F.asc
     order = [direction(name) for name in ("rated_at", "movie_id", "rating")]
-    share = Fraction(train_ratio).limit_denominator(10_000)
-    in_train = F.col("position") * share.denominator <= F.col("group_size") * share.numerator
+    in_train = F.col("position") <= train_rows("group_size", train_ratio)
     split_name = F.when(in_train, "train").otherwise("test").alias("split_name")
     return Split(number_within(ratings, "user_id", order).select(*ratings.columns, split_name))
 
 
+def train_rows(n_rows: str, train_ratio: float = TRAIN_RATIO) -> Column:
+    """``floor(train_ratio * n_rows)`` in whole numbers, for the ratio's value as it is written."""
+    share = Fraction(str(train_ratio))
+    # Longs where the product is sure to fit them. It is always below 10^37.
+    kind = "L" if share.denominator <= 10**6 else "BD"
+    return F.expr(f"{n_rows} * {share.numerator}{kind} div {min(share.denominator, 10**37)}{kind}")
+
+
 def user_means(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
 

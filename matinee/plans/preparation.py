@@ -18,7 +18,7 @@ def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the loaded history: its size, its split, its users and movies, and its spread."""
     data = Warehouse(spark, data_dir)
-    return dataset_summary(split_by_time(data.ratings()), data.catalog())
+    return dataset_summary(data.ratings(), data.catalog())
 
 
 def center_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def center_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test tables as the training jobs use them: each user's oldest fifth is test."""
-    split = split_by_time(Warehouse(spark, data_dir).ratings()).stored()
+    split = split_by_time(Warehouse(spark, data_dir).ratings())
     return write_split(split, new_folder(spark, "split")).rows
 
 

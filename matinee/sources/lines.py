@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "raw_line string"
+QUARANTINE_COLUMNS = ("file_name", "raw_line", "reason")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -30,4 +31,4 @@ def is_accepted() -> Column:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The quarantine: each rejected line with its file and the first rule that it breaks."""
-    return parsed.where(~is_accepted()).select("file_name", "raw_line", "reason")
+    return parsed.where(~is_accepted()).select(*QUARANTINE_COLUMNS)
