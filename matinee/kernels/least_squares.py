@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from matinee.kernels.arrays import grouped, padded_batches, to_lists, to_matrix
 
@@ -26,7 +27,7 @@ _GATHER_CELLS = 1 << 13
 
 class Problem(NamedTuple):
     ranks: tuple[int, ...]
-    regularisation: float
+    penalties: tuple[float, ...]
 
 
 class _Block(NamedTuple):
@@ -78,6 +79,9 @@ def send_vectors(packed: pa.Table, factors: pa.Table) -> pa.Table:
 
 def solve_block(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table:
     """One row per entity. A split one also carries this block's part of its normal equations."""
+    if not len(packed):
+        no_ids, no_rows = np.empty(0, np.int64), np.empty((0, 1))
+        return _solutions(no_ids, no_ids, no_rows, no_rows, to_lists(no_rows))
     block = _block(packed)
     n_ratings, vectors, explained, partial_sums = _solve(block, inbox, problem)
     split_number = pa.array(np.cumsum(block.is_split) - 1, mask=~block.is_split)
@@ -87,25 +91,43 @@ def solve_block(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table
 
 def solve_and_send(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table:
     """Both steps at once, for a block without split entities."""
+    if not len(packed):
+        return _packed({}, _PARCEL_TYPES)
     block = _block(packed)
     _, vectors, _, _ = _solve(block, inbox, problem)
     return _parcels(block, vectors)
 
 
+def finish_and_send(packed: pa.Table, rows: pa.Table, problem: Problem, n_blocks: int) -> pa.Table:
+    """Parcel the solutions at home in a block. A split entity's goes to every block."""
+    is_part = rows["unfinished"].is_valid()
+    parcels = [_packed({}, _PARCEL_TYPES)]
+    if len(whole := rows.filter(pc.invert(is_part))):
+        block, ids, vectors = _block(packed), whole["id"].to_numpy(), to_matrix(whole["features"])
+        used = ~block.is_split[block.route_entities]
+        senders = _positions(block.ids[block.route_entities[used]], ids)
+        routes = grouped(block.route_blocks[used], senders).items()
+        parcels.append(_packed({to: (ids[who], vectors[who]) for to, who in routes}, _PARCEL_TYPES))
+    if len(split := finish_split(rows.filter(is_part).drop_columns("block"), problem)):
+        parcel = split["id"].to_numpy(), to_matrix(split["features"])
+        parcels.append(_packed(dict.fromkeys(range(n_blocks), parcel), _PARCEL_TYPES))
+    return pa.concat_tables(parcels)
+
+
 def finish_split(solutions: pa.Table, problem: Problem) -> pa.Table:
     """Add up the parts of each split entity and solve it; the other rows pass through."""
     parts = solutions.filter(solutions["unfinished"].is_valid()).sort_by("id")
     if not len(parts):
         return solutions
-    ranks, regularisation = problem
+    ranks, penalties = problem
     ids, starts = np.unique(parts["id"].to_numpy(), return_index=True)
     n_ratings = np.add.reduceat(parts["n_ratings"].to_numpy(), starts)
     sums = np.add.reduceat(to_matrix(parts["unfinished"]), starts)
     by_model = np.split(sums, np.cumsum([rank * (rank + 1) for rank in ranks])[:-1], axis=1)
     vectors, explained = zip(
         *(
-            _ridge(model.reshape(-1, rank, rank + 1), n_ratings * regularisation)
-            for rank, model in zip(ranks, by_model)
+            _ridge(model.reshape(-1, rank, rank + 1), n_ratings * penalty)
+            for rank, penalty, model in zip(ranks, penalties, by_model)
         )
     )
     unfinished = pa.nulls(len(ids), parts["unfinished"].type)
@@ -115,15 +137,15 @@ def finish_split(solutions: pa.Table, problem: Problem) -> pa.Table:
 
 
 def _solve(block: _Block, inbox: pa.Table, problem: Problem) -> tuple[np.ndarray, ...]:
-    ranks, regularisation = problem
+    ranks, penalties = problem
     sender_ids, received = map(np.concatenate, zip(*_unpacked(inbox, _PARCEL_TYPES)))
     by_model = np.split(received.reshape(len(sender_ids), -1), np.cumsum(ranks)[:-1], axis=1)
     partners = _positions(block.partner_ids, sender_ids)[block.pair_partners]
     n_ratings = np.add.reduceat(block.pair_counts, np.cumsum(block.degrees) - block.degrees)
     vectors, explained, partial_sums = zip(
         *(
-            _solve_model(block, np.ascontiguousarray(model), partners, n_ratings * regularisation)
-            for model in by_model
+            _solve_model(block, np.ascontiguousarray(model), partners, n_ratings * penalty)
+            for penalty, model in zip(penalties, by_model)
         )
     )
     return n_ratings, np.hstack(vectors), np.column_stack(explained), np.hstack(partial_sums)

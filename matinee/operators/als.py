@@ -23,6 +23,7 @@ from matinee.kernels.least_squares import (
     PACKED_SCHEMA,
     SOLUTION_SCHEMA,
     Problem,
+    finish_and_send,
     finish_split,
     pack_block,
     send_vectors,
@@ -35,6 +36,9 @@ from matinee.runtime import Limit, checkpoint, materialize, parallelism, session
 PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 2_000_000)
 _LEAST_PAIRS_PER_BLOCK = 20_000
 
+# The regularisation of all models that are trained together, or that of each.
+Penalties = float | Sequence[float]
+
 # The most iterations that a lost executor can force Spark to repeat.
 ITERATIONS_PER_SAVE = 5
 
@@ -85,7 +89,7 @@ def random_vectors(ids: DataFrame, ranks: Sequence[int], seed: int) -> DataFrame
 class Trainer:
     """Runs iterations over cached rating blocks, for one model per entry of ``ranks``."""
 
-    def __init__(self, pairs: DataFrame, ranks: Sequence[int], regularisation: float):
+    def __init__(self, pairs: DataFrame, ranks: Sequence[int], regularisation: Penalties):
         spark = self._spark = pairs.sparkSession
         pairs = materialize(pairs, into=session_copy(spark, _SETTINGS_FOR_STEPS))
         n_pairs = pairs.count()
@@ -96,7 +100,9 @@ class Trainer:
             for key in PAIR
         )
         placed = by_movie.place(by_user.place(pairs, "movie_id"), "user_id")
-        problem = Problem(tuple(ranks), regularisation)
+        if not isinstance(regularisation, Sequence):
+            regularisation = [regularisation] * len(ranks)
+        problem = Problem(tuple(ranks), tuple(regularisation))
         self._pairs = pairs
         self._ranks = ranks
         self._users = _Side(placed, by_user, by_movie, problem)
@@ -110,6 +116,10 @@ class Trainer:
         """The best user vectors for fixed vectors of all rated movies."""
         return materialize(self._users.solve(self._movies.send(movies)), into=self._spark)
 
+    def solve_movies(self, users: DataFrame) -> DataFrame:
+        """The best movie vectors for fixed vectors of all users who rated them."""
+        return materialize(self._movies.solve(self._users.send(users)), into=self._spark)
+
     def iterate(
         self,
         movies: DataFrame,
@@ -154,7 +164,7 @@ class Trainer:
 
 @contextmanager
 def training(
-    ratings: DataFrame, ranks: Sequence[int], regularisation: float, rating: str = "rating"
+    ratings: DataFrame, ranks: Sequence[int], regularisation: Penalties, rating: str = "rating"
 ) -> Iterator[Trainer]:
     """A trainer for the rows with both ids and a ``rating``. Its results outlast the block."""
     pairs = (
@@ -228,28 +238,37 @@ class _Side:
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """From the other side's parcels to this side's best vectors."""
-        problem = self._problem
-        solutions = self._beside(parcels).applyInArrow(
-            lambda block, inbox: solve_block(block, inbox, problem), SOLUTION_SCHEMA
-        )
+        problem, solutions = self._problem, self._solved_by_block(parcels)
         if self._placement.hot is not None:
-            at_home = self._in_blocks(solutions.withColumn("block", self._placement.block("id")))
+            at_home = self._in_blocks(self._homeward(solutions))
             solutions = at_home.groupBy("block").applyInArrow(
                 lambda rows: finish_split(rows.drop_columns("block"), problem), SOLUTION_SCHEMA
             )
         return solutions.drop("unfinished")
 
     def solve_and_send(self, parcels: DataFrame) -> DataFrame:
-        if self._placement.hot is not None:
-            return self.send(self.solve(parcels))
-        problem = self._problem
-        return self._beside(parcels).applyInArrow(
-            lambda block, inbox: solve_and_send(block, inbox, problem), PACKED_SCHEMA
+        """One stage, or two if the parts of split entities must first meet in their home block."""
+        problem, n_blocks = self._problem, self._placement.n_blocks
+        if self._placement.hot is None:
+            return self._beside(parcels).applyInArrow(
+                lambda block, inbox: solve_and_send(block, inbox, problem), PACKED_SCHEMA
+            )
+        return self._beside(self._homeward(self._solved_by_block(parcels))).applyInArrow(
+            lambda block, rows: finish_and_send(block, rows, problem, n_blocks), PACKED_SCHEMA
         )
 
     def close(self) -> None:
         self._blocks.unpersist()
 
+    def _solved_by_block(self, parcels: DataFrame) -> DataFrame:
+        problem = self._problem
+        return self._beside(parcels).applyInArrow(
+            lambda block, inbox: solve_block(block, inbox, problem), SOLUTION_SCHEMA
+        )
+
+    def _homeward(self, solutions: DataFrame) -> DataFrame:
+        return solutions.withColumn("block", self._placement.block("id"))
+
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._placement.n_blocks, "block")
 

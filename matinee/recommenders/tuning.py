@@ -1,4 +1,4 @@
-"""Experiments for choosing the rank, the number of iterations and the blend weight."""
+"""Experiments for choosing the rank, the penalty, the number of iterations and the blend weight."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import PAIR
+from matinee.functions.ratings import LIKED_FROM, PAIR
 from matinee.functions.vectors import dot_each, squared_length
-from matinee.operators.als import AlsSettings, training
+from matinee.operators.als import AlsSettings, Penalties, training
 from matinee.operators.blend import blend, hybrid_score
 from matinee.operators.frames import constant_table, union_all
 from matinee.operators.metrics import compare_lists, relevant_pairs
@@ -19,6 +19,7 @@ from matinee.recommenders.base import LIST_LENGTH
 from matinee.runtime import concurrently, materialize, parallelism
 
 RANKS = (5, 10, 15, 20, 30)
+PENALTIES = (0.01, 0.05, 0.1, 0.2, 0.5)
 ALS_WEIGHTS = (0.1, 0.2, 0.4, 0.6, 0.8, 0.9)
 SWEEP_ITERATIONS = 10
 SWEEP_SETTINGS = AlsSettings(iterations=SWEEP_ITERATIONS)
@@ -28,24 +29,16 @@ def sweep_ranks(
     split: Split, ranks: Sequence[int] = RANKS, settings: AlsSettings = SWEEP_SETTINGS
 ) -> DataFrame:
     """Train and test RMSE per rank. The models are independent but share every shuffle."""
-    with training(split.train, ranks, settings.regularisation) as trainer:
-        solution = trainer.iterate(trainer.random_start(settings.seed), settings.iterations)
-    starts = accumulate(ranks, initial=1)
-    per_model = F.array(*(F.slice("features", start, rank) for start, rank in zip(starts, ranks)))
-    users, movies = (
-        side.select("id", per_model.alias("models")) for side in (solution.users, solution.movies)
-    )
-    squared_error = F.greatest(_squared_ratings(split.train) - F.sum("col"), F.lit(0.0))
-    train_errors = (
-        solution.movies.select("n_ratings", F.posexplode("explained"))
-        .groupBy(F.col("pos").alias("model"))
-        .agg(F.sqrt(squared_error / F.sum("n_ratings")).alias("train_rmse"))
-    )
-    return (
-        _test_errors(split.test, users, movies, factor_rank=ranks)
-        .join(train_errors, "model", "left")
-        .select(F.col("factor_rank").cast("int"), "n_scored", "train_rmse", "test_rmse")
-    )
+    errors = _errors_of_models(split, settings, ranks, settings.regularisation, factor_rank=ranks)
+    return errors.withColumn("factor_rank", F.col("factor_rank").cast("int"))
+
+
+def sweep_penalties(
+    split: Split, penalties: Sequence[float] = PENALTIES, settings: AlsSettings = SWEEP_SETTINGS
+) -> DataFrame:
+    """Train and test RMSE per regularisation, from models that are trained side by side."""
+    ranks = [settings.rank] * len(penalties)
+    return _errors_of_models(split, settings, ranks, penalties, reg_param=penalties)
 
 
 def training_curve(split: Split, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -78,11 +71,13 @@ def sweep_weights(
     audience: DataFrame | None = None,
     weights: Sequence[float] = ALS_WEIGHTS,
     k: int = LIST_LENGTH,
+    liked_from: float = LIKED_FROM,
 ) -> DataFrame:
     """Ranking quality of the blended lists at each weight, all from one candidate pool."""
     per_weight = pool.withColumn("als_weight", F.explode(F.lit(list(weights))))
     lists = blend(per_weight, F.col("als_weight"), k, per=["user_id", "als_weight"])
-    return compare_lists(lists, "als_weight", weights, relevant_pairs(test), k, audience)
+    relevant = relevant_pairs(test, liked_from)
+    return compare_lists(lists, "als_weight", weights, relevant, k, audience)
 
 
 def compare_recommenders(
@@ -91,6 +86,7 @@ def compare_recommenders(
     test: DataFrame,
     audience: DataFrame | None = None,
     k: int = LIST_LENGTH,
+    liked_from: float = LIKED_FROM,
 ) -> DataFrame:
     """Ranking quality of each model alone and of their blend. A pool holds all three lists."""
     scores = {
@@ -105,7 +101,35 @@ def compare_recommenders(
     scored = pool.select("user_id", "movie_id", F.inline(F.array(*entries))).dropna()
     order = [F.desc("score"), "movie_id"]
     lists = top_within(scored, ["user_id", "recommender"], order, k, "rec_rank")
-    return compare_lists(lists, "recommender", list(scores), relevant_pairs(test), k, audience)
+    relevant = relevant_pairs(test, liked_from)
+    return compare_lists(lists, "recommender", list(scores), relevant, k, audience)
+
+
+def _errors_of_models(
+    split: Split,
+    settings: AlsSettings,
+    ranks: Sequence[int],
+    penalties: Penalties,
+    **labels: Sequence[float],
+) -> DataFrame:
+    with training(split.train, ranks, penalties) as trainer:
+        solution = trainer.iterate(trainer.random_start(settings.seed), settings.iterations)
+    starts = accumulate(ranks, initial=1)
+    per_model = F.array(*(F.slice("features", start, rank) for start, rank in zip(starts, ranks)))
+    users, movies = (
+        side.select("id", per_model.alias("models")) for side in (solution.users, solution.movies)
+    )
+    squared_error = F.greatest(_squared_ratings(split.train) - F.sum("col"), F.lit(0.0))
+    train_errors = (
+        solution.movies.select("n_ratings", F.posexplode("explained"))
+        .groupBy(F.col("pos").alias("model"))
+        .agg(F.sqrt(squared_error / F.sum("n_ratings")).alias("train_rmse"))
+    )
+    return (
+        _test_errors(split.test, users, movies, **labels)
+        .join(train_errors, "model", "left")
+        .select(*labels, "n_scored", "train_rmse", "test_rmse")
+    )
 
 
 def _per_entity(states: list[DataFrame]) -> DataFrame:
@@ -125,7 +149,7 @@ def _squared_ratings(train: DataFrame) -> Column:
 
 
 def _test_errors(
-    test: DataFrame, users: DataFrame, movies: DataFrame, **labels: Sequence[int]
+    test: DataFrame, users: DataFrame, movies: DataFrame, **labels: Sequence[float]
 ) -> DataFrame:
     """One labelled row per ``model``, for factors that hold one vector per model in ``models``."""
     vectors = {

@@ -48,7 +48,7 @@ def lists_of(rows: Iterable[dict], subject: str) -> dict[object, list[dict]]:
     return dict(lists)
 
 
-def solve_side(ratings: list[dict], own: str, partners: Vectors) -> Vectors:
+def solve_side(ratings: list[dict], own: str, partners: Vectors, penalty: float = 0.1) -> Vectors:
     """The textbook half step of alternating least squares, one entity at a time."""
     partner = "movie_id" if own == "user_id" else "user_id"
     by_entity = defaultdict(list)
@@ -57,7 +57,7 @@ def solve_side(ratings: list[dict], own: str, partners: Vectors) -> Vectors:
     solved = {}
     for entity, rows in by_entity.items():
         rated = np.array([partners[row[partner]] for row in rows])
-        gram = rated.T @ rated + 0.1 * len(rows) * np.eye(rated.shape[1])
+        gram = rated.T @ rated + penalty * len(rows) * np.eye(rated.shape[1])
         solved[entity] = np.linalg.solve(gram, rated.T @ [row["rating"] for row in rows])
     return solved
 
@@ -65,11 +65,13 @@ def solve_side(ratings: list[dict], own: str, partners: Vectors) -> Vectors:
 class PlainFit:
     """Textbook alternating least squares from the given movie vectors."""
 
-    def __init__(self, ratings: list[dict], movies: Vectors, iterations: int = 15):
+    def __init__(
+        self, ratings: list[dict], movies: Vectors, iterations: int = 15, penalty: float = 0.1
+    ):
         self.users, self.movies = {}, movies
         for _ in range(iterations):
-            self.users = solve_side(ratings, "user_id", self.movies)
-            self.movies = solve_side(ratings, "movie_id", self.users)
+            self.users = solve_side(ratings, "user_id", self.movies, penalty)
+            self.movies = solve_side(ratings, "movie_id", self.users, penalty)
 
     def scorable(self, rows: list[dict]) -> list[dict]:
         return [r for r in rows if r["user_id"] in self.users and r["movie_id"] in self.movies]
