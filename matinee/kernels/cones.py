@@ -22,23 +22,27 @@ def distinct_directions(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def cones_in_reach(
-    batch: pa.RecordBatch, centres: np.ndarray, most: int | None
+    batch: pa.RecordBatch, centres: np.ndarray, most: int | None, exact: bool = True
 ) -> Iterator[pa.RecordBatch]:
     """One row per vector and cone whose ``reach`` is at least the row's ``least_reach``.
 
     ``reach`` bounds the vector's dot product with any unit vector of the cone. A foreign cone lies
     behind the plane halfway between its centre and the vector's nearest one, so the component of
     the vector that points away from that plane cannot contribute. With ``most``, only that many
-    nearest cones are listed.
+    nearest cones are listed. Unless ``exact``, reach is an estimate from the angle to the centre.
     """
     step = max(1, _TILE_CELLS // len(centres))
     for start in range(0, len(batch), step):
         tile = batch.slice(start, step)
         vectors = to_matrix(tile["vector"])
         closeness = vectors @ centres.T
-        gaps = np.sqrt(np.abs(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T))
-        away = (closeness.max(axis=1, keepdims=True) - closeness) / (gaps + _MARGIN)
-        reach = np.sqrt(np.abs((vectors**2).sum(axis=1, keepdims=True) - away**2))
+        squares = (vectors**2).sum(axis=1, keepdims=True)
+        if exact:
+            gaps = np.sqrt(np.abs(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T))
+            away = (closeness.max(axis=1, keepdims=True) - closeness) / (gaps + _MARGIN)
+            reach = np.sqrt(np.abs(squares - away**2))
+        else:
+            reach = np.abs(np.sqrt(squares) + closeness) / 2
         if most is None or most >= len(centres):
             rows, cones = np.nonzero(reach >= tile["least_reach"].to_numpy()[:, None])
         else:

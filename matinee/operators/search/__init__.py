@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from matinee.operators.search.approximate import ApproximateSearch
-from matinee.operators.search.exact import BoundedSearch, BroadcastSearch, Search
-from matinee.operators.search.layouts import ItemStats
+from matinee.operators.search.blocks import BlockIndex, HeldBlockIndex
+from matinee.operators.search.exact import Audience, BoundedSearch, BroadcastSearch, Search
+from matinee.operators.search.layouts import Directions, ItemStats, Terms, is_sparse
 from matinee.runtime import Limit
 
 BROADCAST_ITEMS = Limit("spark.matinee.broadcastItems", 500_000)
@@ -24,20 +25,30 @@ _BROADCAST_BYTES_PER_ITEM = 512
 SearchFactory = Callable[[DataFrame], Search]
 
 
-def exact_search(items: DataFrame, stats: ItemStats | None = None) -> Search:
+def exact_search(items: DataFrame) -> Search:
     """Prepare ``items``, which are read more than once, for exact searches."""
-    stats = stats or ItemStats.of(items)
-    limit = BROADCAST_ITEMS.of(items.sparkSession)
-    if stats.n_items <= limit and stats.n_bytes <= limit * _BROADCAST_BYTES_PER_ITEM:
-        return BroadcastSearch(items)
-    return BoundedSearch(items, stats)
+    stats = ItemStats.of(items)
+    return BroadcastSearch(items) if _is_small(items, stats) else BoundedSearch(items, stats)
+
 
+def approximate_search(
+    items: DataFrame, recall: float = 0.96, least_promise: float | None = None
+) -> Search:
+    """Prepare ``items`` for searches that find about the share ``recall`` of the best items.
 
-def approximate_search(items: DataFrame, recall: float = 0.96) -> Search:
-    """Prepare ``items`` for searches that find at least about this share of the best items."""
+    Give ``least_promise`` to set the cut by hand. At 0 all blocks are visited.
+    """
     stats = ItemStats.of(items)
-    exact = exact_search(items, stats)
-    return ApproximateSearch(items, stats, exact, recall) if stats.n_items else exact
+    if not stats.n_items:
+        return BroadcastSearch(items)
+    layout = Terms if is_sparse(items) else Directions
+    index = HeldBlockIndex if _is_small(items, stats) else BlockIndex
+    return ApproximateSearch(index(items, stats, layout(items, stats)), recall, least_promise)
+
+
+def _is_small(items: DataFrame, stats: ItemStats) -> bool:
+    limit = BROADCAST_ITEMS.of(items.sparkSession)
+    return stats.n_items <= limit and stats.n_bytes <= limit * _BROADCAST_BYTES_PER_ITEM
 
 
-__all__ = ["BROADCAST_ITEMS", "Search", "SearchFactory", "approximate_search", "exact_search"]
+__all__ = ["Audience", "Search", "SearchFactory", "approximate_search", "exact_search"]

@@ -1,64 +1,84 @@
 """Approximate search: in a single pass, every query visits only its most promising blocks."""
 
 import math
+from dataclasses import dataclass, field, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import squared_length
-from matinee.operators.search.blocks import BlockIndex, Visitors, merge_matches
-from matinee.operators.search.exact import Search
-from matinee.operators.search.layouts import Cones, ItemStats, Terms, is_sparse
+from matinee.operators.search.blocks import BlockIndex
+from matinee.operators.search.exact import Audience, Search
+from matinee.operators.search.layouts import is_sparse
 from matinee.runtime import materialize
 
-_CALIBRATION_QUERIES = 512
+CALIBRATION_QUERIES = 512
 
 
-class ApproximateSearch:
+@dataclass(frozen=True)
+class ApproximateSearch(Search):
     """Lists have their full length and true scores, but may miss some of the best items.
 
-    A block's promise is its bound relative to the query's largest reach. How much promise is worth
-    a visit depends on the data, so the cut that gives the wanted ``recall`` is measured on a sample
-    of the queries against an ``exact`` search.
+    A block's promise is its estimated score relative to the query's largest reach, and it is visited
+    if that comes to ``least_promise``. Unless it is given, that cut is measured once per audience:
+    ``CALIBRATION_QUERIES`` of its members are scored against all items, and the cut is set to give
+    them the wanted ``recall``. A list thus never depends on who else asks at the same time.
     """
 
-    def __init__(self, items: DataFrame, stats: ItemStats, exact: Search, recall: float):
-        if is_sparse(items):
-            layout, self._largest_reach = Terms, F.array_max(F.map_values("vector"))
-        else:
-            layout, self._largest_reach = Cones, F.sqrt(squared_length("vector"))
-        self._index = BlockIndex(items, stats, layout(items, stats))
-        self._exact = exact
-        self._recall = recall
+    index: BlockIndex
+    recall: float
+    least_promise: float | None = None
+    measured: dict[str, float] = field(default_factory=dict)
+
+    def serving(self, audience: Audience) -> Self:
+        if self.least_promise is not None:
+            return self
+        if audience.name not in self.measured:
+            self.measured[audience.name] = self._measure_cut(audience)
+        return replace(self, least_promise=self.measured[audience.name])
 
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
-        index = self._index
+        if self.least_promise is None:
+            raise ValueError("name an audience with serving(), or give least_promise")
+        index = self.index
         visitors = index.admit(queries, seen, exclude_self)
-        least_bound = self._largest_reach * self._least_promise(visitors, seen)
-        stops = index.stops(visitors.queries, least_bound)
-        with_filler = stops.unionByName(index.filler_stops(visitors.queries))
-        return merge_matches(index.visit(visitors, with_filler))
+        stops = index.stops(visitors.queries, _largest_reach(queries) * self.least_promise)
+        return index.lists(visitors, stops.unionByName(index.filler_stops(visitors.queries)))
 
-    def _least_promise(self, visitors: Visitors, seen: DataFrame | None) -> float:
-        index = self._index
-        sample = materialize(
-            visitors.queries.orderBy(F.xxhash64("query_id")).limit(_CALIBRATION_QUERIES)
-        )
-        reaches = F.broadcast(sample.select("query_id", self._largest_reach.alias("largest_reach")))
-        if seen is not None:
-            seen = seen.join(reaches, "query_id", "left_semi")
+    def _measure_cut(self, audience: Audience) -> float:
+        index, members = self.index, audience.rows.select("query_id").distinct()
+        chosen = members.orderBy(F.xxhash64("query_id")).head(CALIBRATION_QUERIES)
+        if not chosen:
+            return 0.0
+        is_chosen = f"query_id IN ({', '.join(str(row.query_id) for row in chosen)})"
+        seen = None if audience.seen is None else audience.seen.where(is_chosen)
+        sample = audience.as_queries(audience.rows.where(is_chosen))
+        visitors = index.admit(sample, seen, audience.exclude_self)
+        sample = visitors.queries
+        everywhere = index.filler_stops(sample.withColumn("need", F.lit(index.n_items)))
+        best_items = materialize(index.lists(visitors, everywhere).select("query_id", "item_id"))
+
+        reaches = sample.select("query_id", _largest_reach(sample).alias("largest_reach"))
         always_made = index.filler_stops(sample).withColumn("bound", F.lit(math.inf))
         offers = index.blocks_at(index.stops(sample).unionByName(always_made))
         promise = F.coalesce(F.try_divide("bound", "largest_reach"), F.lit(math.inf))
-        queries = sample.select("query_id", "vector", "k")
-        best_items = (
-            self._exact.search(queries, seen, visitors.exclude_self)
+        promises = (
+            F.broadcast(best_items)
             .join(index.places(), "item_id")
             .join(offers, ["query_id", "block"])
-            .join(reaches, "query_id")
+            .join(F.broadcast(reaches), "query_id")
             .groupBy("query_id", "item_id")
             .agg(F.max(promise).alias("promise"))
         )
-        return best_items.agg(F.percentile_approx("promise", 1 - self._recall)).first()[0] or 0.0
+        needed = sorted(row.promise for row in promises.collect())
+        # A little lower, so that rounding cannot lose the very block that sets the cut.
+        return needed[int((1 - self.recall) * (len(needed) - 1))] * (1 - 1e-9) if needed else 0.0
+
+
+def _largest_reach(queries: DataFrame) -> Column:
+    if is_sparse(queries):
+        return F.array_max(F.map_values("vector"))
+    return F.sqrt(squared_length("vector"))

@@ -1,7 +1,7 @@
 """Items filed in blocks across the cluster, and the scoring of the blocks that queries visit.
 
 shelf
-    One list of a layout, sorted by falling reach. Surplus copies of a vector get their own.
+    One class of a layout's list, sorted by falling reach. Surplus copies get their own.
 block
     A fixed number of consecutive items on a shelf. Its ``depth`` counts from 0.
 stop
@@ -13,16 +13,18 @@ lane
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.scoring import MATCH_SCHEMA, search_shard
 from matinee.operators.ranking import number_within, top_within
-from matinee.operators.search.layouts import ItemStats, Layout
+from matinee.operators.search.layouts import N_CLASSES, ItemStats, Layout
 from matinee.operators.skew import lookup
-from matinee.runtime import Limit, concurrently, materialize, parallelism
+from matinee.runtime import Limit, concurrently, materialize, parallelism, share
 
 SHARD_ROWS = Limit("spark.matinee.shardRows", 1 << 17)
 LANE_ROWS = Limit("spark.matinee.laneRows", 1 << 16)
@@ -47,7 +49,6 @@ class Visitors:
 
     queries: DataFrame
     long_lists: DataFrame | None
-    exclude_self: bool
 
 
 class BlockIndex:
@@ -55,20 +56,20 @@ class BlockIndex:
 
     def __init__(self, items: DataFrame, stats: ItemStats, layout: Layout):
         shard_rows = SHARD_ROWS.of(items.sparkSession)
+        self.n_items = stats.n_items
         self._layout = layout
-        self._stats = stats
-        self._blocks_per_run = max(1, shard_rows // _RUNS_PER_SHARD // stats.block_rows)
+        self._blocks_per_run = max(1, shard_rows // _RUNS_PER_SHARD // layout.block_rows)
         postings = materialize(_shelved_postings(items, layout))
         self._n_front_shards = math.ceil(postings.count() / shard_rows)
         filed = materialize(
             number_within(postings, "shelf", [F.desc("reach"), "item_id"])
-            .withColumn("depth", F.expr(f"(position - 1) div {stats.block_rows}"))
+            .withColumn("depth", F.expr(f"(position - 1) div {layout.block_rows}"))
             .drop("position", "group_size")
         )
         by_item = self._addressed(filed).repartition("item_id")
         self._tiers, self._shards = concurrently(
             items.sparkSession,
-            lambda: materialize(_tiers(filed)),
+            lambda: materialize(_tiers(filed, layout)),
             lambda: materialize(_by_shard(by_item, "item_id").join(items, "item_id")),
         )
 
@@ -91,8 +92,8 @@ class BlockIndex:
                 long_lists = materialize(_seen_lists(by_shard, "query_id", "shard"))
         need = F.expr(f"bigint(k) + coalesce(n_seen, 0) + {int(exclude_self)}")
         queries = queries.withColumns({"need": need, "floor": F.lit(-math.inf)}).drop("n_seen")
-        stored = materialize(with_seen_column(queries, exclude_self))
-        return Visitors(stored, long_lists, exclude_self)
+        stored = materialize(_with_seen_column(queries, exclude_self))
+        return Visitors(stored, long_lists)
 
     def stops(
         self,
@@ -108,7 +109,7 @@ class BlockIndex:
         return (
             lookup(probes, {"list_id": self._tiers}, costly=True)
             .select(*probes.columns, F.inline("tiers"))
-            .withColumn("bound", F.expr("reach * top_reach"))
+            .withColumn("bound", self._layout.bound())
             .where("first_copy <= need AND bound >= least_bound")
             .select("query_id", "floor", "shelf", "first_depth", "last_depth", "bound")
         )
@@ -120,7 +121,7 @@ class BlockIndex:
             "floor",
             f"{_BY_ID}L AS shelf",
             "0L AS first_depth",
-            f"(least(need, {self._stats.n_items}) - 1) div {self._stats.block_rows} AS last_depth",
+            f"(least(need, {self.n_items}) - 1) div {self._layout.block_rows} AS last_depth",
             "0D AS bound",
         )
 
@@ -133,8 +134,8 @@ class BlockIndex:
         depths = F.explode(F.sequence("first_depth", "last_depth"))
         return self._addressed(stops.withColumn("depth", depths))
 
-    def visit(self, visitors: Visitors, stops: DataFrame) -> DataFrame:
-        """Each query's ranked best matches at its stops, separately for every shard."""
+    def lists(self, visitors: Visitors, stops: DataFrame) -> DataFrame:
+        """Each query's ranked best matches at its stops."""
         spark = stops.sparkSession
         orders = materialize(_by_shard(self.blocks_at(stops), "query_id", "floor"))
         n_orders = orders.count()
@@ -165,7 +166,7 @@ class BlockIndex:
             .groupBy("task", "shard", "lane")
             for side in (queries, items)
         )
-        return left.cogroup(right).applyInArrow(search_shard, MATCH_SCHEMA)
+        return _merged(left.cogroup(right).applyInArrow(search_shard, MATCH_SCHEMA))
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
         """The fronts of many lists share a shard; each later run of a long list is one itself."""
@@ -175,7 +176,50 @@ class BlockIndex:
         return rows.withColumns({"shard": shard, "block": F.xxhash64("shelf", "depth")})
 
 
-def with_seen_column(queries: DataFrame, exclude_self: bool) -> DataFrame:
+class HeldBlockIndex(BlockIndex):
+    """An index over items of a checked, small size. Every task holds all of its blocks."""
+
+    def __init__(self, items: DataFrame, stats: ItemStats, layout: Layout):
+        super().__init__(items, stats, layout)
+        blocks = F.flatten(F.collect_list("blocks")).alias("blocks")
+        filed = self._shards.groupBy("item_id").agg(blocks).join(items, "item_id")
+        self._items = items
+        self._shared = share(items.sparkSession, filed.toArrow())
+
+    def admit(self, queries: DataFrame, seen: DataFrame | None, exclude_self: bool) -> Visitors:
+        asking = with_known_seen(queries, seen, self._items, exclude_self)
+        columns = {"need": F.expr("bigint(k) + size(seen)"), "floor": F.lit(-math.inf)}
+        return Visitors(materialize(asking.withColumns(columns)), None)
+
+    def lists(self, visitors: Visitors, stops: DataFrame) -> DataFrame:
+        shared = self._shared
+
+        def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from search_shard(pa.table(batch), shared.value).to_batches()
+
+        blocks = F.collect_set("block").alias("blocks")
+        routes = self.blocks_at(stops).groupBy("query_id").agg(blocks)
+        n_tasks = parallelism(stops.sparkSession)
+        asking = visitors.queries.join(routes, "query_id").repartition(n_tasks)
+        return asking.mapInArrow(best_matches, MATCH_SCHEMA)
+
+
+def with_known_seen(
+    queries: DataFrame, seen: DataFrame | None, items: DataFrame, exclude_self: bool
+) -> DataFrame:
+    """Spread the queries over all cores, each with those of a few ``items`` that it has ``seen``."""
+    n_tasks = parallelism(queries.sparkSession)
+    queries = queries.select("query_id", "vector", "k").repartition(n_tasks, "query_id")
+    if seen is not None:
+        # Keeping only these items bounds the array, however much a user has rated.
+        known = seen.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
+        per_query = known.groupBy("query_id").agg(F.collect_set("item_id").alias("seen"))
+        queries = queries.join(per_query, "query_id", "left")
+    return _with_seen_column(queries, exclude_self)
+
+
+def _with_seen_column(queries: DataFrame, exclude_self: bool) -> DataFrame:
     """Complete the ``seen`` array that the scoring kernel masks."""
     seen = F.array().cast("array<bigint>")
     if "seen" in queries.columns:
@@ -183,7 +227,7 @@ def with_seen_column(queries: DataFrame, exclude_self: bool) -> DataFrame:
     return queries.withColumn("seen", F.concat(seen, F.array("query_id")) if exclude_self else seen)
 
 
-def merge_matches(matches: DataFrame) -> DataFrame:
+def _merged(matches: DataFrame) -> DataFrame:
     """One list per query from its lists in several shards, which may share items."""
     distinct = (
         matches.repartition("query_id")
@@ -216,19 +260,18 @@ def _shelved_postings(items: DataFrame, layout: Layout) -> DataFrame:
     annex = F.greatest(F.lit(0), F.ceil(F.log2(F.col("copy") / _FRONT_COPIES)))
     listed = layout.postings().join(copies, "item_id")
     by_id = items.selectExpr("item_id", f"{_BY_ID}L AS shelf", "0D AS reach")
-    return listed.withColumn("shelf", F.col("list_id") * 64 + annex).unionByName(
-        by_id, allowMissingColumns=True
-    )
+    shelf = (F.col("list_id") * N_CLASSES + F.col("class")) * 64 + annex
+    return listed.withColumn("shelf", shelf).unionByName(by_id, allowMissingColumns=True)
 
 
-def _tiers(filed: DataFrame) -> DataFrame:
+def _tiers(filed: DataFrame, layout: Layout) -> DataFrame:
     """Summarise each list as stretches of blocks that grow geometrically, so there are few."""
     tier = F.floor(_TIERS_PER_DOUBLING * F.log2(F.col("depth") + 1))
     summary = F.struct(
         "shelf",
         F.min("depth").alias("first_depth"),
         F.max("depth").alias("last_depth"),
-        F.max("reach").alias("top_reach"),
+        *(F.max(name).alias(f"top_{name}") for name in layout.measures),
         F.min("copy").alias("first_copy"),
     )
     return (

@@ -1,22 +1,41 @@
 """Exact searches: one for item tables of a checked, small size, and one for all others."""
 
 import math
-from collections.abc import Iterator
-from typing import Protocol
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Protocol, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.scoring import MATCH_SCHEMA, longest_first, search_all
-from matinee.operators.search.blocks import BlockIndex, merge_matches, with_seen_column
+from matinee.operators.search.blocks import BlockIndex, with_known_seen
 from matinee.operators.search.layouts import Cones, ItemStats, RarestSharedTerm, is_sparse
-from matinee.runtime import materialize, parallelism
+from matinee.runtime import materialize, share
 
 _LISTS_FOR_FLOOR = 6
 
 
+@dataclass(frozen=True)
+class Audience:
+    """Everyone who may ask one kind of question, whoever asks just now.
+
+    ``rows`` have a ``query_id``, and ``as_queries`` turns those of some ids into their queries.
+    """
+
+    name: str
+    rows: DataFrame
+    as_queries: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    seen: DataFrame | None = None
+    exclude_self: bool = False
+
+
 class Search(Protocol):
+    def serving(self, audience: Audience) -> Self:
+        """The search as tuned for an audience. An exact one needs no tuning."""
+        return self
+
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
@@ -27,34 +46,32 @@ class Search(Protocol):
         """
 
 
-class BroadcastSearch:
+class BroadcastSearch(Search):
     """Gives every task the items and streams the queries past them."""
 
     def __init__(self, items: DataFrame):
         table = items.select("item_id", "vector").toArrow()
-        self._ids = F.broadcast(items.select("item_id"))
-        self._items = items.sparkSession.sparkContext.broadcast(table)
+        self._items = items
+        self._shared = share(items.sparkSession, {"items": table})
 
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
-        items, n_tasks = self._items, parallelism(queries.sparkSession)
+        shared = self._shared
 
         def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = longest_first(items.value) if len(items.value) else []
+            # A worker keeps the value of a broadcast between tasks, and with it the blocks.
+            held = shared.value
+            if "blocks" not in held:
+                held["blocks"] = longest_first(held["items"]) if len(held["items"]) else []
             for batch in filter(len, batches):
-                yield from search_all(pa.table(batch), blocks).to_batches()
+                yield from search_all(pa.table(batch), held["blocks"]).to_batches()
 
-        queries = queries.select("query_id", "vector", "k").repartition(n_tasks, "query_id")
-        if seen is not None:
-            # Keeping only broadcast items bounds the array, however much a user has rated.
-            known = seen.join(self._ids, "item_id", "left_semi")
-            per_query = known.groupBy("query_id").agg(F.collect_set("item_id").alias("seen"))
-            queries = queries.join(per_query, "query_id", "left")
-        return with_seen_column(queries, exclude_self).mapInArrow(best_matches, MATCH_SCHEMA)
+        asking = with_known_seen(queries, seen, self._items, exclude_self)
+        return asking.mapInArrow(best_matches, MATCH_SCHEMA)
 
 
-class BoundedSearch:
+class BoundedSearch(Search):
     """Searches a block index in two passes.
 
     The first looks at a few promising blocks per query, which gives a floor under its k-th score.
@@ -71,11 +88,11 @@ class BoundedSearch:
         index = self._index
         visitors = index.admit(queries, seen, exclude_self)
         promising = index.stops(visitors.queries, most_lists=_LISTS_FOR_FLOOR)
-        first_lists = merge_matches(index.visit(visitors, promising.where("first_depth = 0")))
+        first_lists = index.lists(visitors, promising.where("first_depth = 0"))
         floors = first_lists.where("rank = k").selectExpr("query_id", "score AS floor")
         queries = visitors.queries.drop("floor").join(materialize(floors), "query_id", "left")
         queries = queries.fillna({"floor": -math.inf})
         # A score half a millionth below the floor is still rounded to it.
         stops = index.stops(queries, F.expr("floor - 1e-6 - 1e-9 * abs(floor)"))
         with_filler = stops.unionByName(index.filler_stops(queries.where("floor <= 0")))
-        return merge_matches(index.visit(visitors, with_filler))
+        return index.lists(visitors, with_filler)

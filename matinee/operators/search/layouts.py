@@ -1,11 +1,14 @@
 """Ways to file items in lists, so that a query can tell which parts of which lists matter.
 
 A layout gives items and queries a ``reach`` in each of their lists. In an exact layout, any pair
-with a score above 0 shares a list in which the product of their reaches is at least that score.
+with a score above 0 shares a list in which the product of their reaches is at least that score. A
+layout may divide its lists into classes, and give each a tighter ``bound`` than that product.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,6 +21,8 @@ from matinee.kernels.cones import cones_in_reach, distinct_directions
 from matinee.operators.skew import lookup
 from matinee.runtime import materialize, parallelism
 
+N_CLASSES = 6
+
 _MOST_CONES = 4096
 # When lengths differ, order by length prunes most, and cones pay off only if they are this deep.
 _BLOCKS_PER_DEEP_CONE = 256
@@ -45,8 +50,15 @@ class ItemStats:
 
 
 class Layout(Protocol):
+    block_rows: int
+    measures: tuple[str, ...] = ("reach",)
+
     def postings(self) -> DataFrame:
-        """``item_id``, ``list_id`` and ``reach`` for every list that an item is filed in."""
+        """``item_id``, ``list_id``, ``class`` and the ``measures``, for every list of an item."""
+
+    def bound(self) -> Column:
+        """A probe's best score in some blocks, given the ``top_`` value of each measure there."""
+        return F.col("reach") * F.col("top_reach")
 
     def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
         """The queries without their vectors, once per useful ``list_id``, with their ``reach``.
@@ -56,46 +68,69 @@ class Layout(Protocol):
         """
 
 
-class Cones:
+class Cones(Layout):
     """Dense vectors, each filed once under the nearest of some sampled directions. Exact."""
 
+    _is_exact = True
+
     def __init__(self, items: DataFrame, stats: ItemStats):
         length = F.sqrt(squared_length("vector"))
         longest, typical = items.agg(F.max(length), F.percentile_approx(length, 0.9, 100)).first()
-        depth = _BLOCKS_PER_DEEP_CONE if typical < 0.99 * longest else 1
-        n_cones = min(_MOST_CONES, 1 + stats.n_items // (depth * stats.block_rows))
-        sample = items.orderBy(F.xxhash64("item_id")).limit(n_cones).select("vector").toArrow()
+        n_cones, self.block_rows = self._shape(stats, lengths_differ=typical < 0.99 * longest)
+        sample = items.orderBy(F.xxhash64("item_id")).limit(min(n_cones, _MOST_CONES)).toArrow()
         self._items = items
         self._longest = longest
         self._centres = distinct_directions(sample["vector"])
 
     def postings(self) -> DataFrame:
-        return self._cones(self._items.withColumn("least_reach", F.lit(0.0)), most=1)
+        items = self._items.withColumns({"class": F.lit(0), "least_reach": F.lit(0.0)})
+        return self._cones(items, most=1, exact=True)
 
     def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
         least_reach = F.coalesce(F.try_divide("least_bound", F.lit(self._longest)), F.lit(0.0))
         non_zero = queries.where(F.exists("vector", lambda x: x != 0))
-        return self._cones(non_zero.withColumn("least_reach", least_reach), most)
+        return self._cones(non_zero.withColumn("least_reach", least_reach), most, self._is_exact)
+
+    def _shape(self, stats: ItemStats, lengths_differ: bool) -> tuple[int, int]:
+        """The number of cones, and of rows in a block."""
+        depth = _BLOCKS_PER_DEEP_CONE if lengths_differ else 1
+        return 1 + stats.n_items // (depth * stats.block_rows), stats.block_rows
 
-    def _cones(self, rows: DataFrame, most: int | None) -> DataFrame:
+    def _cones(self, rows: DataFrame, most: int | None, exact: bool) -> DataFrame:
         centres = self._centres
 
         def list_cones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from cones_in_reach(batch, centres, most)
+                yield from cones_in_reach(batch, centres, most, exact)
 
         kept = rows.drop("vector", "least_reach").dtypes
         schema = "".join(f"{name} {kind}, " for name, kind in kept) + "list_id long, reach double"
         return rows.repartition(parallelism(rows.sparkSession)).mapInArrow(list_cones, schema)
 
 
-class Terms:
+class Directions(Cones):
+    """Many cones at any size, and a query's reach falls with its angle to a cone's centre.
+
+    This only estimates where good matches are, so it serves approximate searches.
+    """
+
+    _is_exact = False
+
+    def _shape(self, stats: ItemStats, lengths_differ: bool) -> tuple[int, int]:
+        root = math.isqrt(stats.n_items)
+        return (math.ceil(math.cbrt(stats.n_items)) if lengths_differ else root), 16 + root // 2
+
+
+class Terms(Layout):
     """Sparse vectors, filed under each of their terms with the term's weight as reach.
 
     This only estimates where good matches are, so it serves approximate searches.
     """
 
+    _probe_columns = ("reach",)
+
     def __init__(self, items: DataFrame, stats: ItemStats):
+        self.block_rows = stats.block_rows
         self._items = items
         self._list_id = F.col("term").cast("long")
         if _has_text_terms(items):
@@ -104,7 +139,8 @@ class Terms:
 
     def postings(self) -> DataFrame:
         entries = self._with_reach(_entries(self._items), "item_id")
-        return entries.select("item_id", self._list_id.alias("list_id"), "reach")
+        columns = dict.fromkeys(["class", *self.measures])
+        return entries.select("item_id", self._list_id.alias("list_id"), *columns)
 
     def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
         entries = self._with_reach(_entries(queries), "query_id")
@@ -113,10 +149,10 @@ class Terms:
             entries = entries.withColumn("turn", F.row_number().over(by_promise))
             entries = entries.where(F.col("turn") <= most)
         kept = queries.drop("vector").columns
-        return entries.select(*kept, self._list_id.alias("list_id"), "reach")
+        return entries.select(*kept, self._list_id.alias("list_id"), *self._probe_columns)
 
     def _with_reach(self, entries: DataFrame, owner: str) -> DataFrame:
-        return entries.withColumn("reach", F.col("weight"))
+        return entries.withColumns({"reach": F.col("weight"), "class": F.lit(0)})
 
     def _promise(self) -> Column:
         return F.col("weight")
@@ -128,18 +164,40 @@ class RarestSharedTerm(Terms):
     A vector's reach at a term is the length of its part from that term on to its commonest one.
     Two vectors share nothing outside their parts from their rarest shared term, so there the
     product of the reaches bounds the score. Reach is small in the long lists of common terms.
+
+    A taste profile has dozens of terms, and a movie can share only its few. So a posting's class
+    is its item's number of commoner terms, and their part, of length ``rest``, can meet no more than
+    as many of the query's heaviest commoner weights. The last class holds all longer items.
     """
 
+    measures = ("reach", "weight", "rest", "class")
+    _probe_columns = ("reach", "weight", "rests")
+
     def __init__(self, items: DataFrame, stats: ItemStats):
         super().__init__(items, stats)
         self._frequencies = materialize(
             _entries(items).groupBy("term").agg(F.count("*").alias("frequency"))
         )
 
+    def bound(self) -> Column:
+        return F.least(super().bound(), F.expr("weight * top_weight + rests[top_class] * top_rest"))
+
     def _with_reach(self, entries: DataFrame, owner: str) -> DataFrame:
         commonest_first = Window.partitionBy(owner).orderBy(F.desc("frequency"), "term")
-        reach = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(commonest_first))
-        return lookup(entries, {"term": self._frequencies}).withColumn("reach", reach)
+        commoner = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
+        square = F.col("weight") * F.col("weight")
+        heaviest = (F.coalesce(F.get("squares", i), F.lit(0.0)) for i in range(N_CLASSES - 2))
+        rests = map(F.sqrt, accumulate(heaviest, initial=F.lit(0.0)))
+        parts = {
+            "rest": F.sqrt(F.coalesce(F.sum(square).over(commoner), F.lit(0.0))),
+            "class": F.least(F.count("*").over(commoner), F.lit(N_CLASSES - 1)).cast("int"),
+            "squares": F.reverse(F.sort_array(F.collect_list(square).over(commoner))),
+        }
+        return (
+            lookup(entries, {"term": self._frequencies})
+            .withColumns(parts)
+            .withColumns({"reach": F.hypot("weight", "rest"), "rests": F.array(*rests, "rest")})
+        )
 
     def _promise(self) -> Column:
         """Heavy terms first, but only after those whose lists are long enough to fill a result."""

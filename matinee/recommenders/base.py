@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.frames import constant_table
-from matinee.operators.search import SearchFactory, exact_search
+from matinee.operators.search import Audience, SearchFactory, exact_search
 from matinee.sources.saved_models import ModelParts
 
 LIST_LENGTH = 10
@@ -75,6 +75,10 @@ def as_queries(
     return wanted.selectExpr(f"bigint({key}) AS query_id", f"{vector} AS vector", "n AS k")
 
 
+def all_seeds(vectors: DataFrame, n: int) -> Audience:
+    return Audience(f"seeds-{n}", as_queries(vectors, "movie_id", n), exclude_self=True)
+
+
 def as_seen(pairs: DataFrame | None) -> DataFrame | None:
     if pairs is None:
         return None

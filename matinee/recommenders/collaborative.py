@@ -6,18 +6,19 @@ from typing import Literal, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import LIKED_FROM
+from matinee.functions.ratings import LIKED_FROM, PAIR
 from matinee.functions.vectors import dot, is_usable, unit_array
 from matinee.operators.als import AlsSettings, Solution, training
 from matinee.operators.frames import fingerprint, side_by_side
 from matinee.operators.metrics import prediction_error, ranking_quality, relevant_pairs
 from matinee.operators.preparation import Split, center_ratings, user_means
-from matinee.operators.search import Search, SearchFactory, exact_search
+from matinee.operators.search import Audience, Search, SearchFactory, exact_search
 from matinee.operators.skew import lookup
 from matinee.recommenders.base import (
     LIST_LENGTH,
     Recommender,
     Subjects,
+    all_seeds,
     as_items,
     as_lists,
     as_queries,
@@ -103,16 +104,18 @@ class CollaborativeRecommender(Recommender):
 
         The movie vectors stay as they are, and the model serves the new users from now on.
         """
-        settings, factors = self.settings, self.factors
-        known_users = factors.users.select("user_id", "features")
-        of_new_users = lookup(ratings, {"user_id": known_users}, "left_anti", costly=True)
-        usable = self._of_known_movies(of_new_users)
-        with training(usable, [settings.rank], settings.regularisation) as trainer:
-            solved = trainer.solve_users(factors.movies.withColumnRenamed("movie_id", "id"))
-        new_users = _named(solved, "user_id")
-        self._using(replace(factors, users=known_users.union(new_users.drop("n_ratings"))))
+        factors = self.factors
+        users, new_users = self._extended(ratings, factors.users, factors.movies, "user_id")
+        self._using(replace(factors, users=users))
         return new_users
 
+    def fold_in_movies(self, ratings: DataFrame) -> DataFrame:
+        """Like :meth:`fold_in`, for the movies without a vector, against fixed user vectors."""
+        factors = self.factors
+        movies, new_movies = self._extended(ratings, factors.movies, factors.users, "movie_id")
+        self._using(replace(factors, movies=movies))
+        return new_movies
+
     def predict(self, rows: DataFrame, cold_start: Literal["drop", "keep"] = "drop") -> DataFrame:
         """Add the unclipped ``prediction`` for each row's user and movie.
 
@@ -138,17 +141,27 @@ class CollaborativeRecommender(Recommender):
         return joined.select(*rows.columns, prediction, coverage.alias("coverage"))
 
     def recommend(
-        self, n: int = LIST_LENGTH, users: Subjects = None, seen: DataFrame | None = None
+        self,
+        n: int = LIST_LENGTH,
+        users: Subjects = None,
+        seen: DataFrame | None = None,
+        user_factors: DataFrame | None = None,
     ) -> DataFrame:
-        """Each known user's ``n`` best-predicted movies, leaving out only the pairs in ``seen``."""
-        queries = as_queries(self.factors.users, "user_id", n, users, "features")
-        matches = self.movie_search().search(queries, as_seen(seen))
+        """Each known user's ``n`` best-predicted movies, leaving out only the pairs in ``seen``.
+
+        Predictions are ranked and listed with six decimals. Pass ``user_factors`` if a smaller
+        table than the model's own holds the vectors of these users.
+        """
+        vectors = self.factors.users if user_factors is None else user_factors
+        everyone = as_queries(self.factors.users, "user_id", n, vector="features")
+        search = self.movie_search().serving(Audience(f"users-{n}", everyone))
+        matches = search.search(as_queries(vectors, "user_id", n, users, "features"), as_seen(seen))
         return as_lists(matches, "user_id", "als_score")
 
     def similar_movies(self, n: int = LIST_LENGTH, seeds: Subjects = None) -> DataFrame:
         """Each movie's ``n`` nearest others by the cosine of their vectors, that is by audience."""
         directions = self.factors.movies.select("movie_id", unit_array("features").alias("vector"))
-        search = self._prepare_search(as_items(directions))
+        search = self._prepare_search(as_items(directions)).serving(all_seeds(directions, n))
         matches = search.search(as_queries(directions, "movie_id", n, seeds), exclude_self=True)
         return as_lists(matches, "seed_movie_id", "cosine")
 
@@ -163,11 +176,10 @@ class CollaborativeRecommender(Recommender):
 
         Pass ``lists`` if the result of ``recommend(k)`` is stored already.
         """
-        lists = self.recommend(k) if lists is None else lists
-        return side_by_side(
-            prediction_error(self.predict(test)),
-            ranking_quality(lists, relevant_pairs(test, liked_from), k),
-        )
+        relevant = relevant_pairs(test, liked_from)
+        lists = self.recommend(k, users=relevant) if lists is None else lists
+        error = prediction_error(self.predict(test))
+        return side_by_side(error, ranking_quality(lists, relevant, k))
 
     def limited_to(self, catalog: DataFrame) -> Self:
         """A recommender that knows only the movies in ``catalog``."""
@@ -194,6 +206,19 @@ class CollaborativeRecommender(Recommender):
         self._factors, self._search = factors, None
         return self
 
+    def _extended(
+        self, ratings: DataFrame, side: DataFrame, partners: DataFrame, key: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """One side's vectors with those of its newcomers added, and the added ones alone."""
+        (partner,) = set(PAIR) - {key}
+        known = side.select(key, "features")
+        of_newcomers = lookup(ratings, {key: known}, "left_anti", costly=True)
+        usable = lookup(of_newcomers, {partner: partners.select(partner)}, "left_semi")
+        with training(usable, [self.settings.rank], self.settings.regularisation) as trainer:
+            solve = trainer.solve_users if key == "user_id" else trainer.solve_movies
+            added = _named(solve(partners.withColumnRenamed(partner, "id")), key)
+        return known.union(added.drop("n_ratings")), added
+
     def _of_known_movies(self, ratings: DataFrame) -> DataFrame:
         return lookup(ratings, {"movie_id": self.factors.movies.select("movie_id")}, "left_semi")
 

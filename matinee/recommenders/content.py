@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import LIKED_FROM
 from matinee.operators.blend import with_titles
 from matinee.operators.profiles import taste_sums, unit_profiles
-from matinee.operators.search import Search, SearchFactory, exact_search
+from matinee.operators.search import Audience, Search, SearchFactory, exact_search
 from matinee.operators.skew import lookup, spread_out
 from matinee.operators.tfidf import N_BUCKETS, BucketWeights, keyword_vectors
 from matinee.recommenders.base import (
     LIST_LENGTH,
     Recommender,
     Subjects,
+    all_seeds,
     as_items,
     as_lists,
     as_queries,
@@ -72,7 +73,8 @@ class ContentRecommender(Recommender):
             known = queries.select("query_id").toArrow()["query_id"].to_pylist()
             if unknown := sorted(set(seeds).difference(known)):
                 raise ValueError(f"the content index has no movies {unknown}")
-        matches = self.movie_search().search(queries, exclude_self=exclude_self)
+        search = self.movie_search().serving(all_seeds(self.vectors, n))
+        matches = search.search(queries, exclude_self=exclude_self)
         return self._lists(matches, "seed_movie_id", titles)
 
     def similar_to_each(self, wishes: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ class ContentRecommender(Recommender):
     def neighbours_of(self, new_movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """The ``n`` indexed movies most like each movie of another catalog, without refitting."""
         queries = as_queries(self.weights.vectorise(new_movies), "movie_id", n)
-        return self._lists(self.movie_search().search(queries), "new_movie_id", titles=True)
+        search = self.movie_search().serving(all_seeds(self.vectors, n))
+        return self._lists(search.search(queries), "new_movie_id", titles=True)
 
     def profiles(self, ratings: DataFrame) -> DataFrame:
         """The unit-length, rating-weighted sum of the vectors of each user's liked movies."""
@@ -109,7 +112,14 @@ class ContentRecommender(Recommender):
         profiles = self.profiles(of_users(ratings)) if profiles is None else profiles
         seen = of_users(ratings if seen is None else seen)
         queries = as_queries(profiles, "user_id", n, users)
-        return self._lists(self.movie_search().search(queries, as_seen(seen)), "user_id", titles)
+        everyone = Audience(
+            f"users-{n}",
+            ratings.withColumn("query_id", F.col("user_id").cast("long")),
+            lambda rows: as_queries(self.profiles(rows), "user_id", n),
+            as_seen(ratings),
+        )
+        matches = self.movie_search().serving(everyone).search(queries, as_seen(seen))
+        return self._lists(matches, "user_id", titles)
 
     def movie_search(self) -> Search:
         """The search over the content index, which is prepared once."""

@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.filesystem import open_path
@@ -34,6 +34,7 @@ ONE_MACHINE_SETTINGS = {
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_broadcasts: ContextVar[list[Broadcast] | None] = ContextVar("broadcasts", default=None)
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of checked size. Executors drop it when the scratch scope ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if (in_scope := _broadcasts.get()) is not None:
+        in_scope.append(shared)
+    return shared
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the jobs of one fill the cores another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -126,13 +135,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep what the block materialises in a new folder, and remove that folder at its end."""
-    own_folder = new_folder(spark, "scratch")
-    token = _scratch_folder.set(own_folder)
+    """At the end of the block, remove what it has materialised and release what it has shared."""
+    own_folder, shared = new_folder(spark, "scratch"), []
+    folder_token, shared_token = _scratch_folder.set(own_folder), _broadcasts.set(shared)
     try:
         yield
     finally:
-        _scratch_folder.reset(token)
+        _scratch_folder.reset(folder_token)
+        _broadcasts.reset(shared_token)
+        for broadcast in shared:
+            broadcast.unpersist()
         filesystem, path = open_path(spark, own_folder)
         filesystem.delete(path, True)
 

@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.search import approximate_search, exact_search
+from matinee import Warehouse
+from matinee.operators.search import Audience, approximate_search, exact_search
 from matinee.operators.search.blocks import BlockIndex
 from matinee.operators.search.exact import BoundedSearch, BroadcastSearch
-from matinee.operators.search.layouts import Cones, ItemStats, RarestSharedTerm
+from matinee.operators.search.layouts import Cones, ItemStats, Layout, RarestSharedTerm
+from matinee.plans.models import content_model
+from matinee.recommenders.base import as_items, as_queries, as_seen
+from matinee.runtime import materialize, session_settings
 from tests.search_cases import SearchCase
 from tests.support import assert_same_rows, rows_of
 
@@ -52,11 +56,49 @@ def test_bounds_spare_a_query_most_of_the_items(spark, kind, layout):
     assert 0 < scored_pairs < 0.1 * case.scores.size
 
 
+def test_counting_a_movie_s_terms_spares_taste_profiles_many_pairs(
+    spark, larger_sample_dir, monkeypatch
+):
+    data = Warehouse(spark, larger_sample_dir)
+    model = content_model(data)
+    items, stats = as_items(model.vectors), ItemStats.of(as_items(model.vectors))
+    index = BlockIndex(items, stats, RarestSharedTerm(items, stats))
+    profiles, seen = as_queries(model.profiles(data.ratings()), "user_id", 10), data.ratings()
+    lists = exact_search(items).search(profiles, as_seen(seen))
+    floors = lists.where("rank = 10").select("query_id", "score")
+    queries = materialize(index.admit(profiles, None, False).queries.join(floors, "query_id"))
+
+    def scored_pairs():
+        blocks = index.blocks_at(index.stops(queries, F.col("score")))
+        return blocks.join(index.places(), "block").count()
+
+    with_classes = scored_pairs()
+    monkeypatch.setattr(RarestSharedTerm, "bound", Layout.bound)
+    assert with_classes < 0.6 * scored_pairs()
+
+
+def test_an_approximate_list_is_the_same_alone_and_among_all(spark, sample_dir):
+    data = Warehouse(spark, sample_dir)
+    everyone = content_model(data, approximate_search).recommend(data.ratings())
+    user = everyone.first()["user_id"]
+    alone = content_model(data, approximate_search).recommend(data.ratings(), users=[user])
+    assert_same_rows(alone, everyone.where(F.col("user_id") == user))
+
+
+def test_an_approximate_list_is_the_same_from_a_held_and_a_sharded_index(spark):
+    items, queries, seen = as_frames(spark, SearchCase(5, "dense", n_items=600, n_queries=60))
+    held = approximate_search(items, least_promise=1.5).search(queries, seen)
+    with session_settings(spark, {"spark.matinee.broadcastItems": 5}):
+        assert_same_rows(approximate_search(items, least_promise=1.5).search(queries, seen), held)
+
+
 @pytest.mark.parametrize("kind", ["dense", "buckets"])
 def test_approximate_lists_are_full_truly_scored_and_mostly_right(spark, kind):
     case = SearchCase(4, kind, n_items=1500, n_queries=700)
     items, queries, seen = as_frames(spark, case)
-    found, best = rows_of(approximate_search(items).search(queries, seen)), case.best()
+    first_half = Audience("first half", queries.where("query_id < 350"), seen=seen)
+    search = approximate_search(items).serving(first_half)
+    found, best = rows_of(search.search(queries, seen)), case.best()
     place = {item: index for index, item in enumerate(case.items["item_id"].to_pylist())}
     seen_by = [set(ids) for ids in case.queries["seen"].to_pylist()]
     last_score = {row["query_id"]: row["score"] for row in best}
@@ -67,3 +109,5 @@ def test_approximate_lists_are_full_truly_scored_and_mostly_right(spark, kind):
     assert all(r["score"] == case.scores[r["query_id"], place[r["item_id"]]] for r in found)
     assert not any(r["item_id"] in seen_by[r["query_id"]] for r in found)
     assert sum(r["score"] >= last_score[r["query_id"]] for r in found) >= 0.9 * len(found)
+    held_out = [r for r in found if r["query_id"] >= 350]
+    assert sum(r["score"] >= last_score[r["query_id"]] for r in held_out) >= 0.9 * len(held_out)
