@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from matinee.jobs.ingest import ingest_both, ingest_ratings
 from matinee.jobs.prepare import PreparedData, prepare
 from matinee.operators.als import AlsSettings
+from matinee.operators.blend import collaborative_lists
 from matinee.operators.frames import union_all
 from matinee.operators.preparation import split_by_time
 from matinee.recommenders import CollaborativeRecommender, ContentRecommender, HybridRecommender
 from matinee.recommenders.base import LIST_LENGTH
 from matinee.recommenders.hybrid import ALS_WEIGHT
+from matinee.runtime import materialize
 from matinee.sources.tables import write_table, write_tables
 
 
@@ -61,9 +63,10 @@ def run_hybrid(
     """Prepare, train both models; write ``model``, ``metrics`` and ``recommendations``."""
     data = prepare(spark, rating_files, catalog_files, output)
     model = train_hybrid(data, output, settings, als_weight)
-    metrics = model.collaborative.evaluate(data.split.test, n)
-    recommendations, _ = write_tables(output, recommendations=model.recommend(n), metrics=metrics)
-    return recommendations
+    pool = materialize(model.candidate_pool(n))
+    metrics = model.collaborative.evaluate(data.split.test, n, lists=collaborative_lists(pool, n))
+    lists, _ = write_tables(output, recommendations=model.lists_from(pool, n), metrics=metrics)
+    return lists
 
 
 def train_hybrid(

@@ -41,6 +41,12 @@ def pool_candidates(
     )
 
 
+def collaborative_lists(pool: DataFrame, n: int) -> DataFrame:
+    """The factor model's own top ``n``, which is the start of what it put in the pool."""
+    proposed = pool.where(F.col("als_raw").isNotNull())
+    return top_within(proposed, ["user_id"], [F.desc("als_raw"), "movie_id"], n, "rec_rank")
+
+
 def hybrid_score(als_weight: float | Column) -> Column:
     """The rounded weighted mean of a pooled candidate's scaled scores."""
     als, content = F.col("als_scaled"), F.col("content_scaled")

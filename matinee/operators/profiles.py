@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import LIKED_FROM, PAIR, is_liked
-from matinee.functions.vectors import collect_map, unit_map
+from matinee.functions.scores import round_score
+from matinee.functions.vectors import collect_map, sparse_dot, unit_map
 from matinee.operators.preparation import user_means
+from matinee.operators.ranking import top_within
 from matinee.operators.skew import aggregate_per_key, hot_keys, lookup
+from matinee.runtime import materialize
 
 
 def taste_sums(ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED_FROM) -> DataFrame:
@@ -55,6 +58,33 @@ def predict_by_content(
     return with_means.select(*PAIR, prediction.alias("content_prediction"))
 
 
+def strongest_reasons(
+    lists: DataFrame, history: DataFrame, vectors: DataFrame, liked_from: float = LIKED_FROM
+) -> DataFrame:
+    """Add to stored ``lists`` the other liked movie that contributes most to each entry, or nulls.
+
+    A movie contributes the sum of the user's likes of it times its similarity to the entry. Every
+    like looks up its user's short list, so a hot user's likes stay spread out, and each task keeps
+    only its best reason per entry.
+    """
+    likes = history.where(is_liked(liked_from)).groupBy(*PAIR).agg(F.sum("rating").alias("stars"))
+    entries = F.collect_list(F.struct("movie_id", "vector")).alias("entries")
+    listed = materialize(_with_vectors(lists, vectors).groupBy("user_id").agg(entries))
+    liked = vectors.selectExpr("movie_id", "title AS because_title", "vector AS liked_vector")
+    contribution = round_score(F.col("stars") * sparse_dot("liked_vector", "vector"))
+    contributions = (
+        lookup(likes, {"movie_id": liked, "user_id": listed}, costly=True)
+        .withColumnRenamed("movie_id", "because_movie_id")
+        .select("*", F.inline("entries"))
+        .where("movie_id != because_movie_id")
+        .where("arrays_overlap(map_keys(liked_vector), map_keys(vector))")
+        .select(*PAIR, "because_movie_id", "because_title", contribution.alias("contribution"))
+    )
+    order = [F.desc("contribution"), "because_movie_id"]
+    reasons = top_within(contributions, PAIR, order, 1, "place").where("contribution > 0")
+    return lists.join(reasons, PAIR, "left").select(*lists.columns, *contributions.columns[2:])
+
+
 def _with_vectors(rows: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
     return lookup(rows, {"movie_id": vectors.select("movie_id", "vector")}, how)
 

@@ -99,3 +99,25 @@ SAVED_HYBRID_EVALUATION = statement(
         for name, lists in _LISTS_OF.items()
     ),
 )
+
+EXPLAIN_RECOMMENDATIONS = statement(
+    VALID,
+    WHOLE_HISTORY,
+    HYBRID_LISTS,
+    """
+    contributions AS (
+        SELECT user_id, b.movie_id, a.movie_id AS because_movie_id, a.title AS because_title,
+               round(sum(rating::DOUBLE * a.weight * b.weight), 6) AS contribution
+        FROM (FROM liked JOIN catalog_vectors USING (movie_id) JOIN catalog USING (movie_id)) a
+        JOIN (FROM blended JOIN catalog_vectors USING (movie_id)) b USING (user_id, bucket)
+        WHERE a.movie_id <> b.movie_id GROUP BY ALL),
+    reasons AS (
+        FROM contributions WHERE contribution > 0
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, movie_id ORDER BY contribution DESC, because_movie_id) = 1)
+    """,
+    """
+    SELECT user_id, rec_rank, movie_id, because_movie_id, because_title, contribution
+    FROM blended LEFT JOIN reasons USING (user_id, movie_id)
+    """,
+)

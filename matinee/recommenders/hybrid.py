@@ -1,14 +1,15 @@
 """The hybrid recommender: candidates of both models, rescaled per user and blended."""
 
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import PAIR
+from matinee.functions.ratings import LIKED_FROM, PAIR, is_liked
 from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.metrics import compare_predictors
-from matinee.operators.profiles import predict_by_content
+from matinee.operators.profiles import predict_by_content, strongest_reasons
 from matinee.operators.search import SearchFactory
 from matinee.operators.skew import lookup
 from matinee.recommenders.base import LIST_LENGTH, Recommender, Subjects, list_lengths
@@ -16,6 +17,7 @@ from matinee.recommenders.collaborative import CollaborativeRecommender
 from matinee.recommenders.content import ContentRecommender
 from matinee.recommenders.tuning import compare_recommenders
 from matinee.runtime import concurrently, materialize
+from matinee.sources.buckets import Buckets, only_buckets
 from matinee.sources.saved_models import ModelParts
 
 ALS_WEIGHT = 0.6
@@ -23,6 +25,14 @@ ALS_WEIGHT = 0.6
 CANDIDATES_PER_PLACE = 3
 
 
+class _UserTables(NamedTuple):
+    """What lists are made from, where it is stored rather than left to the models."""
+
+    factors: DataFrame | None = None
+    profiles: DataFrame | None = None
+    seen: DataFrame | None = None
+
+
 class HybridRecommender(Recommender):
     """``history`` holds the ratings from which taste profiles and seen movies are taken."""
 
@@ -39,7 +49,7 @@ class HybridRecommender(Recommender):
         self.content = content or ContentRecommender()
         self.als_weight = als_weight
         self._history = history
-        self._profiles: DataFrame | None = None
+        self._stored, self._buckets = _UserTables(), None
 
     @property
     def history(self) -> DataFrame:
@@ -52,7 +62,7 @@ class HybridRecommender(Recommender):
             lambda: self.collaborative.fit(train),
             lambda: self.content.fit(catalog),
         )
-        self._history, self._profiles = history, None
+        self._history, self._stored, self._buckets = history, _UserTables(), None
         return self
 
     def with_history(self, history: DataFrame) -> Self:
@@ -60,8 +70,13 @@ class HybridRecommender(Recommender):
         return type(self)(self.collaborative, self.content, history, self.als_weight)
 
     def warm_up(self) -> Self:
-        """Store the profiles and prepare both searches, ahead of many small requests."""
-        self._profiles = materialize(self.content.profiles(self.history))
+        """Prepare for many small requests: each then reads only the buckets of its own users."""
+        history, buckets = self.history, Buckets.sized_for(self.history, ["user_id"])
+        seen = history.select(*PAIR).distinct()
+        tables = (self.collaborative.factors.users, self.content.profiles(history), seen)
+        steps = (partial(materialize, buckets.arrange(rows)) for rows in tables)
+        self._stored = _UserTables(*concurrently(history.sparkSession, *steps))
+        self._buckets = buckets
         self.collaborative.movie_search()
         self.content.movie_search()
         return self
@@ -89,9 +104,19 @@ class HybridRecommender(Recommender):
 
         For lists of different lengths, use :meth:`recommend_each`.
         """
-        lists = blend(self.candidate_pool(n, users, unseen_only), self.als_weight, n)
+        return self.lists_from(self.candidate_pool(n, users, unseen_only), n, titles)
+
+    def lists_from(self, pool: DataFrame, n: int = LIST_LENGTH, titles: bool = True) -> DataFrame:
+        """Blend a :meth:`candidate_pool` that the caller has other uses for."""
+        lists = blend(pool, self.als_weight, n)
         return with_titles(lists, self.content.vectors) if titles else lists
 
+    def explain(self, n: int = LIST_LENGTH, users: Subjects = None) -> DataFrame:
+        """Every listed movie with the liked one that adds most to its content score, if any."""
+        lists = self.recommend(n, users, titles=False).select("user_id", "rec_rank", "movie_id")
+        vectors, liked_from = self.content.vectors, self.content.liked_from
+        return strongest_reasons(materialize(lists), self.history, vectors, liked_from)
+
     def recommend_each(self, wishes: DataFrame) -> DataFrame:
         """One list per distinct row of ``user_id`` and ``n``.
 
@@ -124,10 +149,13 @@ class HybridRecommender(Recommender):
         """The RMSE of each of the three star predictions, over the same test rows."""
         return compare_predictors(self.predict(test), ["als", "content", "hybrid"])
 
-    def evaluate(self, test: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    def evaluate(
+        self, test: DataFrame, k: int = LIST_LENGTH, liked_from: float = LIKED_FROM
+    ) -> DataFrame:
         """RMSE, and precision, recall and F1 at ``k``, of each model alone and of their blend."""
         errors = self.rating_errors(test).withColumnRenamed("predictor", "recommender")
-        quality = compare_recommenders(self.candidate_pool(k), self.als_weight, test, k=k)
+        pool = self.candidate_pool(k, users=test.where(is_liked(liked_from)).select("user_id"))
+        quality = compare_recommenders(pool, self.als_weight, test, k=k, liked_from=liked_from)
         return errors.join(quality, "recommender")
 
     def to_parts(self) -> ModelParts:
@@ -144,16 +172,21 @@ class HybridRecommender(Recommender):
         )
 
     def _candidates(
-        self, users: Subjects, depth: int = LIST_LENGTH, unseen_only: bool = False
+        self, users: DataFrame | None, depth: int = LIST_LENGTH, unseen_only: bool = False
     ) -> list[DataFrame]:
         """Both models' lists, each as long as its user's ``n`` or else as ``depth``."""
-        collaborative, seen = self.collaborative, None
+        stored = self._stored
+        if self._buckets is not None and users is not None:
+            wanted = self._buckets.holding(users)
+            stored = _UserTables(*(only_buckets(table, wanted) for table in stored))
+        seen = self.history if stored.seen is None else stored.seen
+        collaborative, barred = self.collaborative, None
         if unseen_only:
-            collaborative, seen = collaborative.limited_to(self.content.vectors), self.history
+            collaborative, barred = collaborative.limited_to(self.content.vectors), seen
         return concurrently(
             self.history.sparkSession,
-            lambda: collaborative.recommend(depth, users, seen),
+            lambda: collaborative.recommend(depth, users, barred, stored.factors),
             lambda: self.content.recommend(
-                self.history, depth, users, profiles=self._profiles, titles=False
+                self.history, depth, users, seen, stored.profiles, titles=False
             ),
         )

@@ -6,22 +6,25 @@ works on the second, the job is made to fail after its writes but before Spark r
 
 import os
 import shutil
+from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matinee import Table, Warehouse
+from matinee import ContentRecommender, KeyedTable, Table, Warehouse
 from matinee.functions.ratings import is_valid
 from matinee.operators.tfidf import bucket_rows
 from matinee.plans import streams_sql
 from matinee.plans.models import content_model, saved_hybrid, saved_model
 from matinee.runtime import session_settings
 from matinee.sources.arrivals import BATCH_BYTES
+from matinee.sources.line_archive import restore_rating_files
 from matinee.streaming import feed, files, serving
-from tests.made_up import BAD_RATING_LINES, GOOD_RATING_LINES
+from tests.made_up import BAD_RATING_LINES, FILE_NAMES, GOOD_RATING_LINES
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -128,3 +131,48 @@ def test_arriving_files_are_ingested_exactly_once(spark, tmp_path, output):
     ]
     assert Table(spark, f"{output}/ratings").read().count() == 3 * good
     assert Table(spark, f"{output}/rejected_rating_lines").read().count() == 3 * bad
+
+
+def test_archived_files_keep_their_names_and_their_quarantined_lines(spark, tmp_path, output):
+    marked = [line for line in BAD_RATING_LINES if line[:1] == "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    lines = [
+        {"file_name": name, "raw_line": line}
+        for line, name in product([*marked, *BAD_RATING_LINES, *marked], FILE_NAMES)
+    ]
+    line_ids = pa.array(range(0, 30_000 * len(lines), 30_000))
+    archive = spark.createDataFrame(pa.Table.from_pylist(lines).append_column("line_id", line_ids))
+    restore_rating_files(archive, str(tmp_path / "landing"))
+
+    report = rows_of(files.ingest_arriving_files(spark, str(tmp_path / "landing"), output))
+    assert sorted(row["file_name"] for row in report) == sorted(FILE_NAMES)
+    assert_same_rows(Table(spark, f"{output}/rejected_rating_lines").read().drop("reason"), lines)
+
+
+def test_a_batch_of_one_user_reads_one_bucket_of_the_profiles(spark, odd_dir, output, monkeypatch):
+    data, read_keys, files_read = Warehouse(spark, odd_dir), KeyedTable.read_keys, []
+
+    def watched(table, keys):
+        rows = read_keys(table, keys)
+        files_read.extend(file for file in rows.inputFiles() if "/profiles/" in file)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_keys", watched)
+    events = data.stream("rating_feed").where("user_id = 7")
+    feed.follow_profiles(events, data.ratings(), content_model(data), output)
+    assert len(files_read) == 1 < len(list(Path(output).glob("profiles/*-snapshot/part-*")))
+
+
+def test_a_request_of_one_user_reads_one_bucket_of_a_warm_model(spark, odd_dir, monkeypatch):
+    model = saved_hybrid(Warehouse(spark, odd_dir))
+    recommend, read = ContentRecommender.recommend, []
+
+    def watched(content, history, n, users, seen, profiles, titles):
+        read.extend([seen.inputFiles(), profiles.inputFiles()])
+        return recommend(content, history, n, users, seen, profiles, titles)
+
+    cold = rows_of(model.recommend(users=[7]))
+    monkeypatch.setattr(ContentRecommender, "recommend", watched)
+    warm = model.warm_up().recommend(users=[7])
+    assert_same_rows(warm, cold)
+    assert list(map(len, read)) == [1, 1]
+    assert not any("ratings" in file or "user_factors" in file for file in warm.inputFiles())
