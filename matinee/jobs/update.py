@@ -1,8 +1,16 @@
-"""Bringing a factor model up to date without training it from scratch."""
+"""Bringing a factor model up to date: training on, adding newcomers, or replacing it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from matinee.functions.scores import rmse
+from matinee.jobs.ingest import ingest_both
+from matinee.operators.als import AlsSettings
+from matinee.operators.frames import side_by_side
+from matinee.operators.skew import lookup
 from matinee.recommenders import CollaborativeRecommender
+from matinee.runtime import materialize
+from matinee.sources.tables import write_table
 
 FURTHER_ITERATIONS = 10
 
@@ -28,3 +36,61 @@ def fold_in_users(
     new_users = model.fold_in(new_ratings)
     model.save(f"{output}/factor_model")
     return new_users
+
+
+def fold_in_movies(
+    model: CollaborativeRecommender,
+    rating_files: str,
+    catalog_files: str,
+    new_ratings: DataFrame,
+    output: str,
+) -> DataFrame:
+    """Save as ``factor_model`` a copy with vectors for a delivery's new movies; return those.
+
+    They are fitted to the ratings in the delivery's files and in ``new_ratings``.
+    """
+    spark = new_ratings.sparkSession
+    delivered, catalog = ingest_both(spark, rating_files, catalog_files, f"{output}/last_delivery")
+    listed = {"movie_id": catalog.select("movie_id")}
+    added = model.fold_in_movies(lookup(delivered.unionByName(new_ratings), listed, "left_semi"))
+    model.save(f"{output}/factor_model")
+    return added
+
+
+def retrain_and_promote(
+    model: CollaborativeRecommender,
+    history: DataFrame,
+    new_ratings: DataFrame,
+    output: str,
+    settings: AlsSettings = AlsSettings(),
+) -> DataFrame:
+    """Publish as ``factor_model`` a newly trained model if it beats the given one, else that one.
+
+    Both are judged on the ``new_ratings`` that both can score, which the new one never sees. Writes
+    and returns ``promotion_report``, with the error of the published model as it is loaded back.
+    """
+    candidate = CollaborativeRecommender(settings).fit(history)
+    scored = new_ratings
+    for name, contender in (("saved", model), ("candidate", candidate)):
+        predicted = contender.predict(scored, cold_start="keep").drop("coverage")
+        scored = materialize(predicted.withColumnRenamed("prediction", name))
+    compared = scored.dropna(subset=["saved", "candidate"])
+    errors = materialize(
+        compared.agg(
+            F.count("*").alias("n_compared"),
+            rmse("saved").alias("saved_rmse"),
+            rmse("candidate").alias("candidate_rmse"),
+            (rmse("candidate") < rmse("saved")).eqNullSafe(True).alias("promoted"),
+        )
+    )
+
+    folder = f"{output}/factor_model"
+    (candidate if errors.first()["promoted"] else model).save(folder)
+    published = CollaborativeRecommender.load(history.sparkSession, folder)
+    coverage = scored.agg(
+        F.count("*").alias("n_events"),
+        F.count("saved").alias("n_saved_scored"),
+        F.count("candidate").alias("n_candidate_scored"),
+    )
+    as_published = published.predict(compared).agg(rmse().alias("published_rmse"))
+    return write_table(side_by_side(coverage, errors, as_published), output, "promotion_report")

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from matinee.functions.genres import GENRES, NAMED_GENRES, named_genres
 from matinee.functions.ratings import is_liked
-from matinee.operators.frames import constant_table
+from matinee.operators.frames import constant_table, union_all
 from matinee.operators.ranking import top_overall, top_within
 from matinee.operators.skew import lookup
+from matinee.runtime import materialize
 
 CHART_LENGTH = 20
 ACTIVITY_BINS = 40
 ALL_GENRES = "all"
+_BANDS_PER_STAR = 64
 
 
 def rating_summary(ratings: DataFrame) -> DataFrame:
@@ -33,10 +35,43 @@ def rating_summary(ratings: DataFrame) -> DataFrame:
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
-    """Count and share of every rating value. Null, NaN and infinities together count as null."""
+    """Count and share of every rating value, in order. Null, NaN and infinities count as null."""
     value = F.when(F.abs("rating") < float("inf"), F.col("rating"))
     counts = ratings.groupBy(value.alias("rating")).agg(F.count("*").alias("n_ratings"))
-    return counts.withColumn("share", F.col("n_ratings") / ratings.agg(F.count("*")).scalar())
+    share = F.col("n_ratings") / ratings.agg(F.count("*")).scalar()
+    return counts.withColumn("share", share).orderBy("rating")
+
+
+def rating_drift(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per valid rating value, lowest first, its count and cumulative share in both sources.
+
+    There may be millions of distinct values, so running totals are taken within narrow bands of the
+    scale. Only the totals of the few hundred bands meet in one task.
+    """
+    sources = {"history": history, "feed": feed}
+    stacked = union_all(rows.select("rating", F.lit(1).alias(one)) for one, rows in sources.items())
+    counts = materialize(
+        stacked.groupBy("rating")
+        .agg(*(F.count(name).alias(f"n_{name}") for name in sources))
+        .withColumns({"n_values": F.lit(1), "band": F.floor(F.col("rating") * _BANDS_PER_STAR)})
+    )
+    names = ["n_values", "n_history", "n_feed"]
+    lower_bands = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy("band").agg(*(F.sum(name).alias(name) for name in names))
+    offsets = bands.select(
+        "band",
+        *(F.sum(name).over(lower_bands).alias(f"{name}_below") for name in names),
+        *(F.sum(name).over(Window.partitionBy()).alias(f"{name}_total") for name in names),
+    )
+    in_band = Window.partitionBy("band").orderBy("rating")
+    up_to = {name: F.col(f"{name}_below") + F.sum(name).over(in_band) for name in names}
+    shares = (
+        F.try_divide(up_to[f"n_{name}"], f"n_{name}_total").alias(f"{name}_cumulative")
+        for name in sources
+    )
+    place = up_to["n_values"].cast("int").alias("place")
+    with_offsets = counts.join(F.broadcast(offsets.fillna(0)), "band")
+    return with_offsets.select(place, "rating", "n_history", "n_feed", *shares)
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
@@ -123,6 +158,15 @@ def movies_in_genre(catalog: DataFrame, genre: str) -> DataFrame:
     return catalog.where(F.array_contains("genres", genre))
 
 
+def movies_by_genre(catalog: DataFrame, genre: str | None = None) -> DataFrame:
+    """Every movie under each of its named genres, or the list of just the given ``genre``."""
+    if genre is None:
+        listed = catalog.withColumn("genre", F.explode(named_genres()))
+    else:
+        listed = movies_in_genre(catalog, genre).withColumn("genre", F.lit(genre))
+    return listed.select("genre", "movie_id", "title", "genre_string")
+
+
 def genre_movie_counts(catalog: DataFrame) -> DataFrame:
     """Movies per genre, smallest genre first, empty ones included."""
     counts = catalog.select(F.explode("genres").alias("genre")).groupBy("genre").count()

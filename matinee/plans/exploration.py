@@ -11,6 +11,12 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.rating_distribution(Warehouse(spark, data_dir).table("ratings"))
 
 
+def rating_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed beside the history along the rating scale: do people now rate more harshly?"""
+    data = Warehouse(spark, data_dir)
+    return exploration.rating_drift(data.ratings(), data.feed_ratings())
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of ratings, movies and likes, and their mean rating."""
     return exploration.user_activity(Warehouse(spark, data_dir).ratings())
@@ -38,6 +44,11 @@ def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.most_rated(data.ratings(), data.catalog())
 
 
+def movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalog movies of each genre, for looking the catalog up by genre."""
+    return exploration.movies_by_genre(Warehouse(spark, data_dir).catalog())
+
+
 def genre_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of catalog movies per genre, empty genres included."""
     return exploration.genre_movie_counts(Warehouse(spark, data_dir).catalog())

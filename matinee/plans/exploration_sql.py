@@ -1,6 +1,6 @@
 """What the exact exploration queries return, in DuckDB SQL."""
 
-from matinee.plans.shared_sql import CATALOG, GENRE_TABLES, VALID, statement
+from matinee.plans.shared_sql import CATALOG, EVENTS, GENRE_TABLES, VALID, statement
 
 ACTIVITY = """
 activity AS (SELECT count(*) AS n FROM valid GROUP BY user_id),
@@ -121,3 +121,28 @@ USER_GENRE_AFFINITY = statement(
     FROM genre_ratings GROUP BY user_id, genre, user_mean
     """,
 )
+
+MOVIES_BY_GENRE = statement(
+    CATALOG,
+    GENRE_TABLES,
+    """
+    SELECT genre, movie_id, catalog.title, genre_string
+    FROM movie_genres JOIN catalog USING (movie_id)
+    """,
+)
+
+RATING_DRIFT_REPORT = statement(
+    VALID,
+    EVENTS,
+    """
+    counts AS (
+        SELECT rating, count(*) - count(event_id) AS n_history, count(event_id) AS n_feed
+        FROM (FROM valid UNION ALL BY NAME FROM events) GROUP BY rating)
+    """,
+    """
+    SELECT (row_number() OVER up_to)::INTEGER AS place, rating, n_history, n_feed,
+           sum(n_history) OVER up_to / nullif(sum(n_history) OVER (), 0) AS history_cumulative,
+           sum(n_feed) OVER up_to / nullif(sum(n_feed) OVER (), 0) AS feed_cumulative
+    FROM counts WINDOW up_to AS (ORDER BY rating)
+    """,
+)

@@ -10,7 +10,7 @@ from matinee.operators.preparation import split_by_time
 from matinee.operators.search import approximate_search
 from matinee.plans.models import saved_model
 from matinee.recommenders.base import LIST_LENGTH
-from matinee.runtime import materialize, new_folder
+from matinee.runtime import concurrently, materialize, new_folder
 from matinee.sources.tables import write_table
 from matinee.sources.warehouse import Warehouse
 
@@ -53,8 +53,8 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_user_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's ranking quality per user, which shows whom it serves badly."""
     data = Warehouse(spark, data_dir)
-    relevant = metrics.relevant_pairs(split_by_time(data.ratings()).test)
-    return metrics.user_hits(saved_model(data).recommend(), relevant, LIST_LENGTH)
+    relevant = materialize(metrics.relevant_pairs(split_by_time(data.ratings()).test))
+    return metrics.user_hits(saved_model(data).recommend(users=relevant), relevant, LIST_LENGTH)
 
 
 def als_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +71,21 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_dimension(new_users).select("user_id", "dim", "n_ratings", "factor")
 
 
+def als_fold_in_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for newly delivered movies from their first ratings, added to the saved ones."""
+    data, output = Warehouse(spark, data_dir), new_folder(spark, "fold-in")
+    files = concurrently(spark, data.rating_files, data.catalog_files)
+    new_movies = update.fold_in_movies(saved_model(data), *files, data.feed_ratings(), output)
+    return _by_dimension(new_movies).select("movie_id", "dim", "n_ratings", "factor")
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a new model and the saved one fare on the feed; the better one is published."""
+    data, output = Warehouse(spark, data_dir), new_folder(spark, "promotion")
+    history, events = data.ratings(), data.feed_ratings()
+    return update.retrain_and_promote(saved_model(data), history, events, output)
+
+
 def _by_dimension(vectors: DataFrame) -> DataFrame:
     components = vectors.select("*", F.posexplode("features").alias("index", "factor"))
     return components.withColumn("dim", F.col("index") + 1)

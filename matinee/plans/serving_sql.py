@@ -128,3 +128,31 @@ REFRESH_RECOMMENDATIONS = statement(
     FROM blended
     """,
 )
+
+SERVED_RECOMMENDATION_OUTCOMES = statement(
+    VALID,
+    EVENTS,
+    WHOLE_HISTORY,
+    MODELS,
+    CHECKED,
+    RECOMMEND_ANSWERS,
+    """
+    showings AS (
+        SELECT request_id, rec_rank, user_id, a.movie_id, requested_at
+        FROM recommend_answers a JOIN api_requests USING (request_id) WHERE status = 200),
+    credits AS (
+        SELECT request_id, rec_rank, rating FROM events JOIN showings USING (user_id, movie_id)
+        WHERE requested_at < received_at
+        QUALIFY row_number() OVER (
+            PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC) = 1)
+    """,
+    """
+    SELECT rec_rank, count(*) AS n_shown, count(best) AS n_rated,
+           count(*) FILTER (best >= 3.5) AS n_liked, n_rated / n_shown AS rated_share,
+           n_liked / n_shown AS liked_share
+    FROM showings
+    LEFT JOIN (SELECT request_id, rec_rank, max(rating) AS best FROM credits GROUP BY ALL)
+        USING (request_id, rec_rank)
+    GROUP BY rec_rank
+    """,
+)

@@ -51,10 +51,12 @@ class Warehouse:
         """The valid rows of the rating history, repeats included."""
         return self.table("ratings").where(is_valid())
 
+    def feed_events(self) -> DataFrame:
+        """The valid events of the feed, counting a redelivered one once."""
+        return self.table("rating_feed").where(is_valid()).dropDuplicates(["event_id"])
+
     def feed_ratings(self) -> DataFrame:
-        """The valid ratings of the feed, counting a redelivered event once."""
-        events = self.table("rating_feed").where(is_valid()).dropDuplicates(["event_id"])
-        return events.select(*RATING_COLUMNS)
+        return self.feed_events().select(*RATING_COLUMNS)
 
     def catalog(self) -> DataFrame:
         """The movies, with the genre flags that equal 1 folded into labels."""

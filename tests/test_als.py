@@ -9,7 +9,14 @@ from matinee.operators import als
 from matinee.operators.metrics import prediction_error
 from matinee.plans import saved_model as saved_model_queries
 from matinee.plans.models import saved_model
-from matinee.plans.shared_sql import EVENTS, SAVED_VECTORS, VALID, statement
+from matinee.plans.shared_sql import (
+    EVENTS,
+    FILE_CATALOG,
+    FILE_RATINGS,
+    SAVED_VECTORS,
+    VALID,
+    statement,
+)
 from tests.support import PlainFit, assert_same_rows, rows_of, run_sql, solve_side
 
 
@@ -109,6 +116,23 @@ def test_folded_in_users_get_their_ridge_solution(spark, request, warehouse):
     assert_same_rows(saved_model_queries.als_fold_in_users(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("warehouse", ["sample_dir", "odd_dir", "empty_dir"])
+def test_folded_in_movies_get_their_ridge_solution(spark, request, warehouse):
+    data_dir = request.getfixturevalue(warehouse)
+    usable = """
+        FROM (FROM file_ratings UNION ALL BY NAME FROM events)
+        SEMI JOIN file_catalog USING (movie_id) ANTI JOIN movie_vectors USING (movie_id)
+        JOIN user_vectors USING (user_id)"""
+    rows = run_sql(data_dir, statement(EVENTS, FILE_RATINGS, FILE_CATALOG, SAVED_VECTORS, usable))
+    rated, users = [row["movie_id"] for row in rows], {r["user_id"]: r["taste"] for r in rows}
+    expected = [
+        {"movie_id": movie, "dim": dim, "n_ratings": rated.count(movie), "factor": factor}
+        for movie, vector in solve_side(rows, "movie_id", users).items()
+        for dim, factor in enumerate(vector.tolist(), start=1)
+    ]
+    assert_same_rows(saved_model_queries.als_fold_in_movies(spark, data_dir), expected)
+
+
 def test_the_seed_alone_decides_the_model(spark, odd_dir):
     ratings = Warehouse(spark, odd_dir).ratings()
 

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from matinee import AlsSettings, CollaborativeRecommender, Table, Warehouse
+from matinee.jobs import update
 from matinee.operators.als import random_vectors
 from matinee.operators.frames import constant_table
 from matinee.plans import (
@@ -18,13 +20,14 @@ from matinee.plans import (
     batch_jobs_sql,
     hybrid,
     hybrid_sql,
+    saved_model,
     saved_model_sql,
     serving,
     serving_sql,
     shared_sql,
     training,
 )
-from matinee.plans.shared_sql import CATALOG, FROM_FILES, SPLIT, VALID, statement
+from matinee.plans.shared_sql import CATALOG, EVENTS, FROM_FILES, SPLIT, VALID, statement
 from matinee.runtime import concurrently
 from tests import made_up
 from tests.support import PlainFit, assert_same_rows, rows_of, run_sql
@@ -41,8 +44,9 @@ class ByHand:
         )
         self.fit = PlainFit(self.train, self.start())
 
-    def start(self, rank=20):
-        movies = constant_table(self._spark, id=list({row["movie_id"] for row in self.train}))
+    def start(self, rank=20, ratings=None):
+        ids = {row["movie_id"] for row in ratings or self.train}
+        movies = constant_table(self._spark, id=list(ids))
         vectors = rows_of(random_vectors(movies, [rank], seed=42))
         return {row["id"]: np.array(row["features"]) for row in vectors}
 
@@ -84,6 +88,23 @@ def result_of(spark, odd_dir, empty_dir):
     return run
 
 
+@pytest.fixture
+def written(spark, tmp_path_factory, monkeypatch):
+    """Reads back a table of the batch job that was given ratings."""
+    outputs = []
+
+    def watched_folder(spark, purpose):
+        outputs.append(folder := tmp_path_factory.mktemp(purpose))
+        return str(folder)
+
+    def read(name):
+        (output,) = [one for one in outputs if Table(spark, f"{one}/ratings").read().count()]
+        return Table(spark, f"{output}/{name}").read()
+
+    monkeypatch.setattr(batch_jobs, "new_folder", watched_folder)
+    return read
+
+
 def test_factors(result_of, by_hand):
     expected = [
         {
@@ -155,6 +176,54 @@ def test_each_rank_of_the_sweep_has_the_errors_of_a_fit_on_its_own(result_of, by
     assert_same_rows(result_of(training.als_rank_sweep), expected)
 
 
+def test_each_penalty_of_the_sweep_has_the_errors_of_a_fit_on_its_own(result_of, by_hand):
+    start = by_hand.start()
+    fits = {reg: PlainFit(by_hand.train, start, 10, reg) for reg in (0.01, 0.05, 0.1, 0.2, 0.5)}
+    expected = [
+        {
+            "reg_param": penalty,
+            "n_scored": len(fit.scorable(by_hand.test)),
+            "train_rmse": fit.rmse(by_hand.train),
+            "test_rmse": fit.rmse(by_hand.test),
+        }
+        for penalty, fit in fits.items()
+    ]
+    assert_same_rows(result_of(training.als_regularisation_sweep), expected)
+
+
+def test_a_better_candidate_is_promoted(result_of, by_hand, odd_dir):
+    history = by_hand.train + by_hand.test
+    fit = PlainFit(history, by_hand.start(ratings=history))
+    predicted = """
+        SELECT *, rating - list_dot_product(taste, appeal) AS error
+        FROM events LEFT JOIN user_vectors USING (user_id)
+        LEFT JOIN movie_vectors USING (movie_id)"""
+    events = run_sql(odd_dir, statement(EVENTS, shared_sql.SAVED_VECTORS, predicted))
+    by_saved = [event for event in events if event["error"] is not None]
+    compared = fit.scorable(by_saved)
+    expected = {
+        "n_events": len(events),
+        "n_saved_scored": len(by_saved),
+        "n_candidate_scored": len(fit.scorable(events)),
+        "n_compared": len(compared),
+        "saved_rmse": float(np.sqrt(np.mean([event["error"] ** 2 for event in compared]))),
+        "candidate_rmse": fit.rmse(compared),
+        "promoted": True,
+        "published_rmse": fit.rmse(compared),
+    }
+    assert_same_rows(result_of(saved_model.retrain_and_promote_model), [expected])
+
+
+def test_a_worse_candidate_leaves_the_old_model_in_service(spark, odd_dir, output):
+    ratings = Warehouse(spark, odd_dir).ratings()
+    old = CollaborativeRecommender(AlsSettings(rank=4, iterations=2)).fit(ratings)
+    crippled = AlsSettings(rank=1, iterations=1, regularisation=1000.0)
+    (report,) = rows_of(update.retrain_and_promote(old, ratings, ratings, output, crippled))
+    assert not report["promoted"]
+    assert report["published_rmse"] == pytest.approx(report["saved_rmse"])
+    assert CollaborativeRecommender.load(spark, f"{output}/factor_model").settings == old.settings
+
+
 def test_the_training_curve_has_the_loss_and_error_of_every_iteration(result_of, by_hand):
     movies, expected = by_hand.start(), []
     for iteration in range(1, 16):
@@ -195,14 +264,21 @@ def test_a_freshly_trained_service_answers_like_one_with_a_saved_model(result_of
     assert_same_rows(result_of(serving.service_startup_answers), expected)
 
 
-def test_the_collaborative_job_reports_its_test_metrics(result_of, from_files):
+def test_the_collaborative_job_reports_its_test_metrics(result_of, from_files, written):
     metrics = f"SELECT * EXCLUDE f1 FROM ({saved_model_sql.SAVED_MODEL_EVALUATION})"
     assert_same_rows(result_of(batch_jobs.als_batch_job), from_files.sql(metrics))
+    lists = from_files.sql(saved_model_sql.SAVED_MODEL_TOP_MOVIES)
+    assert_same_rows(written("recommendations"), lists)
 
 
-def test_the_hybrid_job_blends_lists_from_the_raw_files(result_of, from_files):
+def test_the_hybrid_job_blends_lists_from_the_raw_files(result_of, from_files, written):
     expected = from_files.sql(hybrid_sql.HYBRID_RECOMMENDATIONS)
     assert_same_rows(result_of(batch_jobs.hybrid_batch_job), expected)
+    assert_same_rows(written("metrics"), from_files.sql(saved_model_sql.SAVED_MODEL_EVALUATION))
+    centred = "SELECT *, rating - avg(rating) OVER (PARTITION BY user_id) AS rating_norm FROM split"
+    for part in ("train", "test"):
+        rows = f"SELECT * EXCLUDE split_name FROM ({centred}) WHERE split_name = '{part}'"
+        assert_same_rows(written(part), from_files.sql(statement(VALID, SPLIT, rows)))
 
 
 def test_the_study_reports_the_figures_of_all_its_steps(result_of, from_files, odd_dir):
