@@ -77,8 +77,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert score < 0.5
 
 
-def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path):
-    data_dir = sample_dir.replace("sf0.001", "sf0.01")
+def test_held_out_labels_are_predicted_and_never_read(spark, larger_sample_dir, tmp_path):
+    data_dir = larger_sample_dir
     labels, scores = read_rows(data_dir, "labels"), rows_of(toxicity_scores(spark, data_dir))
     held_out = {row["doc_id"]: row["predicted"] for row in scores if row["held_out"]}
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % 5 == 0) for r in scores)
