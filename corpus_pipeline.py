@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from matinee.llm.domains import fit_domains
 from matinee.llm.line_dedup import drop_common_lines
-from matinee.llm.mixing import Recipe, mix, tempered_source_weights
+from matinee.llm.mixing import Recipe, mix
 from matinee.llm.packing import pack_documents
 from matinee.llm.quality import keep_quality
-from matinee.llm.queries import LANGUAGE_WEIGHTS, packing_vocabulary, read_table
+from matinee.llm.queries import LANGUAGE_WEIGHTS, SOURCE_EXPONENT, packing_vocabulary, read_table
 from matinee.llm.simhash import drop_near_duplicates
 from matinee.llm.staging import store
 
-TOKEN_BUDGET = 0.5
+RECIPE = Recipe(LANGUAGE_WEIGHTS, source_exponent=SOURCE_EXPONENT, budget=0.5, max_rate=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     No document is drawn twice, as that would undo the stage before. The budget leaves the room to
     reach the weights by thinning out alone.
     """
-    classifier = fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS))
-    recipe = Recipe(LANGUAGE_WEIGHTS, tempered_source_weights(docs), TOKEN_BUDGET, max_rate=1)
-    return mix(docs, classifier, recipe)
+    return mix(docs, fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS)), RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

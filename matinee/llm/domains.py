@@ -24,14 +24,15 @@ class DomainClassifier:
     def classify(self, text: Column) -> Column:
         """A struct of a text's ``n_tokens``, counted in words, and ``posteriors`` by domain.
 
-        Words are far from independent, so their evidence is divided by the root of their number.
-        That leaves a mixed text a member of several domains. A text without words gets the priors.
+        Words are far from independent, so log scores are divided by the root of their number. The
+        likeliest domain stays the same, but a mixed text is left a member of several. A text
+        without words gets the priors.
         """
 
         def log_score(buckets: Column, prior: float, shares: list[float]) -> Column:
             table = constant(shares, "array<double>")
             evidence = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + table[bucket])
-            return prior + evidence / F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
+            return (prior + evidence) / F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
 
         def describe(buckets: Column) -> Column:
             scores = [log_score(buckets, *model) for model in zip(self.log_priors, self.log_shares)]

@@ -13,8 +13,8 @@ Only built-in functions run on the executors, and no text is shuffled.
 """
 
 from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,10 @@ from matinee.llm.domains import DomainClassifier
 from matinee.llm.expressions import constant, text_or_empty, uniform_hash
 from matinee.llm.staging import store
 
-Totals = tuple[list[float], list[float]]
+MOST_TEMPERED_SOURCES = 1000
+
+# A number for each domain, and one for each source.
+ByGroup = Sequence[list[float]]
 
 
 @dataclass(frozen=True)
@@ -31,13 +34,17 @@ class Recipe:
     """What the mixture should hold.
 
     Weights are relative. Groups without one, such as the null source, together keep the share that
-    they have, and a weight for a group without tokens is ignored. ``budget`` is the wanted number of
-    tokens as a multiple of the input's. Targets beyond reach are met as nearly as the rates allow.
-    Descent ends when no step would move a rate by ``tolerance`` times the budget.
+    they have, and a weight for a group without tokens is ignored. In place of ``source_weights``,
+    a ``source_exponent`` weighs each of the largest sources by its tokens to that power.
+
+    ``budget`` is the wanted number of tokens as a multiple of the input's. Targets beyond reach are
+    met as nearly as the rates allow. Descent ends when no step would move a rate by ``tolerance``
+    times the budget.
     """
 
     domain_weights: Mapping[str, float] = field(default_factory=dict)
     source_weights: Mapping[str, float] = field(default_factory=dict)
+    source_exponent: float | None = None
     budget: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 0.001
@@ -48,6 +55,8 @@ class Recipe:
         weights = [*self.domain_weights.values(), *self.source_weights.values()]
         if min(self.budget, self.max_rate) <= 0 or min(weights, default=0) < 0:
             raise ValueError("budget and max_rate must be positive, and no weight negative")
+        if self.source_weights and self.source_exponent is not None:
+            raise ValueError("give source_weights or source_exponent, not both")
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
@@ -67,44 +76,38 @@ def mixing_plan(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -
     return planned.select("row.*", "n_tokens", "posteriors", "rate", "copies")
 
 
-def tempered_source_weights(
-    docs: DataFrame, exponent: float = 0.5, most_sources: int = 1000
-) -> dict[str, float]:
-    """Weights that even sources out: their bytes of text to the power of ``exponent``.
-
-    Sources beyond the ``most_sources`` largest get no weight, and so keep their share.
-    """
-    sizes = (
-        docs.where(F.col("source").isNotNull())
-        .groupBy("source")
-        .agg(F.sum(F.octet_length(text_or_empty())).alias("size"))
-        .orderBy(F.desc("size"), "source")
-    )
-    return {source: size**exponent for source, size in sizes.head(most_sources)}
-
-
 def _planned(
     docs: DataFrame, row: Column, classifier: DomainClassifier, recipe: Recipe
 ) -> DataFrame:
-    sources = [None, *recipe.source_weights]
-    source_number = F.array_position(constant(sources[1:], "array<string>"), F.col("source"))
     members = store(
         docs.select(
             row.alias("row"),
-            F.coalesce(source_number, F.lit(0)).cast("int").alias("source_number"),
+            "source",
             uniform_hash("mixing", F.lit(recipe.seed), "doc_id", "text").alias("draw"),
             classifier.classify(text_or_empty()).alias("classified"),
-        ).select("row", "source_number", "draw", "classified.*")
+        ).select("row", "source", "draw", "classified.*")
     )
-    rate = _fitted_rate(members, classifier.domains, sources, recipe)
+    if recipe.source_exponent is not None:
+        weights = _tempered_weights(members, recipe.source_exponent)
+        recipe = replace(recipe, source_weights=weights, source_exponent=None)
+    listed = constant(list(recipe.source_weights), "array<string>")
+    source_number = F.coalesce(F.array_position(listed, F.col("source")), F.lit(0))
+    members = members.withColumn("source_number", source_number.cast("int"))
+    rated = members.withColumn("rate", _fitted_rate(members, classifier.domains, recipe))
     copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
-    return members.withColumn("rate", rate).withColumn("copies", copies.cast("int"))
+    return rated.withColumn("copies", copies.cast("int"))
+
 
+def _tempered_weights(members: DataFrame, exponent: float) -> dict[str, float]:
+    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
+    largest = sizes.where("size > 0").orderBy(F.desc("size"), "source").head(MOST_TEMPERED_SOURCES)
+    return {source: size**exponent for source, size in largest}
+
+
+def _fitted_rate(members: DataFrame, domains: tuple[str, ...], recipe: Recipe) -> Column:
+    sources = [None, *recipe.source_weights]
 
-def _fitted_rate(
-    members: DataFrame, domains: tuple[str, ...], sources: list[str | None], recipe: Recipe
-) -> Column:
-    def expected_tokens(rate: Column) -> Totals:
+    def expected_tokens(rate: Column) -> ByGroup:
         by_source = (
             members.select("source_number", "posteriors", (rate * F.col("n_tokens")).alias("mass"))
             .groupBy("source_number")
@@ -137,7 +140,7 @@ def _fitted_rate(
 
 
 def _targets(weights: list[float | None], supply: list[float], budget: float) -> list[float]:
-    """Divide the tokens of the weighted groups among them by weight, and scale all to the budget."""
+    """Divide the weighted groups' tokens among them by weight, and scale all to the budget."""
     steered = {i for i, weight in enumerate(weights) if weight is not None and supply[i] >= 1}
     per_weight = sum(supply[i] for i in steered) / (sum(weights[i] for i in steered) or 1)
     return [
@@ -145,7 +148,7 @@ def _targets(weights: list[float | None], supply: list[float], budget: float) ->
     ]
 
 
-def _rate_after(steps: list[Totals], domains: tuple[str, ...], recipe: Recipe) -> Column:
+def _rate_after(steps: list[ByGroup], domains: tuple[str, ...], recipe: Recipe) -> Column:
     def descend(rate: Column, step: Column) -> Column:
         by_domain = (step[0][place] * _posterior(name) for place, name in enumerate(domains))
         moved = rate - sum(by_domain, step[1][F.col("source_number")])

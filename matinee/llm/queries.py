@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.llm.domains import fit_domains
 from matinee.llm.expressions import text_or_empty, words_of
 from matinee.llm.line_dedup import drop_common_lines
-from matinee.llm.mixing import Recipe, mixing_plan, tempered_source_weights
+from matinee.llm.mixing import Recipe, mixing_plan
 from matinee.llm.neighbours import IndexSettings, build_index
 from matinee.llm.packing import pack_documents
 from matinee.llm.quality import with_quality
@@ -22,6 +22,7 @@ N_SHARDS = 40
 N_FOLDS = 5
 QUERY_SPACING = 20
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+SOURCE_EXPONENT = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,7 +101,9 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates that keep the corpus's size, even out its sources and give languages their weights."""
     docs = read_table(spark, data_dir, "documents")
     classifier = fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS))
-    return mixing_plan(docs, classifier, Recipe(LANGUAGE_WEIGHTS, tempered_source_weights(docs)))
+    plan = mixing_plan(docs, classifier, Recipe(LANGUAGE_WEIGHTS, source_exponent=SOURCE_EXPONENT))
+    posteriors = {f"posterior_{name}": F.col("posteriors")[name] for name in LANGUAGE_WEIGHTS}
+    return plan.withColumns(posteriors).fillna(0.0, list(posteriors)).drop("posteriors")
 
 
 def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

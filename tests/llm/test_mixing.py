@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.llm.domains import fit_domains
-from matinee.llm.mixing import Recipe, mix, mixing_plan, tempered_source_weights
+from matinee.llm.mixing import Recipe, mix, mixing_plan
 from matinee.llm.queries import LANGUAGE_WEIGHTS, mixing_rates
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extra_columns_kept, frame
 from tests.support import rows_of
@@ -16,7 +16,7 @@ DOMAINS = ["law", "sport"]
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    """Made-up texts on law, on sport, and unlabelled ones on both. One source holds most of them."""
+    """Made-up texts on law, on sport, and unlabelled ones on both. One source holds most."""
     draw, rows = random.Random(1), []
     for doc_id in range(900):
         topic = draw.choices([*DOMAINS, None], [6, 2, 2])[0]
@@ -32,15 +32,24 @@ def classifier(docs):
     return fit_domains(docs, "topic", [*DOMAINS, "absent"], most_rows=300)
 
 
-def arrays(plan, domains=DOMAINS):
+def arrays(plan):
     rows = rows_of(plan.orderBy("doc_id"))
     tokens, rates = (np.array([row[name] for row in rows]) for name in ("n_tokens", "rate"))
-    posteriors = np.array([[dict(row["posteriors"])[name] for name in domains] for row in rows])
+    posteriors = np.array([[dict(row["posteriors"])[name] for name in DOMAINS] for row in rows])
     return rows, tokens, rates, posteriors
 
 
+def tokens_by_source(rows):
+    supply, drawn = Counter(), Counter()
+    for row in rows:
+        supply[row["source"]] += row["n_tokens"]
+        drawn[row["source"]] += row["n_tokens"] * row["rate"]
+    return supply, drawn
+
+
 def test_expected_tokens_match_domain_and_source_weights(docs, classifier):
-    recipe = Recipe({"law": 1, "sport": 1, "absent": 5}, {"web": 1, "books": 3, "gone": 1}, 0.8)
+    sources = {"web": 1, "books": 3, "gone": 1}
+    recipe = Recipe({"law": 1, "sport": 1, "absent": 5}, sources, budget=0.8)
     rows, tokens, rates, posteriors = arrays(mixing_plan(docs, classifier, recipe))
     topics = np.array([row["topic"] for row in rows_of(docs.orderBy("doc_id"))])
     assert (posteriors[topics == "law", 0] > 0.5).all()
@@ -48,10 +57,7 @@ def test_expected_tokens_match_domain_and_source_weights(docs, classifier):
     assert (posteriors.max(axis=1) < 0.8).sum() > 50
 
     assert (tokens * rates) @ posteriors / tokens.sum() == pytest.approx([0.4, 0.4], rel=0.01)
-    supply, drawn = Counter(), Counter()
-    for row in rows:
-        supply[row["source"]] += row["n_tokens"]
-        drawn[row["source"]] += row["n_tokens"] * row["rate"]
+    supply, drawn = tokens_by_source(rows)
     assert drawn["books"] / drawn["web"] == pytest.approx(3, rel=0.02)
     assert [drawn[s] / supply[s] for s in ("mail", None)] == pytest.approx([0.8, 0.8], rel=0.01)
 
@@ -76,16 +82,22 @@ def test_rates_for_targets_out_of_reach_follow_plain_projected_descent(docs, cla
 @pytest.mark.parametrize("languages", [["en"], ["none of them"]])
 def test_odd_rows_are_repeated_whole(spark, languages):
     odd = frame(spark, ODD_DOCUMENTS)
-    recipe = Recipe({"en": 1}, tempered_source_weights(odd), budget=2)
+    recipe = Recipe({"en": 1}, source_exponent=0, budget=2)
     mixed = rows_of(mix(odd, fit_domains(odd, "lang", languages), recipe))
     assert Counter((row["doc_id"], row["text"]) for row in mixed) == Counter(ODD_DOCUMENTS * 2)
     assert_extra_columns_kept(mixed)
 
 
-def test_the_report_reaches_the_language_weights(spark, corpus_dir):
-    _, tokens, rates, posteriors = arrays(mixing_rates(spark, corpus_dir), LANGUAGE_WEIGHTS)
-    shares = (tokens * rates) @ posteriors / tokens.sum()
-    assert shares == pytest.approx(list(LANGUAGE_WEIGHTS.values()), rel=0.01)
+def test_the_report_reaches_the_language_weights_and_evens_out_sources(spark, corpus_dir):
+    rows = rows_of(mixing_rates(spark, corpus_dir))
+    supply, drawn = tokens_by_source(rows)
+    for name, weight in LANGUAGE_WEIGHTS.items():
+        tokens = sum(row["n_tokens"] * row["rate"] * row[f"posterior_{name}"] for row in rows)
+        assert tokens == pytest.approx(weight * supply.total(), rel=0.01)
+    assert drawn.pop(None) == pytest.approx(supply.pop(None), rel=0.02)
+    per_weight = supply.total() / sum(size**0.5 for size in supply.values())
+    reachable = {name: min(per_weight * size**0.5, 4 * size) for name, size in supply.items()}
+    assert drawn == pytest.approx(reachable, rel=0.02)
 
 
 @pytest.mark.parametrize("wrong", [{"budget": 0}, {"max_rate": -1}, {"source_weights": {"a": -1}}])

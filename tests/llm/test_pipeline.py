@@ -1,9 +1,12 @@
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
+from matinee.llm.queries import read_table
 from matinee.llm.staging import store
+from matinee.runtime import SHARED_FOLDER_KEY
 from tests.llm.corpora import ODD_DOCUMENTS, documents_table, frame, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 BANNER = "Subscribe to the made-up newsletter"
 CLEAN = [(i, prose(100 + i)) for i in range(100)]
@@ -39,6 +42,21 @@ def test_a_run_fills_all_sequences_but_the_last(spark, sample_dir):
     assert len(filled) > 20
 
 
+def test_losing_all_shuffle_files_after_every_step_changes_nothing(spark, sample_dir, monkeypatch):
+    docs, write, losses = read_table(spark, sample_dir, "documents"), DataFrameWriter.parquet, []
+    expected = rows_of(corpus_pipeline.remove_near_duplicates(spark, docs, sample_dir))
+
+    def write_and_lose_the_rest(writer, path):
+        write(writer, path)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        losses.append(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_the_rest)
+    assert_same_rows(corpus_pipeline.remove_near_duplicates(spark, docs, sample_dir), expected)
+    assert losses and all(path.startswith(spark.conf.get(SHARED_FOLDER_KEY)) for path in losses)
+
+
 def test_a_corpus_of_junk_gives_no_pieces(spark, tmp_path):
     pq.write_table(documents_table([(1, None), (2, "too short")]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

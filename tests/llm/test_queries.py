@@ -20,8 +20,7 @@ COLUMNS = {
     "token_file_index": "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     "line_dedup_report": "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
     "mixing_rates": (
-        "doc_id:bigint,source:string,n_tokens:bigint,posteriors:map<string,double>,rate:double,"
-        "copies:int"
+        "doc_id:bigint,source:string,n_tokens:bigint,rate:double,copies:int,posterior_en:double"
     ),
     "substring_dedup_report": "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
     "quality_report": (
