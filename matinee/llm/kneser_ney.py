@@ -166,7 +166,8 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
 def _distinctive(counts: DataFrame, totals: np.ndarray, smoothing: Smoothing) -> DataFrame:
     if not totals.all():
         return counts.limit(0)
-    expected = float(smoothing.min_ratio * totals[1] / (smoothing.min_ratio * totals[1] + totals[0]))
+    odds = smoothing.min_ratio * float(totals[1] / totals[0])
+    expected = odds / (1 + odds)
     seen = F.col("ordinary") + F.col("marked")
 
     def surprise(name: str, share: float) -> Column:

@@ -21,7 +21,7 @@ def drop_common_lines(
     columns of those names; other columns are never touched.
 
     A null text has one empty line and stays null. A text that loses every line becomes empty. Rows
-    that are equal in ``doc_id``, null included, and in ``text`` count as one document, and all stay.
+    equal in ``doc_id``, null included, and in ``text`` count as one document, and all stay.
 
     Only line digests and positions are counted and joined. Texts move at most once, to meet the
     list of their dropped positions.

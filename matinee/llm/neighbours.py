@@ -72,8 +72,8 @@ class VectorIndex:
     def _nearest(self, queries: DataFrame) -> DataFrame:
         """Neighbouring leaves form a block. Its rows and its visitors meet in bounded tiles."""
         spark, k = self.rows.sparkSession, self.k
-        tile_rows = TILE_ROWS.of(spark)
-        block_rows = min(tile_rows, max(SMALLEST_BLOCK, self.leaf_sizes.sum() // parallelism(spark)))
+        tile_rows, rows_per_task = TILE_ROWS.of(spark), self.leaf_sizes.sum() // parallelism(spark)
+        block_rows = min(tile_rows, max(SMALLEST_BLOCK, rows_per_task))
         block_of = np.unique(offsets_of(self.leaf_sizes)[:-1] // block_rows, return_inverse=True)[1]
         parts = np.maximum(np.bincount(block_of, self.leaf_sizes).astype(int) // block_rows, 1)
         visitors = store(self._visitors(queries, block_of))

@@ -8,7 +8,7 @@ from matinee.llm.expressions import uniform_hash
 
 
 def bounded_sample(rows: DataFrame, most: int, purpose: str, *key: Column | str) -> DataFrame:
-    """All ``rows`` if there are at most ``most``, else that many with the smallest hashes of ``key``.
+    """Up to ``most`` of the ``rows``: those with the smallest hashes of ``key``.
 
     Only hashes are sorted to find the cut; the rows stay where they are. Rows of one key are taken
     or left together, so ties at the cut make the sample smaller, never larger.

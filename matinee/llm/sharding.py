@@ -85,7 +85,7 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard]) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str) -> None:
-    """Write ``docs`` to a new folder with a subfolder per region, rack and shard, in one shuffle."""
+    """Write ``docs`` in one shuffle to a new folder, divided by region, rack and shard."""
     place = placement(F.col("doc_id").cast("long"), layout)
     placed = docs.withColumns({level: place[level] for level in LEVELS})
     in_order = placed.repartitionByRange(*LEVELS, "doc_id").sortWithinPartitions(*LEVELS, "doc_id")

@@ -18,7 +18,8 @@ def brute_force(docs, min_documents):
 
 
 def test_lines_worked_out_by_hand(spark):
-    docs = [(1, "Menu\nÉté\n\nmenu\nown"), (2, " MENU\t\nété\n"), (3, "menu\r"), (4, "x\nx\nx\nété")]
+    docs = [(1, "Menu\nÉté\n\nmenu\nown"), (2, " MENU\t\nété\n"), (3, "menu\r")]
+    docs.append((4, "x\nx\nx\nété"))
     cleaned = rows_of(drop_common_lines(frame(spark, docs), min_documents=3).orderBy("doc_id"))
     assert [row["text"] for row in cleaned] == ["Été\n\nown", "été\n", "", "x\nx\nx\nété"]
 
