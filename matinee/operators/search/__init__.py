@@ -51,4 +51,11 @@ def _is_small(items: DataFrame, stats: ItemStats) -> bool:
     return stats.n_items <= limit and stats.n_bytes <= limit * _BROADCAST_BYTES_PER_ITEM
 
 
-__all__ = ["Audience", "Search", "SearchFactory", "approximate_search", "exact_search"]
+__all__ = [
+    "BROADCAST_ITEMS",
+    "Audience",
+    "Search",
+    "SearchFactory",
+    "approximate_search",
+    "exact_search",
+]

@@ -20,7 +20,7 @@ CALIBRATION_QUERIES = 512
 class ApproximateSearch(Search):
     """Lists have their full length and true scores, but may miss some of the best items.
 
-    A block's promise is its estimated score relative to the query's largest reach, and it is visited
+    A block's promise is its estimated score relative to the query's largest reach. It is visited
     if that comes to ``least_promise``. Unless it is given, that cut is measured once per audience:
     ``CALIBRATION_QUERIES`` of its members are scored against all items, and the cut is set to give
     them the wanted ``recall``. A list thus never depends on who else asks at the same time.

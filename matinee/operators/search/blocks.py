@@ -208,7 +208,7 @@ class HeldBlockIndex(BlockIndex):
 def with_known_seen(
     queries: DataFrame, seen: DataFrame | None, items: DataFrame, exclude_self: bool
 ) -> DataFrame:
-    """Spread the queries over all cores, each with those of a few ``items`` that it has ``seen``."""
+    """Spread the queries over all cores, each with those of a few ``items`` it has ``seen``."""
     n_tasks = parallelism(queries.sparkSession)
     queries = queries.select("query_id", "vector", "k").repartition(n_tasks, "query_id")
     if seen is not None:

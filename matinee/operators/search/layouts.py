@@ -166,8 +166,8 @@ class RarestSharedTerm(Terms):
     product of the reaches bounds the score. Reach is small in the long lists of common terms.
 
     A taste profile has dozens of terms, and a movie can share only its few. So a posting's class
-    is its item's number of commoner terms, and their part, of length ``rest``, can meet no more than
-    as many of the query's heaviest commoner weights. The last class holds all longer items.
+    is its item's number of commoner terms, and their part, of length ``rest``, can meet no more
+    than as many of the query's heaviest commoner weights. The last class holds all longer items.
     """
 
     measures = ("reach", "weight", "rest", "class")
