@@ -11,6 +11,8 @@ from matinee.llm.expressions import constant, let, text_or_empty, words_of
 from matinee.llm.sampling import bounded_sample
 
 BUCKETS = 2048
+# Each domain is smoothed towards all of them together. Adding a constant would favour large ones.
+POOLED_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,15 @@ def fit_domains(
     for domain, bucket, count in counted.collect():
         counts[domain][bucket] = count
     totals = {domain: sum(row) for domain, row in counts.items() if any(row)}
-    return DomainClassifier(
-        domains=tuple(totals),
-        log_priors=tuple(math.log(total / sum(totals.values())) for total in totals.values()),
-        log_shares=tuple(
-            [round(math.log((count + 1) / (total + BUCKETS)), 3) for count in counts[domain]]
-            for domain, total in totals.items()
-        ),
-    )
+    n_words = sum(totals.values())
+    pooled = [(1 + sum(column)) / (n_words + BUCKETS) for column in zip(*counts.values())]
+
+    def log_shares(domain: str) -> list[float]:
+        own = ((1 - POOLED_WEIGHT) * count / totals[domain] for count in counts[domain])
+        return [round(math.log(mine + POOLED_WEIGHT * ours), 3) for mine, ours in zip(own, pooled)]
+
+    log_priors = tuple(math.log(total / n_words) for total in totals.values())
+    return DomainClassifier(tuple(totals), log_priors, tuple(map(log_shares, totals)))
 
 
 def _bucket(word: Column) -> Column:
