@@ -31,7 +31,7 @@ from matinee.kernels.least_squares import (
     solve_block,
 )
 from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
-from matinee.runtime import Limit, checkpoint, materialize, parallelism, session_copy
+from matinee.runtime import Limit, checkpoint, concurrently, materialize, parallelism, session_copy
 
 PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 2_000_000)
 _LEAST_PAIRS_PER_BLOCK = 20_000
@@ -95,9 +95,9 @@ class Trainer:
         n_pairs = pairs.count()
         worth_a_task = min(parallelism(spark), 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK)
         n_blocks = max(worth_a_task, math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
+        counts = (partial(hot_keys, pairs, [key], tolerated=n_pairs // n_blocks) for key in PAIR)
         by_user, by_movie = (
-            _Placement(key, n_blocks, hot_keys(pairs, [key], tolerated=n_pairs // n_blocks))
-            for key in PAIR
+            _Placement(key, n_blocks, hot) for key, hot in zip(PAIR, concurrently(spark, *counts))
         )
         placed = by_movie.place(by_user.place(pairs, "movie_id"), "user_id")
         if not isinstance(regularisation, Sequence):
