@@ -11,10 +11,11 @@ _FRUGAL_SETTINGS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *divided_by: str) -> DataFrame:
     """Write ``rows`` to the shared folder, free their shuffle files, and continue from the table.
 
-    A lost executor then costs no more than the step that was running.
+    A lost executor then costs no more than the step that was running. A filter on the columns
+    ``divided_by`` opens only the files that match it.
     """
     with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
-        return materialize(rows)
+        return materialize(rows, divided_by=divided_by)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import each_as_bytes, ranges, text_portions
-from matinee.llm.expressions import WORD, document_key, let, words_of
+from matinee.llm.expressions import WORD, let, words_of
 from matinee.llm.staging import store
 from matinee.operators.skew import hot_among, salted_join
 
@@ -27,6 +27,7 @@ SEED_WORDS = 12
 SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 PORTION_BYTES = 1 << 20
+SIEVE_WORDS = 1 << 20
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
@@ -39,11 +40,13 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     Repeats within one document stay, as do those between rows of one id. A row with a null id
     neither loses words nor makes another lose them.
     """
+    screened = screen(docs, window_words)
+    suspects, others = screened.where("is_suspect"), screened.where("NOT is_suspect")
     spans = (
-        repeated_spans(docs, window_words)
-        .groupBy("document")
+        repeated_spans(suspects, window_words)
+        .groupBy("suspect")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select("document", let(F.col("spans"), _merged).alias("spans"))
+        .select("suspect", let(F.col("spans"), _merged).alias("spans"))
     )
     text, removed = F.col("row.text"), F.col("spans")
     spaced_words = F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
@@ -54,39 +57,74 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
         .withField("removed_spans", F.coalesce(removed, F.array().cast(SPANS_TYPE)))
     )
     return (
-        docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-        .join(store(spans), "document", "left")
+        suspects.join(store(spans), "suspect", "left")
+        .unionByName(others, allowMissingColumns=True)
         .select(row.alias("row"))
         .select("row.*")
     )
 
 
-def repeated_spans(docs: DataFrame, window_words: int) -> DataFrame:
-    """The verified repeats: ``document``, word ``start`` and ``end``, and the ``first_doc_id``."""
-    suspects = store(_suspects(docs.dropna(subset=["doc_id", "text"]), window_words))
-    edges = _edges(suspects, window_words)
-    paths = store(compact_paths(edges))
+def screen(docs: DataFrame, window_words: int) -> DataFrame:
+    """Store every ``row``, with the ``runs`` of windows whose minimiser another document has too.
+
+    A window's minimiser is the smallest hash of any ``SEED_WORDS`` consecutive words in it, so
+    equal windows have equal minimisers, and about twenty windows in a row share one. A row without
+    such runs is no suspect, and is never shuffled again.
+    """
+    seed_words = min(SEED_WORDS, window_words)
+
+    def minimiser_runs(words: np.ndarray) -> list[np.ndarray]:
+        seeds = _sliding_minimum(_window_hashes(words, seed_words), window_words - seed_words + 1)
+        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1])).astype(np.int32)
+        return [seeds[starts], starts, np.diff(starts, append=np.int32(len(seeds)))]
+
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("owner"), F.struct("*").alias("row"))
+    takes_part = F.isnotnull("row.doc_id") & F.isnotnull("row.text")
+    fields = "seed long, start int, length int"
+    runs = store(_expand(keyed.where(takes_part), "owner", minimiser_runs, fields))
+    shared = store(
+        runs.groupBy("seed")
+        .agg(F.count("*").alias("group_size"), (F.min("owner") != F.max("owner")).alias("shared"))
+        .where("shared")
+    )
+    shared_runs = store(
+        salted_join(runs, shared.select("seed"), ["seed"], "inner", hot_among(shared))
+        .groupBy("owner")
+        .agg(F.flatten(F.collect_set(F.array("start", "length"))).alias("runs"))
+    )
+    is_suspect = (takes_part & F.isnotnull("runs")).alias("is_suspect")
+    number = F.monotonically_increasing_id().alias("suspect")
+    screened = keyed.join(shared_runs, "owner", "left").select(number, "row", "runs", is_suspect)
+    return store(screened, "is_suspect")
+
+
+def repeated_spans(suspects: DataFrame, window_words: int) -> DataFrame:
+    """The verified repeats: whose they are, word ``start`` and ``end``, and ``first_doc_id``."""
+    paths = store(compact_paths(_edges(suspects, window_words)))
+    entries = _edges(suspects, window_words, _sieve(paths)).select("edge", "suspect", "position")
     hot_paths = hot_among(paths.select("edge", "group_size"))
     span = F.struct(
         F.col("position").alias("start"),
         (F.col("position") + F.col("n_edges") + window_words - 1).alias("end"),
     )
     occurrences = (
-        salted_join(edges.select("edge", "suspect", "position"), paths, ["edge"], "inner", hot_paths)
+        salted_join(entries, paths, ["edge"], "inner", hot_paths)
         .groupBy("suspect")
         .agg(F.collect_list(span).alias("spans"))
     )
-    digests = let(words_of(F.col("text")), lambda words: _with_digests(F.col("spans"), words))
-    read_back = store(suspects.join(occurrences, "suspect").select("document", F.inline(digests)))
+    digests = let(words_of(F.col("row.text")), lambda words: _with_digests(F.col("spans"), words))
+    read_back = store(
+        suspects.join(occurrences, "suspect").select("suspect", "row.doc_id", F.inline(digests))
+    )
     firsts = store(
         read_back.groupBy("digest").agg(
-            F.min("document.doc_id").alias("first_doc_id"), F.count("*").alias("group_size")
+            F.min("doc_id").alias("first_doc_id"), F.count("*").alias("group_size")
         )
     )
     return (
         salted_join(read_back, firsts, ["digest"], "inner", hot_among(firsts))
-        .where(F.col("document.doc_id") > F.col("first_doc_id"))
-        .select("document", "start", "end", "first_doc_id")
+        .where(F.col("doc_id") > F.col("first_doc_id"))
+        .select("suspect", "doc_id", "start", "end", "first_doc_id")
     )
 
 
@@ -124,44 +162,19 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     return paired.where(~F.col("is_tail")).select("edge", "n_edges", "group_size")
 
 
-def _suspects(docs: DataFrame, window_words: int) -> DataFrame:
-    """The documents with ``runs`` of windows whose minimiser another document has too.
+def _edges(suspects: DataFrame, window_words: int, sieve: np.ndarray | None = None) -> DataFrame:
+    """One row per suspect window that passes the :func:`_sieve`, if one is given.
 
-    A window's minimiser is the smallest hash of any ``SEED_WORDS`` consecutive words in it, so
-    equal windows have equal minimisers, and about twenty windows in a row share one.
+    A text's last edge has its own complement as ``successor``.
     """
-    seed_words = min(SEED_WORDS, window_words)
-
-    def minimiser_runs(words: np.ndarray) -> list[np.ndarray]:
-        seeds = _sliding_minimum(_window_hashes(words, seed_words), window_words - seed_words + 1)
-        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1])).astype(np.int32)
-        return [seeds[starts], starts, np.diff(starts, append=np.int32(len(seeds)))]
-
-    keyed = docs.select(document_key().alias("document"), "text").withColumn(
-        "owner", F.xxhash64("document")
-    )
-    runs = store(_expand(keyed, "owner", minimiser_runs, "seed long, start int, length int"))
-    shared = store(
-        runs.groupBy("seed")
-        .agg(F.count("*").alias("group_size"), (F.min("owner") != F.max("owner")).alias("shared"))
-        .where("shared")
-    )
-    shared_runs = (
-        salted_join(runs, shared.select("seed"), ["seed"], "inner", hot_among(shared))
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_set(F.array("start", "length"))).alias("runs"))
-    )
-    numbered = F.monotonically_increasing_id().alias("suspect")
-    return keyed.join(store(shared_runs), "owner").select(numbered, "document", "text", "runs")
-
-
-def _edges(suspects: DataFrame, window_words: int) -> DataFrame:
-    """One row per suspect window. A text's last edge has its own complement as ``successor``."""
 
     def edges_in_runs(words: np.ndarray, runs: pa.ListScalar) -> list[np.ndarray]:
         hashes = _window_hashes(words, window_words)
         positions = np.unique(ranges(*runs.values.to_numpy().reshape(-1, 2).T)).astype(np.int32)
         positions = positions[positions < len(hashes)]
+        if sieve is not None:
+            passing = sieve[(hashes >> 6) % SIEVE_WORDS] >> hashes % 64 & 1
+            positions = positions[passing[positions] == 1]
         edges, successors = hashes[positions], np.append(hashes[1:], ~hashes[-1:])[positions]
         _, first, same = np.unique(edges, return_index=True, return_inverse=True)
         return [edges, successors, positions, positions[first][same]]
@@ -170,6 +183,16 @@ def _edges(suspects: DataFrame, window_words: int) -> DataFrame:
     return _expand(suspects, "suspect", edges_in_runs, fields, "runs")
 
 
+def _sieve(paths: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that lets every path's first edge pass, and few other edges."""
+    word = F.pmod(F.shiftright("edge", 6), F.lit(SIEVE_WORDS)).alias("word")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(edge & 63))")).alias("bits")
+    filled = paths.groupBy(word).agg(bits).toArrow()
+    sieve = np.zeros(SIEVE_WORDS, np.int64)
+    sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
+
+
 def _expand(
     docs: DataFrame, key: str, rows_of: Callable[..., list[np.ndarray]], fields: str, *extra: str
 ) -> DataFrame:
@@ -184,7 +207,7 @@ def _expand(
                 keys = np.repeat(batch[key][rows].to_numpy(), [len(one[0]) for one in made])
                 yield pa.record_batch([keys, *map(np.concatenate, zip(*made))], names)
 
-    return docs.select(key, "text", *extra).mapInArrow(expand, f"{key} long, {fields}")
+    return docs.select(key, "row.text", *extra).mapInArrow(expand, f"{key} long, {fields}")
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -228,5 +251,5 @@ def _merged(spans: Column) -> Column:
 def _text_outside(spaced_words: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.size(spaced_words))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.slice(spaced_words, start + 1, end - start))
+    gaps = F.zip_with(starts, ends, lambda at, end: F.slice(spaced_words, at + 1, end - at))
     return F.concat_ws("", F.flatten(gaps))

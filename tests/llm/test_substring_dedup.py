@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from matinee.llm import substring_dedup
-from matinee.llm.substring_dedup import remove_repeated_spans, repeated_spans
+from matinee.llm.substring_dedup import remove_repeated_spans, repeated_spans, screen
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extra_columns_kept, frame, prose, words
 from tests.support import rows_of
 
@@ -18,7 +18,8 @@ def brute_force(docs, width):
     for doc_id, text in sorted((d for d in docs if d[0] is not None), key=lambda d: -d[0]):
         first.update(dict.fromkeys(windows(text), doc_id))
     for doc_id, text in docs:
-        starts = [i for i, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = [] if doc_id is None else windows(text)
+        starts = [start for start, window in enumerate(own) if first[window] < doc_id]
         removed = {start + step for start in starts for step in range(width)}
         kept = [word for i, word in enumerate(words(text)) if i not in removed]
         yield doc_id, tuple(kept), tuple(sorted(removed))
@@ -39,7 +40,7 @@ def quoting_texts():
     """Overlapping excerpts of one text, and a passage that all of them share."""
     draw, source = random.Random(6), words(prose(10, 400))
     excerpts = (source[(start := draw.randrange(340)) : start + 45 + i] for i in range(40))
-    return [f"{' '.join(one)} {prose(100 + i, 9)} {prose(11, 52)}" for i, one in enumerate(excerpts)]
+    return [" ".join([*one, prose(100 + i, 9), prose(11, 52)]) for i, one in enumerate(excerpts)]
 
 
 @pytest.mark.parametrize("texts, width", [(tangled_texts(), 14), (quoting_texts(), 50)])
@@ -54,8 +55,8 @@ def test_removal_matches_brute_force(spark, as_if_large, texts, width):
 
 def test_a_long_repeat_is_compacted_into_one_span(spark):
     docs = [(1, f"first {prose(1, 2000)}"), (2, f"and then {prose(1, 2000)} more"), (3, prose(2))]
-    (span,) = rows_of(repeated_spans(frame(spark, docs), 50))
-    assert (span["document"]["doc_id"], span["start"], span["end"]) == (2, 2, 2002)
+    (span,) = rows_of(repeated_spans(screen(frame(spark, docs), 50).where("is_suspect"), 50))
+    assert (span["doc_id"], span["start"], span["end"]) == (2, 2, 2002)
 
 
 def test_colliding_hashes_remove_nothing_that_is_not_repeated(spark, monkeypatch):
