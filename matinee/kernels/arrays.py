@@ -12,6 +12,18 @@ def contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def tables_of(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into non-empty tables of about this many rows."""
+    gathered = []
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def to_matrix(vectors: ArrowColumn) -> np.ndarray:
     """A non-empty column of equally long lists, with one row per list."""
     return contiguous(vectors).flatten().to_numpy().reshape(len(vectors), -1)

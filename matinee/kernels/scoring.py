@@ -39,8 +39,13 @@ class _GrowingLists:
         self.floor = floor
         self._queries = queries
         self._asking = queries.select(["vector", "k", "seen"]).combine_chunks()
+        self._reach = vector_lengths(queries["vector"]) * (1 + 1e-9) if len(queries) else None
         self._found: list[Candidates] = []
 
+    def hopeful(self, rows: np.ndarray, longest: float) -> np.ndarray:
+        """Those of the queries whose lists an item of this length could still enter."""
+        return rows[to_units(self._reach[rows] * longest) >= self.floor[rows]]
+
     def visit(self, block: ItemBlock, rows: np.ndarray) -> None:
         visitors = self._asking.take(rows)
         k = pc.max(visitors["k"]).as_py()
@@ -89,10 +94,8 @@ def longest_first(items: pa.Table) -> list[ItemBlock]:
 def search_all(queries: pa.Table, blocks: list[ItemBlock]) -> pa.Table:
     """Each query's best ``k`` unseen items. It skips the blocks that are too short to matter."""
     lists = _GrowingLists(queries, np.full(len(queries), -np.inf))
-    reach = vector_lengths(queries["vector"]) * (1 + 1e-9)
     for block in blocks:
-        rows = np.flatnonzero(to_units(reach * block.longest) >= lists.floor)
-        if len(rows):
+        if len(rows := lists.hopeful(np.arange(len(queries)), block.longest)):
             lists.visit(block, rows)
     return lists.ranked()
 
@@ -102,8 +105,11 @@ def search_shard(queries: pa.Table, items: pa.Table) -> pa.Table:
     lists = _GrowingLists(queries, to_units(queries["floor"].to_numpy()))
     members = grouped(*reversed(list_entries(items["blocks"])))
     items = items.select(["item_id", "vector"]).combine_chunks()
-    for block, rows in grouped(*reversed(list_entries(queries["blocks"]))).items():
-        lists.visit(ItemBlock(items.take(members[block])), rows)
+    visitors = grouped(*reversed(list_entries(queries["blocks"])))
+    lengths = vector_lengths(items["vector"]) if visitors else None
+    for longest, block in sorted(((lengths[members[b]].max(), b) for b in visitors), reverse=True):
+        if len(rows := lists.hopeful(visitors[block], longest)):
+            lists.visit(ItemBlock(items.take(members[block])), rows)
     return lists.ranked()
 
 

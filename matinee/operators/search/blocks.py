@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.arrays import tables_of
 from matinee.kernels.scoring import MATCH_SCHEMA, search_shard
 from matinee.operators.ranking import number_within, top_within
 from matinee.operators.search.layouts import N_CLASSES, ItemStats, Layout
@@ -66,11 +67,11 @@ class BlockIndex:
             .withColumn("depth", F.expr(f"(position - 1) div {layout.block_rows}"))
             .drop("position", "group_size")
         )
-        by_item = self._addressed(filed).repartition("item_id")
-        self._tiers, self._shards = concurrently(
+        self._places = self._addressed(filed)
+        self._tiers, _ = concurrently(
             items.sparkSession,
             lambda: materialize(_tiers(filed, layout)),
-            lambda: materialize(_by_shard(by_item, "item_id").join(items, "item_id")),
+            lambda: self._keep_vectors(items),
         )
 
     def admit(self, queries: DataFrame, seen: DataFrame | None, exclude_self: bool) -> Visitors:
@@ -127,7 +128,7 @@ class BlockIndex:
 
     def places(self) -> DataFrame:
         """``item_id`` and ``block`` for every block that holds an item."""
-        return self._shards.select("item_id", F.explode("blocks").alias("block"))
+        return self._places.select("item_id", "block")
 
     def blocks_at(self, stops: DataFrame) -> DataFrame:
         """One row per stop and ``block`` in its stretch."""
@@ -168,6 +169,10 @@ class BlockIndex:
         )
         return _merged(left.cogroup(right).applyInArrow(search_shard, MATCH_SCHEMA))
 
+    def _keep_vectors(self, items: DataFrame) -> None:
+        by_item = self._places.repartition("item_id")
+        self._shards = materialize(_by_shard(by_item, "item_id").join(items, "item_id"))
+
     def _addressed(self, rows: DataFrame) -> DataFrame:
         """The fronts of many lists share a shard; each later run of a long list is one itself."""
         run = F.expr(f"depth div {self._blocks_per_run}")
@@ -179,24 +184,17 @@ class BlockIndex:
 class HeldBlockIndex(BlockIndex):
     """An index over items of a checked, small size. Every task holds all of its blocks."""
 
-    def __init__(self, items: DataFrame, stats: ItemStats, layout: Layout):
-        super().__init__(items, stats, layout)
-        blocks = F.flatten(F.collect_list("blocks")).alias("blocks")
-        filed = self._shards.groupBy("item_id").agg(blocks).join(items, "item_id")
-        self._items = items
-        self._shared = share(items.sparkSession, filed.toArrow())
-
     def admit(self, queries: DataFrame, seen: DataFrame | None, exclude_self: bool) -> Visitors:
         asking = with_known_seen(queries, seen, self._items, exclude_self)
         columns = {"need": F.expr("bigint(k) + size(seen)"), "floor": F.lit(-math.inf)}
         return Visitors(materialize(asking.withColumns(columns)), None)
 
     def lists(self, visitors: Visitors, stops: DataFrame) -> DataFrame:
-        shared = self._shared
+        shared, lane_rows = self._shared, LANE_ROWS.of(stops.sparkSession)
 
         def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                yield from search_shard(pa.table(batch), shared.value).to_batches()
+            for lane in tables_of(batches, lane_rows):
+                yield from search_shard(lane, shared.value).to_batches()
 
         blocks = F.collect_set("block").alias("blocks")
         routes = self.blocks_at(stops).groupBy("query_id").agg(blocks)
@@ -204,6 +202,11 @@ class HeldBlockIndex(BlockIndex):
         asking = visitors.queries.join(routes, "query_id").repartition(n_tasks)
         return asking.mapInArrow(best_matches, MATCH_SCHEMA)
 
+    def _keep_vectors(self, items: DataFrame) -> None:
+        homes = self._places.groupBy("item_id").agg(F.collect_set("block").alias("blocks"))
+        self._items = items
+        self._shared = share(items.sparkSession, homes.join(items, "item_id").toArrow())
+
 
 def with_known_seen(
     queries: DataFrame, seen: DataFrame | None, items: DataFrame, exclude_self: bool
