@@ -56,8 +56,10 @@ def drop_near_duplicates(
         .agg(F.min("first").alias("first"))
         .select(F.struct("first.doc_id", "first.text_hash").alias("document"))
     )
+    # With keys of exactly one type, the join uses the partitioning of the grouping.
+    document = document_key().cast(keepers.schema["document"].dataType)
     return (
-        docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+        docs.select(document.alias("document"), F.struct("*").alias("row"))
         .groupBy("document")
         .agg(F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text")))).alias("row"))
         .join(keepers, "document")
