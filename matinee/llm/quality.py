@@ -5,7 +5,7 @@ ids, repeated rows and other columns play no part. A null text counts as empty:
 are 0. The cost of a text grows as n log n with its words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,21 +113,34 @@ def _with_ratios(counts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side."""
+    """Windows are sorted by a short hash, and only those that share one are compared as words."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window_at(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
 
-    def covered_words(windows: Column) -> Column:
-        def is_repeated(window: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (window["phrase"] == before["phrase"]) | (window["phrase"] == after["phrase"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start)
 
-        starts = F.filter(windows, is_repeated)["start"]
-        covered = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("phrase"), start.alias("start"))
 
-    all_starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    in_order = F.sort_array(F.transform(all_starts, window_at))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(in_order, covered_words)).otherwise(0)
+    entries = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
+    suspects = F.transform(_sharing(entries, lambda entry: F.shiftright(entry, 32)), spelled_out)
+    starts = _sharing(suspects, lambda window: window["phrase"])["start"]
+    covered = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
+    n_covered = F.size(F.array_distinct(F.flatten(covered)))
+    return F.when(F.size(words) > REPEAT_WINDOW, n_covered).otherwise(0)
+
+
+def _sharing(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, which leads their sort order, another entry has too."""
+
+    def beside_an_equal(in_order: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = (key(F.get(in_order, place + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(entries), beside_an_equal)
