@@ -21,7 +21,7 @@ PORTION_BYTES = 6 << 20
 REMEMBERED_PIECES = 3_000_000
 REMEMBERED_PIECE_BYTES = 32
 PIECES_PER_CALL = 512
-_PROBE = "A cat, it's,  sat.\n\n The U.S. paid 1,234.50 (or so)... Über café.Next\tone , 你好 x."
+_PROBE = "A cat, it's,  sat.\n\n The U.S. paid 1,234.50 (or)... Über café.Next\tone , 你好 x."
 
 
 @dataclass(frozen=True)
