@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -98,21 +98,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(
-    rows: DataFrame, into: SparkSession | None = None, divided_by: Sequence[str] = ()
-) -> DataFrame:
+def stage_folder(spark: SparkSession) -> str:
+    """The full URI of a new folder for an intermediate table.
+
+    It is removed at the end of the :func:`scratch_scope`, or without one when the application ends.
+    """
+    filesystem, own_path = open_path(spark, new_folder(spark, "stage"))
+    if _scratch_folder.get() is None:
+        filesystem.mkdirs(own_path)
+        filesystem.deleteOnExit(own_path)
+    return f"{filesystem.makeQualified(own_path).toString()}/rows"
+
+
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimiser the
-    true size of the result. With ``into``, the table is read in that session. It is removed at the
-    end of the :func:`scratch_scope`, or without one when the application ends.
+    true size of the result. With ``into``, the table is read in that session.
     """
     spark = into or rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.partitionBy(*divided_by).parquet(folder)
-    if _scratch_folder.get() is None:
-        filesystem, own_path = open_path(spark, folder)
-        filesystem.deleteOnExit(own_path)
+    folder = stage_folder(spark)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,6 +10,7 @@ from tests import made_up
 def spark(tmp_path_factory):
     settings = {
         SHARED_FOLDER_KEY: str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # Makes an accidental cartesian product an error.
         "spark.sql.crossJoin.enabled": "false",
