@@ -49,3 +49,16 @@ def portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     """Runs of rows that are bounded both in bytes and in number."""
     return portions(np.diff(raw_bytes(texts)[1]) + ROW_OVERHEAD_BYTES, most_bytes)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that ascend by a numeric ``key`` anew, so that no key is divided between two."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_group := np.searchsorted(keys, keys[-1]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)

@@ -1,8 +1,14 @@
 """Storing the result of a step in the shared folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.llm.expressions import document_key
+from matinee.runtime import materialize, session_settings, shuffle_width, stage_folder
 
-from matinee.runtime import materialize, session_settings
+BUCKET_BYTES = 32 << 20
 
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -11,11 +17,34 @@ _FRUGAL_SETTINGS = {
 }
 
 
-def store(rows: DataFrame, *divided_by: str) -> DataFrame:
+def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free their shuffle files, and continue from the table.
 
-    A lost executor then costs no more than the step that was running. A filter on the columns
-    ``divided_by`` opens only the files that match it.
+    A lost executor then costs no more than the step that was running.
     """
     with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
-        return materialize(rows, divided_by=divided_by)
+        return materialize(rows)
+
+
+def store_by_document(docs: DataFrame) -> DataFrame:
+    """Store every ``row`` in buckets of its ``document`` key, so that joins on it move no text.
+
+    Spark reads buckets only through its catalog, so the table has a name until it is opened.
+    """
+    spark, name = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    n_buckets = min(max(shuffle_width(spark), n_bytes // BUCKET_BYTES), most_buckets)
+    keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    writer = keyed.repartition(n_buckets, "document").write.bucketBy(n_buckets, "document")
+    try:
+        with session_settings(spark, _FRUGAL_SETTINGS):
+            writer.saveAsTable(name, "parquet", path=stage_folder(spark))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def with_findings(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring one row per ``document`` to its bucket of texts, which are neither moved nor sorted."""
+    return texts.join(findings.hint("shuffle_hash"), "document", how)

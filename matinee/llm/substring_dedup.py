@@ -1,13 +1,16 @@
 """Removing long passages that an earlier document already holds, through a De Bruijn graph.
 
-Every window of k words is an edge, which leads from its first k - 1 words to its last k - 1.
+Every window of k words is an edge, which leads from its first k - 1 words to its last k - 1. Its
+minimiser is the smallest hash of any ``SEED_WORDS`` consecutive words in it. Equal windows have
+equal minimisers, and about twenty windows in a row share one.
 
 1. Minimisers rule out most windows that no other document can hold, and never one that it does.
-2. The rest become edges, and those found in several documents are kept.
-3. A join of each edge with its successor finds where paths branch. What lies between is compacted
-   into one path, which any document that enters it follows to its end.
+2. The rest become edges, in buckets by minimiser. A crowded minimiser's edges get a bucket each.
+3. The repeated, nonbranching paths of these edges are compacted; see :mod:`matinee.llm.de_bruijn`.
 4. Each occurrence of a path is read back from its own text by its coordinates, and only spans whose
    words are the same count as repeats. So a collision of edge hashes cannot remove anything.
+
+Texts are shuffled once, into a bucketed table. What the steps find is then brought to them.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,19 +18,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matinee.llm.batches import each_as_bytes, ranges, text_portions
+from matinee.llm.de_bruijn import NO_SUCCESSOR, joined_ranges, repeated_paths
 from matinee.llm.expressions import WORD, let, words_of
-from matinee.llm.staging import store
+from matinee.llm.staging import store, store_by_document, with_findings
 from matinee.operators.skew import hot_among, salted_join
+from matinee.runtime import Limit
 
+BUCKET_EDGES = Limit("spark.matinee.llm.bucketEdges", 1 << 19)
 SEED_WORDS = 12
 SPACED_WORD = WORD + r"[\x20\x09-\x0D]*"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 PORTION_BYTES = 1 << 20
-SIEVE_WORDS = 1 << 20
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
@@ -40,14 +47,10 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     Repeats within one document stay, as do those between rows of one id. A row with a null id
     neither loses words nor makes another lose them.
     """
-    screened = screen(docs, window_words)
-    suspects, others = screened.where("is_suspect"), screened.where("NOT is_suspect")
-    spans = (
-        repeated_spans(suspects, window_words)
-        .groupBy("suspect")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select("suspect", let(F.col("spans"), _merged).alias("spans"))
-    )
+    texts = store_by_document(docs)
+    spans = F.collect_set(F.struct("start", "end"))
+    merged = joined_ranges(spans, lambda before, after: after["start"] > before["end"])
+    found = repeated_spans(texts, window_words).groupBy("document").agg(merged.alias("spans"))
     text, removed = F.col("row.text"), F.col("spans")
     spaced_words = F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
     kept = let(spaced_words, lambda words: _text_outside(words, removed))
@@ -56,158 +59,93 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
         .withField("text", F.when(removed.isNull(), text).otherwise(kept))
         .withField("removed_spans", F.coalesce(removed, F.array().cast(SPANS_TYPE)))
     )
-    return (
-        suspects.join(store(spans), "suspect", "left")
-        .unionByName(others, allowMissingColumns=True)
-        .select(row.alias("row"))
-        .select("row.*")
-    )
+    return with_findings(texts, store(found), "left").select(row.alias("row")).select("row.*")
 
 
-def screen(docs: DataFrame, window_words: int) -> DataFrame:
-    """Store every ``row``, with the ``runs`` of windows whose minimiser another document has too.
+def repeated_spans(texts: DataFrame, window_words: int) -> DataFrame:
+    """The verified repeats: their ``document``, word ``start`` and ``end``, and ``first_doc_id``.
 
-    A window's minimiser is the smallest hash of any ``SEED_WORDS`` consecutive words in it, so
-    equal windows have equal minimisers, and about twenty windows in a row share one. A row without
-    such runs is no suspect, and is never shuffled again.
+    ``texts`` come from :func:`matinee.llm.staging.store_by_document`.
     """
-    seed_words = min(SEED_WORDS, window_words)
-
-    def minimiser_runs(words: np.ndarray) -> list[np.ndarray]:
-        seeds = _sliding_minimum(_window_hashes(words, seed_words), window_words - seed_words + 1)
-        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1])).astype(np.int32)
-        return [seeds[starts], starts, np.diff(starts, append=np.int32(len(seeds)))]
-
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("owner"), F.struct("*").alias("row"))
-    takes_part = F.isnotnull("row.doc_id") & F.isnotnull("row.text")
-    fields = "seed long, start int, length int"
-    runs = store(_expand(keyed.where(takes_part), "owner", minimiser_runs, fields))
-    shared = store(
-        runs.groupBy("seed")
-        .agg(F.count("*").alias("group_size"), (F.min("owner") != F.max("owner")).alias("shared"))
-        .where("shared")
-    )
-    shared_runs = store(
-        salted_join(runs, shared.select("seed"), ["seed"], "inner", hot_among(shared))
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_set(F.array("start", "length"))).alias("runs"))
-    )
-    is_suspect = (takes_part & F.isnotnull("runs")).alias("is_suspect")
-    number = F.monotonically_increasing_id().alias("suspect")
-    screened = keyed.join(shared_runs, "owner", "left").select(number, "row", "runs", is_suspect)
-    return store(screened, "is_suspect")
-
-
-def repeated_spans(suspects: DataFrame, window_words: int) -> DataFrame:
-    """The verified repeats: whose they are, word ``start`` and ``end``, and ``first_doc_id``."""
-    paths = store(compact_paths(_edges(suspects, window_words)))
-    entries = _edges(suspects, window_words, _sieve(paths)).select("edge", "suspect", "position")
-    hot_paths = hot_among(paths.select("edge", "group_size"))
-    span = F.struct(
-        F.col("position").alias("start"),
-        (F.col("position") + F.col("n_edges") + window_words - 1).alias("end"),
-    )
-    occurrences = (
-        salted_join(entries, paths, ["edge"], "inner", hot_paths)
-        .groupBy("suspect")
-        .agg(F.collect_list(span).alias("spans"))
-    )
-    digests = let(words_of(F.col("row.text")), lambda words: _with_digests(F.col("spans"), words))
-    read_back = store(
-        suspects.join(occurrences, "suspect").select("suspect", "row.doc_id", F.inline(digests))
-    )
+    texts = texts.where(F.isnotnull("document.doc_id") & F.isnotnull("row.text"))
+    suspects = with_findings(texts, _shared_runs(texts, window_words))
+    paths = repeated_paths(_segments(suspects, window_words))
+    spans = let(words_of(F.col("row.text")), lambda words: _read_back(words, window_words))
+    read_back = store(with_findings(texts, paths).select("document", F.inline(spans)))
     firsts = store(
         read_back.groupBy("digest").agg(
-            F.min("doc_id").alias("first_doc_id"), F.count("*").alias("group_size")
+            F.min("document.doc_id").alias("first_doc_id"), F.count("*").alias("group_size")
         )
     )
     return (
         salted_join(read_back, firsts, ["digest"], "inner", hot_among(firsts))
-        .where(F.col("doc_id") > F.col("first_doc_id"))
-        .select("suspect", "doc_id", "start", "end", "first_doc_id")
+        .where(F.col("document.doc_id") > F.col("first_doc_id"))
+        .select("document", "start", "end", "first_doc_id")
     )
 
 
-def compact_paths(edges: DataFrame) -> DataFrame:
-    """The repeated nonbranching paths: first ``edge``, ``n_edges``, and occurrences.
+def _shared_runs(texts: DataFrame, window_words: int) -> DataFrame:
+    """Per document, the ``runs`` of windows whose minimiser another id has too.
 
-    A path goes on from one edge to the next if that is its only successor and occurs no more often.
-    All edges of a path thus occur in the same places, and its two ends are neighbours among the
-    path ends of any document that holds it. That pairs them without walking along the path.
+    A run is three numbers: its start, its length, and 1 if its minimiser is crowded.
     """
-    only_successor = F.when(F.min("successor") == F.max("successor"), F.min("successor"))
-    repeated = store(
-        edges.groupBy("edge")
+
+    def minimiser_runs(words: np.ndarray) -> list[np.ndarray]:
+        seeds = _minimisers(words, window_words)
+        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1]))
+        return [seeds[starts], starts, np.diff(starts, append=len(seeds))]
+
+    runs = store(_expand(texts, minimiser_runs, "seed long, start int, length int"))
+    shared = store(
+        runs.groupBy("seed")
         .agg(
             F.count("*").alias("group_size"),
-            F.coalesce(only_successor, F.bitwise_not("edge")).alias("successor"),
-            F.min("suspect").alias("suspect"),
-            F.min_by("first_position", "suspect").alias("position"),
-            F.max("suspect").alias("last_suspect"),
+            (F.sum("length") > BUCKET_EDGES.of(texts.sparkSession)).cast("int").alias("crowded"),
+            (F.min("document.doc_id") != F.max("document.doc_id")).alias("shared"),
         )
-        .where(F.col("suspect") != F.col("last_suspect"))
-        .drop("last_suspect")
+        .where("shared")
     )
-    place = F.struct("suspect", "position")
-    arriving = repeated.select(F.col("successor").alias("edge"), "group_size", place.alias("tail"))
-    leaving = repeated.select("edge", "group_size", place.alias("head"))
-    ends = (
-        arriving.join(leaving, ["edge", "group_size"], "full")
-        .where(F.isnull("tail") | F.isnull("head"))
-        .withColumns({"end": F.coalesce("head", "tail"), "is_tail": F.isnull("head")})
+    return (
+        salted_join(runs, shared.select("seed", "crowded"), ["seed"], "inner", hot_among(shared))
+        .groupBy("document")
+        .agg(F.flatten(F.collect_set(F.array("start", "length", "crowded"))).alias("runs"))
     )
-    along_document = Window.partitionBy("end.suspect").orderBy("end.position", "is_tail")
-    n_edges = F.lead("end.position").over(along_document) - F.col("end.position") + 1
-    paired = ends.withColumn("n_edges", n_edges)
-    return paired.where(~F.col("is_tail")).select("edge", "n_edges", "group_size")
 
 
-def _edges(suspects: DataFrame, window_words: int, sieve: np.ndarray | None = None) -> DataFrame:
-    """One row per suspect window that passes the :func:`_sieve`, if one is given.
-
-    A text's last edge has its own complement as ``successor``.
-    """
+def _segments(suspects: DataFrame, window_words: int) -> DataFrame:
+    """One segment of edges for each shared run, or for each window of a crowded one."""
 
-    def edges_in_runs(words: np.ndarray, runs: pa.ListScalar) -> list[np.ndarray]:
-        hashes = _window_hashes(words, window_words)
-        positions = np.unique(ranges(*runs.values.to_numpy().reshape(-1, 2).T)).astype(np.int32)
-        positions = positions[positions < len(hashes)]
-        if sieve is not None:
-            passing = sieve[(hashes >> 6) % SIEVE_WORDS] >> hashes % 64 & 1
-            positions = positions[passing[positions] == 1]
-        edges, successors = hashes[positions], np.append(hashes[1:], ~hashes[-1:])[positions]
-        _, first, same = np.unique(edges, return_index=True, return_inverse=True)
-        return [edges, successors, positions, positions[first][same]]
+    def cut(words: np.ndarray, runs: pa.ListScalar) -> list[np.ndarray]:
+        edges, seeds = _window_hashes(words, window_words), _minimisers(words, window_words)
+        starts, lengths, crowded = runs.values.to_numpy().reshape(-1, 3).T
+        whole = crowded == 0
+        singles = ranges(starts[~whole], lengths[~whole])
+        buckets = np.append(seeds[starts[whole]], edges[singles])
+        ends = np.append((starts + lengths)[whole], singles + 1)
+        starts = np.append(starts[whole], singles)
+        hashes = [edges[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
+        return [starts, buckets, np.array(hashes, object), np.append(edges, NO_SUCCESSOR)[ends]]
 
-    fields = "edge long, successor long, position int, first_position int"
-    return _expand(suspects, "suspect", edges_in_runs, fields, "runs")
-
-
-def _sieve(paths: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that lets every path's first edge pass, and few other edges."""
-    word = F.pmod(F.shiftright("edge", 6), F.lit(SIEVE_WORDS)).alias("word")
-    bits = F.bit_or(F.expr("shiftleft(1L, int(edge & 63))")).alias("bits")
-    filled = paths.groupBy(word).agg(bits).toArrow()
-    sieve = np.zeros(SIEVE_WORDS, np.int64)
-    sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return sieve
+    return _expand(suspects, cut, "position int, bucket long, edges binary, successor long", "runs")
 
 
 def _expand(
-    docs: DataFrame, key: str, rows_of: Callable[..., list[np.ndarray]], fields: str, *extra: str
+    texts: DataFrame, rows_of: Callable[..., list[np.ndarray]], fields: str, *extra: str
 ) -> DataFrame:
     """Turn each text into rows. ``rows_of`` takes its word hashes and its ``extra`` columns."""
-    names = [key, *(field.split()[0] for field in fields.split(","))]
+    schema = StructType([texts.schema["document"], *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_portions(batch["text"], PORTION_BYTES):
                 words = map(_word_hashes, each_as_bytes(batch["text"][rows]))
                 made = list(map(rows_of, words, *(batch[name][rows] for name in extra)))
-                keys = np.repeat(batch[key][rows].to_numpy(), [len(one[0]) for one in made])
-                yield pa.record_batch([keys, *map(np.concatenate, zip(*made))], names)
+                owners = np.repeat(np.arange(len(made)), [len(one[0]) for one in made])
+                columns = [batch["document"][rows].take(owners), *map(np.concatenate, zip(*made))]
+                yield pa.record_batch(columns, schema=arrow_schema)
 
-    return docs.select(key, "row.text", *extra).mapInArrow(expand, f"{key} long, {fields}")
+    return texts.select("document", "row.text", *extra).mapInArrow(expand, schema)
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -222,6 +160,11 @@ def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return np.correlate(words, powers).view(np.int64)
 
 
+def _minimisers(words: np.ndarray, window_words: int) -> np.ndarray:
+    seed_words = min(SEED_WORDS, window_words)
+    return _sliding_minimum(_window_hashes(words, seed_words), window_words - seed_words + 1)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -231,21 +174,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _with_digests(spans: Column, words: Column) -> Column:
-    def with_digest(span: Column) -> Column:
-        passage = F.concat_ws(" ", F.slice(words, span["start"] + 1, span["end"] - span["start"]))
-        return span.withField("digest", F.unhex(F.sha2(passage, 256)))
-
-    return F.transform(spans, with_digest)
+def _read_back(words: Column, window_words: int) -> Column:
+    """The span of words that each of a document's ``paths`` covers, with their ``digest``."""
 
+    def span_of(path: Column) -> Column:
+        start, end = path["start"], path["end"] + window_words - 1
+        digest = F.unhex(F.sha2(F.concat_ws(" ", F.slice(words, start + 1, end - start)), 256))
+        return F.struct(start.alias("start"), end.alias("end"), digest.alias("digest"))
 
-def _merged(spans: Column) -> Column:
-    """Join the spans that touch or overlap. Paths share no edge, so ends rise with starts."""
-    opening = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > spans[i - 1]["end"]))
-    closing = F.filter(
-        spans, lambda span, i: (i == F.size(spans) - 1) | (span["end"] < spans[i + 1]["start"])
-    )
-    return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
+    return F.filter(F.transform("paths", span_of), lambda span: span["end"] <= F.size(words))
 
 
 def _text_outside(spaced_words: Column, spans: Column) -> Column:

@@ -1,10 +1,14 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from matinee.llm import substring_dedup
-from matinee.llm.substring_dedup import remove_repeated_spans, repeated_spans, screen
+from matinee.llm.batches import whole_groups
+from matinee.llm.staging import store_by_document
+from matinee.llm.substring_dedup import BUCKET_EDGES, remove_repeated_spans, repeated_spans
+from matinee.runtime import session_settings
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extra_columns_kept, frame, prose, words
 from tests.support import rows_of
 
@@ -46,7 +50,9 @@ def quoting_texts():
 @pytest.mark.parametrize("texts, width", [(tangled_texts(), 14), (quoting_texts(), 50)])
 def test_removal_matches_brute_force(spark, as_if_large, texts, width):
     docs = list(enumerate(texts)) + ODD_DOCUMENTS + [(None, texts[0]), (3000, "again " * 70)]
-    cleaned = rows_of(remove_repeated_spans(frame(spark, docs), width))
+    some_crowded = {BUCKET_EDGES.key: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 16}
+    with session_settings(spark, some_crowded):
+        cleaned = rows_of(remove_repeated_spans(frame(spark, docs), width))
     assert Counter(map(outcome, cleaned)) == Counter(brute_force(docs, width))
     untouched = {(row["doc_id"], row["text"]) for row in cleaned if not row["removed_spans"]}
     assert untouched <= set(docs)
@@ -55,8 +61,23 @@ def test_removal_matches_brute_force(spark, as_if_large, texts, width):
 
 def test_a_long_repeat_is_compacted_into_one_span(spark):
     docs = [(1, f"first {prose(1, 2000)}"), (2, f"and then {prose(1, 2000)} more"), (3, prose(2))]
-    (span,) = rows_of(repeated_spans(screen(frame(spark, docs), 50).where("is_suspect"), 50))
-    assert (span["doc_id"], span["start"], span["end"]) == (2, 2, 2002)
+    (span,) = rows_of(repeated_spans(store_by_document(frame(spark, docs)), 50))
+    assert (span["document"]["doc_id"], span["start"], span["end"]) == (2, 2, 2002)
+
+
+def test_spans_go_to_the_texts_and_no_table_stays_in_the_catalog(spark, as_if_large):
+    cleaned = remove_repeated_spans(frame(spark, [(1, prose(1)), (2, prose(1))]))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "Sort" not in plan
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+    assert {row["doc_id"]: row["text"] for row in rows_of(cleaned)} == {1: prose(1), 2: ""}
+
+
+def test_no_bucket_is_divided_between_batches():
+    parts = [[1, 1], [], [1, 2, 3], [3, 3], [4], [4, 5]]
+    batches = (pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in parts)
+    regrouped = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
+    assert regrouped == [[1, 1, 1, 2], [3, 3, 3, 4, 4], [5]]
 
 
 def test_colliding_hashes_remove_nothing_that_is_not_repeated(spark, monkeypatch):
