@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from matinee.operators.search.approximate import ApproximateSearch
 from matinee.operators.search.blocks import BlockIndex, HeldBlockIndex
-from matinee.operators.search.exact import Audience, BoundedSearch, BroadcastSearch, Search
+from matinee.operators.search.exact import Audience, BoundedSearch, BroadcastSearch, Cuts, Search
 from matinee.operators.search.layouts import Directions, ItemStats, Terms, is_sparse
 from matinee.runtime import Limit
 
@@ -54,6 +54,7 @@ def _is_small(items: DataFrame, stats: ItemStats) -> bool:
 __all__ = [
     "BROADCAST_ITEMS",
     "Audience",
+    "Cuts",
     "Search",
     "SearchFactory",
     "approximate_search",

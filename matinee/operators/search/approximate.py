@@ -1,7 +1,7 @@
 """Approximate search: in a single pass, every query visits only its most promising blocks."""
 
 import math
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import squared_length
 from matinee.operators.search.blocks import BlockIndex
-from matinee.operators.search.exact import Audience, Search
+from matinee.operators.search.exact import Audience, Cuts, Search
 from matinee.operators.search.layouts import is_sparse
 from matinee.runtime import materialize
 
@@ -29,14 +29,14 @@ class ApproximateSearch(Search):
     index: BlockIndex
     recall: float
     least_promise: float | None = None
-    measured: dict[str, float] = field(default_factory=dict)
 
-    def serving(self, audience: Audience) -> Self:
+    def serving(self, audience: Audience, cuts: Cuts) -> Self:
         if self.least_promise is not None:
             return self
-        if audience.name not in self.measured:
-            self.measured[audience.name] = self._measure_cut(audience)
-        return replace(self, least_promise=self.measured[audience.name])
+        name = f"{audience.name} at recall {self.recall}"
+        if name not in cuts:
+            cuts[name] = self._measure_cut(audience)
+        return replace(self, least_promise=cuts[name])
 
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False

@@ -16,6 +16,9 @@ from matinee.runtime import materialize, share
 
 _LISTS_FOR_FLOOR = 6
 
+# What approximate searches over one set of items have measured, by audience and recall.
+Cuts = dict[str, float]
+
 
 @dataclass(frozen=True)
 class Audience:
@@ -32,8 +35,11 @@ class Audience:
 
 
 class Search(Protocol):
-    def serving(self, audience: Audience) -> Self:
-        """The search as tuned for an audience. An exact one needs no tuning."""
+    def serving(self, audience: Audience, cuts: Cuts) -> Self:
+        """The search as tuned for an audience. What ``cuts`` lacks is measured and added to it.
+
+        An exact search needs no tuning.
+        """
         return self
 
     def search(

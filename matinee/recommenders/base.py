@@ -26,7 +26,10 @@ class NotFittedError(RuntimeError):
 
 class Recommender(ABC):
     def save(self, folder: str) -> None:
-        """Save everything needed to recommend. A later save replaces this one."""
+        """Save everything needed to recommend. A later save replaces this one.
+
+        Cuts that approximate searches have measured so far are saved too, and not measured again.
+        """
         self.to_parts().save(folder)
 
     @classmethod

@@ -12,7 +12,7 @@ from matinee.operators.als import AlsSettings, Solution, training
 from matinee.operators.frames import fingerprint, side_by_side
 from matinee.operators.metrics import prediction_error, ranking_quality, relevant_pairs
 from matinee.operators.preparation import Split, center_ratings, user_means
-from matinee.operators.search import Audience, Search, SearchFactory, exact_search
+from matinee.operators.search import Audience, Cuts, Search, SearchFactory, exact_search
 from matinee.operators.skew import lookup
 from matinee.recommenders.base import (
     LIST_LENGTH,
@@ -55,6 +55,7 @@ class CollaborativeRecommender(Recommender):
         self._prepare_search = search
         self._factors: Factors | None = None
         self._search: Search | None = None
+        self._cuts: Cuts = {}
 
     @property
     def factors(self) -> Factors:
@@ -154,14 +155,15 @@ class CollaborativeRecommender(Recommender):
         """
         vectors = self.factors.users if user_factors is None else user_factors
         everyone = as_queries(self.factors.users, "user_id", n, vector="features")
-        search = self.movie_search().serving(Audience(f"users-{n}", everyone))
+        search = self.movie_search().serving(Audience(f"users-{n}", everyone), self._cuts)
         matches = search.search(as_queries(vectors, "user_id", n, users, "features"), as_seen(seen))
         return as_lists(matches, "user_id", "als_score")
 
     def similar_movies(self, n: int = LIST_LENGTH, seeds: Subjects = None) -> DataFrame:
         """Each movie's ``n`` nearest others by the cosine of their vectors, that is by audience."""
         directions = self.factors.movies.select("movie_id", unit_array("features").alias("vector"))
-        search = self._prepare_search(as_items(directions)).serving(all_seeds(directions, n))
+        audience = all_seeds(directions, n)
+        search = self._prepare_search(as_items(directions)).serving(audience, self._cuts)
         matches = search.search(as_queries(directions, "movie_id", n, seeds), exclude_self=True)
         return as_lists(matches, "seed_movie_id", "cosine")
 
@@ -195,15 +197,17 @@ class CollaborativeRecommender(Recommender):
 
     def to_parts(self) -> ModelParts:
         tables = {"user_factors": self.factors.users, "movie_factors": self.factors.movies}
-        return ModelParts(tables, {"als": asdict(self.settings)})
+        return ModelParts(tables, {"als": asdict(self.settings), "factor_cuts": self._cuts})
 
     @classmethod
     def from_parts(cls, parts: ModelParts, search: SearchFactory) -> Self:
         factors = Factors(parts.tables["user_factors"], parts.tables["movie_factors"])
-        return cls(AlsSettings(**parts.settings["als"]), search)._using(factors)
+        loaded = cls(AlsSettings(**parts.settings["als"]), search)._using(factors)
+        loaded._cuts.update(parts.settings.get("factor_cuts", {}))
+        return loaded
 
     def _using(self, factors: Factors) -> Self:
-        self._factors, self._search = factors, None
+        self._factors, self._search, self._cuts = factors, None, {}
         return self
 
     def _extended(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import LIKED_FROM
 from matinee.operators.blend import with_titles
 from matinee.operators.profiles import taste_sums, unit_profiles
-from matinee.operators.search import Audience, Search, SearchFactory, exact_search
+from matinee.operators.search import Audience, Cuts, Search, SearchFactory, exact_search
 from matinee.operators.skew import lookup, spread_out
 from matinee.operators.tfidf import N_BUCKETS, BucketWeights, keyword_vectors
 from matinee.recommenders.base import (
@@ -41,6 +41,7 @@ class ContentRecommender(Recommender):
         self._weights: BucketWeights | None = None
         self._vectors: DataFrame | None = None
         self._search: Search | None = None
+        self._cuts: Cuts = {}
 
     @property
     def weights(self) -> BucketWeights:
@@ -73,7 +74,7 @@ class ContentRecommender(Recommender):
             known = queries.select("query_id").toArrow()["query_id"].to_pylist()
             if unknown := sorted(set(seeds).difference(known)):
                 raise ValueError(f"the content index has no movies {unknown}")
-        search = self.movie_search().serving(all_seeds(self.vectors, n))
+        search = self.movie_search().serving(all_seeds(self.vectors, n), self._cuts)
         matches = search.search(queries, exclude_self=exclude_self)
         return self._lists(matches, "seed_movie_id", titles)
 
@@ -84,7 +85,7 @@ class ContentRecommender(Recommender):
     def neighbours_of(self, new_movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """The ``n`` indexed movies most like each movie of another catalog, without refitting."""
         queries = as_queries(self.weights.vectorise(new_movies), "movie_id", n)
-        search = self.movie_search().serving(all_seeds(self.vectors, n))
+        search = self.movie_search().serving(all_seeds(self.vectors, n), self._cuts)
         return self._lists(search.search(queries), "new_movie_id", titles=True)
 
     def profiles(self, ratings: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ class ContentRecommender(Recommender):
             lambda rows: as_queries(self.profiles(rows), "user_id", n),
             as_seen(ratings),
         )
-        matches = self.movie_search().serving(everyone).search(queries, as_seen(seen))
+        matches = self.movie_search().serving(everyone, self._cuts).search(queries, as_seen(seen))
         return self._lists(matches, "user_id", titles)
 
     def movie_search(self) -> Search:
@@ -130,16 +131,18 @@ class ContentRecommender(Recommender):
     def to_parts(self) -> ModelParts:
         weights = self.weights.to_table(self.vectors.sparkSession)
         tables = {"bucket_weights": weights, "movie_vectors": self.vectors}
-        return ModelParts(tables, {"liked_from": self.liked_from})
+        return ModelParts(tables, {"liked_from": self.liked_from, "content_cuts": self._cuts})
 
     @classmethod
     def from_parts(cls, parts: ModelParts, search: SearchFactory) -> Self:
         weights = BucketWeights.from_table(parts.tables["bucket_weights"])
         loaded = cls(len(weights.doc_freq), parts.settings["liked_from"], search)
-        return loaded._using(weights, parts.tables["movie_vectors"])
+        loaded._using(weights, parts.tables["movie_vectors"])
+        loaded._cuts.update(parts.settings.get("content_cuts", {}))
+        return loaded
 
     def _using(self, weights: BucketWeights, vectors: DataFrame) -> Self:
-        self._weights, self._vectors, self._search = weights, vectors, None
+        self._weights, self._vectors, self._search, self._cuts = weights, vectors, None, {}
         return self
 
     def _lists(self, matches: DataFrame, subject: str, titles: bool) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from matinee import Warehouse
 from matinee.operators.search import Audience, approximate_search, exact_search
+from matinee.operators.search.approximate import ApproximateSearch
 from matinee.operators.search.blocks import BlockIndex
 from matinee.operators.search.exact import BoundedSearch, BroadcastSearch
 from matinee.operators.search.layouts import Cones, ItemStats, Layout, RarestSharedTerm
-from matinee.plans.models import content_model
+from matinee.plans.models import content_model, saved_model
 from matinee.recommenders.base import as_items, as_queries, as_seen
 from matinee.runtime import materialize, session_settings
 from tests.search_cases import SearchCase
@@ -85,6 +86,15 @@ def test_an_approximate_list_is_the_same_alone_and_among_all(spark, sample_dir):
     assert_same_rows(alone, everyone.where(F.col("user_id") == user))
 
 
+@pytest.mark.parametrize("build", [content_model, saved_model])
+def test_a_measured_cut_is_saved_with_the_model(spark, sample_dir, output, monkeypatch, build):
+    model = build(Warehouse(spark, sample_dir), approximate_search)
+    lists = model.similar_movies()
+    model.save(output)
+    monkeypatch.delattr(ApproximateSearch, "_measure_cut")
+    assert_same_rows(type(model).load(spark, output, approximate_search).similar_movies(), lists)
+
+
 def test_an_approximate_list_is_the_same_from_a_held_and_a_sharded_index(spark):
     items, queries, seen = as_frames(spark, SearchCase(5, "dense", n_items=600, n_queries=60))
     held = approximate_search(items, least_promise=1.5).search(queries, seen)
@@ -97,7 +107,7 @@ def test_approximate_lists_are_full_truly_scored_and_mostly_right(spark, kind):
     case = SearchCase(4, kind, n_items=1500, n_queries=700)
     items, queries, seen = as_frames(spark, case)
     first_half = Audience("first half", queries.where("query_id < 350"), seen=seen)
-    search = approximate_search(items).serving(first_half)
+    search = approximate_search(items).serving(first_half, {})
     found, best = rows_of(search.search(queries, seen)), case.best()
     place = {item: index for index, item in enumerate(case.items["item_id"].to_pylist())}
     seen_by = [set(ids) for ids in case.queries["seen"].to_pylist()]
