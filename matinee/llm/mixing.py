@@ -9,12 +9,13 @@ within 0 <= r <= max_rate, by projected gradient descent. Every document has a r
 step is one aggregation over the stored memberships, and returns only totals by group. The rates are
 never stored: a document replays the steps so far, which are a few numbers each.
 
-Only built-in functions run on the executors, and no text is shuffled.
+Only built-in functions run on the executors. No text is shuffled, unless there are too many
+tempered sources to broadcast their names.
 """
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from matinee.llm.domains import DomainClassifier
 from matinee.llm.expressions import constant, text_or_empty, uniform_hash
 from matinee.llm.staging import store
+from matinee.operators.skew import lookup
 
-MOST_TEMPERED_SOURCES = 1000
+# Sizes within a class differ by less than this factor, so 64-bit sizes fall in under 4,400 classes.
+SIZE_CLASS_RATIO = 1.01
 
-# A number for each domain, and one for each source.
+# A number for each domain, and one for each group of sources.
 ByGroup = Sequence[list[float]]
 
 
@@ -35,7 +38,9 @@ class Recipe:
 
     Weights are relative. Groups without one, such as the null source, together keep the share that
     they have, and a weight for a group without tokens is ignored. In place of ``source_weights``,
-    a ``source_exponent`` weighs each of the largest sources by its tokens to that power.
+    a ``source_exponent`` weighs every source by its tokens to that power. A source with at least
+    ``own_target_share`` of the tokens then has a target of its own. Smaller ones that are within 1%
+    in size meet their targets together, so that there may be any number of them.
 
     ``budget`` is the wanted number of tokens as a multiple of the input's. Targets beyond reach are
     met as nearly as the rates allow. Descent ends when no step would move a rate by ``tolerance``
@@ -45,6 +50,7 @@ class Recipe:
     domain_weights: Mapping[str, float] = field(default_factory=dict)
     source_weights: Mapping[str, float] = field(default_factory=dict)
     source_exponent: float | None = None
+    own_target_share: float = 0.001
     budget: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 0.001
@@ -55,6 +61,8 @@ class Recipe:
         weights = [*self.domain_weights.values(), *self.source_weights.values()]
         if min(self.budget, self.max_rate) <= 0 or min(weights, default=0) < 0:
             raise ValueError("budget and max_rate must be positive, and no weight negative")
+        if not 0 < self.own_target_share <= 1:
+            raise ValueError("own_target_share must be above 0 and at most 1")
         if self.source_weights and self.source_exponent is not None:
             raise ValueError("give source_weights or source_exponent, not both")
 
@@ -87,26 +95,39 @@ def _planned(
             classifier.classify(text_or_empty()).alias("classified"),
         ).select("row", "source", "draw", "classified.*")
     )
-    if recipe.source_exponent is not None:
-        weights = _tempered_weights(members, recipe.source_exponent)
-        recipe = replace(recipe, source_weights=weights, source_exponent=None)
-    listed = constant(list(recipe.source_weights), "array<string>")
-    source_number = F.coalesce(F.array_position(listed, F.col("source")), F.lit(0))
-    members = members.withColumn("source_number", source_number.cast("int"))
-    rated = members.withColumn("rate", _fitted_rate(members, classifier.domains, recipe))
+    number_sources = _listed_sources if recipe.source_exponent is None else _tempered_sources
+    members, source_weights = number_sources(members, recipe)
+    memberships = store(members.select("source_number", "posteriors", "n_tokens"))
+    rate = _fitted_rate(memberships, classifier.domains, source_weights, recipe)
     copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
-    return rated.withColumn("copies", copies.cast("int"))
-
+    return members.withColumn("rate", rate).withColumn("copies", copies.cast("int"))
 
-def _tempered_weights(members: DataFrame, exponent: float) -> dict[str, float]:
-    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.where("size > 0").orderBy(F.desc("size"), "source").head(MOST_TEMPERED_SOURCES)
-    return {source: size**exponent for source, size in largest}
 
+def _listed_sources(members: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[float]]:
+    """Add ``source_number``: a place from 1 in the returned weights, or 0 without a weight."""
+    listed = constant(list(recipe.source_weights), "array<string>")
+    number = F.coalesce(F.array_position(listed, F.col("source")), F.lit(0)).cast("int")
+    return members.withColumn("source_number", number), list(recipe.source_weights.values())
 
-def _fitted_rate(members: DataFrame, domains: tuple[str, ...], recipe: Recipe) -> Column:
-    sources = [None, *recipe.source_weights]
 
+def _tempered_sources(members: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[float]]:
+    """Like :func:`_listed_sources`, with a number for each large source and each size class."""
+    sizes = members.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
+    sizes = store(sizes.where("size > 0"))
+    large = F.col("size") >= recipe.own_target_share * (sizes.agg(F.sum("size")).first()[0] or 0)
+    size_class = F.floor(F.log(SIZE_CLASS_RATIO, "size"))
+    classed = sizes.withColumn("group", F.xxhash64(size_class, F.when(large, F.col("source"))))
+    weight = F.sum(F.pow("size", recipe.source_exponent))
+    weights = dict(sorted(classed.groupBy("group").agg(weight).collect()))
+    number = F.array_position(constant(list(weights), "array<long>"), F.col("group")).cast("int")
+    numbers = classed.select("source", number.alias("source_number"))
+    numbered = lookup(members, {"source": numbers}, "left").fillna({"source_number": 0})
+    return numbered, list(weights.values())
+
+
+def _fitted_rate(
+    members: DataFrame, domains: tuple[str, ...], source_weights: list[float], recipe: Recipe
+) -> Column:
     def expected_tokens(rate: Column) -> ByGroup:
         by_source = (
             members.select("source_number", "posteriors", (rate * F.col("n_tokens")).alias("mass"))
@@ -116,16 +137,14 @@ def _fitted_rate(members: DataFrame, domains: tuple[str, ...], recipe: Recipe) -
         )
         in_source = Counter({row[0]: row[1] for row in by_source})
         in_domain = [sum(row[2 + place] for row in by_source) for place in range(len(domains))]
-        return in_domain, [in_source[number] for number in range(len(sources))]
+        return in_domain, [in_source[number] for number in range(1 + len(source_weights))]
 
     supplies = expected_tokens(F.lit(1.0))
-    weights = (recipe.domain_weights, recipe.source_weights)
-    targets = [
-        _targets([wanted.get(name) for name in names], supply, recipe.budget)
-        for names, wanted, supply in zip((domains, sources), weights, supplies)
-    ]
+    weights = ([recipe.domain_weights.get(name) for name in domains], [None, *source_weights])
+    targets = [_targets(wanted, supply, recipe.budget) for wanted, supply in zip(weights, supplies)]
     # The curvature is at most 1 for each kind of group with targets, so this step always descends.
-    sizes = [2 / (1 + sum(map(bool, weights))) * bool(wanted) for wanted in weights]
+    steered = (bool(recipe.domain_weights), bool(source_weights))
+    sizes = [2 / (1 + sum(steered)) * has_targets for has_targets in steered]
     steps = []
     while len(steps) < recipe.max_steps:
         totals = expected_tokens(_rate_after(steps, domains, recipe))

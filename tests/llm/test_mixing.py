@@ -80,6 +80,20 @@ def test_rates_for_targets_out_of_reach_follow_plain_projected_descent(docs, cla
     assert rates.max() == 1.5
 
 
+def test_thousands_of_small_sources_are_all_tempered(spark, as_if_large, classifier):
+    # Made-up hosts with one text each, beside a source that holds a third of the rows.
+    texts = [(f"host{i}", "law1 " * (1 + i % 5) ** 2) for i in range(3000)]
+    texts += [("web", "law1")] * 1500 + [(None, "law1"), ("silent", "")]
+    rows = [{"doc_id": i, "source": source, "text": text} for i, (source, text) in enumerate(texts)]
+    docs = spark.createDataFrame(pa.Table.from_pylist(rows))
+    plan = rows_of(mixing_plan(docs, classifier, Recipe(source_exponent=0.5)))
+    assert len(plan) == len(rows)
+    supply, drawn = tokens_by_source(plan)
+    assert drawn.pop(None) == supply.pop(None)
+    per_weight = supply.total() / sum(size**0.5 for size in supply.values())
+    assert drawn == pytest.approx({name: per_weight * size**0.5 for name, size in supply.items()})
+
+
 @pytest.mark.parametrize("languages", [["en"], ["none of them"]])
 def test_odd_rows_are_repeated_whole(spark, languages):
     odd = frame(spark, ODD_DOCUMENTS)
@@ -101,7 +115,10 @@ def test_the_report_reaches_the_language_weights_and_evens_out_sources(spark, co
     assert drawn == pytest.approx(reachable, rel=0.02)
 
 
-@pytest.mark.parametrize("wrong", [{"budget": 0}, {"max_rate": -1}, {"source_weights": {"a": -1}}])
+@pytest.mark.parametrize(
+    "wrong",
+    [{"budget": 0}, {"max_rate": -1}, {"source_weights": {"a": -1}}, {"own_target_share": 0}],
+)
 def test_a_senseless_recipe_is_refused(wrong):
     with pytest.raises(ValueError):
         Recipe(**wrong)
