@@ -25,7 +25,10 @@ from matinee.operators.skew import hot_keys, salted_join
 EDGE_BYTES = 8
 # The successor of an edge that ends a text, or that has several.
 NO_SUCCESSOR = 0
-STRETCH_SCHEMA = "segment long, offset int, n_edges int, edge long, successor long, count long"
+STRETCH_SCHEMA = (
+    "edge long, n_edges int, successor long, count long, "
+    "places array<struct<segment: long, offset: int>>"
+)
 
 
 def repeated_paths(segments: DataFrame) -> DataFrame:
@@ -38,18 +41,15 @@ def repeated_paths(segments: DataFrame) -> DataFrame:
     stretches = store(_stretches(segments))
     arrivals = stretches.select(F.col("successor").alias("edge"), "count").distinct()
     glued = stretches.join(arrivals.withColumn("goes_on", F.lit(True)), ["edge", "count"], "left")
+    placed = glued.select(F.inline("places"), "n_edges", F.isnull("goes_on").alias("opens"))
     start = F.col("position") + F.col("offset")
-    piece = F.struct(
-        start.alias("start"),
-        (start + F.col("n_edges")).alias("end"),
-        F.isnull("goes_on").alias("opens"),
-    )
+    piece = F.struct(start.alias("start"), (start + F.col("n_edges")).alias("end"), "opens")
 
     def apart(before: Column, after: Column) -> Column:
         return after["opens"] | (after["start"] > before["end"])
 
     return (
-        salted_join(segments, glued, ["segment"], "inner", hot_keys(segments, ["segment"]))
+        salted_join(segments, placed, ["segment"], "inner", hot_keys(segments, ["segment"]))
         .groupBy("document")
         .agg(joined_ranges(F.collect_set(piece), apart).alias("paths"))
     )
@@ -71,7 +71,10 @@ def joined_ranges(ranges: Column, apart: Callable[[Column, Column], Column]) ->
 
 
 def _stretches(segments: DataFrame) -> DataFrame:
-    """The repeated stretches of each distinct segment. Equal segments merge before they move."""
+    """One row per repeated stretch, named by its first ``edge``, with its ``places`` in segments.
+
+    Equal segments merge before they move. A stretch has no more places than its bucket has edges.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_cut_at_branches, whole_groups(batches, "bucket"))
@@ -114,14 +117,18 @@ def _cut_at_branches(segments: pa.RecordBatch) -> pa.RecordBatch:
     ends = forks | (counts != np.roll(counts, -1))
     ends[segment_ends] = True
     first, last = np.flatnonzero(np.roll(ends, 1)), np.flatnonzero(ends)
-    first, last = first[shared[first] > 0], last[shared[first] > 0]
+    repeated = np.flatnonzero(shared[first])
+    by_edge = repeated[np.argsort(edges[first[repeated]])]
+    first, last = first[by_edge], last[by_edge]
+    within = (first - offsets[owner[first]]).astype(np.int32)
+    places = pa.StructArray.from_arrays([of_owner("segment")[first], within], ["segment", "offset"])
+    names, distinct = np.unique(edges[first], return_index=True)
     return pa.record_batch(
         {
-            "segment": of_owner("segment")[first],
-            "offset": (first - offsets[owner[first]]).astype(np.int32),
-            "n_edges": (last - first + 1).astype(np.int32),
-            "edge": edges[first],
-            "successor": np.where(forks, NO_SUCCESSOR, successors)[last],
-            "count": counts[first],
+            "edge": names,
+            "n_edges": (last - first + 1)[distinct].astype(np.int32),
+            "successor": np.where(forks, NO_SUCCESSOR, successors)[last[distinct]],
+            "count": counts[first[distinct]],
+            "places": pa.ListArray.from_arrays(np.append(distinct, len(first)), places),
         }
     )
