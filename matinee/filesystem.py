@@ -9,6 +9,11 @@ def open_path(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    filesystem, path = open_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, path = open_path(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])

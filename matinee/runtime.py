@@ -99,15 +99,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage_folder(spark: SparkSession) -> str:
-    """The full URI of a new folder for an intermediate table.
+    """A new folder for an intermediate table.
 
     It is removed at the end of the :func:`scratch_scope`, or without one when the application ends.
     """
-    filesystem, own_path = open_path(spark, new_folder(spark, "stage"))
+    own_folder = new_folder(spark, "stage")
     if _scratch_folder.get() is None:
+        filesystem, own_path = open_path(spark, own_folder)
         filesystem.mkdirs(own_path)
         filesystem.deleteOnExit(own_path)
-    return f"{filesystem.makeQualified(own_path).toString()}/rows"
+    return f"{own_folder}/rows"
 
 
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
