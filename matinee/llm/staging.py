@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.filesystem import full_uri
 from matinee.llm.expressions import document_key
 from matinee.runtime import materialize, session_settings, shuffle_width, stage_folder
 
@@ -39,7 +40,8 @@ def store_by_document(docs: DataFrame) -> DataFrame:
     writer = keyed.repartition(n_buckets, "document").write.bucketBy(n_buckets, "document")
     try:
         with session_settings(spark, _FRUGAL_SETTINGS):
-            writer.saveAsTable(name, "parquet", path=stage_folder(spark))
+            # The catalog would take a relative path to lie in the warehouse.
+            writer.saveAsTable(name, "parquet", path=full_uri(spark, stage_folder(spark)))
         return spark.table(name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
