@@ -3,25 +3,21 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matinee.llm.batches import binary_column, offsets_of, raw_bytes, text_portions
+from matinee.llm.batches import binary_column, text_portions
+from matinee.llm.encoder import Encoder
 from matinee.llm.expressions import text_or_empty
 from matinee.operators.ranking import with_rows_before
+from matinee.runtime import share
 
-PORTION_BYTES = 6 << 20
-REMEMBERED_PIECES = 3_000_000
-REMEMBERED_PIECE_BYTES = 32
-PIECES_PER_CALL = 512
-_PROBE = "A cat, it's,  sat.\n\n The U.S. paid 1,234.50 (or)... Über café.Next\tone , 你好 x."
+PORTION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -42,58 +38,6 @@ class Vocabulary:
         return cls(tokenizer.to_str(), end_id, "<u2" if largest_id < 1 << 16 else "<u4")
 
 
-class Encoder:
-    """Gives the tokenizer's own ids, but asks it about each distinct word only once.
-
-    Texts are cut before a space that starts a word, and between a letter and a full stop or comma.
-    Tokenizers that split words before merging never merge across those places. One that encodes a
-    probe text differently when it is cut there gets whole texts instead.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._known = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
-        probe = np.frombuffer(_PROBE.encode(), np.uint8)
-        pieces = binary_column(probe, _word_cuts(probe, np.array([0, len(probe)])))
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_words = self._ask_tokenizer(pieces).flatten().to_pylist() == whole
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the offset of every text."""
-        data, text_offsets = raw_bytes(texts)
-        cuts = _word_cuts(data, text_offsets) if self._by_words else np.unique(text_offsets)
-        pieces = binary_column(data, cuts).dictionary_encode()
-        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        ended = np.insert(ids.flatten().to_numpy(), offsets[1:], end_id)
-        return ended, offsets + np.arange(len(offsets))
-
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        found_at = pc.index_in(self._known, pieces)
-        found = found_at.drop_null().to_numpy()
-        missing = np.flatnonzero(np.bincount(found, minlength=len(pieces)) == 0)
-        new = pieces.take(missing)
-        new_ids = self._ask_tokenizer(new)
-        ids = pa.concat_arrays([self._known_ids.filter(found_at.is_valid()), new_ids])
-        if len(self._known) < REMEMBERED_PIECES:
-            short = pc.less_equal(pc.binary_length(new), REMEMBERED_PIECE_BYTES)
-            self._known = pa.concat_arrays([self._known, new.filter(short)])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)])
-        order = np.empty(len(pieces), np.int32)
-        order[np.concatenate([found, missing])] = np.arange(len(pieces))
-        return ids.take(order)
-
-    def _ask_tokenizer(self, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
-        for some in batched(strings, PIECES_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-
-
 def encode_in_order(
     docs: DataFrame, vocabulary: Vocabulary, order: list[str], as_bytes: bool = False
 ) -> DataFrame:
@@ -105,7 +49,7 @@ def encode_in_order(
     must be written before :func:`with_starts` is applied, since ranges are drawn anew in every run.
     """
     # A worker keeps the value of a broadcast between tasks, and with it the words it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    shared = share(docs.sparkSession, {"definition": vocabulary.definition})
     end_id, id_type = vocabulary.end_id, vocabulary.id_type
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +67,7 @@ def encode_in_order(
                     columns["tokens"] = pa.ListArray.from_arrays(offsets, ids)
                 before += len(ids)
                 yield pa.record_batch(columns)
+        pa.default_memory_pool().release_unused()
 
     fields = [f"{name} long" for name in order] + ["part int", "part_start long", "n_tokens long"]
     fields.append("tokens binary" if as_bytes else "tokens array<int>")
@@ -145,15 +90,3 @@ def with_starts(encoded: DataFrame) -> DataFrame:
     return encoded.join(with_rows_before(totals, "part"), "part").select(
         *encoded.columns, (F.col("_rows_before") + F.col("part_start")).alias("start")
     )
-
-
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    cut = np.zeros(len(data) + 1, bool)
-    this, following = data[:-1], data[1:]
-    # In UTF-8, white space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    visible = (following > 0x20) & (following != 0xC2) & (following - np.uint8(0xE1) > 2)
-    cut[: len(this)] = (this == ord(" ")) & visible
-    is_letter = (this | 0x20) - np.uint8(ord("a")) < 26
-    cut[1 : len(data)] |= is_letter & ((following == ord(".")) | (following == ord(",")))
-    cut[text_offsets] = True
-    return np.flatnonzero(cut)

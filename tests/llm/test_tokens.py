@@ -13,17 +13,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from matinee.llm.encoder import Encoder
 from matinee.llm.hilbert import hilbert_index
 from matinee.llm.packing import assemble_sequences, pack_documents
 from matinee.llm.queries import packed_pieces, token_file_index
 from matinee.llm.token_files import FileLayout, read_token_files, write_token_files
-from matinee.llm.tokenizing import Encoder, Vocabulary
+from matinee.llm.tokenizing import Vocabulary
 from matinee.runtime import session_settings
 from tests.llm.corpora import ODD_DOCUMENTS, frame, prose, read_rows
 from tests.support import assert_same_rows, rows_of
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*" \n\t.,'aZsé1- \u0085 　 \x1ćΣ你😀", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS += [*"Üßÿ×÷\r\x7f", ".\n", "\n\n", " the"]
 
 
 def plain_encoder(file_name, end_id):
@@ -38,6 +40,7 @@ def checksum(ids):
 @pytest.mark.parametrize("file_name", [BYTE_BPE, WORD_BPE])
 def test_encoding_word_by_word_equals_encoding_whole_texts(file_name):
     encoder, plain = Encoder(Vocabulary.load(file_name, 7).definition), plain_encoder(file_name, 7)
+    assert encoder.by_words
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
@@ -55,6 +58,22 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert ids.tolist() == tokenizer.encode("Well, yes.").ids + [0]
 
 
+def test_a_word_added_to_the_vocabulary_keeps_its_id():
+    tokenizer = Tokenizer.from_str(Vocabulary.load(BYTE_BPE, 0).definition)
+    tokenizer.add_tokens(["zork"])
+    texts = ["a zork", "", "unzorked"]
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array(texts), 0)
+    assert ids.tolist() == [i for text in texts for i in [*tokenizer.encode(text).ids, 0]]
+
+
+@pytest.mark.parametrize("name, value", [("REMEMBERED_PIECES", 100), ("hash", len)])
+def test_a_full_memory_or_colliding_hashes_change_no_id(monkeypatch, name, value):
+    monkeypatch.setattr(f"matinee.llm.encoder.{name}", value, raising=False)
+    encoder, plain = Encoder(Vocabulary.load(WORD_BPE, 1).definition), plain_encoder(WORD_BPE, 1)
+    for text in map(prose, [1, 2, 3, 4, 1, 4]):
+        assert encoder.encode(pa.array([text]), 1)[0].tolist() == plain(text)
+
+
 def test_the_file_index_describes_the_stream_of_ids(spark, corpus_dir):
     encode, expected, start = plain_encoder(WORD_BPE, 1), [], 0
     for row in sorted(read_rows(corpus_dir), key=lambda row: row["doc_id"]):
