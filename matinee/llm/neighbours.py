@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.arrays import grouped, list_entries, to_matrix
+from matinee.kernels.arrays import grouped, to_matrix
 from matinee.llm.batches import offsets_of
 from matinee.llm.expressions import constant
 from matinee.llm.kmeans_tree import KMeansTree
+from matinee.llm.leaf_scoring import MATCH_SCHEMA, best_in_tile
 from matinee.llm.sampling import bounded_sample
 from matinee.llm.staging import store
 from matinee.operators.ranking import top_within
@@ -29,7 +30,6 @@ from matinee.runtime import Limit, parallelism
 
 TILE_ROWS = Limit("spark.matinee.llm.tileRows", 65_536)
 SMALLEST_BLOCK = 4096
-SCORES_AT_ONCE = 1 << 22
 QUERIES_AT_ONCE = 256
 WIDENING = 1.05
 
@@ -92,10 +92,7 @@ class VectorIndex:
             tiles(visitors, "lane", "part")
             .groupBy("block", "part", "lane")
             .cogroup(tiles(residents, "part", "lane").groupBy("block", "part", "lane"))
-            .applyInArrow(
-                lambda asking, held: _best_in_tile(asking, held, k),
-                "query_id long, vec_id long, leaf int, score double",
-            )
+            .applyInArrow(lambda asking, held: best_in_tile(asking, held, k), MATCH_SCHEMA)
         )
         return top_within(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
@@ -190,41 +187,3 @@ def _path(tree: KMeansTree, sizes: list[int], query: np.ndarray, visits: int, k:
         if len(leaves) >= visits and candidates > k:
             break
     return np.sort(np.array(leaves, np.int32))
-
-
-def _best_in_tile(asking: pa.Table, held: pa.Table, k: int) -> pa.Table:
-    held = held.sort_by("vec_id")
-    asker, row, score = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if len(asking) and len(held):
-        ids, vectors = held["vec_id"].to_numpy(), to_matrix(held["vector"])
-        # Equal vectors are scored once, so that rounding cannot break their ties.
-        as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
-        _, distinct, same = np.unique(as_bytes, return_index=True, return_inverse=True)
-        members = grouped(held["leaf"].to_numpy()[distinct], np.arange(len(distinct)))
-        step = max(1, SCORES_AT_ONCE // len(held))
-        for first in range(0, len(asking), step):
-            some = asking.slice(first, step)
-            queries = to_matrix(some["vector"])
-            scores = np.full((len(some), len(distinct)), -np.inf)
-            visitors, leaves = list_entries(some["leaves"])
-            for leaf, who in grouped(leaves, visitors).items():
-                if leaf in members:
-                    products = queries[who] @ vectors[distinct[members[leaf]]].T
-                    scores[np.ix_(who, members[leaf])] = products
-            scores = np.where(some["vec_id"].to_numpy()[:, None] == ids, -np.inf, scores[:, same])
-            who, which = _leading(scores, k)
-            asker.append(first + who)
-            row.append(which)
-            score.append((queries[who] * vectors[which]).sum(axis=1))
-    best = held.select(["vec_id", "leaf"]).take(np.concatenate(row))
-    best = best.add_column(0, "query_id", asking["vec_id"].take(np.concatenate(asker)))
-    return best.append_column("score", pa.array(np.concatenate(score)))
-
-
-def _leading(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of each row's ``k`` largest scores, the leftmost of equal ones."""
-    last = max(scores.shape[1] - k, 0)
-    floor = np.partition(scores, last, axis=1)[:, last, None]
-    above, tied = scores > floor, (scores == floor) & (floor > -np.inf)
-    room = k - above.sum(axis=1, keepdims=True)
-    return np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from matinee.llm.leaf_scoring import best_in_tile
 from matinee.llm.neighbours import IndexSettings, build_index
 from matinee.llm.queries import nearest_embeddings
 from matinee.runtime import session_settings
@@ -86,3 +87,18 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_listed(spark):
         2: [(1, 3.0), (3, -3.0)],
         3: [(1, -1.0), (2, -3.0)],
     }
+
+
+@pytest.mark.parametrize("k", [1, 5, 1000])
+def test_a_tile_lists_the_best_rows_of_the_visited_leaves_alone(monkeypatch, k):
+    monkeypatch.setattr("matinee.llm.leaf_scoring.VISITORS_AT_ONCE", 16)
+    random = np.random.default_rng(2)
+    points, leaf_of = random.integers(-2, 3, (900, 3)).astype(float), random.integers(40, size=900)
+    visited = [random.choice(45, 1 + query % 30, replace=False) for query in range(50)]
+    held = pa.table({"vec_id": range(900), "vector": list(points), "leaf": leaf_of})
+    asking = pa.table({"vec_id": range(50), "vector": list(points[:50]), "leaves": visited})
+    found = best_in_tile(asking, held.take(random.permutation(900)), k).to_pylist()
+    for query, leaves in enumerate(visited):
+        reached = {row: points[row] for row in [query, *np.flatnonzero(np.isin(leaf_of, leaves))]}
+        listed = [(row["vec_id"], row["score"]) for row in found if row["query_id"] == query]
+        assert listed == brute_force(reached, query, k)
