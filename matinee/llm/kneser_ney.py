@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.kernels.arrays import to_lists, to_matrix
 from matinee.llm.batches import offsets_of, text_portions
 from matinee.llm.staging import store
 
@@ -83,6 +84,23 @@ class KneserNey:
         own = self.bigram_shares.get(contexts << 32 | tokens, 0.0)
         return own + self.context_backoff.get(contexts, 1.0) * lower
 
+    def to_tables(self) -> dict[str, pa.Table]:
+        by_class = {
+            name: pa.table([level.keys, *level.values.T], ["key", *CLASSES])
+            for name, level in vars(self).items()
+            if isinstance(level, ClassTable)
+        }
+        return by_class | {"shared": pa.table({"shares": to_lists(self.shared[None])})}
+
+    @classmethod
+    def from_tables(cls, shared: pa.Table, **by_class: pa.Table) -> "KneserNey":
+        ordered = {name: table.sort_by("key") for name, table in by_class.items()}
+        levels = {
+            name: ClassTable(table["key"].to_numpy(), _matrix(table, CLASSES))
+            for name, table in ordered.items()
+        }
+        return cls(shared=to_matrix(shared["shares"])[0], **levels)
+
 
 def token_ids(text: str) -> np.ndarray:
     """The 31-bit hashes of a text's tokens in lower case, followed by the boundary."""

@@ -15,10 +15,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.kernels.arrays import grouped, to_matrix
+from matinee.kernels.arrays import grouped, to_lists, to_matrix
 from matinee.llm.batches import offsets_of
 from matinee.llm.expressions import constant
 from matinee.llm.kmeans_tree import KMeansTree
@@ -27,6 +27,7 @@ from matinee.llm.sampling import bounded_sample
 from matinee.llm.staging import store
 from matinee.operators.ranking import top_within
 from matinee.runtime import Limit, parallelism
+from matinee.sources.saved_models import ModelParts
 
 TILE_ROWS = Limit("spark.matinee.llm.tileRows", 65_536)
 SMALLEST_BLOCK = 4096
@@ -69,6 +70,28 @@ class VectorIndex:
         vectors = _padded(_usable(queries), self.tree.centroids.shape[1])
         return self._nearest(vectors).select("query_id", "rank", "vec_id", "score")
 
+    def save(self, folder: str) -> None:
+        """Write the tree, the filed rows and the calibration, in place of any index saved there."""
+        nodes = {
+            "node": np.arange(len(self.leaf_sizes)),
+            "centroid": to_lists(self.tree.centroids),
+            "reach": self.tree.reach,
+            "children": pa.array(self.tree.children, pa.list_(pa.int64())),
+            "n_rows": self.leaf_sizes,
+        }
+        spark = self.rows.sparkSession
+        tables = {"nodes": spark.createDataFrame(pa.table(nodes)), "rows": self.rows}
+        settings = {"k": self.k, "visits": self.visits, "probe_recall": self.probe_recall}
+        ModelParts(tables, settings).save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        parts = ModelParts.load(spark, folder)
+        nodes = parts.tables["nodes"].toArrow().sort_by("node")
+        children = [np.array(below, int) for below in nodes["children"].to_pylist()]
+        tree = KMeansTree(to_matrix(nodes["centroid"]), nodes["reach"].to_numpy(), children)
+        return cls(tree, parts.tables["rows"], nodes["n_rows"].to_numpy(), **parts.settings)
+
     def _nearest(self, queries: DataFrame) -> DataFrame:
         """Neighbouring leaves form a block. Its rows and its visitors meet in bounded tiles."""
         spark, k = self.rows.sparkSession, self.k

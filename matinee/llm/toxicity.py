@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import text_portions
@@ -12,6 +12,7 @@ from matinee.llm.expressions import let, text_or_empty, words_of
 from matinee.llm.kneser_ney import PORTION_BYTES, KneserNey, Smoothing, fit_kneser_ney
 from matinee.llm.sampling import bounded_sample
 from matinee.llm.staging import store
+from matinee.sources.saved_models import ModelParts
 
 CALIBRATION_PENALTY = 0.01
 CALIBRATION_STEPS = 50
@@ -37,6 +38,18 @@ class ToxicityModel:
         compared = docs.withColumn("log_ratio", log_ratio)
         return compared.withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as Parquet tables, in place of any model saved there."""
+        levels = self.language_models.to_tables()
+        tables = {name: spark.createDataFrame(table) for name, table in levels.items()}
+        ModelParts(tables, {"slope": self.slope, "intercept": self.intercept}).save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        parts = ModelParts.load(spark, folder)
+        levels = {name: rows.toArrow() for name, rows in parts.tables.items()}
+        return cls(KneserNey.from_tables(**levels), **parts.settings)
+
 
 def fit_toxicity(
     docs: DataFrame,

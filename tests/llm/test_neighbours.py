@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.llm.leaf_scoring import best_in_tile
-from matinee.llm.neighbours import IndexSettings, build_index
+from matinee.llm.neighbours import IndexSettings, VectorIndex, build_index
 from matinee.llm.queries import nearest_embeddings
 from matinee.runtime import session_settings
 from tests.llm.corpora import read_rows, with_clashing_columns
@@ -55,7 +55,7 @@ def test_the_report_has_high_recall_and_exact_scores(spark, sample_dir):
     assert recall(lists, vectors, 20) >= 0.9
 
 
-def test_clustered_vectors_of_uneven_length_need_few_visits(spark):
+def test_clustered_vectors_of_uneven_length_need_few_visits(spark, output):
     random = np.random.default_rng(0)
     points = random.normal(size=(40, 16))[np.arange(4000) % 40] + random.normal(0, 0.3, (4000, 16))
     vectors = dict(enumerate((points * random.uniform(0.5, 1.5, (4000, 1))).tolist()))
@@ -66,6 +66,8 @@ def test_clustered_vectors_of_uneven_length_need_few_visits(spark):
     found = index.search(rows.where("vec_id % 21 = 0"))
     assert recall(lists_of(found), vectors, 10) >= 0.9
     assert_same_rows(index.search(rows.where("vec_id = 42")), found.where("query_id = 42"))
+    index.save(output)
+    assert_same_rows(VectorIndex.load(spark, output).search(rows.where("vec_id % 21 = 0")), found)
 
 
 def test_ties_and_a_hot_vector_in_small_tiles_match_brute_force(spark, as_if_large):

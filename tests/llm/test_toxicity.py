@@ -10,7 +10,7 @@ import pytest
 from matinee.llm.kneser_ney import BOUNDARY, SHARED_BUCKETS, fit_kneser_ney, token_ids
 from matinee.llm.queries import toxicity_scores
 from matinee.llm.sampling import bounded_sample
-from matinee.llm.toxicity import fit_toxicity
+from matinee.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpora import ODD_DOCUMENTS, assert_extra_columns_kept, frame, prose, read_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -55,7 +55,7 @@ def test_the_models_follow_the_formula_and_sum_to_one(spark):
         assert totals == pytest.approx([1, 1], abs=1e-5)
 
 
-def test_unseen_texts_are_classified_despite_odd_labels_and_copies(spark):
+def test_unseen_texts_are_classified_despite_odd_labels_and_copies(spark, output):
     near_copies = [(5000 + i, f"{example(0)} {prose(900, 200)} edit{i}") for i in range(150)]
     training = [(seed, example(seed)) for seed in range(600)] + near_copies + ODD_DOCUMENTS
     labels = [(seed, int(seed % 4 == 0)) for seed in range(600)] + [(i, 1) for i, _ in near_copies]
@@ -69,12 +69,18 @@ def test_unseen_texts_are_classified_despite_odd_labels_and_copies(spark):
     assert sorted(row["doc_id"] for row in scored if row["score"] >= 0.5) == [*range(700, 900, 4)]
     assert_extra_columns_kept(scored)
 
+    model.save(spark, output)
+    reloaded = ToxicityModel.load(spark, output)
+    assert_same_rows(reloaded.score(frame(spark, unseen + ODD_DOCUMENTS)), scored)
 
-def test_without_toxic_examples_nothing_is_toxic(spark):
+
+def test_without_toxic_examples_nothing_is_toxic(spark, output):
     docs = frame(spark, ODD_DOCUMENTS)
     model = fit_toxicity(docs, label_frame(spark, [(2000, 0)]))
     (score,) = {row["score"] for row in rows_of(model.score(docs))}
     assert score < 0.5
+    model.save(spark, output)
+    assert_same_rows(ToxicityModel.load(spark, output).score(docs), model.score(docs))
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, larger_sample_dir, tmp_path):
