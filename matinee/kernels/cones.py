@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import to_matrix
+from matinee.kernels.arrays import grouped, to_matrix
 
 _TILE_CELLS = 1 << 20
 # Keeps the bound on the safe side when two centres all but coincide.
@@ -21,6 +21,14 @@ def distinct_directions(vectors: pa.ChunkedArray) -> np.ndarray:
     return np.unique(matrix[lengths > 0] / lengths[lengths > 0, None], axis=0)
 
 
+def nearest_cones(vectors: np.ndarray, centres: np.ndarray) -> dict[int, np.ndarray]:
+    """The rows of the vectors that lie in each cone."""
+    step = max(1, _TILE_CELLS // len(centres))
+    parts = np.split(vectors, range(step, len(vectors), step))
+    cones = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+    return grouped(cones, np.arange(len(vectors)))
+
+
 def cones_in_reach(
     batch: pa.RecordBatch, centres: np.ndarray, most: int | None, exact: bool = True
 ) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,29 @@ class Candidates(NamedTuple):
     def reaching(self, floor: np.ndarray) -> "Candidates":
         return self.take(self.units >= floor[self.queries])
 
+    def first(self, k: np.ndarray) -> tuple["Candidates", np.ndarray]:
+        """Each query's best ``k`` in order, and their ranks. An item found twice counts once."""
+        ordered = self._in_order()
+        counts = np.bincount(ordered.queries)
+        rank = np.arange(1, len(ordered.items) + 1) - (np.cumsum(counts) - counts)[ordered.queries]
+        is_listed = rank <= k[ordered.queries]
+        return ordered.take(is_listed), rank[is_listed]
+
+    def _in_order(self) -> "Candidates":
+        """Distinct pairs by query, falling score and item; by one packed key if that fits."""
+        if not len(self.items):
+            return self
+        span = int(self.items.max()) - int(self.items.min()) + 1
+        behind = self.units.max() - self.units
+        if (self.queries.max() + 1.0) * (behind.max() + 1) * span < 2**62:
+            places = self.queries * (int(behind.max()) + 1) + behind.astype(np.int64)
+            order = np.argsort(places * span + (self.items - self.items.min()), kind="stable")
+        else:
+            order = np.lexsort((self.items, -self.units, self.queries))
+        is_new = np.ones(len(order), bool)
+        is_new[1:] = (np.diff(self.queries[order]) != 0) | (np.diff(self.items[order]) != 0)
+        return self.take(order[is_new])
+
 
 def to_units(scores: np.ndarray) -> np.ndarray:
     """Round to whole millionths, halves away from zero."""

@@ -44,6 +44,14 @@ class DenseScorer:
         tile[seen] = -np.inf
         return tile_leaders(tile, k, floor)
 
+    def best_bounds(self, directions: np.ndarray, longest: float) -> np.ndarray:
+        """Just above the best score of each unit vector, found cheaply in single precision."""
+        items = (self._items / (longest or 1)).astype(np.float32)
+        step = 1 + _GATHER_CELLS // len(items)
+        parts = np.split(directions, range(step, len(directions), step))
+        best = np.concatenate([(part @ items.T).max(axis=1) for part in parts]).astype(float)
+        return (best + (items.shape[1] + 4) * 2.0**-23) * longest
+
 
 class SparseScorer:
     """Screens all pairs in 16-bit integers, several times faster, and scores the few that pass."""

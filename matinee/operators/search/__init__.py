@@ -5,8 +5,8 @@ Items have ``item_id`` and ``vector``; queries have ``query_id``, ``vector`` and
 have ``query_id``, ``k``, ``rank``, ``item_id`` and ``score``: the true dot product rounded to six
 decimals, best first, ties by smaller id. A list is short only if the items run out.
 
-No plan here has a row per query and item. A small item table is broadcast; a large one is filed in
-blocks, and a query visits only the blocks that could improve its list.
+No plan here has a row per query and item. A small item table is broadcast; a large one is cut into
+shards. Inside a task, a query is scored only against the items that could improve its list.
 """
 
 from collections.abc import Callable

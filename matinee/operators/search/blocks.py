@@ -93,7 +93,7 @@ class BlockIndex:
                 long_lists = materialize(_seen_lists(by_shard, "query_id", "shard"))
         need = F.expr(f"bigint(k) + coalesce(n_seen, 0) + {int(exclude_self)}")
         queries = queries.withColumns({"need": need, "floor": F.lit(-math.inf)}).drop("n_seen")
-        stored = materialize(_with_seen_column(queries, exclude_self))
+        stored = materialize(with_seen_column(queries, exclude_self))
         return Visitors(stored, long_lists)
 
     def stops(
@@ -219,10 +219,10 @@ def with_known_seen(
         known = seen.join(F.broadcast(items.select("item_id")), "item_id", "left_semi")
         per_query = known.groupBy("query_id").agg(F.collect_set("item_id").alias("seen"))
         queries = queries.join(per_query, "query_id", "left")
-    return _with_seen_column(queries, exclude_self)
+    return with_seen_column(queries, exclude_self)
 
 
-def _with_seen_column(queries: DataFrame, exclude_self: bool) -> DataFrame:
+def with_seen_column(queries: DataFrame, exclude_self: bool) -> DataFrame:
     """Complete the ``seen`` array that the scoring kernel masks."""
     seen = F.array().cast("array<bigint>")
     if "seen" in queries.columns:

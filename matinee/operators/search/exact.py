@@ -6,15 +6,22 @@ from dataclasses import dataclass
 from typing import Protocol, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.scoring import MATCH_SCHEMA, longest_first, search_all
-from matinee.operators.search.blocks import BlockIndex, with_known_seen
-from matinee.operators.search.layouts import Cones, ItemStats, RarestSharedTerm, is_sparse
-from matinee.runtime import materialize, share
+from matinee.kernels.scoring import MATCH_SCHEMA, answer, search_lane, searcher
+from matinee.operators.frames import union_all
+from matinee.operators.ranking import top_within
+from matinee.operators.search.blocks import with_known_seen, with_seen_column
+from matinee.operators.search.layouts import ItemStats
+from matinee.operators.skew import lookup
+from matinee.runtime import Limit, materialize, share
 
-_LISTS_FOR_FLOOR = 6
+HELD_ITEMS = Limit("spark.matinee.heldItems", 1 << 20)
+_HELD_BYTES_PER_ITEM = 256
+# Every lane costs a copy of the items and an index over it, so it should have enough to ask.
+_LEAST_LANE_QUERIES = 1 << 12
+_MOST_LANE_QUERIES = 1 << 19
 
 # What approximate searches over one set of items have measured, by audience and recall.
 Cuts = dict[str, float]
@@ -66,39 +73,65 @@ class BroadcastSearch(Search):
         shared = self._shared
 
         def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A worker keeps the value of a broadcast between tasks, and with it the blocks.
+            # A worker keeps the value of a broadcast between tasks, and with it the index.
             held = shared.value
-            if "blocks" not in held:
-                held["blocks"] = longest_first(held["items"]) if len(held["items"]) else []
-            for batch in filter(len, batches):
-                yield from search_all(pa.table(batch), held["blocks"]).to_batches()
+            if "search" not in held:
+                held["search"] = searcher(held["items"].combine_chunks())
+            yield from answer(batches, held["search"])
 
         asking = with_known_seen(queries, seen, self._items, exclude_self)
         return asking.mapInArrow(best_matches, MATCH_SCHEMA)
 
 
 class BoundedSearch(Search):
-    """Searches a block index in two passes.
+    """Divides the items into shards and the queries into lanes, both of bounded size.
 
-    The first looks at a few promising blocks per query, which gives a floor under its k-th score.
-    The second visits every block whose bound reaches that floor, so nothing can be missed.
+    A task indexes one shard and streams one lane past it. Which items a query may skip is decided
+    inside the task, so only vectors, seen ids and finished lists are ever shuffled.
     """
 
     def __init__(self, items: DataFrame, stats: ItemStats):
-        layout = RarestSharedTerm if is_sparse(items) else Cones
-        self._index = BlockIndex(items, stats, layout(items, stats))
+        size = max(stats.n_items, stats.n_bytes / _HELD_BYTES_PER_ITEM)
+        self._items = items.select("item_id", "vector")
+        self._n_shards = max(1, math.ceil(size / HELD_ITEMS.of(items.sparkSession)))
 
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
-        index = self._index
-        visitors = index.admit(queries, seen, exclude_self)
-        promising = index.stops(visitors.queries, most_lists=_LISTS_FOR_FLOOR)
-        first_lists = index.lists(visitors, promising.where("first_depth = 0"))
-        floors = first_lists.where("rank = k").selectExpr("query_id", "score AS floor")
-        queries = visitors.queries.drop("floor").join(materialize(floors), "query_id", "left")
-        queries = queries.fillna({"floor": -math.inf})
-        # A score half a millionth below the floor is still rounded to it.
-        stops = index.stops(queries, F.expr("floor - 1e-6 - 1e-9 * abs(floor)"))
-        with_filler = stops.unionByName(index.filler_stops(queries.where("floor <= 0")))
-        return index.lists(visitors, with_filler)
+        asking = materialize(with_seen_column(self._per_shard(queries, seen), exclude_self))
+        n_queries = asking.count() // self._n_shards
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        worth_a_task = min(cores, 1 + n_queries // _LEAST_LANE_QUERIES)
+        n_lanes = max(worth_a_task, math.ceil(n_queries / _MOST_LANE_QUERIES))
+        n_tasks = self._n_shards * n_lanes
+        every_lane = F.expr(f"explode(sequence(0, {n_lanes - 1}))")
+        items = self._items.withColumn("shard", self._shard()).withColumn("lane", every_lane)
+        matches = (
+            union_all([items, asking.withColumn("lane", F.pmod(F.xxhash64("query_id"), n_lanes))])
+            .withColumn("task", F.expr(f"int(shard * {n_lanes} + lane)"))
+            .withColumn("is_query", F.isnotnull("seen"))
+            .drop("shard", "lane")
+            .repartitionById(n_tasks, "task")
+            .sortWithinPartitions("is_query")
+            .mapInArrow(search_lane, MATCH_SCHEMA)
+        )
+        if self._n_shards > 1:
+            by_query = matches.drop("rank").repartition(n_tasks, "query_id")
+            order = [F.desc("score"), "item_id"]
+            best = top_within(by_query, ["query_id"], order, F.col("k"), "rank")
+            matches = best.select(*matches.columns)
+        return materialize(matches)
+
+    def _per_shard(self, queries: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """Each query once per shard, with those of the shard's items that it has ``seen``."""
+        every_shard = F.expr(f"explode(sequence(0L, {self._n_shards - 1}))").alias("shard")
+        asking = queries.select("query_id", "vector", "k", every_shard)
+        if seen is None:
+            return asking
+        known = lookup(seen, {"item_id": self._items.select("item_id")}, "left_semi")
+        per_shard = known.groupBy("query_id", self._shard().alias("shard"))
+        lists = per_shard.agg(F.collect_set("item_id").alias("seen"))
+        return asking.join(lists, ["query_id", "shard"], "left")
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("item_id").cast("long")), self._n_shards)

@@ -3,10 +3,12 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
@@ -17,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.filesystem import open_path
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # None of these is needed for right results; they cut overhead or disk use.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    SHUFFLE_CLEANUP_KEY: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 ONE_MACHINE_SETTINGS = {
@@ -36,6 +39,10 @@ ONE_MACHINE_SETTINGS = {
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _broadcasts: ContextVar[list[Broadcast] | None] = ContextVar("broadcasts", default=None)
 
+_writers_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_writers_settings: dict[SparkSession, ExitStack] = {}
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -115,11 +122,13 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimiser the
-    true size of the result. With ``into``, the table is read in that session.
+    true size of the result. Spark drops the shuffle files behind it, which nothing needs any more.
+    With ``into``, the table is read in that session.
     """
     spark = into or rows.sparkSession
     folder = stage_folder(spark)
-    rows.write.parquet(folder)
+    with _dropping_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -178,6 +187,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark clean up after queries until the last thread has left such a block."""
+    with _writers_lock:
+        if not _writers[spark]:
+            settings = _writers_settings[spark] = ExitStack()
+            settings.enter_context(session_settings(spark, {SHUFFLE_CLEANUP_KEY: True}))
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _writers_settings.pop(spark).close()
+
+
 def _own_temporary_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_KEY} to a folder that all executors can reach")

@@ -66,6 +66,7 @@ def as_if_large(spark):
         "spark.matinee.hotKeyRows": 20,
         "spark.matinee.pairsPerBlock": 50,
         "spark.matinee.broadcastItems": 5,
+        "spark.matinee.heldItems": 256,
         "spark.matinee.shardRows": 256,
         "spark.matinee.laneRows": 100,
         "spark.matinee.seenRows": 15,

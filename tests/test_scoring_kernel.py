@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matinee.kernels import scoring, terms
 from matinee.kernels.cones import cones_in_reach, distinct_directions
-from matinee.kernels.scoring import longest_first, search_all, search_shard
+from matinee.kernels.scoring import longest_first, search_all, search_shard, searcher
 from tests.search_cases import SearchCase
 
 
@@ -65,3 +66,23 @@ def test_reach_into_a_cone_bounds_the_product_with_all_its_vectors():
     lengths = np.linalg.norm(vectors, axis=1)
     assert (vectors @ vectors.T <= bounds + 1e-12).all()
     assert bounds.mean() < 0.8 * np.outer(lengths, lengths).mean()
+
+
+@pytest.mark.parametrize("pair_cost", [1e-9, 32, 1e9], ids=["lists", "either", "screen"])
+@pytest.mark.parametrize("kind", ["buckets", "words"])
+@pytest.mark.parametrize("coarse", [False, True])
+@pytest.mark.parametrize(("n_items", "density"), [(1, 0.04), (9, 0.04), (2000, 0.04), (500, 0.25)])
+def test_a_term_index_equals_brute_force(monkeypatch, pair_cost, kind, coarse, n_items, density):
+    monkeypatch.setattr(terms, "_PAIR_COST", pair_cost)
+    monkeypatch.setattr(terms, "_TILE_WIDTH", 70)
+    case = SearchCase(6, kind, n_items, n_queries=100, coarse=coarse, density=density)
+    assert searcher(case.items)(case.queries).to_pylist() == case.best()
+
+
+@pytest.mark.parametrize("kind", ["unit", "dense"])
+@pytest.mark.parametrize("coarse", [False, True])
+def test_pruning_by_direction_or_length_equals_brute_force(monkeypatch, kind, coarse):
+    monkeypatch.setattr(scoring, "_CONE_ROWS", 32)
+    monkeypatch.setattr(scoring, "_DENSE_BLOCK_ROWS", 200)
+    case = SearchCase(7, kind, n_items=3000, n_queries=150, coarse=coarse)
+    assert searcher(case.items)(case.queries).to_pylist() == case.best()
