@@ -6,14 +6,17 @@ the state between iterations.
 
 Repeated ratings of a pair are first summed into one row. The pairs are then cut into blocks twice,
 by user and by movie, and cached; an entity with too many pairs is split over several blocks. From
-then on only vectors are shuffled, each once to every block that needs it.
+then on only vectors are shuffled, each once to every block that needs it. Those shuffles dwarf the
+ratings, so blocks are few, and a job runs only as many iterations and models as fit a disk budget.
 """
 
+import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
@@ -31,11 +34,21 @@ from matinee.kernels.least_squares import (
     solve_block,
 )
 from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
-from matinee.runtime import Limit, checkpoint, concurrently, materialize, parallelism, session_copy
+from matinee.runtime import (
+    SHUFFLE_CLEANUP_KEY,
+    Limit,
+    concurrently,
+    materialize,
+    rolling_store,
+    session_copy,
+)
 
 PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 2_000_000)
 _LEAST_PAIRS_PER_BLOCK = 20_000
 
+# The most bytes of vectors that one job shuffles, unless one iteration of one model takes more.
+JOB_SHUFFLE_BYTES = Limit("spark.matinee.jobShuffleBytes", 2 << 30)
+
 # The regularisation of all models that are trained together, or that of each.
 Penalties = float | Sequence[float]
 
@@ -48,7 +61,7 @@ _SETTINGS_FOR_STEPS = {
     "spark.sql.adaptive.enabled": False,
     "spark.sql.codegen.wholeStage": False,
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    SHUFFLE_CLEANUP_KEY: True,
 }
 
 
@@ -93,7 +106,8 @@ class Trainer:
         spark = self._spark = pairs.sparkSession
         pairs = materialize(pairs, into=session_copy(spark, _SETTINGS_FOR_STEPS))
         n_pairs = pairs.count()
-        worth_a_task = min(parallelism(spark), 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK)
+        cores = spark.sparkContext.defaultParallelism
+        worth_a_task = min(cores, 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK)
         n_blocks = max(worth_a_task, math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
         counts = (partial(hot_keys, pairs, [key], tolerated=n_pairs // n_blocks) for key in PAIR)
         by_user, by_movie = (
@@ -103,14 +117,30 @@ class Trainer:
         if not isinstance(regularisation, Sequence):
             regularisation = [regularisation] * len(ranks)
         problem = Problem(tuple(ranks), tuple(regularisation))
-        self._pairs = pairs
-        self._ranks = ranks
+        self.ranks = problem.ranks
+        self._pairs, self._n_pairs, self._problem = pairs, n_pairs, problem
         self._users = _Side(placed, by_user, by_movie, problem)
         self._movies = _Side(placed, by_movie, by_user, problem)
 
+    def iterations_per_job(self) -> int:
+        """How many iterations fit ``JOB_SHUFFLE_BYTES``; at least one."""
+        return max(1, self._fitting(self.ranks))
+
+    def in_turns(self) -> list[Self]:
+        """Trainers on the same blocks, each for as many of the next models as fit one job."""
+        (ranks, penalties), turns, first = self._problem, [], 0
+        for end in range(1, len(ranks) + 1):
+            if end == len(ranks) or not self._fitting(ranks[first : end + 1]):
+                turn, problem = copy.copy(self), Problem(ranks[first:end], penalties[first:end])
+                turn.ranks, turn._problem = problem.ranks, problem
+                turn._users, turn._movies = self._users.posed(problem), self._movies.posed(problem)
+                turns.append(turn)
+                first = end
+        return turns
+
     def random_start(self, seed: int) -> DataFrame:
         movies = self._pairs.selectExpr("movie_id AS id").distinct()
-        return random_vectors(movies, self._ranks, seed)
+        return random_vectors(movies, self.ranks, seed)
 
     def solve_users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for fixed vectors of all rated movies."""
@@ -128,29 +158,45 @@ class Trainer:
     ) -> Solution:
         """Continue from vectors of all rated movies. An iteration solves users, then movies.
 
-        Every few iterations the movie vectors are checkpointed, or handed to ``save_progress``
-        with the number of iterations run so far; that must return them as stored.
+        After every job the movie vectors are stored, and its shuffle files dropped. Every few
+        iterations they are instead handed to ``save_progress`` with the number of iterations run
+        so far; that must return them as stored.
         """
         done = 0
-        while iterations - done > ITERATIONS_PER_SAVE:
-            done += ITERATIONS_PER_SAVE
-            to_users = self._relay(movies, ITERATIONS_PER_SAVE - 1)
-            movies = self._movies.solve(self._users.solve_and_send(to_users))
-            movies = save_progress(movies, done) if save_progress else checkpoint(movies)
-        to_users = self._relay(movies, iterations - done - 1)
-        return self._stored_iteration(to_users, partial(materialize, into=self._spark))
-
-    def each_iteration(self, movies: DataFrame, iterations: int) -> Iterator[Solution]:
-        """Like :meth:`iterate`, but checkpoints and yields both sides after every iteration."""
-        for _ in range(iterations):
-            solution = self._stored_iteration(self._movies.send(movies), checkpoint)
-            yield solution
-            movies = solution.movies
+        with rolling_store(self._spark) as store:
+            while True:
+                until_save = ITERATIONS_PER_SAVE - done % ITERATIONS_PER_SAVE
+                step = min(self.iterations_per_job(), until_save, iterations - done)
+                to_users, done = self._relay(movies, step - 1), done + step
+                if done == iterations:
+                    return self._stored_iteration(to_users, partial(materialize, into=self._spark))
+                movies = self._movies.solve(self._users.solve_and_send(to_users))
+                is_due = save_progress and step == until_save
+                movies = save_progress(movies, done) if is_due else store(movies)
+
+    def each_iteration(self, movies: DataFrame, iterations: int) -> Iterator[list[Solution]]:
+        """Like :meth:`iterate`, but yields both sides of every iteration, a job's worth at a time.
+
+        They can be read until the next ones are asked for.
+        """
+        step = self.iterations_per_job()
+        with rolling_store(self._spark, keep=2 * step) as store:
+            for done in range(0, iterations, step):
+                solutions = []
+                for _ in range(min(step, iterations - done)):
+                    solutions.append(self._stored_iteration(self._movies.send(movies), store))
+                    movies = solutions[-1].movies
+                yield solutions
 
     def close(self) -> None:
         self._users.close()
         self._movies.close()
 
+    def _fitting(self, ranks: Sequence[int]) -> int:
+        """An iteration sends at most one id and vector per rated pair in each direction."""
+        most_bytes = 2 * max(1, self._n_pairs) * 8 * (1 + sum(ranks))
+        return JOB_SHUFFLE_BYTES.of(self._spark) // most_bytes
+
     def _stored_iteration(self, to_users: DataFrame, store: Callable) -> Solution:
         users = store(self._users.solve(to_users))
         return Solution(users, store(self._movies.solve(self._users.send(users))))
@@ -226,6 +272,12 @@ class _Side:
         self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
 
+    def posed(self, problem: Problem) -> Self:
+        """The same cached blocks, solving for other models."""
+        side = copy.copy(self)
+        side._problem = problem
+        return side
+
     def send(self, factors: DataFrame) -> DataFrame:
         """From this side's vectors to parcels for the other side's blocks."""
         placement = self._placement

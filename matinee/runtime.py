@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -126,16 +126,32 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     With ``into``, the table is read in that session.
     """
     spark = into or rows.sparkSession
-    folder = stage_folder(spark)
-    with _dropping_shuffles(rows.sparkSession):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, stage_folder(spark), spark)
+
+
+@contextmanager
+def rolling_store(spark: SparkSession, keep: int = 1) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for the states of a loop, which keeps only the latest ``keep`` tables.
+
+    At the end of the block those are removed too.
+    """
+    own_folders: deque[str] = deque()
 
+    def trim(count: int) -> None:
+        while len(own_folders) > count:
+            filesystem, own_path = open_path(spark, own_folders.popleft())
+            filesystem.delete(own_path, True)
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, with less overhead, where the size of the result is of no use."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    def store(rows: DataFrame) -> DataFrame:
+        own_folders.append(stage_folder(spark))
+        stored = _written(rows, own_folders[-1], spark)
+        trim(keep)
+        return stored
+
+    try:
+        yield store
+    finally:
+        trim(0)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
@@ -187,6 +203,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    with _dropping_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark clean up after queries until the last thread has left such a block."""

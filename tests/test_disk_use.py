@@ -2,9 +2,13 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from matinee import AlsSettings, CollaborativeRecommender, Warehouse, split_by_time
+from matinee.operators import als
 from matinee.operators.search import exact_search
+from matinee.recommenders import tuning
 from matinee.runtime import (
     SHUFFLE_CLEANUP_KEY,
     concurrently,
@@ -13,6 +17,7 @@ from matinee.runtime import (
     shared_folder,
 )
 from tests.search_cases import SearchCase
+from tests.support import assert_same_rows, rows_of
 
 
 def stored_tables(spark):
@@ -36,3 +41,44 @@ def test_concurrent_writes_restore_the_caller_s_cleanup_setting(spark):
         tables = concurrently(spark, *[lambda: materialize(counts)] * 3)
         assert spark.conf.get(SHUFFLE_CLEANUP_KEY) == "false"
     assert [table.count() for table in tables] == [7, 7, 7]
+
+
+def test_large_training_stores_each_iteration_and_keeps_no_old_one(spark, odd_dir, monkeypatch):
+    ratings = Warehouse(spark, odd_dir).ratings()
+    model = CollaborativeRecommender(AlsSettings(3, 4))
+    expected = rows_of(model.fit(ratings).factors.stacked())
+    relay, chained = als.Trainer._relay, []
+
+    def counting_relay(trainer, movies, iterations):
+        chained.append(iterations)
+        return relay(trainer, movies, iterations)
+
+    monkeypatch.setattr(als.Trainer, "_relay", counting_relay)
+    before = stored_tables(spark)
+    with session_settings(spark, {"spark.matinee.jobShuffleBytes": 1}):
+        assert_same_rows(model.fit(ratings).factors.stacked(), expected)
+    assert chained == [0, 0, 0, 0]
+    assert len(stored_tables(spark) - before) == 3, "the rated pairs and both final sides"
+
+
+@pytest.mark.parametrize(
+    ("experiment", "choices"),
+    [
+        (tuning.sweep_ranks, {"ranks": (2, 3)}),
+        (tuning.sweep_penalties, {"penalties": (0.1, 0.5)}),
+        (tuning.training_curve, {}),
+    ],
+)
+def test_large_experiments_take_models_in_turn(spark, odd_dir, monkeypatch, experiment, choices):
+    split, settings = split_by_time(Warehouse(spark, odd_dir).ratings()).stored(), AlsSettings(3, 2)
+    expected = rows_of(experiment(split, settings=settings, **choices))
+    test_errors, n_models = tuning._test_errors, []
+
+    def counting_errors(*tables, **labels):
+        n_models.extend(map(len, labels.values()))
+        return test_errors(*tables, **labels)
+
+    monkeypatch.setattr(tuning, "_test_errors", counting_errors)
+    with session_settings(spark, {"spark.matinee.jobShuffleBytes": 1}):
+        assert_same_rows(experiment(split, settings=settings, **choices), expected)
+    assert n_models == [1, 1]
