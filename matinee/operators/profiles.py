@@ -20,8 +20,8 @@ def taste_sums(ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED
         return per_user.agg(collect_map("bucket", "stars").alias("sums"))
 
     likes = ratings.where(is_liked(liked_from))
-    hot_users = hot_keys(likes, ["user_id"])
-    return aggregate_per_key(_with_vectors(likes, vectors), "user_id", hot_users, summed)
+    hot_users, n_likes = hot_keys(likes, ["user_id"]), likes.count()
+    return aggregate_per_key(_with_vectors(likes, vectors), "user_id", hot_users, summed, n_likes)
 
 
 def add_sums(added: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Finding keys with too many rows for one task, and joining without piling them up."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from matinee.runtime import Limit, materialize, parallelism, shuffle_width
 
 HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 100_000)
+TASK_ROWS = Limit("spark.matinee.taskRows", 1_000_000)
 SHARES_PER_TASK = 16
 
 Key = str | tuple[str, ...]
@@ -50,17 +52,33 @@ def spread_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *key) if fits_broadcast(rows) else rows
 
 
+def gather(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Bring each key's rows together, in tasks that get about ``TASK_ROWS`` of ``n_rows`` at most.
+
+    Spark sizes tasks by shuffled bytes, which say little about a sort's or a grouping's memory.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(n_rows / TASK_ROWS.of(spark))
+    if needed <= 1:
+        return rows.repartition(*key)
+    return rows.repartition(max(needed, parallelism(spark)), *key)
+
+
 def aggregate_per_key(
-    rows: DataFrame, key: str, hot: DataFrame | None, aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: str,
+    hot: DataFrame | None,
+    aggregate: Callable[[DataFrame], DataFrame],
+    n_rows: int,
 ) -> DataFrame:
-    """Run an ``aggregate`` that takes several grouping steps, all within ``key``.
+    """Run an ``aggregate`` that takes several grouping steps, all within ``key``, on ``n_rows``.
 
     Ordinary keys are brought together first, so that no step has to shuffle. The ``hot`` keys stay
     spread out, and every step combines their rows before it shuffles them.
     """
     if hot is None:
-        return aggregate(rows.repartition(key))
-    ordinary = aggregate(rows.join(hot, key, "left_anti").repartition(key))
+        return aggregate(gather(rows, n_rows, key))
+    ordinary = aggregate(gather(rows.join(hot, key, "left_anti"), n_rows, key))
     return ordinary.unionByName(aggregate(rows.join(hot, key, "left_semi")))
 
 

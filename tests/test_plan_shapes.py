@@ -9,6 +9,7 @@ from matinee.operators.blend import blend, pool_candidates
 from matinee.operators.tfidf import BucketWeights
 from matinee.plans import exploration
 from matinee.plans.models import content_model
+from matinee.runtime import session_settings
 
 
 @pytest.fixture
@@ -51,3 +52,14 @@ def test_pooling_scaling_and_ranking_share_one_shuffle(spark, odd_dir, plan_of):
     ratings = Warehouse(spark, odd_dir).ratings()
     sides = (ratings.withColumnRenamed("rating", score) for score in ("als_score", "content_score"))
     assert n_shuffles(plan_of(blend(pool_candidates(*sides), 0.6, 10))) == 1
+
+
+def n_tasks_by_user(plan):
+    return max(map(int, re.findall(r"hashpartitioning\(user_id#\d+L, (\d+)\)", plan)))
+
+
+def test_the_tasks_of_the_profiles_grow_with_the_likes(spark, odd_dir, plan_of):
+    data = Warehouse(spark, odd_dir)
+    with session_settings(spark, {"spark.matinee.taskRows": 2}):
+        plan = plan_of(content_model(data).profiles(data.ratings()))
+    assert n_tasks_by_user(plan) >= data.ratings().where("rating >= 3.5").count() / 2 > 3
