@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import PAIR, RATING_COLUMNS, is_on_scale, is_valid
 from matinee.operators.frames import constant_table, side_by_side
 from matinee.operators.preparation import Split, is_train
-from matinee.operators.skew import lookup
+from matinee.operators.skew import aggregate_per_key, hot_keys, lookup
 
 COLD_START_CATEGORIES = ("warm", "cold_user", "cold_movie", "cold_both")
 
@@ -47,18 +47,20 @@ def leaking_pairs(split: Split) -> DataFrame:
     ``n_same_time``, the combinations of a train and a test row in the same second, is a product
     of counts, so no join has to form them.
     """
-    per_second = split.rows.groupBy(*PAIR, "rated_at").agg(
-        F.count_if(is_train()).alias("train"), F.count_if(~is_train()).alias("test")
-    )
-    return (
-        per_second.groupBy(*PAIR)
-        .agg(
+
+    def counted(rows: DataFrame) -> DataFrame:
+        per_second = rows.groupBy(*PAIR, "rated_at").agg(
+            F.count_if(is_train()).alias("train"), F.count_if(~is_train()).alias("test")
+        )
+        return per_second.groupBy(*PAIR).agg(
             F.sum("train").alias("n_train"),
             F.sum("test").alias("n_test"),
             F.sum(F.col("train") * F.col("test")).alias("n_same_time"),
         )
-        .where("n_train > 0 AND n_test > 0")
-    )
+
+    rows = split.stored().rows
+    counts = aggregate_per_key(rows, "user_id", hot_keys(rows, ["user_id"]), counted, rows.count())
+    return counts.where("n_train > 0 AND n_test > 0")
 
 
 def cold_start_report(split: Split) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
+from matinee.operators.skew import HOT_KEY_ROWS, gather, hot_keys
 from matinee.runtime import materialize, parallelism, shuffle_width
 
 Order = Sequence[Column | str]
@@ -48,9 +48,9 @@ def number_within(rows: DataFrame, key: str, order: Order) -> DataFrame:
 
     Ordinary groups are numbered by a window. Hot groups are sorted across the whole cluster.
     """
-    hot = hot_keys(rows, [key])
+    hot, n_rows = hot_keys(rows, [key]), rows.count()
     if hot is None:
-        return _number_by_window(rows, key, order)
+        return _number_by_window(gather(rows, n_rows, key), key, order)
     n_hot_rows = sum(row.group_size for row in hot.collect())
     hot_rows = (
         number_rows(rows.join(hot, key, "left_semi"), [key, *order], n_hot_rows)
@@ -58,7 +58,8 @@ def number_within(rows: DataFrame, key: str, order: Order) -> DataFrame:
         .withColumn("position", F.expr("position - _rows_before"))
         .drop("_rows_before")
     )
-    return _number_by_window(rows.join(hot, key, "left_anti"), key, order).unionByName(hot_rows)
+    ordinary = gather(rows.join(hot, key, "left_anti"), n_rows - n_hot_rows, key)
+    return _number_by_window(ordinary, key, order).unionByName(hot_rows)
 
 
 def top_within(

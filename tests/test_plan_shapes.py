@@ -6,6 +6,7 @@ import pytest
 
 from matinee import Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates
+from matinee.operators.quality import leaking_pairs
 from matinee.operators.tfidf import BucketWeights
 from matinee.plans import exploration
 from matinee.plans.models import content_model
@@ -63,3 +64,11 @@ def test_the_tasks_of_the_profiles_grow_with_the_likes(spark, odd_dir, plan_of):
     with session_settings(spark, {"spark.matinee.taskRows": 2}):
         plan = plan_of(content_model(data).profiles(data.ratings()))
     assert n_tasks_by_user(plan) >= data.ratings().where("rating >= 3.5").count() / 2 > 3
+
+
+def test_the_tasks_of_the_split_and_its_leak_check_grow_with_the_ratings(spark, odd_dir, plan_of):
+    ratings = Warehouse(spark, odd_dir).ratings()
+    with session_settings(spark, {"spark.matinee.taskRows": ratings.count() // 8}):
+        split = split_by_time(ratings)
+        assert n_tasks_by_user(plan_of(split.rows)) >= 8
+        assert n_tasks_by_user(plan_of(leaking_pairs(split))) >= 8
