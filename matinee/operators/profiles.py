@@ -73,7 +73,7 @@ def strongest_reasons(
     liked = vectors.selectExpr("movie_id", "title AS because_title", "vector AS liked_vector")
     contribution = round_score(F.col("stars") * sparse_dot("liked_vector", "vector"))
     contributions = (
-        lookup(likes, {"movie_id": liked, "user_id": listed}, costly=True)
+        lookup(likes, {"movie_id": liked, "user_id": listed}, costly=True, hashed=True)
         .withColumnRenamed("movie_id", "because_movie_id")
         .select("*", F.inline("entries"))
         .where("movie_id != because_movie_id")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.runtime import Limit, materialize, parallelism, shuffle_width
@@ -11,6 +11,7 @@ from matinee.runtime import Limit, materialize, parallelism, shuffle_width
 HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 100_000)
 TASK_ROWS = Limit("spark.matinee.taskRows", 1_000_000)
 SHARES_PER_TASK = 16
+_HASHED_BYTES_PER_TASK = 64 << 20
 
 Key = str | tuple[str, ...]
 
@@ -18,8 +19,7 @@ Key = str | tuple[str, ...]
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimiser's size estimate lets Spark broadcast ``table`` by itself."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], tolerated: int = 0) -> DataFrame | None:
@@ -83,13 +83,18 @@ def aggregate_per_key(
 
 
 def lookup(
-    rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    tables: Mapping[Key, DataFrame],
+    how: str = "inner",
+    costly: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to tables that hold one row per key, however skewed the keys of ``rows`` are.
 
     ``tables`` maps each join key to its table. A table under the session's broadcast threshold is
     left for Spark to broadcast. For a larger one, the hot keys of ``rows`` are counted first and
     then salted. Set ``costly`` if ``rows`` should be stored rather than computed twice for that.
+    Set ``hashed`` for stored tables of vectors, so that ``rows`` are not sorted once they are wide.
     """
     shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
     if shuffled and costly:
@@ -98,21 +103,28 @@ def lookup(
     for key, table in tables.items():
         columns = [key] if isinstance(key, str) else list(key)
         hot = hot_keys(rows, columns) if key in shuffled else None
-        joined = salted_join(joined, table, columns, how, hot)
+        joined = salted_join(joined, table, columns, how, hot, hashed and key in shuffled)
     return joined
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: DataFrame | None
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    how: str,
+    hot: DataFrame | None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Spread each hot key, null included, over several tasks and give each its row of ``table``.
 
     The salt comes from a row's whole numbers and its input partition. So it is the same on a retry,
     and it separates even identical rows.
     """
-    if hot is None:
-        return rows.join(table, key, how)
     spark = rows.sparkSession
+    # A hash table cannot spill, so a task's share of the table has to be known to be small.
+    hashed = hashed and _estimated_bytes(table) <= _HASHED_BYTES_PER_TASK * _join_width(spark)
+    if hot is None:
+        return rows.join(table.hint("shuffle_hash") if hashed else table, key, how)
     ways = F.least(
         F.ceil(F.col("group_size") / HOT_KEY_ROWS.of(spark)), F.lit(4 * parallelism(spark))
     )
@@ -125,4 +137,13 @@ def salted_join(
     salt = F.pmod(F.hash(F.lit(0), *whole_numbers).cast("long") + F.spark_partition_id(), "_ways")
     salted = with_ways(rows).withColumn("_salt", salt)
     copies = with_ways(table).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))"))
+    copies = copies.hint("shuffle_hash") if hashed else copies
     return salted.join(copies, [*key, "_salt"], how).drop("_hot_key", "_ways", "_salt")
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _join_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -131,14 +131,14 @@ class CollaborativeRecommender(Recommender):
         }
         prediction = dot("taste", "appeal", self.settings.rank).alias("prediction")
         if cold_start == "drop":
-            return lookup(rows, vectors).select(*rows.columns, prediction)
+            return lookup(rows, vectors, hashed=True).select(*rows.columns, prediction)
         coverage = (
             F.when(F.isnull("taste") & F.isnull("appeal"), "neither")
             .when(F.isnull("taste"), "no_user")
             .when(F.isnull("appeal"), "no_movie")
             .otherwise("scored")
         )
-        joined = lookup(rows, vectors, "left")
+        joined = lookup(rows, vectors, "left", hashed=True)
         return joined.select(*rows.columns, prediction, coverage.alias("coverage"))
 
     def recommend(

@@ -161,4 +161,4 @@ def similar_by_keywords(catalog: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         for key in ("movie_id", "seed_movie_id")
     }
     n_shared = F.size(F.array_intersect("of_movie_id", "of_seed_movie_id")).alias("n_shared")
-    return lookup(lists, keywords, costly=True).select(*lists.columns, n_shared)
+    return lookup(lists, keywords, costly=True, hashed=True).select(*lists.columns, n_shared)

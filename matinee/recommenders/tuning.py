@@ -188,7 +188,7 @@ def _test_errors(
     rmse = F.expr("sqrt(sum(copies * pow(rating - prediction, 2)) / sum(copies))")
     distinct = test.groupBy(*PAIR, "rating").agg(F.count("*").alias("copies"))
     errors = (
-        lookup(spread_out(distinct, *PAIR), vectors, costly=True)
+        lookup(spread_out(distinct, *PAIR), vectors, costly=True, hashed=True)
         .select("rating", "copies", predictions)
         .groupBy("model")
         .agg(F.sum("copies").alias("n_scored"), rmse.alias("test_rmse"))

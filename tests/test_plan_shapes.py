@@ -9,7 +9,7 @@ from matinee.operators.blend import blend, pool_candidates
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.tfidf import BucketWeights
 from matinee.plans import exploration
-from matinee.plans.models import content_model
+from matinee.plans.models import content_model, saved_model
 from matinee.runtime import session_settings
 
 
@@ -72,3 +72,10 @@ def test_the_tasks_of_the_split_and_its_leak_check_grow_with_the_ratings(spark,
         split = split_by_time(ratings)
         assert n_tasks_by_user(plan_of(split.rows)) >= 8
         assert n_tasks_by_user(plan_of(leaking_pairs(split))) >= 8
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_predicting_does_not_sort_the_ratings_with_their_vectors(spark, odd_dir, plan_of):
+    data = Warehouse(spark, odd_dir)
+    plan = plan_of(saved_model(data).predict(data.ratings(), "keep"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
