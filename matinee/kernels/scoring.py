@@ -29,6 +29,7 @@ _LEAST_CONES = 64
 _DENSE_BLOCK_ROWS = 1 << 12
 _MOST_TILE_CELLS = 1 << 25
 _TILE_WIDTH = 256
+_CANDIDATES_PER_PLACE = 3
 
 
 class ItemBlock:
@@ -53,6 +54,8 @@ class _GrowingLists:
         self._asking = queries.select(["vector", "k", "seen"]).combine_chunks()
         self._reach = vector_lengths(queries["vector"]) * (1 + 1e-9) if len(queries) else None
         self._found: list[Candidates] = []
+        self._k, self._n_found = queries["k"].to_numpy(), 0
+        self._most_found = _CANDIDATES_PER_PLACE * self._k.sum()
 
     def hopeful(self, rows: np.ndarray, longest: float) -> np.ndarray:
         """Those of the queries whose lists an item of this length could still enter."""
@@ -82,11 +85,21 @@ class _GrowingLists:
             found, self.floor[asking] = block.scorer.leaders(vectors, seen, k, self.floor[asking])
             columns, items, units = found
             self._found.append(Candidates(asking[columns], block.ids[items], units))
+            self._n_found += len(units)
+            if self._n_found > self._most_found:
+                self._cut()
 
     def ranked(self) -> pa.Table:
         """Each query's first ``k`` candidates in order; an item found twice counts once."""
         return _ranked(self._queries, Candidates.joined(self._found).reaching(self.floor))
 
+    def _cut(self) -> None:
+        """Keep each query's best ``k`` only. The last of a full list is its new floor."""
+        best, rank = Candidates.joined(self._found).reaching(self.floor).first(self._k)
+        last = best.take(rank == self._k[best.queries])
+        self.floor[last.queries] = last.units
+        self._found, self._n_found = [best], len(rank)
+
     @cached_property
     def _directions(self) -> np.ndarray:
         vectors = to_matrix(self._asking["vector"])

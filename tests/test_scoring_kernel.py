@@ -86,3 +86,19 @@ def test_pruning_by_direction_or_length_equals_brute_force(monkeypatch, kind, co
     monkeypatch.setattr(scoring, "_DENSE_BLOCK_ROWS", 200)
     case = SearchCase(7, kind, n_items=3000, n_queries=150, coarse=coarse)
     assert searcher(case.items)(case.queries).to_pylist() == case.best()
+
+
+def test_candidates_do_not_pile_up_with_the_blocks_visited(monkeypatch):
+    case = SearchCase(9, "buckets", n_items=1500, n_queries=40)
+    items = case.items.append_column("blocks", pa.array([[row % 150] for row in range(1500)]))
+    queries = case.queries.append_column("floor", pa.array([-np.inf] * 40))
+    queries = queries.append_column("blocks", pa.array([list(range(150))] * 40))
+    joined, held = scoring.Candidates.joined, []
+
+    def counting_join(parts):
+        held.append(sum(len(part.items) for part in parts))
+        return joined(parts)
+
+    monkeypatch.setattr(scoring.Candidates, "joined", counting_join)
+    assert search_shard(queries, items).to_pylist() == case.best()
+    assert max(held) <= 40 * 40
