@@ -14,7 +14,7 @@ from matinee.operators.frames import constant_table, union_all
 from matinee.operators.metrics import compare_lists, relevant_pairs
 from matinee.operators.preparation import Split
 from matinee.operators.ranking import top_within
-from matinee.operators.skew import lookup, spread_out
+from matinee.operators.skew import gather, lookup, spread_out
 from matinee.recommenders.base import LIST_LENGTH
 from matinee.runtime import concurrently, materialize, parallelism, scratch_scope
 
@@ -62,6 +62,8 @@ def sweep_weights(
     liked_from: float = LIKED_FROM,
 ) -> DataFrame:
     """Ranking quality of the blended lists at each weight, all from one candidate pool."""
+    pool = materialize(pool.select(*PAIR, "als_scaled", "content_scaled"))
+    pool = gather(pool, pool.count() * len(weights), "user_id")
     per_weight = pool.withColumn("als_weight", F.explode(F.lit(list(weights))))
     lists = blend(per_weight, F.col("als_weight"), k, per=["user_id", "als_weight"])
     relevant = relevant_pairs(test, liked_from)

@@ -10,6 +10,7 @@ from matinee.operators.quality import leaking_pairs
 from matinee.operators.tfidf import BucketWeights
 from matinee.plans import exploration
 from matinee.plans.models import content_model, saved_model
+from matinee.recommenders.tuning import ALS_WEIGHTS, sweep_weights
 from matinee.runtime import session_settings
 
 
@@ -79,3 +80,11 @@ def test_predicting_does_not_sort_the_ratings_with_their_vectors(spark, odd_dir,
     data = Warehouse(spark, odd_dir)
     plan = plan_of(saved_model(data).predict(data.ratings(), "keep"))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_tasks_of_a_weight_sweep_grow_with_the_pool_and_the_weights(spark, odd_dir, plan_of):
+    scores = ("id / 100 AS als_scaled", "1 - id / 100 AS content_scaled")
+    pool = spark.range(100).selectExpr("id % 10 AS user_id", "id AS movie_id", *scores)
+    with session_settings(spark, {"spark.matinee.taskRows": 50}):
+        plan = plan_of(sweep_weights(pool, Warehouse(spark, odd_dir).ratings()))
+    assert n_tasks_by_user(plan) == 2 * len(ALS_WEIGHTS)
