@@ -24,7 +24,7 @@ from matinee.kernels.arrays import tables_of
 from matinee.kernels.scoring import MATCH_SCHEMA, search_shard
 from matinee.operators.ranking import number_within, top_within
 from matinee.operators.search.layouts import N_CLASSES, ItemStats, Layout
-from matinee.operators.skew import lookup
+from matinee.operators.skew import gather, lookup
 from matinee.runtime import Limit, concurrently, materialize, parallelism, share
 
 SHARD_ROWS = Limit("spark.matinee.shardRows", 1 << 17)
@@ -138,8 +138,12 @@ class BlockIndex:
     def lists(self, visitors: Visitors, stops: DataFrame) -> DataFrame:
         """Each query's ranked best matches at its stops."""
         spark = stops.sparkSession
-        orders = materialize(_by_shard(self.blocks_at(stops), "query_id", "floor"))
+        stops = materialize(stops.drop("bound"))
+        n_visits = stops.agg(F.expr("sum(last_depth - first_depth + 1)")).first()[0] or 0
+        visits = self.blocks_at(gather(stops, n_visits, "query_id"))
+        orders = materialize(_by_shard(visits, "query_id", "floor"))
         n_orders = orders.count()
+        n_matches = math.ceil(n_orders * (visitors.queries.agg(F.avg("k")).first()[0] or 0))
         lane_rows = min(LANE_ROWS.of(spark), 1 + n_orders // parallelism(spark))
         lanes = materialize(
             orders.groupBy("shard").agg(F.ceil(F.count("*") / lane_rows).alias("n_lanes"))
@@ -167,7 +171,7 @@ class BlockIndex:
             .groupBy("task", "shard", "lane")
             for side in (queries, items)
         )
-        return _merged(left.cogroup(right).applyInArrow(search_shard, MATCH_SCHEMA))
+        return _merged(left.cogroup(right).applyInArrow(search_shard, MATCH_SCHEMA), n_matches)
 
     def _keep_vectors(self, items: DataFrame) -> None:
         by_item = self._places.repartition("item_id")
@@ -230,10 +234,10 @@ def with_seen_column(queries: DataFrame, exclude_self: bool) -> DataFrame:
     return queries.withColumn("seen", F.concat(seen, F.array("query_id")) if exclude_self else seen)
 
 
-def _merged(matches: DataFrame) -> DataFrame:
+def _merged(matches: DataFrame, n_matches: int) -> DataFrame:
     """One list per query from its lists in several shards, which may share items."""
     distinct = (
-        matches.repartition("query_id")
+        gather(matches, n_matches, "query_id")
         .groupBy("query_id", "k", "item_id")
         .agg(F.max("score").alias("score"))
     )

@@ -7,11 +7,13 @@ import pytest
 from matinee import Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates
 from matinee.operators.quality import leaking_pairs
+from matinee.operators.search import approximate_search
 from matinee.operators.tfidf import BucketWeights
 from matinee.plans import exploration
 from matinee.plans.models import content_model, saved_model
 from matinee.recommenders.tuning import ALS_WEIGHTS, sweep_weights
 from matinee.runtime import session_settings
+from tests.search_cases import SearchCase
 
 
 @pytest.fixture
@@ -88,3 +90,12 @@ def test_the_tasks_of_a_weight_sweep_grow_with_the_pool_and_the_weights(spark, o
     with session_settings(spark, {"spark.matinee.taskRows": 50}):
         plan = plan_of(sweep_weights(pool, Warehouse(spark, odd_dir).ratings()))
     assert n_tasks_by_user(plan) == 2 * len(ALS_WEIGHTS)
+
+
+def test_the_tasks_that_merge_approximate_lists_grow_with_the_matches(spark, plan_of):
+    case = SearchCase(1, "dense", n_items=100, n_queries=40)
+    items, queries = map(spark.createDataFrame, (case.items, case.queries.drop_columns("seen")))
+    with session_settings(spark, {"spark.matinee.broadcastItems": 5, "spark.matinee.taskRows": 20}):
+        plan = plan_of(approximate_search(items, least_promise=1.5).search(queries))
+    n_tasks = max(map(int, re.findall(r"hashpartitioning\(query_id#\d+L, (\d+)\)", plan)))
+    assert n_tasks >= sum(case.queries["k"].to_pylist()) / 20 > 3
