@@ -96,17 +96,12 @@ class BlockIndex:
         stored = materialize(with_seen_column(queries, exclude_self))
         return Visitors(stored, long_lists)
 
-    def stops(
-        self,
-        queries: DataFrame,
-        least_bound: Column | float = -math.inf,
-        most_lists: int | None = None,
-    ) -> DataFrame:
+    def stops(self, queries: DataFrame, least_bound: Column | float = -math.inf) -> DataFrame:
         """Per query, the stretches of blocks whose ``bound`` is at least ``least_bound``."""
         asking = queries.select(
             "query_id", "vector", "k", "need", "floor", F.lit(least_bound).alias("least_bound")
         )
-        probes = self._layout.probes(asking, most_lists)
+        probes = self._layout.probes(asking)
         return (
             lookup(probes, {"list_id": self._tiers}, costly=True)
             .select(*probes.columns, F.inline("tiers"))

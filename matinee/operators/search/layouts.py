@@ -60,11 +60,10 @@ class Layout(Protocol):
         """A probe's best score in some blocks, given the ``top_`` value of each measure there."""
         return F.col("reach") * F.col("top_reach")
 
-    def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
+    def probes(self, queries: DataFrame) -> DataFrame:
         """The queries without their vectors, once per useful ``list_id``, with their ``reach``.
 
-        Lists that cannot reach a query's ``least_bound`` may be left out. With ``most``, only that
-        many of its most promising lists are given.
+        Lists that cannot reach a query's ``least_bound`` may be left out.
         """
 
 
@@ -86,10 +85,10 @@ class Cones(Layout):
         items = self._items.withColumns({"class": F.lit(0), "least_reach": F.lit(0.0)})
         return self._cones(items, most=1, exact=True)
 
-    def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
+    def probes(self, queries: DataFrame) -> DataFrame:
         least_reach = F.coalesce(F.try_divide("least_bound", F.lit(self._longest)), F.lit(0.0))
         non_zero = queries.where(F.exists("vector", lambda x: x != 0))
-        return self._cones(non_zero.withColumn("least_reach", least_reach), most, self._is_exact)
+        return self._cones(non_zero.withColumn("least_reach", least_reach), None, self._is_exact)
 
     def _shape(self, stats: ItemStats, lengths_differ: bool) -> tuple[int, int]:
         """The number of cones, and of rows in a block."""
@@ -142,21 +141,14 @@ class Terms(Layout):
         columns = dict.fromkeys(["class", *self.measures])
         return entries.select("item_id", self._list_id.alias("list_id"), *columns)
 
-    def probes(self, queries: DataFrame, most: int | None = None) -> DataFrame:
+    def probes(self, queries: DataFrame) -> DataFrame:
         entries = self._with_reach(_entries(queries), "query_id")
-        if most is not None:
-            by_promise = Window.partitionBy("query_id").orderBy(self._promise().desc(), "term")
-            entries = entries.withColumn("turn", F.row_number().over(by_promise))
-            entries = entries.where(F.col("turn") <= most)
         kept = queries.drop("vector").columns
         return entries.select(*kept, self._list_id.alias("list_id"), *self._probe_columns)
 
     def _with_reach(self, entries: DataFrame, owner: str) -> DataFrame:
         return entries.withColumns({"reach": F.col("weight"), "class": F.lit(0)})
 
-    def _promise(self) -> Column:
-        return F.col("weight")
-
 
 class RarestSharedTerm(Terms):
     """Terms with an exact reach, after the prefix filter of Bayardo, Ma and Srikant (2007).
@@ -199,10 +191,6 @@ class RarestSharedTerm(Terms):
             .withColumns({"reach": F.hypot("weight", "rest"), "rests": F.array(*rests, "rest")})
         )
 
-    def _promise(self) -> Column:
-        """Heavy terms first, but only after those whose lists are long enough to fill a result."""
-        return F.struct(F.col("frequency") > F.col("k"), "weight")
-
 
 def is_sparse(items: DataFrame) -> bool:
     return isinstance(items.schema["vector"].dataType, MapType)
