@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee import AlsSettings, CollaborativeRecommender, Warehouse, split_by_time
-from matinee.operators import als
+from matinee.operators import als, profiles
 from matinee.operators.search import exact_search
 from matinee.recommenders import tuning
 from matinee.runtime import (
@@ -82,3 +82,30 @@ def test_large_experiments_take_models_in_turn(spark, odd_dir, monkeypatch, expe
     with session_settings(spark, {"spark.matinee.jobShuffleBytes": 1}):
         assert_same_rows(experiment(split, settings=settings, **choices), expected)
     assert n_models == [1, 1]
+
+
+def alike_movies(spark, count):
+    columns = ("id AS movie_id", "string(id) AS title", "map(1, 0.6D, 2, 0.8D) AS vector")
+    return spark.range(count).selectExpr(*columns)
+
+
+@pytest.mark.parametrize(("hot_key_rows", "n_parts"), [(1000, 1), (50, 4)])
+def test_only_the_best_reasons_of_each_group_are_ranked(spark, monkeypatch, hot_key_rows, n_parts):
+    stars = "IF(id IN (1, 150, 160), 5F, 4F) AS rating"
+    history = spark.range(200).selectExpr("7 AS user_id", "id AS movie_id", stars)
+    lists = spark.range(1, 400, 199).selectExpr("7L AS user_id", "id AS movie_id")
+    top_within, n_ranked = profiles.top_within, []
+
+    def counting_top(rows, *arguments):
+        n_ranked.append(rows.count())
+        return top_within(rows, *arguments)
+
+    monkeypatch.setattr(profiles, "top_within", counting_top)
+    with session_settings(spark, {"spark.matinee.hotKeyRows": hot_key_rows}):
+        reasons = profiles.strongest_reasons(lists, history, alike_movies(spark, 300)).collect()
+    assert sorted(map(tuple, reasons)) == [
+        (7, 1, 150, "150", 5.0),
+        (7, 200, 1, "1", 5.0),
+        (7, 399, None, None, None),
+    ]
+    assert n_ranked == [2 * n_parts]
