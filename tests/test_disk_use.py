@@ -16,6 +16,7 @@ from matinee.runtime import (
     session_settings,
     shared_folder,
 )
+from matinee.sources.tables import KeyedTable
 from tests.search_cases import SearchCase
 from tests.support import assert_same_rows, rows_of
 
@@ -109,3 +110,18 @@ def test_only_the_best_reasons_of_each_group_are_ranked(spark, monkeypatch, hot_
         (7, 399, None, None, None),
     ]
     assert n_ranked == [2 * n_parts]
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def test_a_written_table_leaves_no_shuffle_files_behind(spark, output):
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count()
+    table, before = KeyedTable(spark, output, ["key"]), shuffle_files(spark)
+    with session_settings(spark, {SHUFFLE_CLEANUP_KEY: False}):
+        table.replace(counts)
+        table.upsert(counts.where("key < 3"))
+        assert shuffle_files(spark) <= before
+    assert table.read().count() == 7
