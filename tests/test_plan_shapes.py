@@ -6,6 +6,7 @@ import pytest
 
 from matinee import Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates
+from matinee.operators.profiles import predict_by_content
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
 from matinee.operators.tfidf import BucketWeights
@@ -14,6 +15,7 @@ from matinee.plans.models import content_model, saved_model
 from matinee.recommenders.tuning import ALS_WEIGHTS, sweep_weights
 from matinee.runtime import session_settings
 from tests.search_cases import SearchCase
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -99,3 +101,12 @@ def test_the_tasks_that_merge_approximate_lists_grow_with_the_matches(spark, pla
         plan = plan_of(approximate_search(items, least_promise=1.5).search(queries))
     n_tasks = max(map(int, re.findall(r"hashpartitioning\(query_id#\d+L, (\d+)\)", plan)))
     assert n_tasks >= sum(case.queries["k"].to_pylist()) / 20 > 3
+
+
+def test_content_predictions_shuffle_no_bucket_sums_of_ordinary_users(spark, odd_dir, plan_of):
+    data = Warehouse(spark, odd_dir)
+    ratings, vectors = data.ratings(), content_model(data).vectors
+    predictions = predict_by_content(ratings, ratings, vectors)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, bucket#", plan_of(predictions))
+    with session_settings(spark, {"spark.matinee.hotKeyRows": 5}):
+        assert_same_rows(predict_by_content(ratings, ratings, vectors), predictions)
