@@ -22,10 +22,14 @@ CATALOG_PAGE_DOCUMENT = (
 
 
 def nest_lists(lists: DataFrame, per: Sequence[str], name: str) -> DataFrame:
-    """One row per list, with its entries in rank order in the array ``name``."""
+    """One row per list, with its entries in rank order in the array ``name``.
+
+    The entries are brought together first. Collected before the shuffle, scattered entries would
+    each be sorted and sent as a list of their own.
+    """
     fields = [column for column in lists.columns if column not in (*per, "rec_rank")]
     entry = F.struct(F.col("rec_rank").alias("rank"), *fields)
-    return lists.groupBy(*per).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    return lists.repartition(*per).groupBy(*per).agg(F.sort_array(F.collect_list(entry)).alias(name))
 
 
 def recommendation_documents(lists: DataFrame, n: int) -> DataFrame:

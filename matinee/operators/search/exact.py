@@ -14,8 +14,8 @@ from matinee.operators.frames import union_all
 from matinee.operators.ranking import top_within
 from matinee.operators.search.blocks import with_known_seen, with_seen_column
 from matinee.operators.search.layouts import ItemStats
-from matinee.operators.skew import lookup
-from matinee.runtime import Limit, materialize, share
+from matinee.operators.skew import gather, hot_keys
+from matinee.runtime import Limit, materialize, rolling_store, share
 
 HELD_ITEMS = Limit("spark.matinee.heldItems", 1 << 20)
 _HELD_BYTES_PER_ITEM = 256
@@ -98,14 +98,23 @@ class BoundedSearch(Search):
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
-        asking = materialize(with_seen_column(self._per_shard(queries, seen), exclude_self))
-        n_queries = asking.count() // self._n_shards
-        cores = queries.sparkSession.sparkContext.defaultParallelism
+        with rolling_store(queries.sparkSession) as store:
+            asking = store(with_seen_column(self._with_seen(queries, seen), exclude_self))
+            return materialize(self._matches(asking))
+
+    def _matches(self, stored: DataFrame) -> DataFrame:
+        n_queries = stored.count()
+        asking = stored.withColumn("shard", F.explode("shards")).drop("shards")
+        if self._n_shards > 1:
+            seen_here = F.filter("seen", lambda item: self._shard(item) == F.col("shard"))
+            asking = asking.withColumn("seen", seen_here)
+        cores = stored.sparkSession.sparkContext.defaultParallelism
         worth_a_task = min(cores, 1 + n_queries // _LEAST_LANE_QUERIES)
         n_lanes = max(worth_a_task, math.ceil(n_queries / _MOST_LANE_QUERIES))
         n_tasks = self._n_shards * n_lanes
         every_lane = F.expr(f"explode(sequence(0, {n_lanes - 1}))")
-        items = self._items.withColumn("shard", self._shard()).withColumn("lane", every_lane)
+        items = self._items.withColumn("shard", self._shard(F.col("item_id")))
+        items = items.withColumn("lane", every_lane)
         matches = (
             union_all([items, asking.withColumn("lane", F.pmod(F.xxhash64("query_id"), n_lanes))])
             .withColumn("task", F.expr(f"int(shard * {n_lanes} + lane)"))
@@ -120,18 +129,32 @@ class BoundedSearch(Search):
             order = [F.desc("score"), "item_id"]
             best = top_within(by_query, ["query_id"], order, F.col("k"), "rank")
             matches = best.select(*matches.columns)
-        return materialize(matches)
+        return matches
 
-    def _per_shard(self, queries: DataFrame, seen: DataFrame | None) -> DataFrame:
-        """Each query once per shard, with those of the shard's items that it has ``seen``."""
-        every_shard = F.expr(f"explode(sequence(0L, {self._n_shards - 1}))").alias("shard")
-        asking = queries.select("query_id", "vector", "k", every_shard)
+    def _with_seen(self, queries: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """Each query with the items that it has ``seen``, and the ``shards`` that the row is for.
+
+        That is one row for all shards, unless the query has seen too many items for one array.
+        """
+        all_shards = F.expr(f"sequence(0L, {self._n_shards - 1})")
+        asking = queries.select("query_id", "vector", "k")
         if seen is None:
-            return asking
-        known = lookup(seen, {"item_id": self._items.select("item_id")}, "left_semi")
-        per_shard = known.groupBy("query_id", self._shard().alias("shard"))
-        lists = per_shard.agg(F.collect_set("item_id").alias("seen"))
-        return asking.join(lists, ["query_id", "shard"], "left")
-
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(F.col("item_id").cast("long")), self._n_shards)
+            return asking.withColumn("shards", all_shards)
+        seen = seen.select("query_id", "item_id").dropna()
+        hot, ids = hot_keys(seen, ["query_id"]), F.collect_set("item_id").alias("seen")
+        ordinary = seen if hot is None else seen.join(hot, "query_id", "left_anti")
+        per_query = gather(ordinary, seen.count(), "query_id").groupBy("query_id")
+        lists = per_query.agg(ids, all_shards.alias("shards"))
+        if hot is not None:
+            of_hot = seen.join(hot, "query_id", "left_semi").distinct()
+            known = of_hot.join(self._items, "item_id", "left_semi")
+            placed = known.withColumn("shard", self._shard(F.col("item_id")))
+            everywhere = hot.select("query_id", F.explode(all_shards).alias("shard"))
+            per_shard = union_all([placed, everywhere]).groupBy("query_id", "shard")
+            long_lists = per_shard.agg(ids, F.array("shard").alias("shards")).drop("shard")
+            lists = lists.unionByName(long_lists)
+        joined = asking.join(lists, "query_id", "left")
+        return joined.withColumn("shards", F.coalesce("shards", all_shards))
+
+    def _shard(self, item: Column) -> Column:
+        return F.pmod(F.xxhash64(item.cast("long")), self._n_shards)

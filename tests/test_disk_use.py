@@ -125,3 +125,13 @@ def test_a_written_table_leaves_no_shuffle_files_behind(spark, output):
         table.upsert(counts.where("key < 3"))
         assert shuffle_files(spark) <= before
     assert table.read().count() == 7
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_search_keeps_nothing_but_its_lists(spark):
+    case = SearchCase(8, "buckets", n_items=900, n_queries=50)
+    items, queries = map(spark.createDataFrame, (case.items, case.queries))
+    seen = queries.select("query_id", F.explode("seen").alias("item_id"))
+    before = stored_tables(spark)
+    assert_same_rows(exact_search(items).search(queries.drop("seen"), seen), case.best())
+    assert len(stored_tables(spark) - before) == 1

@@ -6,6 +6,7 @@ import pytest
 
 from matinee import Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates
+from matinee.operators.documents import nest_lists
 from matinee.operators.profiles import predict_by_content
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
@@ -110,3 +111,11 @@ def test_content_predictions_shuffle_no_bucket_sums_of_ordinary_users(spark, odd
     assert not re.search(r"hashpartitioning\(user_id#\d+L, bucket#", plan_of(predictions))
     with session_settings(spark, {"spark.matinee.hotKeyRows": 5}):
         assert_same_rows(predict_by_content(ratings, ratings, vectors), predictions)
+
+
+def test_list_entries_are_shuffled_before_they_are_collected(spark, plan_of):
+    lists = spark.range(20).selectExpr("id % 2 AS user_id", "10 - id div 2 AS rec_rank", "id")
+    nested = nest_lists(lists, ["user_id"], "entries")
+    tree = plan_of(nested).split("\n\n")[0]
+    assert "Aggregate" not in tree[tree.index("Exchange") :]
+    assert [entry.id for entry in nested.sort("user_id").first().entries] == [*range(18, -1, -2)]
