@@ -12,7 +12,7 @@ from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
 from matinee.operators.tfidf import BucketWeights
 from matinee.plans import exploration
-from matinee.plans.models import content_model, saved_model
+from matinee.plans.models import content_model, saved_hybrid, saved_model
 from matinee.recommenders.tuning import ALS_WEIGHTS, sweep_weights
 from matinee.runtime import session_settings
 from tests.search_cases import SearchCase
@@ -119,3 +119,9 @@ def test_list_entries_are_shuffled_before_they_are_collected(spark, plan_of):
     tree = plan_of(nested).split("\n\n")[0]
     assert "Aggregate" not in tree[tree.index("Exchange") :]
     assert [entry.id for entry in nested.sort("user_id").first().entries] == [*range(18, -1, -2)]
+
+
+def test_the_tasks_of_the_pool_grow_with_the_candidates(spark, odd_dir, plan_of):
+    with session_settings(spark, {"spark.matinee.taskRows": 20}):
+        pool = saved_hybrid(Warehouse(spark, odd_dir)).candidate_pool()
+    assert n_tasks_by_user(plan_of(pool)) >= pool.count() / 20 > 3
