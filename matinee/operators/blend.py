@@ -77,5 +77,5 @@ def with_titles(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = catalog.select("movie_id", "title", F.lit(True).alias("in_catalog"))
     title = F.when(F.col("in_catalog"), F.col("title")).otherwise(UNKNOWN_TITLE).alias("title")
     cut = lists.columns.index("movie_id") + 1
-    titled = lookup(lists, {"movie_id": titles}, "left", costly=True)
+    titled = lookup(lists, {"movie_id": titles}, "left", costly=True, hashed=True)
     return titled.select(*lists.columns[:cut], title, *lists.columns[cut:])

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from matinee import Warehouse, split_by_time
-from matinee.operators.blend import blend, pool_candidates
+from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.documents import nest_lists
 from matinee.operators.profiles import predict_by_content
 from matinee.operators.quality import leaking_pairs
@@ -125,3 +125,10 @@ def test_the_tasks_of_the_pool_grow_with_the_candidates(spark, odd_dir, plan_of)
     with session_settings(spark, {"spark.matinee.taskRows": 20}):
         pool = saved_hybrid(Warehouse(spark, odd_dir)).candidate_pool()
     assert n_tasks_by_user(plan_of(pool)) >= pool.count() / 20 > 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_adding_titles_does_not_sort_the_lists(spark, odd_dir, plan_of):
+    data = Warehouse(spark, odd_dir)
+    plan = plan_of(with_titles(data.ratings(), data.catalog()))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
