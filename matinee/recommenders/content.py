@@ -5,11 +5,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import LIKED_FROM
+from matinee.functions.ratings import LIKED_FROM, PAIR
 from matinee.operators.blend import with_titles
 from matinee.operators.profiles import taste_sums, unit_profiles
 from matinee.operators.search import Audience, Cuts, Search, SearchFactory, exact_search
-from matinee.operators.skew import lookup, spread_out
+from matinee.operators.skew import fits_broadcast, lookup, spread_out
 from matinee.operators.tfidf import N_BUCKETS, BucketWeights, keyword_vectors
 from matinee.recommenders.base import (
     LIST_LENGTH,
@@ -108,10 +108,18 @@ class ContentRecommender(Recommender):
         users = list_lengths(ratings.sparkSession, users, "user_id", n)
 
         def of_users(rows: DataFrame) -> DataFrame:
-            return rows if users is None else lookup(rows, {"user_id": users}, "left_semi")
-
-        profiles = self.profiles(of_users(ratings)) if profiles is None else profiles
-        seen = of_users(ratings if seen is None else seen)
+            if users is None:
+                return rows
+            # These rows are read several times, so a join that shuffles them is run only once.
+            narrowed = lookup(rows, {"user_id": users}, "left_semi")
+            return narrowed if fits_broadcast(users) else materialize(narrowed)
+
+        if profiles is None:
+            rated = of_users(ratings.select(*PAIR, "rating"))
+            profiles = self.profiles(rated)
+            seen = rated if seen is None else of_users(seen.select(*PAIR))
+        else:
+            seen = of_users((ratings if seen is None else seen).select(*PAIR))
         queries = as_queries(profiles, "user_id", n, users)
         everyone = Audience(
             f"users-{n}",

@@ -201,6 +201,6 @@ class HybridRecommender(Recommender):
             self.history.sparkSession,
             lambda: collaborative.recommend(depth, users, barred, stored.factors),
             lambda: self.content.recommend(
-                self.history, depth, users, seen, stored.profiles, titles=False
+                self.history, depth, users, stored.seen, stored.profiles, titles=False
             ),
         )

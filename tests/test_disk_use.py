@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee import AlsSettings, CollaborativeRecommender, Warehouse, split_by_time
 from matinee.operators import als, profiles
 from matinee.operators.search import exact_search
+from matinee.plans.models import content_model
 from matinee.recommenders import tuning
 from matinee.runtime import (
     SHUFFLE_CLEANUP_KEY,
@@ -135,3 +136,19 @@ def test_a_large_search_keeps_nothing_but_its_lists(spark):
     before = stored_tables(spark)
     assert_same_rows(exact_search(items).search(queries.drop("seen"), seen), case.best())
     assert len(stored_tables(spark) - before) == 1
+
+
+def test_the_ratings_of_many_chosen_users_are_picked_out_once(spark, odd_dir, monkeypatch, capsys):
+    data = Warehouse(spark, odd_dir)
+    model, ratings = content_model(data), data.ratings()
+    expected, profiles_of = rows_of(model.recommend(ratings)), model.profiles
+
+    def explained_profiles(rows):
+        rows.explain()
+        return profiles_of(rows)
+
+    monkeypatch.setattr(model, "profiles", explained_profiles)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(model.recommend(ratings, users=ratings), expected)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
