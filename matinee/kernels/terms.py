@@ -5,6 +5,9 @@ Srikant (2007) demands: a vector's reach at a term is the length of its part fro
 its commonest one, and at their rarest shared term two reaches bound a score. A query for which that
 is too deep, such as a taste profile, instead screens all items with one byte per pair. Neither
 prunes items with very many terms, so those are scored by a matrix product.
+
+Over a small vocabulary, many queries ask for each term. They then sweep its list together, which
+costs about as little per pair as the screen and skips the items that share no term with them.
 """
 
 from functools import cached_property
@@ -40,6 +43,18 @@ _GRADES = 32
 _TOP_SCORE = 208
 _BYTE_TERMS = 16
 
+# A sweep holds this many query weights, zeros included, and pays off only for enough queries.
+_SWEEP_CELLS = 1 << 22
+_LEAST_SWEEP_WIDTH = 1 << 10
+# It scales vectors to this length and takes each weight up to a whole number. Over at most
+# _BYTE_TERMS terms a product then stays below (250 + sqrt(16))^2, which fits 16 bits.
+_COARSE_LENGTH = 250
+_STRETCH_ROWS = 1 << 11
+# A query's first floor comes from the best stretches of its most promising lists.
+_FIRST_LISTS = 3
+_FIRST_STRETCHES = 8
+_FIRST_WIDTH = 64
+
 
 class _Vectors(NamedTuple):
     """Entries end to end, each vector's commonest term first.
@@ -85,8 +100,13 @@ class TermIndex:
         vectors, k = self._encoded(queries["vector"]), queries["k"].to_numpy().astype(np.int64)
         seen = queries["seen"].combine_chunks()
         floor, needs_screen = np.full(len(k), -np.inf), np.zeros(len(k), bool)
-        found = []
-        for rows in _tiles(np.arange(len(k))):
+        found, is_swept = [], np.zeros(len(k), bool)
+        for rows in self._sweeps(vectors):
+            tile = _Tile(self, vectors, rows, k[rows], seen.take(rows), floor[rows])
+            _Sweep(self._stretches, tile, vectors.reach[tile.cells], self._longest).run()
+            is_swept[rows] = True
+            found.append(tile.finished(is_swept[rows]))
+        for rows in _tiles(np.flatnonzero(~is_swept)):
             tile = _Tile(self, vectors, rows, k[rows], seen.take(rows), floor[rows])
             needs_screen[rows] = self._follow_lists(tile, vectors)
             floor[rows] = tile.floor
@@ -101,6 +121,25 @@ class TermIndex:
     def _screen(self) -> "_Screen":
         return _Screen(self.vectors, len(self.vocabulary), self._longest)
 
+    @cached_property
+    def _stretches(self) -> list[list["_Stretch"]]:
+        return _stretches_by_term(self.vectors, len(self.vocabulary), self._longest)
+
+    def _sweeps(self, vectors: _Vectors) -> list[np.ndarray]:
+        """Groups of the queries whose lists are, all together, shorter than a screen.
+
+        Long lists do not count, as their terms weigh so little that reach cuts most of them off.
+        """
+        lengths = np.diff(self._heads, append=len(self._listed))
+        lengths[lengths > len(self.ids) / _PAIR_COST] = 0
+        owners = np.repeat(np.arange(len(vectors.sizes)), vectors.sizes)
+        cost = np.bincount(owners, lengths[vectors.codes], len(vectors.sizes))
+        rows = np.flatnonzero((cost <= len(self.ids)) & (vectors.sizes > 0))
+        width = _SWEEP_CELLS // max(1, len(self.vocabulary))
+        if min(width, len(rows)) < _LEAST_SWEEP_WIDTH:
+            return []
+        return np.array_split(rows, -(-len(rows) // width))
+
     def _follow_lists(self, tile: "_Tile", vectors: _Vectors) -> np.ndarray:
         """Offer ever longer stretches of the lists. Returns which queries gave up on them."""
         columns, width = tile.columns, len(tile.k)
@@ -165,7 +204,7 @@ class TermIndex:
 
 
 class _Tile:
-    """A few hundred queries, named by column, and the best items offered to them so far."""
+    """A bounded number of queries, named by column, and the best items offered to them so far."""
 
     def __init__(
         self,
@@ -300,6 +339,135 @@ class _Screen:
         return products, rows
 
 
+class _Stretch(NamedTuple):
+    """Items of one list with equally many commoner terms. A row has the list's term, then those.
+
+    ``reach`` is the greatest length of a row, ``weight`` and ``rest`` those of its two parts.
+    """
+
+    items: np.ndarray
+    codes: np.ndarray
+    coarse: np.ndarray
+    reach: float
+    weight: float
+    rest: float
+
+    def bounds(self, table: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+        """The coarse products of these rows with a table of one column per query."""
+        weights = self.coarse[rows].astype(np.uint16)
+        return np.einsum("it,itq->iq", weights, table.take(self.codes[rows], axis=0))
+
+
+class _Sweep:
+    """Takes a tile through the lists, each with all of its queries that have the list's term.
+
+    In the list of their rarest shared term, the coarse product of a pair bounds its whole score.
+    """
+
+    def __init__(self, lists: list[list[_Stretch]], tile: _Tile, reach: np.ndarray, longest: float):
+        self._lists, self._tile, self._reach = lists, tile, reach
+        width = len(tile.k)
+        lengths = np.sqrt(np.bincount(tile.columns, tile.weights**2, width))
+        scale = _COARSE_LENGTH / lengths.clip(min=1e-100)
+        self._scale = scale * _COARSE_LENGTH / longest
+        self._coarse = np.zeros((width, len(lists)), np.uint8)
+        self._coarse[tile.columns, tile.codes] = np.ceil(tile.weights * scale[tile.columns])
+        entries, places = _largest_per_owner(tile.columns, tile.weights, _BYTE_TERMS - 1)
+        squares = np.zeros((_BYTE_TERMS, width))
+        squares[places + 1, tile.columns[entries]] = tile.weights[entries] ** 2
+        self._heaviest = np.sqrt(np.cumsum(squares, axis=0))
+        self._least, self._enough = tile.least_scores(), tile.k.sum() // 2
+        self._passing, self._n_passing = [], 0
+
+    def run(self) -> None:
+        """Offer every pair that shares a term and whose bound reaches its query's floor."""
+        tile = self._tile
+        typical = np.array([np.mean([one.weight for one in own] or 0) for own in self._lists])
+        promise = tile.weights * typical[tile.codes]
+        first, _ = _largest_per_owner(tile.columns, promise, _FIRST_LISTS)
+        for term, columns in grouped(tile.codes[first], tile.columns[first]).items():
+            for part in _tiles(columns, _FIRST_WIDTH) if self._lists[term] else []:
+                self._offer_best(self._lists[term][:_FIRST_STRETCHES], part)
+        self._flush()
+        for term, entries in reversed(grouped(tile.codes, np.arange(len(tile.codes))).items()):
+            self._offer_passing(self._lists[term], entries)
+        self._flush()
+
+    def _offer_best(self, stretches: list[_Stretch], columns: np.ndarray) -> None:
+        """Offer about ``k`` items with the largest bounds, only to raise the floors."""
+        table, k = self._table(columns), self._tile.k[columns]
+        items = np.concatenate([stretch.items for stretch in stretches])
+        bounds = np.concatenate([stretch.bounds(table) for stretch in stretches])
+        n_groups = min(len(items), 4 * k.max() + 1)
+        whole = bounds[: len(items) // n_groups * n_groups]
+        maxima = np.sort(whole.reshape(-1, n_groups, len(columns)).max(axis=0), axis=0)
+        cut = maxima[(n_groups - 1 - k).clip(min=0), np.arange(len(columns))]
+        self._pass(bounds >= cut, items, columns)
+
+    def _offer_passing(self, stretches: list[_Stretch], entries: np.ndarray) -> None:
+        asking, weights = self._tile.columns[entries], self._tile.weights[entries]
+        reach, in_table = self._reach[entries], np.zeros(len(entries), bool)
+        for stretch in stretches:
+            rest = self._heaviest[stretch.codes.shape[1] - 1, asking]
+            by_parts = weights * stretch.weight + rest * stretch.rest
+            is_due = np.minimum(reach * stretch.reach, by_parts) >= self._least[asking]
+            if not is_due.any():
+                continue
+            # A table with a few needless columns is cheaper than a new one.
+            if (is_due & ~in_table).any() or 4 * is_due.sum() < 3 * in_table.sum():
+                in_table, columns = is_due, asking[is_due]
+                table, step = self._table(columns), 1 + _SCREEN_CELLS // len(columns)
+            least = (self._least[columns] * self._scale[columns]).clip(1, 65535).astype(np.uint16)
+            for start in range(0, len(stretch.items), step):
+                rows = slice(start, start + step)
+                self._pass(stretch.bounds(table, rows) >= least, stretch.items[rows], columns)
+
+    def _table(self, columns: np.ndarray) -> np.ndarray:
+        return self._coarse[columns].T.astype(np.uint16, order="C")
+
+    def _pass(self, passing: np.ndarray, items: np.ndarray, columns: np.ndarray) -> None:
+        rows, own = np.divmod(np.flatnonzero(passing), len(columns))
+        if len(rows):
+            self._passing.append((columns[own], items[rows]))
+            self._n_passing += len(rows)
+        if self._n_passing >= self._enough:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self._n_passing:
+            columns, items = map(np.concatenate, zip(*self._passing))
+            # In order, the pairs of one query find its weights cached.
+            pairs = np.sort(columns << 32 | items)
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            self._tile.offer(pairs >> 32, pairs & 0xFFFFFFFF)
+            self._passing, self._n_passing, self._least = [], 0, self._tile.least_scores()
+
+
+def _stretches_by_term(items: _Vectors, n_terms: int, longest: float) -> list[list[_Stretch]]:
+    """Every term's list in stretches of falling reach, without the items of very many terms."""
+    lists = [[] for _ in range(n_terms)]
+    for depth in range(_BYTE_TERMS):
+        deep = np.flatnonzero((items.sizes > depth) & (items.sizes <= _BYTE_TERMS)).astype(np.int32)
+        for term, own in grouped(items.codes[items.starts[deep] + depth], deep).items():
+            cells = items.starts[own, None] + np.arange(depth, -1, -1)
+            codes, weights = items.codes[cells].astype(np.uint16), items.weights[cells]
+            coarse = np.ceil(weights * (_COARSE_LENGTH / longest)).astype(np.uint8)
+            rest = np.linalg.norm(weights[:, 1:], axis=1)
+            lengths = np.stack([np.hypot(weights[:, 0], rest), weights[:, 0], rest])
+            for rows in np.array_split(np.argsort(-lengths[0]), -(-len(own) // _STRETCH_ROWS)):
+                greatest = lengths[:, rows].max(axis=1)
+                lists[term].append(_Stretch(own[rows], codes[rows], coarse[rows], *greatest))
+    return [sorted(own, key=lambda one: (-round(one.reach, 2), -one.rest)) for own in lists]
+
+
+def _largest_per_owner(
+    owners: np.ndarray, values: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries with each sorted owner's ``count`` largest values, and their places from 0."""
+    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    return np.lexsort((-values, owners))[places < count], places[places < count]
+
+
 def _bits(codes: np.ndarray) -> np.ndarray:
     return np.uint64(1) << (codes % 64).astype(np.uint64)
 
@@ -319,5 +487,6 @@ def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _tiles(rows: np.ndarray) -> list[np.ndarray]:
-    return [rows[start : start + _TILE_WIDTH] for start in range(0, len(rows), _TILE_WIDTH)]
+def _tiles(rows: np.ndarray, width: int | None = None) -> list[np.ndarray]:
+    width = width or _TILE_WIDTH
+    return [rows[start : start + width] for start in range(0, len(rows), width)]

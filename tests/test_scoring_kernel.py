@@ -102,3 +102,27 @@ def test_candidates_do_not_pile_up_with_the_blocks_visited(monkeypatch):
     monkeypatch.setattr(scoring.Candidates, "joined", counting_join)
     assert search_shard(queries, items).to_pylist() == case.best()
     assert max(held) <= 40 * 40
+
+
+@pytest.mark.parametrize("kind", ["buckets", "words"])
+@pytest.mark.parametrize("coarse", [False, True])
+@pytest.mark.parametrize(("n_items", "density"), [(1, 0.04), (9, 0.04), (2000, 0.04), (500, 0.25)])
+def test_sweeping_the_lists_equals_brute_force(monkeypatch, kind, coarse, n_items, density):
+    monkeypatch.setattr(terms, "_LEAST_SWEEP_WIDTH", 1)
+    monkeypatch.setattr(terms, "_SWEEP_CELLS", 60 * 70)
+    monkeypatch.setattr(terms, "_STRETCH_ROWS", 40)
+    case = SearchCase(10, kind, n_items, n_queries=100, coarse=coarse, density=density)
+    assert searcher(case.items)(case.queries).to_pylist() == case.best()
+
+
+def test_many_queries_over_few_terms_do_not_screen_all_items(monkeypatch):
+    case = SearchCase(11, "buckets", n_items=1500, n_queries=1200, n_terms=512, density=0.01)
+    offer_to, n_screened = terms._Screen.offer_to, []
+
+    def counting_screen(screen, tile):
+        n_screened.append(len(np.unique(tile.columns)))
+        offer_to(screen, tile)
+
+    monkeypatch.setattr(terms._Screen, "offer_to", counting_screen)
+    assert searcher(case.items)(case.queries).to_pylist() == case.best()
+    assert sum(n_screened) == 0
