@@ -152,3 +152,18 @@ def test_the_ratings_of_many_chosen_users_are_picked_out_once(spark, odd_dir, mo
         assert_same_rows(model.recommend(ratings, users=ratings), expected)
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "Exchange" not in plan
+
+
+def test_all_steps_of_a_curve_share_one_stored_test_table(spark, odd_dir, monkeypatch):
+    split = split_by_time(Warehouse(spark, odd_dir).ratings()).stored()
+    test_errors, tests = tuning._test_errors, []
+
+    def noting_errors(test, *tables, **labels):
+        tests.append(test)
+        return test_errors(test, *tables, **labels)
+
+    monkeypatch.setattr(tuning, "_test_errors", noting_errors)
+    with session_settings(spark, {"spark.matinee.jobShuffleBytes": 1}):
+        tuning.training_curve(split, AlsSettings(3, 2))
+    first, second = tests
+    assert first is second and first.agg(F.sum("copies")).first()[0] == split.test.count()
