@@ -7,6 +7,7 @@ import pytest
 from matinee import Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.documents import nest_lists
+from matinee.operators.preparation import center_ratings
 from matinee.operators.profiles import predict_by_content
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
@@ -132,3 +133,9 @@ def test_adding_titles_does_not_sort_the_lists(spark, odd_dir, plan_of):
     data = Warehouse(spark, odd_dir)
     plan = plan_of(with_titles(data.ratings(), data.catalog()))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_centring_does_not_sort_the_ratings(spark, odd_dir, plan_of):
+    plan = plan_of(center_ratings(Warehouse(spark, odd_dir).ratings()))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
