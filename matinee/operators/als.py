@@ -13,7 +13,7 @@ ratings, so blocks are few, and a job runs only as many iterations and models as
 import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -58,10 +58,12 @@ ITERATIONS_PER_SAVE = 5
 # Steps pass a few packed rows between fixed partitions, in long chains. Re-planning them, compiling
 # them or describing them in full gains nothing, and a stored chain's shuffle files are dead weight.
 # Small batches to Python reuse their buffers, where a large one is copied each time that it doubles.
+# For the same reason stored blocks, which are very wide rows, are read one by one.
 _SETTINGS_FOR_STEPS = {
     "spark.sql.adaptive.enabled": False,
     "spark.sql.codegen.wholeStage": False,
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.enableVectorizedReader": False,
     "spark.sql.ui.explainMode": "simple",
     SHUFFLE_CLEANUP_KEY: True,
 }
@@ -121,8 +123,13 @@ class Trainer:
         problem = Problem(tuple(ranks), tuple(regularisation))
         self.ranks = problem.ranks
         self._pairs, self._n_pairs, self._problem = pairs, n_pairs, problem
-        self._users = _Side(placed, by_user, by_movie, problem)
-        self._movies = _Side(placed, by_movie, by_user, problem)
+        with ExitStack() as held:
+            store = held.enter_context(rolling_store(pairs.sparkSession, keep=2))
+            self._users = _Side(store(_packed(placed, by_user, by_movie)), by_user, problem)
+            held.callback(self._users.close)
+            self._movies = _Side(store(_packed(placed, by_movie, by_user)), by_movie, problem)
+            held.callback(self._movies.close)
+            self._held = held.pop_all()
 
     def iterations_per_job(self) -> int:
         """How many iterations fit ``JOB_SHUFFLE_BYTES``; at least one."""
@@ -191,8 +198,7 @@ class Trainer:
                 yield solutions
 
     def close(self) -> None:
-        self._users.close()
-        self._movies.close()
+        self._held.close()
 
     def _fitting(self, ranks: Sequence[int]) -> int:
         """An iteration sends at most one id and vector per rated pair in each direction."""
@@ -255,22 +261,27 @@ class _Placement:
         return self.with_ways(pairs).withColumns(columns).drop("ways")
 
 
+def _packed(pairs: DataFrame, own: _Placement, partner: _Placement) -> DataFrame:
+    """One row per block. Store it before caching it, or the shuffled pairs stay on disk."""
+    rows = pairs.selectExpr(
+        f"{own.key}_block AS block",
+        f"{own.key} AS id",
+        f"{own.key}_is_split AS is_split",
+        f"{partner.key} AS partner_id",
+        f"{partner.key}_block AS partner_block",
+        "n_ratings",
+        "total",
+    )
+    by_block = rows.repartitionById(own.n_blocks, "block").groupBy("block")
+    return by_block.applyInArrow(pack_block, PACKED_SCHEMA)
+
+
 class _Side:
     """The users' or the movies' blocks, one per partition, and the steps that run on them."""
 
-    def __init__(self, pairs: DataFrame, own: _Placement, partner: _Placement, problem: Problem):
-        self._placement = own
+    def __init__(self, packed: DataFrame, placement: _Placement, problem: Problem):
+        self._placement = placement
         self._problem = problem
-        rows = pairs.selectExpr(
-            f"{own.key}_block AS block",
-            f"{own.key} AS id",
-            f"{own.key}_is_split AS is_split",
-            f"{partner.key} AS partner_id",
-            f"{partner.key}_block AS partner_block",
-            "n_ratings",
-            "total",
-        )
-        packed = self._in_blocks(rows).groupBy("block").applyInArrow(pack_block, PACKED_SCHEMA)
         self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
 

@@ -167,3 +167,11 @@ def test_all_steps_of_a_curve_share_one_stored_test_table(spark, odd_dir, monkey
         tuning.training_curve(split, AlsSettings(3, 2))
     first, second = tests
     assert first is second and first.agg(F.sum("copies")).first()[0] == split.test.count()
+
+
+def test_training_does_not_keep_the_shuffles_that_built_its_blocks(spark, odd_dir):
+    before = shuffle_files(spark)
+    with als.training(Warehouse(spark, odd_dir).ratings(), [3], 0.1) as trainer:
+        trainer.iterate(trainer.random_start(1), 1)
+        kept = {path.name.split("_")[1] for path in shuffle_files(spark) - before}
+    assert len(kept) <= 2, "one per side, which puts the finished blocks in their places"
