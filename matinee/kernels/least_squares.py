@@ -6,14 +6,14 @@ per entity, and parcels the results for the partners' blocks. Several models can
 once; their vectors then lie end to end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.kernels.arrays import grouped, padded_batches, to_lists, to_matrix
+from matinee.kernels.arrays import grouped, padded_batches, tables_of, to_lists, to_matrix
 
 # Blocks and parcels are both rows of a block number and some raw numpy arrays.
 PACKED_SCHEMA = "block int, arrays array<binary>"
@@ -24,6 +24,7 @@ SOLUTION_SCHEMA = (
 
 _PACKED_FIELDS = pa.schema({"block": pa.int32(), "arrays": pa.list_(pa.binary())})
 _GATHER_CELLS = 1 << 13
+_BUNDLED_AT_ONCE = 1 << 18
 
 
 class Problem(NamedTuple):
@@ -45,24 +46,42 @@ class _Block(NamedTuple):
 
 _BLOCK_TYPES = _Block("i8", "i8", "bool", "i8", "i4", "f8", "f8", "i4", "i4")
 _PARCEL_TYPES = ("i8", "f8")
+_BUNDLE_COLUMNS = ("id", "partner_id", "n_ratings", "total", "partner_block", "is_split")
+_BUNDLE_TYPES = ("i8", "i8", "i8", "f8", "i4", "bool")
+
+
+def bundle_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Wrap the rated pairs for one block in few rows, which cost less to shuffle and to sort."""
+    for pairs in tables_of(batches, _BUNDLED_AT_ONCE):
+        columns = [pairs[name].to_numpy() for name in _BUNDLE_COLUMNS]
+        for block, rows in grouped(pairs["block"].to_numpy(), np.arange(len(pairs))).items():
+            bundle = [column[rows] for column in columns]
+            yield from _packed({block: bundle}, _BUNDLE_TYPES).to_batches()
+
+
+def pack_bundles(bundles: pa.Table) -> pa.Table:
+    """:func:`pack_block` for the bundled pairs of one block."""
+    arrays = map(np.concatenate, zip(*_unpacked(bundles, _BUNDLE_TYPES)))
+    pairs = pa.table(dict(zip(_BUNDLE_COLUMNS, arrays)))
+    return pack_block(pairs.append_column("block", pa.repeat(bundles["block"][0], len(pairs))))
 
 
 def pack_block(pairs: pa.Table) -> pa.Table:
     """Sort a block's rated pairs by entity, and note which blocks need each entity's vector."""
-    pairs = pairs.sort_by([("id", "ascending"), ("partner_id", "ascending")])
     column = {name: pairs[name].to_numpy() for name in pairs.column_names}
-    ids, first, degrees = np.unique(column["id"], return_index=True, return_counts=True)
+    ids, entities, degrees = np.unique(column["id"], return_inverse=True, return_counts=True)
     partner_ids, partners = np.unique(column["partner_id"], return_inverse=True)
-    entities = np.repeat(np.arange(len(ids)), degrees)
-    routes = np.unique(column["partner_block"].astype(np.int64) * len(ids) + entities)
+    order = np.argsort(entities * len(partner_ids) + partners)
+    routes = np.sort(column["partner_block"].astype(np.int64) * len(ids) + entities)
+    routes = routes[np.diff(routes, prepend=-1) > 0]
     block = _Block(
         ids=ids,
         degrees=degrees,
-        is_split=column["is_split"][first],
+        is_split=column["is_split"][order[np.cumsum(degrees) - degrees]],
         partner_ids=partner_ids,
-        pair_partners=partners,
-        pair_counts=column["n_ratings"],
-        pair_totals=column["total"],
+        pair_partners=partners[order],
+        pair_counts=column["n_ratings"][order],
+        pair_totals=column["total"][order],
         route_blocks=routes // len(ids),
         route_entities=routes % len(ids),
     )

@@ -26,9 +26,10 @@ from matinee.kernels.least_squares import (
     PACKED_SCHEMA,
     SOLUTION_SCHEMA,
     Problem,
+    bundle_pairs,
     finish_and_send,
     finish_split,
-    pack_block,
+    pack_bundles,
     send_vectors,
     solve_and_send,
     solve_block,
@@ -272,8 +273,9 @@ def _packed(pairs: DataFrame, own: _Placement, partner: _Placement) -> DataFrame
         "n_ratings",
         "total",
     )
-    by_block = rows.repartitionById(own.n_blocks, "block").groupBy("block")
-    return by_block.applyInArrow(pack_block, PACKED_SCHEMA)
+    bundles = rows.mapInArrow(bundle_pairs, PACKED_SCHEMA)
+    by_block = bundles.repartitionById(own.n_blocks, "block").groupBy("block")
+    return by_block.applyInArrow(pack_bundles, PACKED_SCHEMA)
 
 
 class _Side:

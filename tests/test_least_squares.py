@@ -34,3 +34,12 @@ def test_fewer_pairs_than_the_rank_take_a_smaller_system_with_the_same_result(mo
 
 def test_each_parcel_leaves_in_a_batch_of_its_own():
     assert [len(batch) for batch in parcels_to(0, 1, 2).to_batches()] == [1, 1, 1]
+
+
+def test_pairs_travel_in_one_row_per_block_and_make_the_same_block():
+    n = np.random.default_rng(1).permutation(600)
+    rated = {"id": n % 20, "partner_id": n // 20, "n_ratings": 1 + n % 3, "total": n / 2}
+    pairs = pa.table(rated | {"block": n % 2, "partner_block": n // 200, "is_split": n % 20 == 3})
+    bundles = pa.Table.from_batches(least_squares.bundle_pairs(pairs.to_batches(100)))
+    assert bundles["block"].to_pylist() == [0, 1]
+    assert least_squares.pack_bundles(bundles[1:]) == pack_block(pairs.filter(n % 2 == 1))
