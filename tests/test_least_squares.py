@@ -43,3 +43,11 @@ def test_pairs_travel_in_one_row_per_block_and_make_the_same_block():
     bundles = pa.Table.from_batches(least_squares.bundle_pairs(pairs.to_batches(100)))
     assert bundles["block"].to_pylist() == [0, 1]
     assert least_squares.pack_bundles(bundles[1:]) == pack_block(pairs.filter(n % 2 == 1))
+
+
+def test_parcels_are_opened_without_a_copy():
+    parcels = parcels_to(0, 1, 2).combine_chunks()[1:]
+    memory = np.frombuffer(parcels["arrays"].chunk(0).buffers()[-1], np.uint8)
+    opened = least_squares._unpacked(parcels, ("i8", "f8"))
+    assert np.array_equal([vectors for _, vectors in opened], MOVIES[1:])
+    assert all(np.shares_memory(vectors, memory) for _, vectors in opened)
