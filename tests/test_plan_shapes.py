@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from matinee import Warehouse, split_by_time
+from matinee import CollaborativeRecommender, Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.documents import nest_lists
 from matinee.operators.preparation import center_ratings
@@ -12,7 +12,7 @@ from matinee.operators.profiles import predict_by_content
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
 from matinee.operators.tfidf import BucketWeights
-from matinee.plans import exploration
+from matinee.plans import exploration, training
 from matinee.plans.models import content_model, saved_hybrid, saved_model
 from matinee.recommenders.tuning import ALS_WEIGHTS, sweep_weights
 from matinee.runtime import session_settings
@@ -139,3 +139,18 @@ def test_adding_titles_does_not_sort_the_lists(spark, odd_dir, plan_of):
 def test_centring_does_not_sort_the_ratings(spark, odd_dir, plan_of):
     plan = plan_of(center_ratings(Warehouse(spark, odd_dir).ratings()))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.fixture
+def without_training(spark, odd_dir, monkeypatch):
+    """Fitting takes the saved vectors, for tests of what follows it."""
+    saved = saved_model(Warehouse(spark, odd_dir)).factors
+    monkeypatch.setattr(
+        CollaborativeRecommender, "fit", lambda model, _: model.adopt(saved.users, saved.movies, 10)
+    )
+
+
+@pytest.mark.usefixtures("without_training")
+def test_a_model_and_its_reloaded_copy_do_not_predict_in_one_job(spark, odd_dir, plan_of):
+    plan = plan_of(training.als_save_and_reload(spark, odd_dir))
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 2
