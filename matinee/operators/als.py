@@ -44,7 +44,8 @@ from matinee.runtime import (
     session_copy,
 )
 
-PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 2_000_000)
+# A block may hold up to half as many more, where that saves a wave of tasks.
+PAIRS_PER_BLOCK = Limit("spark.matinee.pairsPerBlock", 3 << 20)
 _LEAST_PAIRS_PER_BLOCK = 20_000
 
 # The most bytes of vectors that one job shuffles, unless one iteration of one model takes more.
@@ -104,6 +105,17 @@ def random_vectors(ids: DataFrame, ranks: Sequence[int], seed: int) -> DataFrame
     return ids.select("id", F.concat(*per_model).alias("features"))
 
 
+def block_count(n_pairs: int, pairs_per_block: int, cores: int) -> int:
+    """The nearest number of blocks that gives every core equally many.
+
+    A further block costs a copy of most vectors, and a last wave of few tasks leaves cores idle.
+    """
+    needed = n_pairs / pairs_per_block
+    if needed > cores:
+        return cores * round(needed / cores)
+    return max(math.ceil(needed), min(cores, 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK))
+
+
 class Trainer:
     """Runs iterations over cached rating blocks, for one model per entry of ``ranks``."""
 
@@ -112,8 +124,7 @@ class Trainer:
         pairs = materialize(pairs, into=session_copy(spark, _SETTINGS_FOR_STEPS))
         n_pairs = pairs.count()
         cores = spark.sparkContext.defaultParallelism
-        worth_a_task = min(cores, 2 + n_pairs // _LEAST_PAIRS_PER_BLOCK)
-        n_blocks = max(worth_a_task, math.ceil(n_pairs / PAIRS_PER_BLOCK.of(spark)))
+        n_blocks = block_count(n_pairs, PAIRS_PER_BLOCK.of(spark), cores)
         counts = (partial(hot_keys, pairs, [key], tolerated=n_pairs // n_blocks) for key in PAIR)
         by_user, by_movie = (
             _Placement(key, n_blocks, hot) for key, hot in zip(PAIR, concurrently(spark, *counts))

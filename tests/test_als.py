@@ -173,3 +173,10 @@ def test_held_out_error_is_that_of_mllib(spark, sample_dir):
 def test_settings_must_be_positive(setting):
     with pytest.raises(ValueError, match="positive"):
         AlsSettings(**{setting: 0})
+
+
+@pytest.mark.parametrize(
+    ("n_pairs", "n_blocks"), [(0, 2), (450, 5), (1300, 12), (1790, 12), (1810, 24), (7300, 72)]
+)
+def test_blocks_fill_whole_waves_of_tasks_and_stay_bounded(n_pairs, n_blocks):
+    assert als.block_count(n_pairs, pairs_per_block=100, cores=12) == n_blocks >= n_pairs / 150
