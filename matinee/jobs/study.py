@@ -1,5 +1,6 @@
 """The whole study in one run: explore, prepare, train, compare, tune and recommend."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from matinee.recommenders.tuning import (
     sweep_ranks,
     sweep_weights,
 )
-from matinee.runtime import concurrently, materialize
-from matinee.sources.tables import write_table, write_tables
+from matinee.runtime import materialize_only, scratch_scope
+from matinee.sources.tables import write_table
 
 # The experiments with the column that tells their rows apart, and the lists with their score.
 _EXPERIMENTS = {
@@ -45,25 +46,32 @@ def run_study(
     The comparison and the weight sweep share one candidate pool, built from the train rows alone.
     The final lists use everything that a user has rated.
     """
-    data = prepare(spark, rating_files, catalog_files, output)
+    with scratch_scope(spark):
+        data = prepare(spark, rating_files, catalog_files, output)
     train, test = data.split.train, data.split.test
-    model, rank_sweep = concurrently(
+    model = train_hybrid(data, output, settings, als_weight)
+    on_train, shorter = model.with_history(train), replace(settings, iterations=SWEEP_ITERATIONS)
+    stored = _write_in_turn(
         spark,
-        lambda: train_hybrid(data, output, settings, als_weight),
-        lambda: sweep_ranks(data.split, settings=replace(settings, iterations=SWEEP_ITERATIONS)),
+        output,
+        exploration_report=lambda: chart_figures(data.ratings, data.catalog),
+        rating_errors=lambda: on_train.rating_errors(test),
+        rank_sweep=lambda: sweep_ranks(data.split, settings=shorter),
+    )
+    with scratch_scope(spark):
+        pool = materialize_only(spark, lambda: on_train.candidate_pool(n))
+        stored |= _write_in_turn(
+            spark,
+            output,
+            comparison=lambda: compare_recommenders(pool, als_weight, test, train, n),
+            weight_sweep=lambda: sweep_weights(pool, test, train, k=n),
+        )
+    stored |= _write_in_turn(
+        spark,
+        output,
+        recommendations=lambda: model.recommend(n),
+        similar_movies=lambda: model.similar_movies(n),
     )
-    on_train = model.with_history(train)
-    pool = materialize(on_train.candidate_pool(n))
-    results = {
-        "exploration_report": chart_figures(data.ratings, data.catalog),
-        "rating_errors": on_train.rating_errors(test),
-        "comparison": compare_recommenders(pool, als_weight, test, train, n),
-        "rank_sweep": rank_sweep,
-        "weight_sweep": sweep_weights(pool, test, train, k=n),
-        "recommendations": model.recommend(n),
-        "similar_movies": model.similar_movies(n),
-    }
-    stored = dict(zip(results, write_tables(output, **results)))
     sections = [
         stored["exploration_report"],
         report_columns("summary", data.summary),
@@ -73,6 +81,17 @@ def run_study(
     return write_table(union_all(sections), output, "study_report")
 
 
+def _write_in_turn(
+    spark: SparkSession, output: str, **steps: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Write each step's table, and free the disk that it needed before the next one starts."""
+    stored = {}
+    for name, step in steps.items():
+        with scratch_scope(spark):
+            stored[name] = write_table(step(), output, name)
+    return stored
+
+
 def _reach(lists: DataFrame, score: str) -> DataFrame:
     return lists.agg(
         F.count_if(F.col("rec_rank") == 1).alias("n_lists"),

@@ -129,6 +129,13 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return _written(rows, stage_folder(spark), spark)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables that it made on the way."""
+    folder = stage_folder(spark)
+    with scratch_scope(spark):
+        return _written(build(), folder, spark)
+
+
 @contextmanager
 def rolling_store(spark: SparkSession, keep: int = 1) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`materialize` for the states of a loop, which keeps only the latest ``keep`` tables.

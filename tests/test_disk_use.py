@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee import AlsSettings, CollaborativeRecommender, Warehouse, split_by_time
+from matinee.jobs.study import run_study
 from matinee.operators import als, profiles
 from matinee.operators.search import exact_search
 from matinee.plans.models import content_model
@@ -175,3 +176,9 @@ def test_training_does_not_keep_the_shuffles_that_built_its_blocks(spark, odd_di
         trainer.iterate(trainer.random_start(1), 1)
         kept = {path.name.split("_")[1] for path in shuffle_files(spark) - before}
     assert len(kept) <= 2, "one per side, which puts the finished blocks in their places"
+
+
+def test_a_study_keeps_no_intermediate_table_of_its_experiments(spark, odd_dir, output):
+    data, before = Warehouse(spark, odd_dir), stored_tables(spark)
+    run_study(spark, data.rating_files(), data.catalog_files(), output, AlsSettings(2, 1))
+    assert len(stored_tables(spark) - before) == 4, "the rated pairs and the model's three tables"
