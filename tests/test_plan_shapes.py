@@ -12,7 +12,7 @@ from matinee.operators.profiles import predict_by_content
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
 from matinee.operators.tfidf import BucketWeights
-from matinee.plans import exploration, training
+from matinee.plans import exploration, hybrid, training
 from matinee.plans.models import content_model, saved_hybrid, saved_model
 from matinee.recommenders.tuning import ALS_WEIGHTS, sweep_weights
 from matinee.runtime import session_settings
@@ -154,3 +154,9 @@ def without_training(spark, odd_dir, monkeypatch):
 def test_a_model_and_its_reloaded_copy_do_not_predict_in_one_job(spark, odd_dir, plan_of):
     plan = plan_of(training.als_save_and_reload(spark, odd_dir))
     assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 2
+
+
+@pytest.mark.usefixtures("without_training")
+def test_a_restart_compares_finished_lists_and_holds_no_pool(spark, odd_dir, plan_of):
+    plan = plan_of(hybrid.hybrid_restart_from_saved(spark, odd_dir))
+    assert "Window" not in plan and n_shuffles(plan) == 2
