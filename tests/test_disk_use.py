@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee import AlsSettings, CollaborativeRecommender, Warehouse, split_by_time
 from matinee.jobs.study import run_study
-from matinee.operators import als, profiles
+from matinee.operators import als, metrics, profiles
 from matinee.operators.search import exact_search
 from matinee.plans.models import content_model
 from matinee.recommenders import tuning
@@ -182,3 +182,18 @@ def test_a_study_keeps_no_intermediate_table_of_its_experiments(spark, odd_dir,
     data, before = Warehouse(spark, odd_dir), stored_tables(spark)
     run_study(spark, data.rating_files(), data.catalog_files(), output, AlsSettings(2, 1))
     assert len(stored_tables(spark) - before) == 4, "the rated pairs and the model's three tables"
+
+
+def test_a_movie_that_several_weights_list_is_looked_up_once(spark, monkeypatch):
+    scores = ("id / 20 AS als_scaled", "id / 20 AS content_scaled")
+    pool = spark.range(20).selectExpr("id div 20 AS user_id", "id AS movie_id", *scores)
+    test = spark.range(8, 13).selectExpr("id div 20 AS user_id", "id AS movie_id", "5F AS rating")
+    with_hit, n_looked_up = metrics._with_hit, []
+
+    def counting_lookup(lists, relevant):
+        n_looked_up.append(lists.count())
+        return with_hit(lists, relevant)
+
+    monkeypatch.setattr(metrics, "_with_hit", counting_lookup)
+    assert [row.hits for row in tuning.sweep_weights(pool, test).collect()] == [3] * 6
+    assert n_looked_up == [10]
