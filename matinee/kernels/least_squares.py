@@ -48,6 +48,8 @@ class _Block(NamedTuple):
 
 
 _BLOCK_TYPES = _Block("i8", "i4", "i4", "i8", "i8", "f8", "f8", "i4", "bool")
+# Sending vectors takes only this many of a block's first arrays, and none of its ratings.
+N_ROUTING_ARRAYS = 3
 _PARCEL_TYPES = ("i8", "f8")
 _BUNDLE_COLUMNS = ("id", "partner_id", "n_ratings", "total", "partner_block", "is_split")
 _BUNDLE_TYPES = ("i8", "i8", "i8", "f8", "i4", "bool")
@@ -95,9 +97,9 @@ def send_vectors(packed: pa.Table, factors: pa.Table) -> pa.Table:
     """Parcel the given vectors of the block's entities."""
     if not len(packed):
         return _packed({}, _PARCEL_TYPES)
-    block = _block(packed)
-    rows = _positions(block.ids, factors["id"].to_numpy())
-    return _parcels(block, to_matrix(factors["features"])[rows])
+    ((ids, *routes),) = _unpacked(packed, _BLOCK_TYPES[:N_ROUTING_ARRAYS])
+    rows = _positions(ids, factors["id"].to_numpy())
+    return _parcels(to_matrix(factors["features"])[rows], ids, *routes)
 
 
 def solve_block(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table:
@@ -118,7 +120,7 @@ def solve_and_send(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Ta
         return _packed({}, _PARCEL_TYPES)
     block = _block(packed)
     _, vectors, _, _ = _solve(block, inbox, problem)
-    return _parcels(block, vectors)
+    return _parcels(vectors, *block[:N_ROUTING_ARRAYS])
 
 
 def finish_and_send(packed: pa.Table, rows: pa.Table, problem: Problem, n_blocks: int) -> pa.Table:
@@ -239,10 +241,13 @@ def _solutions(
     )
 
 
-def _parcels(block: _Block, vectors: np.ndarray) -> pa.Table:
-    routes = grouped(block.route_blocks, block.route_entities)
-    parcels = {to: (block.ids[entities], vectors[entities]) for to, entities in routes.items()}
-    return _packed(parcels, _PARCEL_TYPES)
+def _parcels(
+    vectors: np.ndarray, ids: np.ndarray, route_blocks: np.ndarray, route_entities: np.ndarray
+) -> pa.Table:
+    return pa.concat_tables(
+        _packed({to: (ids[entities], vectors.take(entities, axis=0))}, _PARCEL_TYPES)
+        for to, entities in grouped(route_blocks, route_entities).items()
+    )
 
 
 def _positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import PAIR
 from matinee.kernels.least_squares import (
+    N_ROUTING_ARRAYS,
     PACKED_SCHEMA,
     SOLUTION_SCHEMA,
     Problem,
@@ -297,6 +298,8 @@ class _Side:
         self._problem = problem
         self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
+        routes = self._blocks.withColumn("arrays", F.slice("arrays", 1, N_ROUTING_ARRAYS))
+        self._grouped_routes = routes.groupBy("block")
 
     def posed(self, problem: Problem) -> Self:
         """The same cached blocks, solving for other models."""
@@ -312,7 +315,8 @@ class _Side:
             .withColumn("offset", F.expr("explode(sequence(0, ways - 1))"))
             .select(placement.block("id", "offset").alias("block"), "id", "features")
         )
-        return self._beside(addressed).applyInArrow(send_vectors, PACKED_SCHEMA)
+        by_block = self._in_blocks(addressed).groupBy("block")
+        return self._grouped_routes.cogroup(by_block).applyInArrow(send_vectors, PACKED_SCHEMA)
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """From the other side's parcels to this side's best vectors."""

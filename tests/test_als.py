@@ -180,3 +180,15 @@ def test_settings_must_be_positive(setting):
 )
 def test_blocks_fill_whole_waves_of_tasks_and_stay_bounded(n_pairs, n_blocks):
     assert als.block_count(n_pairs, pairs_per_block=100, cores=12) == n_blocks >= n_pairs / 150
+
+
+def test_sending_vectors_does_not_hand_over_the_ratings(spark, odd_dir, output, monkeypatch):
+    data, send_vectors = Warehouse(spark, odd_dir), als.send_vectors
+
+    def send_by_routes_alone(packed, factors):
+        assert all(len(arrays) == 3 for arrays in packed["arrays"])
+        return send_vectors(packed, factors)
+
+    monkeypatch.setattr(als, "send_vectors", send_by_routes_alone)
+    factors = saved_model(data).resume(data.ratings(), 1, output).factors
+    assert_same_rows(factors.stacked().drop("n_ratings"), resumed_by_hand(odd_dir, 1))
