@@ -139,7 +139,9 @@ class BlockIndex:
         orders = materialize(_by_shard(visits, "query_id", "floor"))
         n_orders = orders.count()
         n_matches = math.ceil(n_orders * (visitors.queries.agg(F.avg("k")).first()[0] or 0))
-        lane_rows = min(LANE_ROWS.of(spark), 1 + n_orders // parallelism(spark))
+        # Every lane costs a copy of its shard, so lanes are narrowed only to busy all cores.
+        cores = spark.sparkContext.defaultParallelism
+        lane_rows = min(LANE_ROWS.of(spark), 1 + n_orders // cores)
         lanes = materialize(
             orders.groupBy("shard").agg(F.ceil(F.count("*") / lane_rows).alias("n_lanes"))
         )
@@ -157,7 +159,7 @@ class BlockIndex:
             "lane", F.expr("explode(sequence(0L, n_lanes - 1))")
         )
         # A shard's lanes go to consecutive tasks, where hashing them would let some collide.
-        n_tasks = max(parallelism(spark), math.ceil(n_orders / lane_rows))
+        n_tasks = max(cores, math.ceil(n_orders / lane_rows))
         task = F.expr(f"int((pmod(shard, {n_tasks}) * n_lanes + lane) % {n_tasks})")
         left, right = (
             side.withColumn("task", task)

@@ -160,3 +160,13 @@ def test_a_model_and_its_reloaded_copy_do_not_predict_in_one_job(spark, odd_dir,
 def test_a_restart_compares_finished_lists_and_holds_no_pool(spark, odd_dir, plan_of):
     plan = plan_of(hybrid.hybrid_restart_from_saved(spark, odd_dir))
     assert "Window" not in plan and n_shuffles(plan) == 2
+
+
+def test_a_cluster_s_shuffle_width_adds_no_copies_of_a_shard(spark, plan_of, monkeypatch):
+    case = SearchCase(1, "dense", n_items=100, n_queries=40)
+    items, queries = map(spark.createDataFrame, (case.items, case.queries.drop_columns("seen")))
+    monkeypatch.setattr("matinee.operators.search.blocks.parallelism", lambda _: 200)
+    with session_settings(spark, {"spark.matinee.broadcastItems": 5}):
+        plan = plan_of(approximate_search(items, least_promise=1.5).search(queries))
+    n_lane_tasks = set(map(int, re.findall(r"task#\d+\), (\d+)\)", plan)))
+    assert n_lane_tasks == {spark.sparkContext.defaultParallelism}
