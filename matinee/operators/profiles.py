@@ -23,8 +23,8 @@ def taste_sums(ratings: DataFrame, vectors: DataFrame, liked_from: float = LIKED
         return per_user.agg(collect_map("bucket", "stars").alias("sums"))
 
     likes = ratings.where(is_liked(liked_from))
-    hot_users, n_likes = hot_keys(likes, ["user_id"]), likes.count()
-    return aggregate_per_key(_with_vectors(likes, vectors), "user_id", hot_users, summed, n_likes)
+    hot_users, n_terms = hot_keys(likes, ["user_id"]), _n_terms(likes, vectors)
+    return aggregate_per_key(_with_vectors(likes, vectors), "user_id", hot_users, summed, n_terms)
 
 
 def add_sums(added: DataFrame, stored: DataFrame) -> DataFrame:
@@ -93,8 +93,7 @@ def strongest_reasons(
 
 def _tastes_in_place(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each term of the wanted rows with its user's bucket sums, for users who fit one task."""
-    terms_per_movie = vectors.agg(F.avg(F.size("vector"))).first()[0] or 1
-    n_terms = math.ceil(rows.count() * terms_per_movie)
+    n_terms = _n_terms(rows, vectors)
     terms = _terms(gather(_with_vectors(rows, vectors, "left"), n_terms, "user_id"))
     bucket = Window.partitionBy("user_id", "bucket")
     weight = F.when(~F.col("is_wanted"), F.col("weight"))
@@ -114,6 +113,12 @@ def _with_vectors(rows: DataFrame, vectors: DataFrame, how: str = "inner") -> Da
     return lookup(rows, {"movie_id": vectors.select("movie_id", "vector")}, how)
 
 
+def _n_terms(rows: DataFrame, vectors: DataFrame) -> int:
+    """About how many terms the rows' movies have in all. A task holds a sum for each of its own."""
+    terms_per_movie = vectors.agg(F.avg(F.size("vector"))).first()[0] or 1
+    return math.ceil(rows.count() * max(1, terms_per_movie))
+
+
 def _terms(rows: DataFrame) -> DataFrame:
     """One row per ``bucket`` of the vector. A vector without any keeps one, with a null bucket."""
     return rows.select("*", F.explode_outer("vector").alias("bucket", "weight")).drop("vector")

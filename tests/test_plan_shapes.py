@@ -8,7 +8,7 @@ from matinee import CollaborativeRecommender, Warehouse, split_by_time
 from matinee.operators.blend import blend, pool_candidates, with_titles
 from matinee.operators.documents import nest_lists
 from matinee.operators.preparation import center_ratings
-from matinee.operators.profiles import predict_by_content
+from matinee.operators.profiles import predict_by_content, taste_sums
 from matinee.operators.quality import leaking_pairs
 from matinee.operators.search import approximate_search
 from matinee.operators.tfidf import BucketWeights
@@ -170,3 +170,10 @@ def test_a_cluster_s_shuffle_width_adds_no_copies_of_a_shard(spark, plan_of, mon
         plan = plan_of(approximate_search(items, least_promise=1.5).search(queries))
     n_lane_tasks = set(map(int, re.findall(r"task#\d+\), (\d+)\)", plan)))
     assert n_lane_tasks == {spark.sparkContext.defaultParallelism}
+
+
+def test_the_tasks_of_the_profiles_grow_with_the_terms_of_the_liked_movies(spark, plan_of):
+    likes = spark.range(100).selectExpr("id AS user_id", "id AS movie_id", "5F AS rating")
+    vectors = likes.selectExpr("movie_id", "map(1, .5D, 2, .5D, 3, .5D, 4, .5D) AS vector")
+    with session_settings(spark, {"spark.matinee.taskRows": 20}):
+        assert n_tasks_by_user(plan_of(taste_sums(likes, vectors))) == 20
