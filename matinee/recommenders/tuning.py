@@ -107,7 +107,9 @@ def compare_recommenders(
     )
     scored = pool.select("user_id", "movie_id", F.inline(F.array(*entries))).dropna()
     order = [F.desc("score"), "movie_id"]
-    lists = top_within(scored, ["user_id", "recommender"], order, k, "rec_rank")
+    best = top_within(scored, ["user_id", "recommender"], order, k, "rec_rank")
+    # Storing the short lists frees the shuffled pool before the hits are looked up.
+    lists = materialize(best.select(*PAIR, "recommender"))
     relevant = relevant_pairs(test, liked_from)
     return compare_lists(lists, "recommender", list(scores), relevant, k, audience)
 

@@ -177,3 +177,18 @@ def test_the_tasks_of_the_profiles_grow_with_the_terms_of_the_liked_movies(spark
     vectors = likes.selectExpr("movie_id", "map(1, .5D, 2, .5D, 3, .5D, 4, .5D) AS vector")
     with session_settings(spark, {"spark.matinee.taskRows": 20}):
         assert n_tasks_by_user(plan_of(taste_sums(likes, vectors))) == 20
+
+
+def test_a_hot_user_does_not_make_all_profiles_move_again(spark, plan_of):
+    likes = spark.range(100).selectExpr("greatest(id, 49) user_id", "id movie_id", "5F rating")
+    vectors = likes.selectExpr("movie_id", "map(1, 1D) AS vector")
+    with session_settings(spark, {"spark.matinee.taskRows": 20, "spark.matinee.hotKeyRows": 10}):
+        per_user = taste_sums(likes, vectors).groupBy("user_id").agg({"sums": "first"})
+    tree = plan_of(per_user).split("\n\n")[0]
+    assert "Exchange" not in tree[: tree.index("Union")]
+    assert dict(per_user.collect()) == {49: {1: 250}} | {user: {1: 5} for user in range(50, 100)}
+
+
+@pytest.mark.usefixtures("without_training")
+def test_a_comparison_looks_up_finished_lists_and_holds_no_pool(spark, odd_dir, plan_of):
+    assert "Window" not in plan_of(hybrid.recommender_comparison(spark, odd_dir))
