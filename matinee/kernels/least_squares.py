@@ -6,8 +6,8 @@ per entity, and parcels the results for the partners' blocks. Several models can
 once; their vectors then lie end to end.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -102,6 +102,24 @@ def send_vectors(packed: pa.Table, factors: pa.Table) -> pa.Table:
     return _parcels(to_matrix(factors["features"])[rows], ids, *routes)
 
 
+def on_shared_parcels(
+    batches: Iterator[pa.RecordBatch], step: Callable[[pa.Table, pa.Table], pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """Run ``step`` on the row that ``is_block`` and on what it needs of the parcels beside it.
+
+    The block is expected first, so that every parcel can be thinned as soon as it arrives.
+    """
+    rows = (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch)))
+    early = []
+    for row in rows:
+        if not row["is_block"][0].as_py():
+            early.append(row)
+            continue
+        wanted = _block(row).partner_ids
+        inbox = pa.concat_tables(_thinned(parcel, wanted) for parcel in chain(early, rows))
+        yield from step(row, inbox).to_batches()
+
+
 def solve_block(packed: pa.Table, inbox: pa.Table, problem: Problem) -> pa.Table:
     """One row per entity. A split one also carries this block's part of its normal equations."""
     if not len(packed):
@@ -250,6 +268,14 @@ def _parcels(
     )
 
 
+def _thinned(parcel: pa.Table, wanted: np.ndarray) -> pa.Table:
+    """The parcel with only the vectors of the sorted ids ``wanted``."""
+    ((ids, vectors),) = _unpacked(parcel, _PARCEL_TYPES)
+    kept = np.flatnonzero(wanted.take(np.searchsorted(wanted, ids), mode="clip") == ids)
+    contents = ids[kept], vectors.reshape(len(ids), -1).take(kept, axis=0)
+    return _packed({parcel["block"][0]: contents}, _PARCEL_TYPES)
+
+
 def _positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     order = np.argsort(ids)
     positions = order.take(np.searchsorted(ids[order], wanted), mode="clip")

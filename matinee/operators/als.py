@@ -8,14 +8,18 @@ Repeated ratings of a pair are first summed into one row. The pairs are then cut
 by user and by movie, and cached; an entity with too many pairs is split over several blocks. From
 then on only vectors are shuffled, each once to every block that needs it. Those shuffles dwarf the
 ratings, so blocks are few, and a job runs only as many iterations and models as fit a disk budget.
+
+With many pairs even one such shuffle is too large. Vectors are then stored once for a bounded team
+of blocks, each of which reads that copy and keeps what it needs. This reads more to write less.
 """
 
 import copy
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
@@ -30,11 +34,13 @@ from matinee.kernels.least_squares import (
     bundle_pairs,
     finish_and_send,
     finish_split,
+    on_shared_parcels,
     pack_bundles,
     send_vectors,
     solve_and_send,
     solve_block,
 )
+from matinee.operators.frames import SEPARATE_TASKS, one_task_each
 from matinee.operators.skew import HOT_KEY_ROWS, hot_keys
 from matinee.runtime import (
     SHUFFLE_CLEANUP_KEY,
@@ -52,6 +58,10 @@ _LEAST_PAIRS_PER_BLOCK = 20_000
 # The most bytes of vectors that one job shuffles, unless one iteration of one model takes more.
 JOB_SHUFFLE_BYTES = Limit("spark.matinee.jobShuffleBytes", 2 << 30)
 
+# Above this many pairs, teams of blocks share stored vectors. That takes two jobs per iteration.
+SHUFFLED_PAIRS = Limit("spark.matinee.shuffledPairs", 1 << 20)
+BLOCKS_PER_TEAM = Limit("spark.matinee.blocksPerTeam", 32)
+
 # The regularisation of all models that are trained together, or that of each.
 Penalties = float | Sequence[float]
 
@@ -69,6 +79,14 @@ _SETTINGS_FOR_STEPS = {
     "spark.sql.parquet.enableVectorizedReader": False,
     "spark.sql.ui.explainMode": "simple",
     SHUFFLE_CLEANUP_KEY: True,
+    **SEPARATE_TASKS,
+}
+
+# Packed rows are found by their folder. Their arrays never repeat and are never compared.
+_BY_BLOCK = {
+    "partitionBy": "block",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
 }
 
 
@@ -118,7 +136,7 @@ def block_count(n_pairs: int, pairs_per_block: int, cores: int) -> int:
 
 
 class Trainer:
-    """Runs iterations over cached rating blocks, for one model per entry of ``ranks``."""
+    """Runs iterations over rating blocks, for one model per entry of ``ranks``."""
 
     def __init__(self, pairs: DataFrame, ranks: Sequence[int], regularisation: Penalties):
         spark = self._spark = pairs.sparkSession
@@ -136,12 +154,18 @@ class Trainer:
         problem = Problem(tuple(ranks), tuple(regularisation))
         self.ranks = problem.ranks
         self._pairs, self._n_pairs, self._problem = pairs, n_pairs, problem
+        self._in_teams = n_pairs > SHUFFLED_PAIRS.of(spark)
+        n_teams = math.ceil(n_blocks / BLOCKS_PER_TEAM.of(spark)) if self._in_teams else n_blocks
         with ExitStack() as held:
             store = held.enter_context(rolling_store(pairs.sparkSession, keep=2))
-            self._users = _Side(store(_packed(placed, by_user, by_movie)), by_user, problem)
-            held.callback(self._users.close)
-            self._movies = _Side(store(_packed(placed, by_movie, by_user)), by_movie, problem)
-            held.callback(self._movies.close)
+            store_parcels = held.enter_context(rolling_store(pairs.sparkSession))
+            new_side = partial(_TeamSide, store=store_parcels) if self._in_teams else _Side
+
+            def side(own: _Placement, partner: _Placement) -> _Side:
+                packed = store(_packed(placed, own, partner, n_teams), **_BY_BLOCK)
+                return held.enter_context(closing(new_side(packed, own, problem, n_teams)))
+
+            self._users, self._movies = side(by_user, by_movie), side(by_movie, by_user)
             self._held = held.pop_all()
 
     def iterations_per_job(self) -> int:
@@ -184,11 +208,11 @@ class Trainer:
         iterations they are instead handed to ``save_progress`` with the number of iterations run
         so far; that must return them as stored.
         """
-        done = 0
+        done, chained = 0, ITERATIONS_PER_SAVE if self._in_teams else self.iterations_per_job()
         with rolling_store(self._spark) as store:
             while True:
                 until_save = ITERATIONS_PER_SAVE - done % ITERATIONS_PER_SAVE
-                step = min(self.iterations_per_job(), until_save, iterations - done)
+                step = min(chained, until_save, iterations - done)
                 to_users, done = self._relay(movies, step - 1), done + step
                 if done == iterations:
                     return self._stored_iteration(to_users, partial(materialize, into=self._spark))
@@ -274,14 +298,17 @@ class _Placement:
         return self.with_ways(pairs).withColumns(columns).drop("ways")
 
 
-def _packed(pairs: DataFrame, own: _Placement, partner: _Placement) -> DataFrame:
-    """One row per block. Store it before caching it, or the shuffled pairs stay on disk."""
+def _packed(pairs: DataFrame, own: _Placement, partner: _Placement, n_teams: int) -> DataFrame:
+    """One row per block. Store it before caching it, or the shuffled pairs stay on disk.
+
+    Its parcels are addressed to the first block of each team of partners.
+    """
     rows = pairs.selectExpr(
         f"{own.key}_block AS block",
         f"{own.key} AS id",
         f"{own.key}_is_split AS is_split",
         f"{partner.key} AS partner_id",
-        f"{partner.key}_block AS partner_block",
+        f"{partner.key}_block % {n_teams} AS partner_block",
         "n_ratings",
         "total",
     )
@@ -290,16 +317,20 @@ def _packed(pairs: DataFrame, own: _Placement, partner: _Placement) -> DataFrame
     return by_block.applyInArrow(pack_bundles, PACKED_SCHEMA)
 
 
+def _routes(packed: DataFrame) -> DataFrame:
+    return packed.withColumn("arrays", F.slice("arrays", 1, N_ROUTING_ARRAYS))
+
+
 class _Side:
     """The users' or the movies' blocks, one per partition, and the steps that run on them."""
 
-    def __init__(self, packed: DataFrame, placement: _Placement, problem: Problem):
+    def __init__(self, packed: DataFrame, placement: _Placement, problem: Problem, n_teams: int):
         self._placement = placement
         self._problem = problem
+        self._n_teams = n_teams
         self._blocks = self._in_blocks(packed).persist()
         self._grouped_blocks = self._blocks.groupBy("block")
-        routes = self._blocks.withColumn("arrays", F.slice("arrays", 1, N_ROUTING_ARRAYS))
-        self._grouped_routes = routes.groupBy("block")
+        self._grouped_routes = _routes(self._blocks).groupBy("block")
 
     def posed(self, problem: Problem) -> Self:
         """The same cached blocks, solving for other models."""
@@ -330,13 +361,13 @@ class _Side:
 
     def solve_and_send(self, parcels: DataFrame) -> DataFrame:
         """One stage, or two if the parts of split entities must first meet in their home block."""
-        problem, n_blocks = self._problem, self._placement.n_blocks
+        problem, n_teams = self._problem, self._n_teams
         if self._placement.hot is None:
-            return self._beside(parcels).applyInArrow(
-                lambda block, inbox: solve_and_send(block, inbox, problem), PACKED_SCHEMA
+            return self._on_delivery(
+                parcels, lambda block, inbox: solve_and_send(block, inbox, problem), PACKED_SCHEMA
             )
         return self._beside(self._homeward(self._solved_by_block(parcels))).applyInArrow(
-            lambda block, rows: finish_and_send(block, rows, problem, n_blocks), PACKED_SCHEMA
+            lambda block, rows: finish_and_send(block, rows, problem, n_teams), PACKED_SCHEMA
         )
 
     def close(self) -> None:
@@ -344,10 +375,13 @@ class _Side:
 
     def _solved_by_block(self, parcels: DataFrame) -> DataFrame:
         problem = self._problem
-        return self._beside(parcels).applyInArrow(
-            lambda block, inbox: solve_block(block, inbox, problem), SOLUTION_SCHEMA
+        return self._on_delivery(
+            parcels, lambda block, inbox: solve_block(block, inbox, problem), SOLUTION_SCHEMA
         )
 
+    def _on_delivery(self, parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return self._beside(parcels).applyInArrow(step, schema)
+
     def _homeward(self, solutions: DataFrame) -> DataFrame:
         return solutions.withColumn("block", self._placement.block("id"))
 
@@ -357,3 +391,35 @@ class _Side:
     def _beside(self, rows: DataFrame) -> PandasCogroupedOps:
         """Each cached block, which does not move, with the rows that are addressed to it."""
         return self._grouped_blocks.cogroup(self._in_blocks(rows).groupBy("block"))
+
+
+class _TeamSide(_Side):
+    """A side whose tasks read their block and their team's parcels from storage.
+
+    Delivering parcels removes those before them, so a step's result can be read only until the next
+    delivery. Blocks get cached only where split entities have to be finished.
+    """
+
+    def __init__(
+        self,
+        packed: DataFrame,
+        placement: _Placement,
+        problem: Problem,
+        n_teams: int,
+        store: Callable[..., DataFrame],
+    ):
+        super().__init__(packed, placement, problem, n_teams)
+        self._store = store
+        self._grouped_routes = self._in_blocks(_routes(packed)).groupBy("block")
+        self._each_block = self._apart(packed, placement.n_blocks, is_block=True)
+
+    def _on_delivery(self, parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
+        stored = self._store(parcels, compression="none", **_BY_BLOCK)
+        each_team = self._apart(stored, self._n_teams, is_block=False)
+        tasks = one_task_each(zip(self._each_block, cycle(each_team)))
+        return tasks.mapInArrow(lambda rows: on_shared_parcels(rows, step), schema)
+
+    @staticmethod
+    def _apart(stored: DataFrame, count: int, is_block: bool) -> list[DataFrame]:
+        marked = stored.withColumn("is_block", F.lit(is_block))
+        return [marked.where(f"block = {block}") for block in range(count)]

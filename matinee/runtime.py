@@ -137,10 +137,10 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 
 
 @contextmanager
-def rolling_store(spark: SparkSession, keep: int = 1) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def rolling_store(spark: SparkSession, keep: int = 1) -> Iterator[Callable[..., DataFrame]]:
     """A :func:`materialize` for the states of a loop, which keeps only the latest ``keep`` tables.
 
-    At the end of the block those are removed too.
+    At the end of the block those are removed too. Keywords go to Spark's writer.
     """
     own_folders: deque[str] = deque()
 
@@ -149,9 +149,9 @@ def rolling_store(spark: SparkSession, keep: int = 1) -> Iterator[Callable[[Data
             filesystem, own_path = open_path(spark, own_folders.popleft())
             filesystem.delete(own_path, True)
 
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame, **options: Any) -> DataFrame:
         own_folders.append(stage_folder(spark))
-        stored = _written(rows, own_folders[-1], spark)
+        stored = _written(rows, own_folders[-1], spark, **options)
         trim(keep)
         return stored
 
@@ -228,9 +228,9 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
                 _writers_settings.pop(spark).close()
 
 
-def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+def _written(rows: DataFrame, folder: str, reader: SparkSession, **options: Any) -> DataFrame:
     with dropping_shuffles(rows.sparkSession):
-        rows.write.parquet(folder)
+        rows.write.save(folder, "parquet", **options)
     return reader.read.schema(rows.schema).parquet(folder)
 
 
