@@ -1,8 +1,9 @@
 """Exact searches: one for item tables of a checked, small size, and one for all others."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol, Self
 
 import pyarrow as pa
@@ -10,18 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.scoring import MATCH_SCHEMA, answer, search_lane, searcher
-from matinee.operators.frames import union_all
+from matinee.operators.frames import SEPARATE_TASKS, one_task_each, union_all
 from matinee.operators.ranking import top_within
 from matinee.operators.search.blocks import with_known_seen, with_seen_column
 from matinee.operators.search.layouts import ItemStats
 from matinee.operators.skew import gather, hot_keys
-from matinee.runtime import Limit, materialize, rolling_store, share
+from matinee.runtime import Limit, materialize, rolling_store, session_copy, share
 
 HELD_ITEMS = Limit("spark.matinee.heldItems", 1 << 20)
 _HELD_BYTES_PER_ITEM = 256
-# Every lane costs a copy of the items and an index over it, so it should have enough to ask.
+# Every lane reads the items and builds an index over them, so it should have enough to ask.
 _LEAST_LANE_QUERIES = 1 << 12
 _MOST_LANE_QUERIES = 1 << 19
+_FILE_QUERIES = 1 << 13
+# Bounds a job's plan, which names each task's input, and the unmerged lists that it holds on disk.
+_WAVES_PER_JOB = 16
 
 # What approximate searches over one set of items have measured, by audience and recall.
 Cuts = dict[str, float]
@@ -87,7 +91,8 @@ class BoundedSearch(Search):
     """Divides the items into shards and the queries into lanes, both of bounded size.
 
     A task indexes one shard and streams one lane past it. Which items a query may skip is decided
-    inside the task, so only vectors, seen ids and finished lists are ever shuffled.
+    inside the task. Items and queries are stored once, however many tasks read them, and only the
+    lists from several shards meet in a shuffle.
     """
 
     def __init__(self, items: DataFrame, stats: ItemStats):
@@ -98,29 +103,26 @@ class BoundedSearch(Search):
     def search(
         self, queries: DataFrame, seen: DataFrame | None = None, exclude_self: bool = False
     ) -> DataFrame:
-        with rolling_store(queries.sparkSession) as store:
-            asking = store(with_seen_column(self._with_seen(queries, seen), exclude_self))
-            return materialize(self._matches(asking))
-
-    def _matches(self, stored: DataFrame) -> DataFrame:
-        n_queries = stored.count()
-        asking = stored.withColumn("shard", F.explode("shards")).drop("shards")
-        if self._n_shards > 1:
-            seen_here = F.filter("seen", lambda item: self._shard(item) == F.col("shard"))
-            asking = asking.withColumn("seen", seen_here)
-        cores = stored.sparkSession.sparkContext.defaultParallelism
-        worth_a_task = min(cores, 1 + n_queries // _LEAST_LANE_QUERIES)
-        n_lanes = max(worth_a_task, math.ceil(n_queries / _MOST_LANE_QUERIES))
-        n_tasks = self._n_shards * n_lanes
-        every_lane = F.expr(f"explode(sequence(0, {n_lanes - 1}))")
-        items = self._items.withColumn("shard", self._shard(F.col("item_id")))
-        items = items.withColumn("lane", every_lane)
+        spark = queries.sparkSession
+        with rolling_store(session_copy(spark, SEPARATE_TASKS), keep=2) as store:
+            asking = with_seen_column(self._with_seen(queries, seen), exclude_self)
+            lanes = _lanes(store(asking, maxRecordsPerFile=_FILE_QUERIES))
+            items = self._items.withColumn("shard", self._shard(F.col("item_id")))
+            items = store(items, partitionBy="shard")
+            most_tasks = _WAVES_PER_JOB * spark.sparkContext.defaultParallelism
+            jobs = batched(lanes, math.ceil(most_tasks / self._n_shards))
+            return union_all(materialize(self._matches(items, job), into=spark) for job in jobs)
+
+    def _matches(self, items: DataFrame, lanes: Sequence[DataFrame]) -> DataFrame:
+        n_tasks = self._n_shards * len(lanes)
+        tasks = (
+            (items.where(F.col("shard") == shard).drop("shard"), self._asking(lane, shard))
+            for shard in range(self._n_shards)
+            for lane in lanes
+        )
         matches = (
-            union_all([items, asking.withColumn("lane", F.pmod(F.xxhash64("query_id"), n_lanes))])
-            .withColumn("task", F.expr(f"int(shard * {n_lanes} + lane)"))
+            one_task_each(tasks)
             .withColumn("is_query", F.isnotnull("seen"))
-            .drop("shard", "lane")
-            .repartitionById(n_tasks, "task")
             .sortWithinPartitions("is_query")
             .mapInArrow(search_lane, MATCH_SCHEMA)
         )
@@ -131,6 +133,13 @@ class BoundedSearch(Search):
             matches = best.select(*matches.columns)
         return matches
 
+    def _asking(self, lane: DataFrame, shard: int) -> DataFrame:
+        """The lane's queries with what they have seen of one shard."""
+        if self._n_shards > 1:
+            seen_here = F.filter("seen", lambda item: self._shard(item) == shard)
+            lane = lane.where(F.array_contains("shards", shard)).withColumn("seen", seen_here)
+        return lane.drop("shards")
+
     def _with_seen(self, queries: DataFrame, seen: DataFrame | None) -> DataFrame:
         """Each query with the items that it has ``seen``, and the ``shards`` that the row is for.
 
@@ -158,3 +167,14 @@ class BoundedSearch(Search):
 
     def _shard(self, item: Column) -> Column:
         return F.pmod(F.xxhash64(item.cast("long")), self._n_shards)
+
+
+def _lanes(stored: DataFrame) -> list[DataFrame]:
+    """The stored queries in at least one lane, each with about equally many of their files."""
+    file = F.col("_metadata.file_name")
+    sizes = stored.groupBy(file.alias("name")).count().toArrow().sort_by("count")
+    names, n_queries = sizes["name"].to_pylist(), sum(sizes["count"].to_pylist())
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    worth_a_task = min(cores, len(names), 1 + n_queries // _LEAST_LANE_QUERIES)
+    n_lanes = max(1, worth_a_task, math.ceil(n_queries / _MOST_LANE_QUERIES))
+    return [stored.where(file.isin(names[lane::n_lanes])) for lane in range(n_lanes)]
