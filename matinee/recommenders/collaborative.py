@@ -85,9 +85,10 @@ class CollaborativeRecommender(Recommender):
         the same call goes on from there, while a call with other inputs starts afresh.
         """
         self.settings = settings = replace(self.settings, iterations=iterations)
-        usable = self._of_known_movies(ratings).select("user_id", "movie_id", "rating")
+        ratings = ratings.select(*PAIR, "rating")
+        usable = self._of_known_movies(ratings)
         movies, done = self.factors.movies.selectExpr("movie_id AS id", "features"), 0
-        run_name = f"{fingerprint(usable, movies)}-{settings.regularisation}-{iterations}"
+        run_name = f"{fingerprint(ratings, movies)}-{settings.regularisation}-{iterations}"
         progress = Table(ratings.sparkSession, f"{progress_folder}/{run_name}")
         if progress.exists():
             movies = progress.read()

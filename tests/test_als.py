@@ -192,3 +192,19 @@ def test_sending_vectors_does_not_hand_over_the_ratings(spark, odd_dir, output,
     monkeypatch.setattr(als, "send_vectors", send_by_routes_alone)
     factors = saved_model(data).resume(data.ratings(), 1, output).factors
     assert_same_rows(factors.stacked().drop("n_ratings"), resumed_by_hand(odd_dir, 1))
+
+
+def test_finding_saved_progress_does_not_join_the_ratings(
+    spark, odd_dir, output, monkeypatch, capsys
+):
+    def explain_and_stop(*frames):
+        for rows in frames:
+            rows.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr("matinee.recommenders.collaborative.fingerprint", explain_and_stop)
+    data = Warehouse(spark, odd_dir)
+    with pytest.raises(InterruptedError):
+        saved_model(data).resume(data.ratings(), 1, output)
+    plans = capsys.readouterr().out
+    assert "rating#" in plans and "Join" not in plans
