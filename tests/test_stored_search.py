@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, run_sql
 SEARCHING_QUERIES = [
     "similar_movies_by_keywords",
     "new_movie_neighbours",
+    "export_similarity_documents",
 ]
 
 
