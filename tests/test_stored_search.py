@@ -13,6 +13,7 @@ SEARCHING_QUERIES = [
     "similar_movies_by_keywords",
     "new_movie_neighbours",
     "export_similarity_documents",
+    "factor_similar_movies",
 ]
 
 
