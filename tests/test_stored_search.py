@@ -14,6 +14,7 @@ SEARCHING_QUERIES = [
     "new_movie_neighbours",
     "export_similarity_documents",
     "factor_similar_movies",
+    "answer_similar_requests",
     "saved_model_unseen_top_movies",
     "saved_model_evaluation",
 ]
