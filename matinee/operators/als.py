@@ -84,7 +84,7 @@ _SETTINGS_FOR_STEPS = {
 
 # Packed rows are found by their folder. Their arrays never repeat and are never compared.
 _BY_BLOCK = {
-    "partitionBy": "block",
+    "partition_by": ["block"],
     "parquet.enable.dictionary": False,
     "parquet.column.statistics.enabled": False,
 }

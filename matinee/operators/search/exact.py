@@ -108,7 +108,7 @@ class BoundedSearch(Search):
             asking = with_seen_column(self._with_seen(queries, seen), exclude_self)
             lanes = _lanes(store(asking, maxRecordsPerFile=_FILE_QUERIES))
             items = self._items.withColumn("shard", self._shard(F.col("item_id")))
-            items = store(items, partitionBy="shard")
+            items = store(items, partition_by=["shard"])
             most_tasks = _WAVES_PER_JOB * spark.sparkContext.defaultParallelism
             jobs = batched(lanes, math.ceil(most_tasks / self._n_shards))
             return union_all(materialize(self._matches(items, job), into=spark) for job in jobs)

@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter, deque
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -140,7 +140,7 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
 def rolling_store(spark: SparkSession, keep: int = 1) -> Iterator[Callable[..., DataFrame]]:
     """A :func:`materialize` for the states of a loop, which keeps only the latest ``keep`` tables.
 
-    At the end of the block those are removed too. Keywords go to Spark's writer.
+    At the end of the block those are removed too. It takes ``partition_by`` and writer options.
     """
     own_folders: deque[str] = deque()
 
@@ -228,9 +228,15 @@ def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
                 _writers_settings.pop(spark).close()
 
 
-def _written(rows: DataFrame, folder: str, reader: SparkSession, **options: Any) -> DataFrame:
+def _written(
+    rows: DataFrame,
+    folder: str,
+    reader: SparkSession,
+    partition_by: Sequence[str] = (),
+    **options: Any,
+) -> DataFrame:
     with dropping_shuffles(rows.sparkSession):
-        rows.write.save(folder, "parquet", **options)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)
 
 
